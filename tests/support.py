@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -96,3 +97,43 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def finite_rows(frame: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
+    """The rows in which the given columns are finite."""
+    return frame[np.isfinite(frame[list(columns)].astype(float)).all(axis=1)].reset_index(drop=True)
+
+
+def snapshot_rows(data_dir: str, columns: Sequence[str] = (), exposures: bool = False) -> pd.DataFrame:
+    """The factor snapshots with finite ``columns``, and optionally full exposures, in id order."""
+    rows = finite_rows(read(data_dir, "factor_snapshots").sort_values("snapshot_id"), columns)
+    if exposures:
+        rows = rows[[each is not None and len(each) == 16 and np.isfinite(each).all() for each in rows.exposures]]
+    return rows.assign(is_past=[day.year < 2020 for day in rows.as_of]).reset_index(drop=True)
+
+
+def in_pandas(frame: DataFrame, *order_by: str) -> pd.DataFrame:
+    """A result in pandas, by default in the order of its first column."""
+    return frame.toArrow().to_pandas().sort_values(list(order_by or frame.columns[:1]), ignore_index=True)
+
+
+def area_under_roc(scores: pd.Series, truth: pd.Series) -> float:
+    """The Mann-Whitney form of the area under the ROC curve."""
+    ones = truth == 1
+    return (scores.rank()[ones].mean() - (ones.sum() + 1) / 2) / (~ones).sum()
+
+
+def all_distances(points: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+    """Every Euclidean distance between two sets of points."""
+    return np.array([np.linalg.norm((points if others is None else others) - point, axis=1) for point in points])
+
+
+def price_lines(closes: dict[str, Sequence], first_day: date = date(2020, 1, 1)) -> list[tuple]:
+    """Made-up raw price lines, one file per day, from each symbol's closes on consecutive days."""
+    lines = []
+    for line_no, (symbol, series) in enumerate(closes.items(), 2):
+        for offset, close in enumerate(series):
+            day = first_day + timedelta(days=offset)
+            text = None if close is None else str(close)
+            lines.append((f"prices_{day:%Y%m%d}_00.csv", line_no, symbol, f"{day:%Y-%b-%d}", "1", "1", "1", text, "1"))
+    return lines
