@@ -31,7 +31,8 @@ def beta_cdf(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         term = np.exp(a * np.log(x) + b * np.log1p(-x) + log_gamma(a + b) - log_gamma(a + 1) - log_gamma(b))
     mass = term.copy()
-    unfinished, step = np.flatnonzero(term > 0), 0
+    # A subnormal term would stop shrinking when multiplied, and is as good as zero anyway.
+    unfinished, step = np.flatnonzero(term > 1e-280), 0
     while len(unfinished):
         term[unfinished] *= x[unfinished] * (a[unfinished] + b[unfinished] + step) / (a[unfinished] + 1 + step)
         mass[unfinished] += term[unfinished]

@@ -42,7 +42,7 @@ def parse_whole_number(text: Column | str) -> Column:
     """
     text = as_column(text)
     before, after, exponent = (F.regexp_extract(text, _NUMERAL, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    significant = F.length(F.regexp_replace(F.concat(before, after), r"(?<!0)0++\z", ""))
     is_whole = significant - F.length(before) <= F.coalesce(exponent.try_cast("double"), F.lit(0.0))
     value = F.when(significant == 0, 0).when(is_whole, text.try_cast("decimal(38,0)").try_cast("long"))
     return F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("long")).when(text.rlike(_NUMERAL), value)

@@ -16,9 +16,9 @@ from tapeloom.functions.batches import to_arrow, to_matrix
 from tapeloom.functions.numeric import as_column, ratio
 
 
-def literal_array(values: Sequence[float] | np.ndarray) -> Column:
-    """Numbers as one array constant. Unlike ``lit`` it takes a single call into the JVM, whatever the length."""
-    return F.from_json(F.lit(json.dumps(np.asarray(values, dtype=float).tolist())), "array<double>")
+def literal_array(values: Sequence | np.ndarray, element_type: str = "double") -> Column:
+    """Values as one array constant. Unlike ``lit`` it takes a single call into the JVM, whatever the length."""
+    return F.from_json(F.lit(json.dumps(np.asarray(values).tolist())), f"array<{element_type}>")
 
 
 def count_below(edges: Sequence[float] | np.ndarray, value: Column | str, inclusive: bool = False) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.numeric import sigmoid
 from tapeloom.ml.glm import Derivatives, fit_linear_models, log_loss
 from tapeloom.ml.passes import MAX_GROUPS, Matrix, vector_of
-from tapeloom.operators.ordering import SLICE_KEY, Running, range_slices, with_running
+from tapeloom.operators.ordering import GROUP_KEY, SLICE_KEY, Running, range_slices, with_running
 from tapeloom.workspace import collect_bounded, small_frame
 
 
@@ -32,11 +32,12 @@ def with_isotonic(tallies: DataFrame, group: str, name: str) -> DataFrame:
     """
     sliced = range_slices(tallies, [group], ["chance"])
     pools = sliced.select(*SLICE_KEY, "chance", "n_rows", "n_hits")
-    for scope in (SLICE_KEY, SLICE_KEY[:1]):
+    for scope in (SLICE_KEY, GROUP_KEY):
         pools = pools.groupBy(*scope).applyInArrow(_pool_violators, pools.schema)
-    starts = pools.select(SLICE_KEY[0], "chance", (F.col("n_hits") / F.col("n_rows")).alias("_rate"))
-    marked = sliced.join(starts, [SLICE_KEY[0], "chance"], "left").select(*tallies.columns, "_rate", F.col("_slice").alias("_part"))
-    return with_running(marked, [group], ["chance"], {name: Running(F.max, "_rate")}, F.col("_part")).drop("_rate", "_part")
+    starts = pools.select(*GROUP_KEY, "chance", (F.col("n_hits") / F.col("n_rows")).alias("_rate"))
+    marked = sliced.join(starts, [*GROUP_KEY, "chance"], "left")
+    levelled = with_running(marked, [group], ["chance"], {name: Running(F.max, "_rate")}, F.col("_slice"))
+    return levelled.select(*tallies.columns, name)
 
 
 def _pool_violators(rows: pa.Table) -> pa.Table:

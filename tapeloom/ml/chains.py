@@ -20,7 +20,7 @@ def fit_scoring_chain(task: Task, categories: Sequence[str], train: DataFrame, p
     The chain takes raw rows and adds ``n_filled`` and ``probability``. Null and unseen levels set no indicator. The
     fit minimises the summed log loss plus ``penalty`` times half the squared slopes.
     """
-    means = {row.column: row.mean for row in column_statistics(train, task.features).collect()}
+    means = {name: each.mean for name, each in column_statistics(train, task.features).items()}
     is_known = {name: f"abs(`{name}`) < double('inf')" for name in task.features}
     filled = {f"{name}_filled": f"if({known}, `{name}`, {means.get(name, 0.0)!r}D)" for name, known in is_known.items()}
     indicators = {

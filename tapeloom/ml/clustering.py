@@ -12,10 +12,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.vectors import map_vectors
+from tapeloom.functions.vectors import literal_array, map_vectors
 from tapeloom.ml.passes import Matrix, Moments, moments_by, squared_mahalanobis
 from tapeloom.ml.space import BoxIndex, squared_distances
-from tapeloom.workspace import collect_bounded, small_frame
+from tapeloom.workspace import collect_bounded, small_frame, spread
 
 MAX_SEEDS = 200_000
 _DISTANCES_PER_STEP = 4_000_000
@@ -33,7 +33,8 @@ class Codebook:
     def fit(cls, points: DataFrame, k: int, seed: int = 0, rough: bool = False) -> Codebook:
         """k-means, with fewer centres if there are fewer distinct points. A ``rough`` fit only has to tile the data."""
         effort = {"initMode": "random", "maxIter": 5} if rough else {"maxIter": 300, "tol": 5e-4}
-        model = KMeans(k=k, seed=seed, **effort).fit(points.select(array_to_vector("point").alias("features")))
+        features = spread(points.select("point"), points.count()).select(array_to_vector("point").alias("features"))
+        model = KMeans(k=k, seed=seed, **effort).fit(features)
         return cls(np.array(model.clusterCenters()))
 
     def nearest(self, points: np.ndarray) -> np.ndarray:
@@ -88,7 +89,7 @@ def with_segments(points: DataFrame, levels: Sequence[int], n_patches: int = 128
     for level, groups in sorted(ward_levels(centres, sizes, levels).items()):
         by_patch = np.zeros(max(patches) + 1, dtype=np.int32)
         by_patch[list(patches)] = groups
-        segments[f"segment_{level}"] = F.get(F.lit(by_patch), "_patch")
+        segments[f"segment_{level}"] = F.get(literal_array(by_patch, "int"), "_patch")
     return patched.withColumns(segments).drop("_patch")
 
 
@@ -118,8 +119,8 @@ class Mixture:
         centres = Codebook.fit(points, k).centres
         width = centres.shape[1]
         with Matrix(points, "point") as matrix:
-            spread = matrix.moments().covariance().trace() / (width * k) + floor
-            model = cls(np.full(k, 1 / k), np.resize(centres, (k, width)), np.tile(spread * np.eye(width), (k, 1, 1)))
+            variance = matrix.moments().covariance().trace() / (width * k) + floor
+            model = cls(np.full(k, 1 / k), np.resize(centres, (k, width)), np.tile(variance * np.eye(width), (k, 1, 1)))
             previous = -math.inf
             for _ in range(max_passes):
                 sums = matrix.sum(model._expected_sums)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import floor, square, total
-from tapeloom.functions.vectors import squared_distance
+from tapeloom.functions.vectors import literal_array, squared_distance
 from tapeloom.ml.neighbours import TIE_DECIMALS, nearest_neighbours, with_peer_columns
 from tapeloom.operators.graph import connected_components
 from tapeloom.operators.joins import attach, with_group_aggregates
@@ -86,7 +86,7 @@ def _cells_ahead(width: int) -> Column:
         for offset in product(range(-span, span + 1), repeat=width)
         if offset > (0,) * width and sum(max(abs(step) - 1, 0) ** 2 for step in offset) <= width
     ]
-    table = F.from_json(F.lit(str([list(offset) for offset in offsets])), "array<array<int>>")
+    table = literal_array(offsets, "array<int>")
     return F.transform(table, lambda offset: F.zip_with("cell", offset, lambda place, step: place + step))
 
 

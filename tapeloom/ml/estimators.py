@@ -31,12 +31,15 @@ class Task:
         MLlib's random draws follow the layout of the rows, so they are laid out by key first. The same seed then
         gives the same model, also when lost tasks are run again.
         """
+        n_rows = train.count()
+        if not n_rows:
+            raise ValueError("there are no rows to fit on")
         shared_root(train.sparkSession)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
         # Declaring both classes saves a pass and keeps the output's shape when the rows hold only one.
         metadata = _TWO_CLASSES if isinstance(estimator, Classifier) else {}
         label = F.col(self.target).cast("double").alias("label", metadata=metadata)
-        ordered = shuffle_by(train, *self.key).sortWithinPartitions(*self.key)
+        ordered = shuffle_by(train, *self.key, n_rows=n_rows).sortWithinPartitions(*self.key)
         with cached(assembler.transform(ordered).select("features", label, *filter(None, [weight]))) as rows:
             return PipelineModel([assembler, estimator.fit(rows, {estimator.weightCol: weight} if weight else None)])
 

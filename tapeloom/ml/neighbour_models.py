@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.aggregates import weighted_mean
+from tapeloom.functions.text import level_code
+from tapeloom.functions.vectors import arg_max, literal_array, vector_sum
 from tapeloom.ml.clustering import Codebook, ward_levels
+from tapeloom.ml.multiclass import MAX_CLASSES
 from tapeloom.ml.neighbours import with_peer_columns
-from tapeloom.operators.joins import attach
-from tapeloom.workspace import materialize
+from tapeloom.operators.joins import attach, stack
+from tapeloom.operators.reshape import distinct_levels
+from tapeloom.workspace import cached, materialize, shuffle_by
 
-_STEPS_PER_CHECKPOINT = 3
+FOLLOWERS_PER_LANE = 20_000
+_STEPS_PER_CHECKPOINT = 5
 
 
 def with_mutual_flag(edges: DataFrame) -> DataFrame:
@@ -68,17 +73,40 @@ def propagate_labels(edges: DataFrame, known: DataFrame, steps: int = 30) -> Dat
 
 
 def _diffuse(edges: DataFrame, known: DataFrame, kept: float, steps: int) -> DataFrame:
-    edges, scores = materialize(edges), materialize(known.select("id", "label", F.lit(1.0).alias("score")))
-    base = scores.withColumn("score", F.lit(kept))
-    for step in range(1, steps + 1):
-        passed = with_peer_columns(edges, scores, "label", "score")
-        passed = passed.select("id", "label", (F.col("weight") * F.col("score")).alias("score"))
-        scores = passed.union(base).groupBy("id", "label").agg(F.sum("score").alias("score"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores.groupBy("id").agg(
-        F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"),
-        (F.max("score") / F.sum("score")).alias("confidence"),
+    """Repeat ``scores = kept * given label + weighted sum of the peers' scores``, with one shuffle per step.
+
+    The edges stay where they are, partitioned by peer. A peer with very many followers is split beforehand into
+    lanes that each get its scores and serve a share of them. A label enters through a link from a point to itself.
+    """
+    classes = distinct_levels(known, "label", MAX_CLASSES)
+    if not classes:
+        return known.select("id", "label", F.lit(None).cast("double").alias("confidence"))
+    given = known.select("id", F.col("id").alias("peer_id"), level_code("label", classes).alias("given"))
+    links = materialize(stack([edges, given]))
+    lanes = links.groupBy("peer_id").agg(F.ceil(F.count("*") / FOLLOWERS_PER_LANE).alias("peer_lanes"))
+    links = attach(attach(links, lanes, ["peer_id"]), lanes.toDF("id", "lanes"), ["id"], "left").select(
+        *links.columns,
+        F.pmod(F.xxhash64("id"), "peer_lanes").alias("peer_lane"),
+        F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)).alias("lane"),
+    )
+    peer_key, names = ["peer_id", "peer_lane"], [f"score{no}" for no in range(len(classes))]
+
+    def gathered(rows: DataFrame, term: str) -> DataFrame:
+        sums = [F.expr(f"sum({term.format(no=no)})") for no in range(len(classes))]
+        return rows.groupBy("id", "lane").agg(*sums).toDF(*peer_key, *names)
+
+    with cached(shuffle_by(materialize(links), *peer_key)) as links:
+        scores = gathered(links, "double(given <=> {no})")
+        for step in range(1, steps + 1):
+            heard = links.join(scores.hint("shuffle_hash"), peer_key, "left")
+            scores = gathered(heard, f"coalesce(weight * score{{no}}, {kept!r}D * double(given <=> {{no}}))")
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = materialize(scores)
+    vector = F.array(*names)
+    return scores.where((F.col("peer_lane") == 0) & (F.array_max(vector) > 0)).select(
+        F.col("peer_id").alias("id"),
+        F.get(F.lit(classes), arg_max(vector)).alias("label"),
+        (F.array_max(vector) / vector_sum(vector)).alias("confidence"),
     )
 
 
@@ -101,4 +129,4 @@ def spectral_clusters(points: DataFrame, edges: DataFrame, n_clusters: int, n_pa
     placed = np.linalg.eigh(links * np.outer(scale, scale))[1][:, -n_clusters:]
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
     clusters = ward_levels(placed, degrees, [n_clusters])[n_clusters]
-    return patches.select("id", F.get(F.lit(clusters.tolist()), "patch").alias("cluster"))
+    return patches.select("id", F.get(literal_array(clusters, "int"), "patch").alias("cluster"))

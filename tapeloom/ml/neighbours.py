@@ -4,8 +4,8 @@ Space is divided into cells of even size, fitted on a sample. A probe first sear
 far its neighbours can be, and then visits only the other cells that could hold a closer one. Equal points are searched
 once and stored at most ``k + 1`` times, so even a third of all rows in one spot costs nothing extra.
 
-The result is a table of edges: ``id``, ``peer_rank`` from 1, ``peer_id`` and ``distance``. Squared distances that agree
-to nine decimals are tied, and ties go to the lower id.
+The result is a table of edges: ``id``, ``peer_rank`` from 1, ``peer_id`` and ``distance``. Ties go to the lower id. In
+the exact search, squared distances that agree to nine decimals are tied, so that rounding can't change the result.
 """
 
 from __future__ import annotations
@@ -80,6 +80,10 @@ class _Boxes:
         samples = [_sample(side.frame, size, side.n_rows) for side in dict.fromkeys([stored, sites])]
         return cls(SplitTree.by_medians(np.vstack(samples), depth), samples[0][: max(4_096, k)])
 
+    @staticmethod
+    def sort_key(squared: np.ndarray) -> np.ndarray:
+        return squared.round(TIE_DECIMALS)
+
     def home(self, points: np.ndarray) -> np.ndarray:
         return self.tree.home(points)
 
@@ -96,6 +100,7 @@ class _Centroids:
     codebook: Codebook
     n_visits: int
     index = FlatIndex
+    sort_key = np.sqrt
 
     @classmethod
     def fit(cls, stored: _Counted, sites: _Counted, k: int, recall: float) -> _Centroids:
@@ -169,7 +174,7 @@ def _search_cell(visiting: pa.Table, members: pa.Table, cells: _Boxes | _Centroi
     for some in rebatch(visiting.to_batches(), _PROBES_PER_STEP):
         points, reach = to_matrix(some["point"]), some["reach"].to_numpy().copy()
         rows, places, squared = index.candidates(points, reach, k) if index else (nothing, nothing, np.zeros(0))
-        ties, ids = squared.round(TIE_DECIMALS), member_ids[places]
+        ties, ids = cells.sort_key(squared), member_ids[places]
         order = np.lexsort((ids, ties, rows))
         ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         best, last = order[ranks < k], order[ranks == k - 1]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import rebatch, to_matrix
 from tapeloom.functions.numeric import as_column
+from tapeloom.workspace import spread
 
 BLOCK_ROWS = 20_000
 MAX_GROUPS = 1_000
@@ -66,7 +67,8 @@ class Matrix:
         self.frame = frame.select(as_column(vector).alias("vector"))
 
     def __enter__(self) -> Matrix:
-        self.n_rows = self.frame.persist().count()
+        self.n_rows = self.frame.count()
+        self.frame = spread(self.frame, self.n_rows).persist()
         self._few_tasks = self.frame.rdd.getNumPartitions() <= _FAN_IN
         return self
 

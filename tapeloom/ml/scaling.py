@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import SQLTransformer
@@ -19,24 +20,43 @@ from tapeloom.operators.quantiles import mode, quantile, value_counts, with_rank
 from tapeloom.workspace import small_frame
 
 
-def column_statistics(frame: DataFrame, columns: Sequence[str], ordered: bool = False) -> DataFrame:
-    """One row per ``column`` that has finite values: their count, range, mean and population deviation.
+class Statistics(NamedTuple):
+    """What scalers and imputers need to know about a column's finite values."""
+
+    n_values: int
+    low: float
+    high: float
+    mean: float
+    deviation: float
+    p25: float | None = None
+    median: float | None = None
+    p75: float | None = None
+    mode: float | None = None
+
+
+def column_statistics(frame: DataFrame, columns: Sequence[str], ordered: bool = False) -> dict[str, Statistics]:
+    """The statistics of each column that has finite values. The deviation is that of the population.
 
     ``ordered`` adds the exact quartiles and the mode, at the price of a sort.
     """
-    cells = frame.unpivot([], list(columns), "column", "cell").withColumn("cell", finite("cell")).dropna()
-    statistics = cells.groupBy("column").agg(
-        F.count("*").alias("n_values"),
-        F.min("cell").alias("low"),
-        F.max("cell").alias("high"),
-        F.avg("cell").alias("mean"),
-        F.when(varies("cell"), F.stddev_pop("cell")).otherwise(0.0).alias("deviation"),
-    )
+    values = frame.select(*[finite(name).cast("double").alias(name) for name in columns])
+    aggregates = (F.count, F.min, F.max, F.avg, F.stddev_pop)
+    moments = values.agg(*[F.struct(*[each(name) for each in aggregates]).alias(name) for name in columns]).first()
+    order = {}
     if ordered:
-        quartiles = [quantile(share).alias(name) for name, share in (("p25", 0.25), ("median", 0.5), ("p75", 0.75))]
-        order = value_counts(cells, "cell", ["column"]).groupBy("column").agg(*quartiles, mode().alias("mode"))
-        statistics = statistics.join(order, "column")
-    return small_frame(frame.sparkSession, statistics.collect(), statistics.schema)
+        counts = value_counts(values.unpivot([], list(columns), "column", "cell"), "cell", ["column"])
+        order = dict(counts.groupBy("column").agg(F.array(*map(quantile, (0.25, 0.5, 0.75)), mode())).collect())
+    return {
+        name: Statistics(count, low, high, min(max(mean, low), high), deviation * (low < high), *order.get(name, ()))
+        for name, (count, low, high, mean, deviation) in moments.asDict().items()
+        if count
+    }
+
+
+def statistics_table(spark: SparkSession, statistics: Mapping[str, Statistics]) -> DataFrame:
+    """Fitted statistics as a table with one row per ``column``, to store or to join."""
+    schema = ", ".join(["column string", "n_values bigint", *(f"{name} double" for name in Statistics._fields[1:])])
+    return small_frame(spark, [(name, *each) for name, each in statistics.items()], schema)
 
 
 @dataclass(frozen=True)
@@ -50,18 +70,18 @@ class Scaler:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], method: str) -> Scaler:
         """Fit ``min_max``, ``max_abs``, ``standard`` or ``robust`` scaling on the finite values."""
-        return cls.from_statistics(column_statistics(frame, columns, method == "robust").collect(), columns, method)
+        return cls.from_statistics(column_statistics(frame, columns, method == "robust"), columns, method)
 
     @classmethod
-    def from_statistics(cls, statistics: Sequence[Row], columns: Sequence[str], method: str) -> Scaler:
-        """The same from rows of :func:`column_statistics`. A unit of zero counts as 1."""
+    def from_statistics(cls, statistics: Mapping[str, Statistics], columns: Sequence[str], method: str) -> Scaler:
+        """The same from :func:`column_statistics`. A unit of zero counts as 1."""
         rule = {
             "min_max": lambda row: (row.low, row.high - row.low),
             "max_abs": lambda row: (0.0, max(-row.low, row.high)),
             "standard": lambda row: (row.mean, row.deviation),
             "robust": lambda row: (row.median, row.p75 - row.p25),
         }[method]
-        fitted = {row.column: rule(row) for row in statistics}
+        fitted = {name: rule(each) for name, each in statistics.items()}
         bounds = {name: (offset, unit or 1.0) for name, (offset, unit) in fitted.items()}
         return cls({name: bounds.get(name, (None, None)) for name in columns})
 

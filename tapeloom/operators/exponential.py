@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import ratio
 from tapeloom.operators.series import Series
+from tapeloom.workspace import computed_once
 
 REMEMBERED_HALF_LIVES = 200
 _MOST_HALF_LIVES_PER_BLOCK = 820
@@ -81,7 +82,7 @@ def with_exponential(
     levels = {name: term for each in moments.values() for name, term in each.levels.items()}
     spreads = {name: term for each in moments.values() for name, term in each.spreads.items()}
     summed = with_decayed_sums(weighted, series, series.row_number() if clock is None else clock, levels, spreads)
-    return summed.select(*frame.columns, *[value.alias(name) for name, value in results.items()])
+    return computed_once(summed, results).select(*frame.columns, *results)
 
 
 class _Moments:
@@ -144,11 +145,14 @@ def with_decayed_sums(frame: DataFrame, series: Series, clock: Column, *passes:
         depth = sort.index(block) + 1 if block else len(series.by)
         return Window.partitionBy(*sort[:depth]).orderBy(*sort[depth:])
 
+    def since_end(block_number: str, half_life: float) -> Column:
+        return now - (F.col(block_number) + 1) * lengths[half_life]
+
     earlier = {block: within(block).rowsBetween(Window.unboundedPreceding, -1) for block in (None, *blocks.values())}
     scales = {half_life: f"_scale{no}" for no, half_life in enumerate(lengths)}
     summed = frame.withColumn("_clock", clock.cast("double"))
-    summed = summed.withColumns({block: (F.floor(now / length) + 1) * length for length, block in blocks.items()})
-    summed = summed.withColumns({name: _decay(F.col(blocks[lengths[h]]) - now, h) for h, name in scales.items()})
+    summed = summed.withColumns({block: F.floor(now / length) for length, block in blocks.items()})
+    summed = summed.withColumns({name: _decay(-since_end(blocks[lengths[h]], h), h) for h, name in scales.items()})
 
     ends = {f"{block}_ends": F.lead(block).over(within(block)).isNull() for block in blocks.values()}
     previous = {
@@ -163,7 +167,7 @@ def with_decayed_sums(frame: DataFrame, series: Series, clock: Column, *passes:
             local[name] = F.coalesce(F.sum(f"{name}_own").over(earlier[block]), zero)
             block_total = F.when(F.col(f"{block}_ends"), F.col(name) + F.col(f"{name}_own"))
             carried[f"{name}_carry"] = F.last(block_total, True).over(earlier[None])
-            carry = F.col(f"{name}_carry") * _decay(now - F.col(f"{block}_previous"), half_life)
+            carry = F.col(f"{name}_carry") * _decay(since_end(f"{block}_previous", half_life), half_life)
             totals[name] = F.col(name) / scale + F.coalesce(carry, zero)
         summed = summed.withColumns(own).withColumns(local | ends).withColumns(carried | previous).withColumns(totals)
         ends, previous = {}, {}

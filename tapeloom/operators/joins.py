@@ -8,18 +8,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import any_of
+from tapeloom.functions.numeric import all_of, any_of
 
 
 def attach(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of a table with one row per key to every fact row. Null keys match.
 
-    The join runs on a struct of the keys. Besides matching nulls, that puts a shuffle of its own under each side.
-    Adaptive execution needs both to split a hot key over several tasks, and would not get them if ``summary`` kept
-    the partitioning of the aggregate that made it. A summary that turns out small is broadcast instead.
+    Spark plans a null-safe join with a shuffle of its own under each side. Adaptive execution needs both to split a
+    hot key over several tasks, and would not get them if ``summary`` kept the partitioning of the aggregate that made
+    it. A summary that turns out small is broadcast instead.
     """
-    key = F.struct(*on)
-    return facts.withColumn("_key", key).join(summary.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
+    renamed = {name: f"_summary_{name}" for name in on}
+    same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    return facts.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def with_group_aggregates(frame: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

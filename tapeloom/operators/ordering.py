@@ -12,10 +12,12 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeloom.functions.vectors import literal_array
 from tapeloom.operators.joins import attach
 from tapeloom.workspace import materialize
 
-SLICE_KEY = ["_group", "_slice"]
+GROUP_KEY = ["_group_hash", "_group"]
+SLICE_KEY = [*GROUP_KEY, "_slice"]
 
 
 class Running(NamedTuple):
@@ -29,8 +31,14 @@ class Running(NamedTuple):
     rows: Literal["before", "through", "from", "all"] = "through"
 
 
-def _group_key(by: Sequence[str]) -> Column:
-    return F.struct(*by) if by else F.lit(0)
+def _slice_labels(by: Sequence[str], slice_no: Column) -> dict[str, Column]:
+    """A struct lets null keys match in joins. Sorting by its hash first spares most comparisons of the struct."""
+    group = F.struct(*by) if by else F.lit(0)
+    return {"_group_hash": F.xxhash64(group), "_group": group, "_slice": slice_no}
+
+
+def _sorted(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def range_slices(frame: DataFrame, by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -38,9 +46,21 @@ def range_slices(frame: DataFrame, by: Sequence[str], order_by: Sequence[Column
 
     Spark picks the slice bounds from a random sample, so they are frozen before anything relies on them.
     """
-    keys = [*by, *order_by]
-    labels = {"_group": _group_key(by), "_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(frame.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(labels))
+    labels = _slice_labels(by, F.spark_partition_id()) | {"_serial": F.monotonically_increasing_id()}
+    return materialize(_sorted(frame, [*by, *order_by]).withColumns(labels))
+
+
+def number_sorted_rows(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Freeze a table that is sorted across its partitions, number its rows from 0, and count them.
+
+    Only one count per partition leaves the executors, and no row is shuffled.
+    """
+    frozen = materialize(frame.withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    shifts, n_rows = {}, 0
+    for slice_no, first, size in sorted(frozen.groupBy("_slice").agg(F.min(name), F.count("*")).collect()):
+        shifts[slice_no], n_rows = n_rows - first, n_rows + size
+    by_slice = literal_array([shifts.get(no, 0) for no in range(max(shifts, default=0) + 1)], "bigint")
+    return frozen.withColumn(name, F.col(name) + F.get(by_slice, "_slice")).drop("_slice"), n_rows
 
 
 def with_positions(
@@ -51,14 +71,16 @@ def with_positions(
     size: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 0. ``size`` names a column for the group's size."""
+    if not by:
+        numbered, n_rows = number_sorted_rows(_sorted(frame, order_by), name)
+        return numbered.withColumn(size, F.lit(n_rows).cast("long")) if size else numbered
     sliced = range_slices(frame, by, order_by)
     slices = sliced.groupBy(*SLICE_KEY).agg(F.max("_serial").alias("_last"), F.count("*").alias("_rows"))
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy(*GROUP_KEY)
     shift = F.sum("_rows").over(group.orderBy("_slice")) - 1 - F.col("_last")
     shifts = slices.select(*SLICE_KEY, shift.alias("_shift"), F.sum("_rows").over(group).alias(size or "_size"))
-    # Without groups there is one summary row per partition, however large the table.
-    numbered = sliced.join(shifts if by else F.broadcast(shifts), SLICE_KEY)
-    return numbered.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*SLICE_KEY, "_serial", "_shift", "_size")
+    numbered = sliced.join(shifts, SLICE_KEY).withColumn(name, F.col("_serial") + F.col("_shift"))
+    return numbered.drop(*SLICE_KEY, "_serial", "_shift", "_size")
 
 
 def with_codes(frame: DataFrame, keys: Sequence[str], name: str, levels: DataFrame | None = None) -> DataFrame:
@@ -84,13 +106,13 @@ def with_running(
     if slice_by is None:
         sliced = range_slices(frame, by, order_by)
     else:
-        sliced = frame.withColumns({"_group": _group_key(by), "_slice": slice_by})
+        sliced = frame.withColumns(_slice_labels(by, slice_by))
     totals, carries, results = [], [], []
     for name, (function, value, rows) in aggregates.items():
         carry = f"_carry_{name}"
         other_slices = {"through": "before", "from": "after"}.get(rows, rows)
         totals.append(function(value).alias(carry))
-        carries.append(function(carry).over(_frame(["_group"], ["_slice"], other_slices)).alias(carry))
+        carries.append(function(carry).over(_frame(GROUP_KEY, ["_slice"], other_slices)).alias(carry))
         if rows == "all":
             results.append(F.col(carry).alias(name))
         else:

@@ -10,6 +10,7 @@ from tapeloom.functions.temporal import parse_named_month_date
 from tapeloom.functions.text import is_blank, parse_decimal, parse_whole_number
 from tapeloom.operators.cleaning import latest_per_key
 from tapeloom.operators.series import DAILY
+from tapeloom.workspace import computed_once, shuffle_by
 
 BAR_KEY = ["symbol", "trade_date"]
 BAR_PRICES = ["open_px", "high_px", "low_px", "close_px"]
@@ -30,20 +31,16 @@ def type_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     lines. A missing close is usable and an unreadable one is not; with ``strict`` the latter fails the job.
     """
     close_text = F.trim("close_text")
-    decisive = F.struct(
-        F.nullif(F.trim("symbol"), F.lit("")).alias("symbol"),
-        parse_named_month_date(F.trim("date_text")).alias("trade_date"),
-        parse_decimal(close_text).alias("close_px"),
-        is_blank(close_text).alias("_no_close"),
-    )
-    # Filters stop at a generator. Below a plain projection they would parse each of these fields a second time.
-    typed = lines.where(~is_header()).select(
-        *LINE_KEY,
-        F.inline(F.array(decisive)),
-        *[parse_decimal(F.trim(f"{field}_text")).alias(f"{field}_px") for field in ("open", "high", "low")],
-        parse_whole_number(F.trim("volume_text")).alias("volume"),
-        F.struct(*RAW_FIELDS).alias("raw"),
-    )
+    decisive = {
+        "symbol": F.nullif(F.trim("symbol"), F.lit("")),
+        "trade_date": parse_named_month_date(F.trim("date_text")),
+        "close_px": parse_decimal(close_text),
+        "_no_close": is_blank(close_text),
+    }
+    others = {f"{field}_px": parse_decimal(F.trim(f"{field}_text")) for field in ("open", "high", "low")}
+    others["volume"] = parse_whole_number(F.trim("volume_text"))
+    kept = lines.where(~is_header()).withColumn("raw", F.struct(*RAW_FIELDS))
+    typed = computed_once(kept, decisive).withColumns(others)
     bad_close = F.col("close_px").isNull() & ~F.col("_no_close")
     reason = F.when(F.isnull("symbol"), "symbol").when(F.isnull("trade_date"), "date").when(bad_close, "close")
     if strict:
@@ -76,7 +73,8 @@ def close_returns(bars: DataFrame) -> DataFrame:
     """Each bar's ``daily_return``. A missing close repeats the one before, and a rise from zero is infinite."""
     before = F.last("close_px", True).over(DAILY.window.rowsBetween(Window.unboundedPreceding, -1))
     change = divide(F.coalesce("close_px", "_before"), "_before") - 1
-    returns = bars.withColumn("_before", before).select(*BAR_KEY, change.alias("daily_return"))
+    closes = shuffle_by(bars, "symbol").withColumn("_before", before)
+    returns = closes.select(*BAR_KEY, change.alias("daily_return"))
     return returns.where(F.isnotnull("daily_return"))
 
 

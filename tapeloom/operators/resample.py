@@ -13,14 +13,15 @@ from tapeloom.functions.calendars import BusinessCalendar
 from tapeloom.functions.temporal import floor_time
 from tapeloom.operators.joins import merge
 from tapeloom.operators.series import Series
+from tapeloom.workspace import shuffle_by
 
 
 def time_spine(
     frame: DataFrame, by: Sequence[str], time: str, step: timedelta | Column, calendar: BusinessCalendar | None = None
 ) -> DataFrame:
     """Every ``step`` from each key's first time to its last; with a ``calendar``, only on its business days."""
-    spans = frame.groupBy(*by).agg(F.sequence(F.min(time), F.max(time), F.lit(step)).alias(time))
-    spine = spans.withColumn(time, F.explode(time))
+    spans = shuffle_by(frame.groupBy(*by).agg(F.min(time).alias("first"), F.max(time).alias("last")), *by)
+    spine = spans.select(*by, F.explode(F.sequence("first", "last", F.lit(step))).alias(time))
     return spine if calendar is None else spine.where(calendar.is_business_day(F.col(time).cast("date")))
 
 

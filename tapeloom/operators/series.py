@@ -21,7 +21,7 @@ from tapeloom.functions import aggregates
 from tapeloom.functions.batches import to_arrow
 from tapeloom.functions.numeric import Operand, as_column, divide
 from tapeloom.operators.ordering import with_positions
-from tapeloom.workspace import shuffle_by
+from tapeloom.workspace import shuffle_by, shuffle_width
 
 Aggregate = Callable[[Column], Column]
 
@@ -183,12 +183,13 @@ def in_overlapping_chunks(
     """Run a backward-looking computation down a whole table as one sequence, without one task seeing it all.
 
     The sequence is cut into chunks, and each chunk is warmed up on copies of the ``memory`` rows before it.
-    ``compute`` sees the chunks as series and must pass their key columns through.
+    ``compute`` sees the chunks as series and must pass their key columns through. The result is in sequence order.
     """
     chunk_rows = max(chunk_rows, memory)
     position = F.col("_position")
     home, last_served = (F.floor(place / chunk_rows) for place in (position, position + memory))
     numbered = with_positions(frame, order_by, name="_position")
-    chunks = shuffle_by(numbered.withColumn("_chunk", F.explode(F.sequence(home, last_served))), "_chunk")
-    computed = compute(chunks, Series(["_chunk"], ["_position"]))
-    return computed.where(F.col("_chunk") == home).drop("_chunk", "_position")
+    chunks = numbered.withColumn("_chunk", F.explode(F.sequence(home, last_served)))
+    chunks = chunks.repartitionByRange(shuffle_width(frame.sparkSession), "_chunk")
+    computed = compute(chunks, Series(["_chunk"], ["_position"])).where(F.col("_chunk") == home)
+    return computed.sortWithinPartitions("_chunk", "_position").drop("_chunk", "_position")

@@ -94,7 +94,7 @@ def independent_risk_sources(spark: SparkSession, data_dir: str, output: str | N
 
     The map that unmixes them is saved as ``<output>/unmixing``.
     """
-    points = spread(exposure_points(spark, data_dir))
+    points = exposure_points(spark, data_dir)
     with Matrix(points, "point") as matrix:
         mean, unmixing = decomposition.independent_directions(matrix, count)
     saved = small_frame(spark, [(mean.tolist(), unmixing.tolist())], "mean array<double>, directions array<array<double>>")
@@ -142,7 +142,7 @@ def approx_exposure_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_kmeans(spark: SparkSession, data_dir: str, output: str | None = None, n_clusters: int = 8) -> DataFrame:
     """Risk clusters around centroids, which are saved as ``<output>/codebook`` to assign later rows."""
-    points = spread(exposure_points(spark, data_dir))
+    points = exposure_points(spark, data_dir)
     codebook = Codebook.fit(points, n_clusters)
     codebook.save(spark, f"{output or scratch_path(spark, 'kmeans')}/codebook")
     return points.select("snapshot_id", codebook.column("point").alias("cluster"), codebook.distance("point").alias("distance"))
@@ -150,5 +150,5 @@ def exposure_kmeans(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def hierarchical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested risk segments: two, four and eight."""
-    points = spread(exposure_points(spark, data_dir)).select("snapshot_id", "point")
+    points = exposure_points(spark, data_dir).select("snapshot_id", "point")
     return with_segments(points, [2, 4, 8]).drop("point")

@@ -25,7 +25,7 @@ from tapeloom.ml.passes import Moments, moments, vector_of
 from tapeloom.ml.scaling import Scaler
 from tapeloom.operators.joins import stack
 from tapeloom.plans.snapshots import FACTORS, past_and_future, snapshots
-from tapeloom.workspace import map_concurrently, run_concurrently, scratch_path, small_frame, spread
+from tapeloom.workspace import map_concurrently, run_concurrently, scratch_path, small_frame
 
 RETURNS = Task(FACTORS, "next_return", ["snapshot_id"])
 BEATS = Task(FACTORS, "beat_index", ["snapshot_id"])
@@ -82,7 +82,7 @@ def robust_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
         return _coefficient_table(spark, huber=None, consensus=None)
     huber, consensus = run_concurrently(
         spark,
-        lambda: glm.fit_huber(spread(rows), FACTORS, RETURNS.target),
+        lambda: glm.fit_huber(rows, FACTORS, RETURNS.target),
         lambda: glm.fit_consensus(rows, FACTORS, RETURNS.target, RETURNS.key),
     )
     return _coefficient_table(spark, huber=huber, consensus=consensus)
@@ -171,6 +171,6 @@ def style_discriminants(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_style_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows' style by three ways of building a classifier from two-class models."""
     train, test = _with_styles(spark, data_dir)
-    committee = Committee.fit(spread(train), FACTORS, "style")
+    committee = Committee.fit(train, FACTORS, "style")
     schemes = ("one_vs_rest", "one_vs_one", "by_code")
     return test.select("snapshot_id", "style", *[committee.predict(scheme).alias(scheme) for scheme in schemes])

@@ -16,14 +16,14 @@ from tapeloom.ml import selection
 from tapeloom.ml.binning import Bins, cut
 from tapeloom.ml.imputation import fill_by_regression, fill_from_neighbours
 from tapeloom.ml.passes import moments_by, vector_of
-from tapeloom.ml.scaling import PowerTransform, Scaler, column_statistics, with_quantile_transform
+from tapeloom.ml.scaling import PowerTransform, Scaler, column_statistics, statistics_table, with_quantile_transform
 from tapeloom.operators import sampling
 from tapeloom.operators.joins import attach
 from tapeloom.operators.quantiles import with_ranks
 from tapeloom.operators.statistics import histogram, profile
 from tapeloom.plans.snapshots import FACTORS, STYLE_FACTORS, past_and_future, snapshots
 from tapeloom.sources.tables import load
-from tapeloom.workspace import run_concurrently, scratch_path, small_frame
+from tapeloom.workspace import run_concurrently, save_small, scratch_path, small_frame
 
 SCALING_METHODS = ("min_max", "max_abs", "standard", "robust")
 LEVERAGE_EDGES = (0, 0.5, 1, 2, 4)
@@ -68,9 +68,8 @@ def factor_scaling(spark: SparkSession, data_dir: str, output: str | None = None
     """Every factor value under four scalers fitted on the past. Their statistics go to ``<output>/statistics``."""
     rows = snapshots(spark, data_dir).withColumns({name: finite(name) for name in FACTORS})
     statistics = column_statistics(past_and_future(rows)[0], FACTORS, ordered=True)
-    statistics.coalesce(1).write.parquet(f"{output or scratch_path(spark, 'scaling')}/statistics")
-    fitted = statistics.collect()
-    scalers = {method: Scaler.from_statistics(fitted, FACTORS, method) for method in SCALING_METHODS}
+    save_small(statistics_table(spark, statistics), f"{output or scratch_path(spark, 'scaling')}/statistics")
+    scalers = {method: Scaler.from_statistics(statistics, FACTORS, method) for method in SCALING_METHODS}
 
     def scaled(name: str) -> Column:
         return F.struct(F.lit(name).alias("factor"), *[each.column(name).alias(key) for key, each in scalers.items()])
@@ -104,8 +103,8 @@ def simple_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every factor value, with the past's mean, median and mode standing in for missing ones."""
     rows = snapshots(spark, data_dir)
     statistics = column_statistics(past_and_future(rows)[0], FACTORS, ordered=True)
-    cells = rows.unpivot("snapshot_id", FACTORS, "column", "value").join(F.broadcast(statistics), "column")
-    return cells.select(
+    cells = rows.unpivot("snapshot_id", FACTORS, "column", "value")
+    return cells.join(F.broadcast(statistics_table(spark, statistics)), "column").select(
         "snapshot_id",
         F.col("column").alias("factor"),
         finite("value").isNull().alias("was_missing"),

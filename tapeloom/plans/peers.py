@@ -49,7 +49,7 @@ def style_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 def spectral_peer_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5) -> DataFrame:
     """Clusters from cutting the graph of ten nearest neighbours where it is thinnest."""
     points = factor_points(spark, data_dir)
-    clusters = neighbour_models.spectral_clusters(spread(points), nearest_neighbours(points, k=10), n_clusters)
+    clusters = neighbour_models.spectral_clusters(points, nearest_neighbours(points, k=10), n_clusters)
     return clusters.withColumnRenamed("id", "snapshot_id")
 
 
@@ -61,7 +61,7 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_mixture(spark: SparkSession, data_dir: str, output: str | None = None, n_clusters: int = 5) -> DataFrame:
     """Soft memberships in normal clusters, whose parameters are saved as ``<output>/mixture``."""
-    points = spread(factor_points(spark, data_dir))
+    points = factor_points(spark, data_dir)
     mixture = Mixture.fit(points, n_clusters)
     mixture.save(spark, f"{output or scratch_path(spark, 'mixture')}/mixture")
     memberships = F.slice("scores", 2, n_clusters)
@@ -75,7 +75,7 @@ def factor_mixture(spark: SparkSession, data_dir: str, output: str | None = None
 
 def mode_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peaks of the distribution of the style factors, and how many snapshots are nearest to each."""
-    points = spread(factor_points(spark, data_dir))
+    points = factor_points(spark, data_dir)
     modes, strengths = find_modes(points, bandwidth=2.0)
     sizes = dict(points.groupBy(modes.column("point")).count().collect())
     peaks = [(no, *centre, int(strengths[no]), sizes.get(no, 0)) for no, centre in enumerate(modes.centres.tolist())]
@@ -106,7 +106,7 @@ def robust_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     if n_rows < 50:
         return small_frame(spark, [], "snapshot_id bigint, in_support boolean, squared_distance double, is_outlier boolean")
     support_size = math.ceil((n_rows + len(FACTORS) + 1) / 2)
-    distances = robust_distances(spread(points), support_size, CHI_SQUARE_MEDIAN, CHI_SQUARE_CUTOFF)
+    distances = robust_distances(points, support_size, CHI_SQUARE_MEDIAN, CHI_SQUARE_CUTOFF)
     [limit] = column_quantiles(distances, ["squared_distance"], [0.9]).get("squared_distance", [None])
     return distances.withColumnRenamed("id", "snapshot_id").withColumn("is_outlier", F.col("squared_distance") > limit)
 

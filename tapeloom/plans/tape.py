@@ -24,7 +24,7 @@ from tapeloom.operators.statistics import crosstab
 from tapeloom.operators.ticks import with_time_decayed_mean, with_trailing
 from tapeloom.sources.store import read_table, replace_partitions
 from tapeloom.sources.tables import distinct_trades, load, valid_trades
-from tapeloom.workspace import map_concurrently, materialize, scratch_path, shuffle_by, small_frame
+from tapeloom.workspace import map_concurrently, materialize, scratch_path, small_frame
 
 EXCHANGE_ZONE = "America/New_York"
 SESSION_OPEN, SESSION_CLOSE = timedelta(hours=9, minutes=30), timedelta(hours=16)
@@ -231,7 +231,7 @@ def intraday_activity_patterns(spark: SparkSession, data_dir: str, output: str |
     """Each symbol's shares of trades by UTC hour as a mix of a few daily patterns, saved as ``<output>/patterns``."""
     hours = distinct_trades(spark, data_dir, "symbol", "traded_at").select("symbol", F.hour("traded_at").alias("hour"))
     shares = F.array(*[F.count_if(F.col("hour") == hour) / F.count("*") for hour in range(24)])
-    symbols = materialize(shuffle_by(hours.groupBy("symbol").agg(shares.alias("shares")), "symbol"))
+    symbols = materialize(hours.groupBy("symbol").agg(shares.alias("shares")))
     with Matrix(symbols, "shares") as matrix:
         model = Patterns.fit(matrix, count)
     saved = small_frame(spark, enumerate(model.patterns.tolist()), "pattern_no int, shares array<double>")

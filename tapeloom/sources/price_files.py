@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeloom.operators.joins import attach
 from tapeloom.operators.prices import LINE_KEY, RAW_FIELDS
 from tapeloom.sources.tables import SCHEMAS
-from tapeloom.workspace import materialize, spread
+from tapeloom.workspace import broadcast_if_small, materialize, shuffle_width, spread
 
 # The columns that a price file must have, in their usual order.
 HEADER = ["Symbol", "Date", "Open", "High", "Low", "Close", "Volume"]
@@ -47,7 +46,8 @@ def read_price_files(spark: SparkSession, path: str, max_columns: int = 16, mult
     _require_columns(blocks)
     fields = [F.get("_fields", F.col("_places")[no]).alias(name) for no, name in enumerate(RAW_FIELDS)]
     line_no = (F.col("_serial") + F.col("_shift")).alias("line_no")
-    return attach(rows, blocks, ["file_name", "_part", "_block"]).select("file_name", line_no, *fields)
+    described = rows.join(broadcast_if_small(blocks), ["file_name", "_part", "_block"])
+    return described.select("file_name", line_no, *fields)
 
 
 def _describe_blocks(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _describe_blocks(rows: DataFrame) -> DataFrame:
     blocks = rows.groupBy("file_name", "_part", "_block").agg(
         F.min("_serial").alias("_serial"), F.count("*").alias("_rows")
     )
-    blocks = blocks.join(rows.select("_serial", "_fields"), "_serial")
+    blocks = broadcast_if_small(materialize(blocks)).join(rows.select("_serial", "_fields"), "_serial")
     in_delivery = Window.partitionBy("file_name").orderBy("_part", "_block")
     first_line = F.first("_fields").over(Window.partitionBy("file_name", "_part").orderBy("_block"))
     shift = F.sum("_rows").over(in_delivery) - F.col("_rows") - F.col("_serial") + 1
@@ -77,6 +77,6 @@ def _require_columns(blocks: DataFrame) -> None:
 def write_price_files(lines: DataFrame, path: str) -> None:
     """Write raw lines as one folder of CSV parts per delivery. A large delivery is split over many tasks."""
     columns = [F.col(field).alias(name) for field, name in zip(RAW_FIELDS, HEADER, strict=True)]
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(lines.sparkSession)
     ordered = lines.repartitionByRange(tasks, *LINE_KEY).sortWithinPartitions(*LINE_KEY).select("file_name", *columns)
     ordered.write.options(**_DIALECT, header=True).partitionBy("file_name").csv(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -12,11 +12,13 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MIN_ROWS_PER_TASK = 10_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,15 +61,41 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of costly per-row work. A large scan is left alone."""
+def spread(scan: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Share out a small scan ahead of costly per-row work: to every core, or to as many as its ``n_rows`` keep busy.
+
+    A large scan is left alone.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(_busy_tasks(cores, n_rows)) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shuffle_by(frame: DataFrame, *keys: Column | str, n_rows: int | None = None) -> DataFrame:
+    """Hash-partition ahead of a stage whose cost is computation, and which must not be merged by its size in bytes."""
+    return frame.repartition(_busy_tasks(shuffle_width(frame.sparkSession), n_rows), *keys)
+
 
+def _busy_tasks(available: int, n_rows: int | None) -> int:
+    return available if n_rows is None else min(available, 1 + n_rows // MIN_ROWS_PER_TASK)
 
-def shuffle_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash-partition at full width, for stages whose cost is computation and which must not be merged by size."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a materialized table for broadcast if a count shows that it is small. A larger one is shuffled."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly columns that will be filtered on.
+
+    Spark moves a filter below a projection by repeating the projected expressions in it. It stops at a generator.
+    """
+    row = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return frame.select(*[name for name in frame.columns if name not in columns], F.inline(F.array(row)))
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -85,6 +113,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def save_small(table: DataFrame, path: str) -> None:
+    """Write a model-sized table as one new Parquet file."""
+    table.coalesce(1).write.parquet(path)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one job's last tasks don't leave the cluster idle."""
     shared_root(spark)

@@ -45,7 +45,7 @@ def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path)
     (tmp_path / "big.csv").write_text(HEADER + "".join(f"A,2020-Jan-02,1,1,1,1,{no}\n" for no in range(2, 2000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = accepted(type_lines(read_price_files(spark, str(tmp_path))))
-    assert lines.rdd.getNumPartitions() > 8
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
     assert_same_rows(lines.select("line_no", "volume"), [(no, no) for no in range(2, 2000)])
 
 
