@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tapeloom.functions.numeric import Operand, as_column
 from tapeloom.functions.vectors import map_vectors
 
+_MAX_DEPTH = 2**17
+
 
 def log_gamma(values: np.ndarray) -> np.ndarray:
     """The logarithm of the gamma function, evaluated once per distinct value."""
@@ -23,21 +25,28 @@ def log_gamma(values: np.ndarray) -> np.ndarray:
 def beta_cdf(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The regularised incomplete beta function.
 
-    It sums the hypergeometric series of DLMF 8.17.8 on the side of the mean where all its terms shrink.
+    It evaluates the continued fraction of DLMF 8.17.22 on the side of the mean where that converges fast, from the
+    bottom up, and doubles the depth for the values that haven't settled.
     """
     x, a, b = (np.array(part, dtype=float) for part in np.broadcast_arrays(np.atleast_1d(x), a, b))
     mirrored = x > (a + 1) / (a + b + 2)
     x, a, b = np.where(mirrored, 1 - x, x), np.where(mirrored, b, a), np.where(mirrored, a, b)
     with np.errstate(divide="ignore"):
-        term = np.exp(a * np.log(x) + b * np.log1p(-x) + log_gamma(a + b) - log_gamma(a + 1) - log_gamma(b))
-    mass = term.copy()
-    # A subnormal term would stop shrinking when multiplied, and is as good as zero anyway.
-    unfinished, step = np.flatnonzero(term > 1e-280), 0
-    while len(unfinished):
-        term[unfinished] *= x[unfinished] * (a[unfinished] + b[unfinished] + step) / (a[unfinished] + 1 + step)
-        mass[unfinished] += term[unfinished]
-        unfinished, step = unfinished[term[unfinished] > 1e-18 * mass[unfinished]], step + 1
-    return np.where(mirrored, 1 - mass, mass)
+        front = np.exp(a * np.log(x) + b * np.log1p(-x) + log_gamma(a + b) - log_gamma(a + 1) - log_gamma(b))
+    fraction, unsettled, depth = np.ones(len(x)), np.flatnonzero(front > 0), 4
+    while len(unsettled) and depth <= _MAX_DEPTH:
+        deeper = _beta_fraction(x[unsettled], a[unsettled], b[unsettled], depth)
+        has_moved = np.abs(deeper / fraction[unsettled] - 1) > 1e-13
+        fraction[unsettled], unsettled, depth = deeper, unsettled[has_moved], 2 * depth
+    return np.where(mirrored, 1 - front / fraction, front / fraction)
+
+
+def _beta_fraction(x: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+    value = np.ones(len(x))
+    for m in range(depth, 0, -1):
+        value = 1 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) / value
+        value = 1 - (a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1)) / value
+    return value
 
 
 def f_tail(statistic: np.ndarray, between_dof: np.ndarray, within_dof: np.ndarray) -> np.ndarray:

@@ -62,7 +62,9 @@ def with_sigmoid(tallies: DataFrame, group: str, name: str) -> DataFrame:
     def with_parameters(rows: list[tuple], schema: str) -> DataFrame:
         return tallies.join(F.broadcast(small_frame(tallies.sparkSession, rows, f"{key}, {schema}")), group)
 
-    softened = [(who, no, (hits + 1) / (hits + 2), 1 / (size - hits + 2)) for no, (who, size, hits) in enumerate(totals)]
+    softened = [
+        (who, no, (hits + 1) / (hits + 2), 1 / (size - hits + 2)) for no, (who, size, hits) in enumerate(totals)
+    ]
     target = F.col("low") + (F.col("high") - F.col("low")) * F.col("n_hits") / F.col("n_rows")
 
     def loss(rows: np.ndarray, margins: np.ndarray) -> Derivatives:

@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
+from tapeloom.ml.empty import count_to_fit
 from tapeloom.ml.estimators import Task
 from tapeloom.ml.scaling import Scaler, column_statistics
 from tapeloom.operators.reshape import distinct_levels
@@ -34,7 +35,9 @@ def fit_scoring_chain(task: Task, categories: Sequence[str], train: DataFrame, p
     prepared = prepare.transform(train)
     scale = Scaler.fit(prepared, list(filled), "standard").as_stage("_scaled")
 
-    classifier = LogisticRegression(regParam=penalty / train.count(), standardization=False, tol=1e-9, maxIter=500)
+    classifier = LogisticRegression(
+        regParam=penalty / count_to_fit(train), standardization=False, tol=1e-9, maxIter=500
+    )
     inputs = [*(f"{name}_scaled" for name in filled), *indicators]
     model = Task(inputs, task.target, task.key).fit(classifier, scale.transform(prepared))
     return PipelineModel([prepare, scale, *model.stages])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import rebatch, to_matrix
@@ -16,7 +16,9 @@ from tapeloom.operators.joins import attach
 from tapeloom.workspace import materialize, shuffle_by
 
 
-def label_agreement(frame: DataFrame, group: str, truth: str, found: str, adjust_information: bool = False) -> DataFrame:
+def label_agreement(
+    frame: DataFrame, group: str, truth: str, found: str, adjust_information: bool = False
+) -> DataFrame:
     """Information and pair-counting scores of two non-null labellings. Only their joint counts are shuffled.
 
     ``adjust_information`` adds the mutual information adjusted for chance. ``v_measure`` is also its normalised form.
@@ -80,10 +82,13 @@ def label_separation(points: DataFrame, width: int, points_per_task: int = 20_00
     )
     in_group = Window.partitionBy("group")
     n, k = F.sum("size").over(in_group), F.count("*").over(in_group)
-    offsets = (x - F.sum(F.col("size") * x).over(in_group) / n for x in (F.col("centre")[axis] for axis in range(width)))
+    coordinates = [F.col("centre")[axis] for axis in range(width)]
+    between = F.col("size") * total(square(x - F.sum(F.col("size") * x).over(in_group) / n) for x in coordinates)
     rivals = F.collect_list(F.struct("centre", "spread")).over(in_group)
-    labels = labels.withColumns({"n_points": n, "k": k, "between": F.col("size") * total(map(square, offsets)), "rivals": rivals})
-    overlaps = F.transform("rivals", lambda rival: ratio(F.col("spread") + rival.spread, distance("centre", rival.centre)))
+    labels = labels.withColumns({"n_points": n, "k": k, "between": between, "rivals": rivals})
+    overlaps = F.transform(
+        "rivals", lambda rival: ratio(F.col("spread") + rival.spread, distance("centre", rival.centre))
+    )
     labels = labels.where(F.col("k").between(2, F.col("n_points") - 1)).withColumn("overlap", F.array_max(overlaps))
     labels = materialize(labels.drop("rivals").withColumn("shards", F.ceil(F.col("n_points") / points_per_task)))
 
@@ -105,7 +110,9 @@ def _silhouettes(points: DataFrame, width: int, exact_up_to: int = 300) -> DataF
     steps = [F.rint(3 * F.asinh(ratio(x - F.col("centre")[axis], "spread"))) for axis, x in enumerate(axes)]
     cell = F.when(F.col("size") <= exact_up_to, F.col("point")).otherwise(F.array(*steps))
     cells = points.groupBy("group", "label", "shards", cell).agg(
-        F.count("*").alias("n_rows"), F.array(*map(F.avg, axes)).alias("mean"), total(map(F.var_pop, axes)).alias("blur")
+        F.count("*").alias("n_rows"), F.array(*map(F.avg, axes)).alias("mean"), total(
+            map(F.var_pop, axes)
+        ).alias("blur")
     )
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     summaries = cells.select("group", every_shard, "label", "n_rows", "mean", "blur")

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.vectors import literal_array, map_vectors
+from tapeloom.ml.empty import count_to_fit
 from tapeloom.ml.passes import Matrix, Moments, moments_by, squared_mahalanobis
 from tapeloom.ml.space import BoxIndex, squared_distances
-from tapeloom.workspace import collect_bounded, small_frame, spread
+from tapeloom.workspace import collect_bounded, save_small, small_frame, spread
 
 MAX_SEEDS = 200_000
 _DISTANCES_PER_STEP = 4_000_000
@@ -33,7 +34,7 @@ class Codebook:
     def fit(cls, points: DataFrame, k: int, seed: int = 0, rough: bool = False) -> Codebook:
         """k-means, with fewer centres if there are fewer distinct points. A ``rough`` fit only has to tile the data."""
         effort = {"initMode": "random", "maxIter": 5} if rough else {"maxIter": 300, "tol": 5e-4}
-        features = spread(points.select("point"), points.count()).select(array_to_vector("point").alias("features"))
+        features = spread(points.select(array_to_vector("point").alias("features")), count_to_fit(points))
         model = KMeans(k=k, seed=seed, **effort).fit(features)
         return cls(np.array(model.clusterCenters()))
 
@@ -48,11 +49,13 @@ class Codebook:
 
     def distance(self, point: str) -> Column:
         """The distance to the nearest centre."""
-        return map_vectors(point, lambda rows: np.linalg.norm(rows - self.centres[self.nearest(rows)], axis=1), "double")
+        return map_vectors(
+            point, lambda rows: np.linalg.norm(rows - self.centres[self.nearest(rows)], axis=1), "double"
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the centres as a new Parquet table."""
-        small_frame(spark, enumerate(self.centres.tolist()), self.SCHEMA).coalesce(1).write.parquet(path)
+        save_small(small_frame(spark, enumerate(self.centres.tolist()), self.SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Codebook:
@@ -110,7 +113,9 @@ class Mixture:
     SCHEMA = "cluster int, weight double, mean array<double>, covariance array<array<double>>"
 
     @classmethod
-    def fit(cls, points: DataFrame, k: int, floor: float = 1e-6, tolerance: float = 1e-4, max_passes: int = 100) -> Mixture:
+    def fit(
+        cls, points: DataFrame, k: int, floor: float = 1e-6, tolerance: float = 1e-4, max_passes: int = 100
+    ) -> Mixture:
         """Expectation-maximisation from a k-means start, until the mean log density gains less than ``tolerance``.
 
         Unlike MLlib's mixture it adds ``floor`` to every variance and works in logarithms. A component that settles on
@@ -161,7 +166,7 @@ class Mixture:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the components as a new Parquet table."""
         parts = (range(len(self.weights)), self.weights.tolist(), self.means.tolist(), self.covariances.tolist())
-        small_frame(spark, zip(*parts, strict=True), self.SCHEMA).coalesce(1).write.parquet(path)
+        save_small(small_frame(spark, zip(*parts, strict=True), self.SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Mixture:

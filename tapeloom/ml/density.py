@@ -92,5 +92,7 @@ def _cells_ahead(width: int) -> Column:
 
 def _box_gap(low: str, high: str, width: int) -> Column:
     """The squared distance from a box to the other cell's bounding box."""
-    gaps = (f"greatest({low}[{axis}] - other_high[{axis}], other_low[{axis}] - {high}[{axis}], 0D)" for axis in range(width))
+    gaps = (
+        f"greatest({low}[{axis}] - other_high[{axis}], other_low[{axis}] - {high}[{axis}], 0D)" for axis in range(width)
+    )
     return total(square(F.expr(gap)) for gap in gaps)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, MapType
 
 from tapeloom.functions.text import level_code, recode
 from tapeloom.operators.reshape import MAX_LEVELS
-from tapeloom.workspace import collect_bounded, small_frame
+from tapeloom.workspace import collect_bounded, save_small, small_frame
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Encoder:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the level lists as a new Parquet table."""
-        small_frame(spark, self.levels.items(), self.SCHEMA).coalesce(1).write.parquet(path)
+        save_small(small_frame(spark, self.levels.items(), self.SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, ignore_unseen: bool = False) -> Encoder:

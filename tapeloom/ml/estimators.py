@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.ml.empty import count_to_fit
 from tapeloom.workspace import cached, shared_root, shuffle_by
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -31,9 +32,7 @@ class Task:
         MLlib's random draws follow the layout of the rows, so they are laid out by key first. The same seed then
         gives the same model, also when lost tasks are run again.
         """
-        n_rows = train.count()
-        if not n_rows:
-            raise ValueError("there are no rows to fit on")
+        n_rows = count_to_fit(train)
         shared_root(train.sparkSession)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
         # Declaring both classes saves a pass and keeps the output's shape when the rows hold only one.

@@ -51,7 +51,8 @@ def fill_from_neighbours(frame: DataFrame, row_id: str, target: str, columns: Se
         return nearest_neighbours(donors.select("id", point), k, probes)
 
     patterns = [pattern for pattern in distinct_levels(wanting, "pattern") if pattern]
-    found = [with_peer_columns(edges, donors, target) for edges in map_concurrently(frame.sparkSession, search, patterns)]
+    searches = map_concurrently(frame.sparkSession, search, patterns)
+    found = [with_peer_columns(edges, donors, target) for edges in searches]
     overall = rows.agg(F.avg(target)).first()[0]
     filled = stack([wanting.select("id", target), *found]).groupBy(F.col("id").alias(row_id))
     return filled.agg(
@@ -81,7 +82,9 @@ def fill_by_regression(frame: DataFrame, columns: Sequence[str], sweeps: int = 1
     return map_vectors(vector_of(map(finite, columns)), fill)
 
 
-def _fit_affine_fills(patterns: Mapping[int, Moments], width: int, sweeps: int, penalty: float) -> dict[int, np.ndarray]:
+def _fit_affine_fills(
+    patterns: Mapping[int, Moments], width: int, sweeps: int, penalty: float
+) -> dict[int, np.ndarray]:
     """Per pattern, the matrix that maps ``[1, zero-filled row]`` to the filled row."""
     known = {pattern: _is_known(pattern, width) for pattern in patterns}
     n_known = sum((known[pattern] * each.count for pattern, each in patterns.items()), np.zeros(width))

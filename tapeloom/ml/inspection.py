@@ -17,8 +17,12 @@ from tapeloom.operators.ordering import with_positions
 from tapeloom.operators.sampling import shuffled
 from tapeloom.workspace import shuffle_by, small_frame
 
+IMPORTANCES = "feature string, n_test bigint, baseline_accuracy double, importance_mean double, importance_std double"
 
-def permutation_importance(model: PipelineModel, task: Task, rows: DataFrame, repeats: int = 5, seed: int = 0) -> DataFrame:
+
+def permutation_importance(
+    model: PipelineModel, task: Task, rows: DataFrame, repeats: int = 5, seed: int = 0
+) -> DataFrame:
     """Per feature, how much accuracy is lost when its column is permuted across all rows.
 
     Each repeat pairs every row with a donor by one random permutation, and the row then borrows one feature at a
@@ -35,11 +39,14 @@ def permutation_importance(model: PipelineModel, task: Task, rows: DataFrame, re
     places = F.sequence(F.lit(-1), F.lit(len(features) - 1))
     changed = F.filter(places, lambda place: (place < 0) | (F.get("own", place) != F.get("lent", place)))
     is_right = (F.col("predicted") == F.col(task.target)).cast("int")
-    unchanged = shuffle_by(paired, "repeat", "position").withColumns({n: F.col("own")[no] for no, n in enumerate(features)})
+    own_values = {name: F.col("own")[no] for no, name in enumerate(features)}
+    unchanged = shuffle_by(paired, "repeat", "position").withColumns(own_values)
     judged = with_forecast(model, unchanged).select("repeat", "own", "lent", task.target, is_right.alias("was_right"))
     mixed = {name: F.expr(f"if(place = {no}, lent[{no}], own[{no}])") for no, name in enumerate(features)}
     variants = with_forecast(model, judged.withColumn("place", F.explode(changed)).withColumns(mixed))
-    tallies = variants.groupBy("place", "repeat").agg(F.sum(F.col("was_right") - is_right), F.sum(is_right), F.count("*"))
+    tallies = variants.groupBy("place", "repeat").agg(
+        F.sum(F.col("was_right") - is_right), F.sum(is_right), F.count("*")
+    )
 
     lost, n_right, n_rows = np.zeros((len(features), repeats)), 0, 0
     for place, repeat_no, n_lost, right, count in tallies.collect():
@@ -49,11 +56,12 @@ def permutation_importance(model: PipelineModel, task: Task, rows: DataFrame, re
             lost[place, repeat_no] = n_lost
     size = max(n_rows, 1)
     report = [(name, n_rows, n_right / size, d.mean(), d.std()) for name, d in zip(features, lost / size, strict=True)]
-    schema = "feature string, n_test bigint, baseline_accuracy double, importance_mean double, importance_std double"
-    return small_frame(rows.sparkSession, report, schema)
+    return small_frame(rows.sparkSession, report, IMPORTANCES)
 
 
-def partial_dependence(model: PipelineModel, task: Task, rows: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
+def partial_dependence(
+    model: PipelineModel, task: Task, rows: DataFrame, grids: Mapping[str, Sequence[float]]
+) -> DataFrame:
     """Per feature and grid value, numbered from 1, the mean score over all rows with that feature set to the value."""
     stand_ins = {name: _stand_ins(model, list(task.features).index(name), grid) for name, grid in grids.items()}
     spread = shuffle_by(rows, *task.key).select(*task.features)

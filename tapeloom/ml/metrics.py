@@ -17,7 +17,9 @@ from tapeloom.operators.quantiles import quantile, value_counts
 from tapeloom.operators.series import Series
 
 
-def confusion_counts(frame: DataFrame, truth: str, predicted: str, by: Sequence[str] = (), weight: Operand = 1) -> DataFrame:
+def confusion_counts(
+    frame: DataFrame, truth: str, predicted: str, by: Sequence[str] = (), weight: Operand = 1
+) -> DataFrame:
     """The number, or total weight, ``n`` of the rows with each pair of true and predicted class."""
     return frame.groupBy(*by, truth, predicted).agg(F.sum(as_column(weight)).alias("n"))
 
@@ -56,7 +58,12 @@ def binary_scores(frame: DataFrame, by: Sequence[str], truth: str, predicted: Co
     ``f_score`` weighs recall ``beta`` times as much as precision.
     """
     is_true = F.col(truth) == 1
-    cells = {"tp": predicted & is_true, "fp": predicted & ~is_true, "fn": ~predicted & is_true, "tn": ~predicted & ~is_true}
+    cells = {
+        "tp": predicted & is_true,
+        "fp": predicted & ~is_true,
+        "fn": ~predicted & is_true,
+        "tn": ~predicted & ~is_true,
+    }
     counts = frame.groupBy(*by).agg(*[F.count_if(condition).alias(name) for name, condition in cells.items()])
     tp, fp, fn, tn = (F.col(name).cast("double") for name in cells)
     ones, zeros, said_one, said_zero, agreement = tp + fn, tn + fp, tp + fp, tn + fn, tp * tn - fp * fn
@@ -111,6 +118,19 @@ def roc_auc(frame: DataFrame, score: str, truth: str) -> float | None:
     return threshold_curves(frame, [], score, truth).agg(curve_areas()["roc_auc"]).first()[0]
 
 
+def label_ranking(frame: DataFrame, by: Sequence[str], score: str, truth: str) -> DataFrame:
+    """Per case, with one row per candidate label: how well the scores put its true labels first. Ties count against.
+
+    ``coverage`` is how far down the list the last true label lies, and ``loss`` the share of misordered pairs.
+    """
+    ones = F.col("n_ones")
+    return threshold_curves(frame, by, score, truth).groupBy(*by).agg(
+        F.max(F.when(ones > 0, F.col("tp") + F.col("fp")).otherwise(0)).alias("coverage"),
+        F.coalesce(curve_areas()["average_precision"], F.lit(1.0)).alias("average_precision"),
+        ratio(F.sum(ones * F.col("false_rate")), F.sum(ones)).alias("loss"),
+    )
+
+
 def ranking_quality(frame: DataFrame, by: Sequence[str], score: str, truth: str, k: int) -> DataFrame:
     """How well each group's ``k`` highest scores find its ones: ``dcg``, ``ndcg`` and ``precision``.
 

@@ -63,7 +63,9 @@ class Discriminants:
             squared = squared_mahalanobis(rows, members.mean, whitening)
             return priors * math.log(members.count) - (squared + log_determinant) / 2
 
-        return _best_class(self.features, list(shapes), lambda rows: np.transpose([log_chance(rows, n) for n in shapes]))
+        return _best_class(
+            self.features, list(shapes), lambda rows: np.transpose([log_chance(rows, n) for n in shapes])
+        )
 
 
 @dataclass(frozen=True)

@@ -26,14 +26,17 @@ def with_mutual_flag(edges: DataFrame) -> DataFrame:
     return edges.withColumn("is_mutual", F.count("*").over(pair) == 2)
 
 
-def vote_and_average(edges: DataFrame, examples: DataFrame, label: str, target: str, by_distance: bool = False) -> DataFrame:
+def vote_and_average(
+    edges: DataFrame, examples: DataFrame, label: str, target: str, by_distance: bool = False
+) -> DataFrame:
     """Per ``id``: the neighbours' commonest ``label`` (ties to the lowest), its ``votes``, and their mean ``target``.
 
     ``by_distance`` weighs neighbours by their inverse distance, and any at distance zero then decide alone.
     """
     closest = F.min("distance").over(Window.partitionBy("id"))
     inverse = F.when(closest == 0, (F.col("distance") == 0).cast("double")).otherwise(1 / F.col("distance"))
-    weighted = with_peer_columns(edges, examples, label, target).withColumn("votes", inverse if by_distance else F.lit(1))
+    weight = inverse if by_distance else F.lit(1)
+    weighted = with_peer_columns(edges, examples, label, target).withColumn("votes", weight)
     tallies = weighted.repartition("id").groupBy("id", label)
     tallies = tallies.agg(weighted_mean(target, "votes").alias(target), F.sum("votes").alias("votes"))
     winner = F.min(F.struct(-F.col("votes"), label))[label]
@@ -43,7 +46,7 @@ def vote_and_average(edges: DataFrame, examples: DataFrame, label: str, target:
 
 
 def local_outlier_factor(edges: DataFrame) -> DataFrame:
-    """Per ``id``, the ``factor`` by which its neighbours' surroundings are denser than its own (Breunig et al., 2000)."""
+    """Per ``id``, the ``factor`` by which its neighbours lie more densely than it does (Breunig et al., 2000)."""
     edges = materialize(edges.select("id", "peer_id", "distance"))
     radii = edges.groupBy("id").agg(F.max("distance").alias("radius"))
     density = 1 / (F.avg(F.greatest("distance", "radius")) + 1e-10)

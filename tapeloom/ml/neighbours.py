@@ -47,7 +47,9 @@ def nearest_neighbours(
     return _search(points, k, probes, partial(_Boxes.fit, points_per_cell=points_per_cell))
 
 
-def approximate_neighbours(points: DataFrame, k: int, probes: DataFrame | None = None, recall: float = 0.96) -> DataFrame:
+def approximate_neighbours(
+    points: DataFrame, k: int, probes: DataFrame | None = None, recall: float = 0.96
+) -> DataFrame:
     """The same for many dimensions, finding about ``recall`` of the true neighbours. Distances are exact."""
     return _search(points, k, probes, partial(_Centroids.fit, recall=recall))
 
@@ -104,7 +106,7 @@ class _Centroids:
 
     @classmethod
     def fit(cls, stored: _Counted, sites: _Counted, k: int, recall: float) -> _Centroids:
-        """Choose ``n_visits`` by measurement: find the true neighbours of a few probes and see which cells hold them."""
+        """Choose ``n_visits`` by finding the true neighbours of a few probes and seeing which cells hold them."""
         codebook = Codebook.fit(stored.frame, min(max(math.isqrt(stored.n_rows) // 3, 2), _MAX_CENTROIDS), rough=True)
         trial = _sample(sites.frame, _RECALL_PROBES, sites.n_rows)
 

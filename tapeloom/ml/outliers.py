@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import to_matrix
 from tapeloom.functions.vectors import map_vectors
+from tapeloom.ml.empty import count_to_fit
 from tapeloom.ml.passes import Matrix, Moments, moments, squared_mahalanobis, whitener
 from tapeloom.ml.space import SplitTree
 from tapeloom.operators.ordering import with_positions
@@ -37,7 +38,7 @@ class IsolationForest:
     @classmethod
     def fit(cls, points: DataFrame, n_trees: int = 100, rows_per_tree: int = 256, seed: int = 0) -> IsolationForest:
         """Grow each tree in a task of its own, on its own random rows. Only those rows are shuffled."""
-        n_rows = points.count()
+        n_rows = count_to_fit(points, at_least=3)
         size, pool = min(rows_per_tree, n_rows), min(4 * n_trees * rows_per_tree, n_rows)
         entered = points.where(uniform(["id"], seed) <= pool / n_rows)
         entered = entered.select("id", "point", F.explode(F.sequence(F.lit(1), F.lit(n_trees))).alias("tree"))
@@ -131,7 +132,9 @@ def _concentrate(matrix: Matrix, support_size: int, max_steps: int) -> Moments:
             break
         whitening, volume = factors
 
-        def band_sums(points: np.ndarray, mean: np.ndarray = spread.mean, whitening: np.ndarray = whitening) -> np.ndarray:
+        def band_sums(
+            points: np.ndarray, mean: np.ndarray = spread.mean, whitening: np.ndarray = whitening
+        ) -> np.ndarray:
             squared = squared_mahalanobis(points, mean, whitening)
             bands = np.nan_to_num((_DISTANCE_BINS - 1) * squared / (squared + len(mean)), nan=_DISTANCE_BINS - 1)
             bands, terms = bands.astype(int), np.c_[np.ones(len(points)), points - mean].T

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import rebatch, to_matrix
 from tapeloom.functions.numeric import as_column
+from tapeloom.ml.empty import count_to_fit
 from tapeloom.workspace import spread
 
 BLOCK_ROWS = 20_000
@@ -67,7 +68,7 @@ class Matrix:
         self.frame = frame.select(as_column(vector).alias("vector"))
 
     def __enter__(self) -> Matrix:
-        self.n_rows = self.frame.count()
+        self.n_rows = count_to_fit(self.frame)
         self.frame = spread(self.frame, self.n_rows).persist()
         self._few_tasks = self.frame.rdd.getNumPartitions() <= _FAN_IN
         return self
@@ -77,8 +78,6 @@ class Matrix:
 
     def sum(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of ``function(block)`` over all blocks of rows."""
-        if not self.n_rows:
-            raise ValueError("there are no rows to fit on")
         return fold(self.frame, lambda block: function(to_matrix(block["vector"])), operator.add, self._few_tasks)
 
     def moments(self) -> Moments:

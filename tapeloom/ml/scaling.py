@@ -17,7 +17,7 @@ from tapeloom.functions.distributions import normal_quantile, on_columns
 from tapeloom.functions.numeric import Operand, as_column, finite, ratio
 from tapeloom.functions.vectors import literal_array
 from tapeloom.operators.quantiles import mode, quantile, value_counts, with_ranks
-from tapeloom.workspace import small_frame
+from tapeloom.workspace import save_small, small_frame
 
 
 class Statistics(NamedTuple):
@@ -105,12 +105,13 @@ class Scaler:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the bounds as a new Parquet table."""
         rows = [(name, *bounds) for name, bounds in self.bounds.items()]
-        small_frame(spark, rows, self.SCHEMA).coalesce(1).write.parquet(path)
+        save_small(small_frame(spark, rows, self.SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scaler:
         """Read what :meth:`save` wrote."""
-        return cls({row.column: (row.offset, row.unit) for row in spark.read.schema(cls.SCHEMA).parquet(path).collect()})
+        rows = spark.read.schema(cls.SCHEMA).parquet(path).collect()
+        return cls({row.column: (row.offset, row.unit) for row in rows})
 
 
 def with_quantile_transform(frame: DataFrame, value: str, name: str, normal: bool = False) -> DataFrame:

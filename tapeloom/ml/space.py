@@ -21,7 +21,7 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class SplitTree:
-    """A complete binary tree of axis-parallel cuts. Node ``n`` has the children ``2n`` and ``2n + 1``; 1 is the root."""
+    """A complete binary tree of axis-parallel cuts. The root is 1, and node ``n`` leads to ``2n`` and ``2n + 1``."""
 
     axes: np.ndarray
     cuts: np.ndarray

@@ -16,6 +16,7 @@ from tapeloom.functions.aggregates import sum_or_zero
 from tapeloom.functions.numeric import square
 from tapeloom.functions.text import tokens
 from tapeloom.functions.vectors import arg_max, softmax
+from tapeloom.ml.empty import count_to_fit
 from tapeloom.ml.passes import MAX_GROUPS
 from tapeloom.operators.joins import attach, with_group_aggregates
 from tapeloom.operators.ordering import with_positions
@@ -32,7 +33,8 @@ def token_counts(documents: DataFrame, ngram: int = 1) -> DataFrame:
     words = shuffle_by(documents, "id").withColumn("words", tokens("text"))
     if ngram > 1:
         starts = F.slice("words", 1, F.greatest(F.size("words") - ngram + 1, F.lit(0)))
-        words = words.withColumn("words", F.transform(starts, lambda _, at: F.array_join(F.slice("words", at + 1, ngram), " ")))
+        runs = F.transform(starts, lambda _, at: F.array_join(F.slice("words", at + 1, ngram), " "))
+        words = words.withColumn("words", runs)
     used = words.select(*kept, F.explode_outer("words").alias("token"))
     return used.groupBy(*kept, "token").agg(F.count("token").alias("n_uses"))
 
@@ -85,7 +87,8 @@ def classify_unlabelled(documents: DataFrame, label: str) -> DataFrame:
         math.log(size) + sum_or_zero(F.col("n_uses") * (F.log1p(name) - math.log(max(total + vocabulary, 1))))
         for size, name, total in zip(sizes.values(), uses, totals, strict=True)
     ]
-    scored = attach(counts.where(~known), model, ["token"], "left").groupBy("id").agg(F.array(*log_scores).alias("logs"))
+    evidence = attach(counts.where(~known), model, ["token"], "left")
+    scored = evidence.groupBy("id").agg(F.array(*log_scores).alias("logs"))
     # Sums in different orders differ in their last digits, which must not decide a tie.
     is_best = F.transform("logs", lambda score: score >= F.col("best") - 1e-12 * F.abs("best"))
     return scored.withColumn("best", F.array_max("logs")).select(
@@ -104,8 +107,8 @@ class Themes:
     vectors: DataFrame
 
     @classmethod
-    def fit(cls, documents: DataFrame, n_themes: int, max_width: int = 2**17, steps: int = 20, seed: int = 0) -> Themes | None:
-        """Fit by online variational Bayes; None without a vocabulary.
+    def fit(cls, documents: DataFrame, n_themes: int, max_width: int = 2**17, steps: int = 20, seed: int = 0) -> Themes:
+        """Fit by online variational Bayes.
 
         Tokens are numbered from the commonest. Beyond ``max_width`` rare ones share the upper half of the numbers,
         which bounds the model without dropping a token.
@@ -113,9 +116,7 @@ class Themes:
         counts, n_documents = materialize(token_counts(documents).dropna(subset="token")), documents.count()
         usable = counts.groupBy("token").count().where(F.col("count").between(2, n_documents / 2))
         vocabulary = with_positions(usable, [F.desc("count"), "token"]).select("token", "position")
-        width = min(vocabulary.count(), max_width)
-        if not width:
-            return None
+        width = min(count_to_fit(vocabulary), max_width)
         position, half = F.col("position"), max_width // 2
         slot = F.when(position < max_width, position).otherwise(half + position % half).cast("string")
         slots = F.flatten(F.collect_list(F.array_repeat(slot, F.col("n_uses").cast("int"))))
@@ -129,7 +130,8 @@ class Themes:
 
     def shares(self) -> DataFrame:
         """Each fitted document's ``theme_shares`` and ``main_theme``."""
-        mixes = self.model.transform(self.vectors).withColumn("theme_shares", vector_to_array(F.col("topicDistribution")))
+        shares = vector_to_array(F.col("topicDistribution"))
+        mixes = self.model.transform(self.vectors).withColumn("theme_shares", shares)
         return mixes.select("id", "n_tokens", "theme_shares", arg_max("theme_shares").alias("main_theme"))
 
     def leading_words(self, count: int) -> DataFrame:

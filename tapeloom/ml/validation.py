@@ -59,7 +59,7 @@ def parameter_grid(
     """A copy of the estimator for every combination of settings, or for ``draws`` random ones."""
     combinations = list(product(*choices.values()))
     if draws is not None and draws < len(combinations):
-        combinations = random.Random(seed).sample(combinations, draws)
+        combinations = sorted(random.Random(seed).sample(combinations, draws), key=combinations.index)
     parameters = [estimator.getParam(name) for name in choices]
     return {values: estimator.copy(dict(zip(parameters, values, strict=True))) for values in combinations}
 

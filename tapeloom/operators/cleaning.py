@@ -13,7 +13,9 @@ from tapeloom.functions.numeric import nan_to_null
 from tapeloom.operators.joins import with_group_aggregates
 
 
-def latest_per_key(frame: DataFrame, key: Sequence[str], order_by: Sequence[str], count: str | None = None) -> DataFrame:
+def latest_per_key(
+    frame: DataFrame, key: Sequence[str], order_by: Sequence[str], count: str | None = None
+) -> DataFrame:
     """Keep the last row of each key, whole. ``count`` names a column for the number of rows it stands for.
 
     This is an aggregate, so each task reduces its copies of a key to one before the shuffle.

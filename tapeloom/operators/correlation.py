@@ -19,7 +19,7 @@ _SIGNS_PER_STEP = 4_000_000
 
 
 def series_correlations(pairs: DataFrame, series: Series, x: str, y: str) -> DataFrame:
-    """Per series of complete pairs: their covariance, three correlations, and that of each ``y`` with the one before."""
+    """Per series of complete pairs: their covariance, three correlations, and the autocorrelation of ``y``."""
 
     def average_rank(value: str) -> Column:
         rising = Window.partitionBy(*series.by).orderBy(value)
@@ -70,7 +70,8 @@ def most_correlated(
         return _best_peers(tile.sort_by("symbol"), k, min_days)
 
     schema = "symbol string, peer_symbol string, n_days bigint, correlation double, score double"
-    candidates = shuffle_by(tiles, "group", "low", "high").groupBy("group", "low", "high").applyInArrow(score_tile, schema)
+    key = ["group", "low", "high"]
+    candidates = shuffle_by(tiles, *key).groupBy(*key).applyInArrow(score_tile, schema)
     return top_rows(candidates, ["symbol"], [F.desc("score"), "peer_symbol"], k, "peer_rank").drop("score")
 
 

@@ -70,15 +70,16 @@ def with_exponential(
     """
     sources = dict.fromkeys((wanted.x, wanted.y or wanted.x, wanted.half_life) for wanted in statistics.values())
     moments = {source: _Moments(f"_ew{no}", *source) for no, source in enumerate(sources)}
+    per_row = {each.name: each.row_weight(series, recursive) for each in moments.values()}
     results = {}
     for name, wanted in statistics.items():
         source = moments[wanted.x, wanted.y or wanted.x, wanted.half_life]
         results[name] = source.statistic(wanted)
         if min_periods > 1:
-            seen = F.count_if(source.is_known).over(series.expanding().window)
-            results[name] = F.when(seen >= min_periods, results[name])
+            per_row[f"{source.name}_seen"] = source.rows_seen(series)
+            results[name] = F.when(F.col(f"{source.name}_seen") >= min_periods, results[name])
 
-    weighted = frame.withColumns({each.name: each.row_weight(series, recursive) for each in moments.values()})
+    weighted = frame.withColumns(per_row)
     levels = {name: term for each in moments.values() for name, term in each.levels.items()}
     spreads = {name: term for each in moments.values() for name, term in each.spreads.items()}
     summed = with_decayed_sums(weighted, series, series.row_number() if clock is None else clock, levels, spreads)
@@ -97,12 +98,14 @@ class _Moments:
         self.levels |= {f"{name}_sum_{side}": (self.own_weight * F.col(side), half_life) for side in (x, y)}
         self.spreads: dict[str, tuple[Column, float]] = {}
 
+    def rows_seen(self, series: Series) -> Column:
+        return F.count_if(self.is_known).over(series.expanding().window)
+
     def row_weight(self, series: Series, recursive: bool) -> Column:
         weight = self.is_known.cast("double")
         if not recursive:
             return weight
-        is_first = F.count_if(self.is_known).over(series.expanding().window) == 1
-        return F.when(is_first, weight / (1 - 0.5 ** (1 / self.half_life))).otherwise(weight)
+        return F.when(self.rows_seen(series) == 1, weight / (1 - 0.5 ** (1 / self.half_life))).otherwise(weight)
 
     def statistic(self, wanted: Decayed) -> Column:
         if wanted.statistic == "mean":

@@ -20,7 +20,8 @@ EDGES_PER_TASK = 500_000
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions, from one scan."""
-    forwards, backwards = F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    forwards = F.struct("node", "other")
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     rest = [name for name in edges.columns if name not in ("node", "other")]
     return edges.select(F.inline(F.array(forwards, backwards)), *rest)
 
@@ -31,6 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Large-star and small-star steps (Kiveris et al., 2014) flatten any chain in a logarithmic number of passes, and
     need only a minimum per node, so hubs do no harm. Before each pass every task also flattens the edges it holds.
     """
+
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in rebatch(batches, edges_per_task):
             yield from _local_stars(held).to_batches()

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import square
+from tapeloom.functions.numeric import ratio, square
 from tapeloom.operators.series import Series
 
 
@@ -58,7 +58,8 @@ def with_shape_preserving_derivative(knots: DataFrame, series: Series, value: st
     """Add the knot derivatives with which :func:`hermite` never overshoots (Fritsch and Butland, 1984)."""
     segment = F.struct(series.diff(x).alias("h"), (series.diff(value) / series.diff(x)).alias("m"))
     around = {"_far_left": 1, "_right": -1, "_far_right": -2}
-    framed = knots.withColumn("_left", segment).withColumns({key: series.shift("_left", n) for key, n in around.items()})
+    framed = knots.withColumn("_left", segment)
+    framed = framed.withColumns({key: series.shift("_left", lag) for key, lag in around.items()})
     left, right = F.col("_left"), F.col("_right")
 
     def at_end(near: Column, far: Column) -> Column:
@@ -77,6 +78,28 @@ def with_shape_preserving_derivative(knots: DataFrame, series: Series, value: st
     return framed.select(*knots.columns, derivative.alias(name))
 
 
+def with_local_derivative(knots: DataFrame, series: Series, value: str, x: str, name: str) -> DataFrame:
+    """Add the knot derivatives of Akima (1970), with which one outlier bends :func:`hermite` only close by.
+
+    Each is a mean of the slopes on its two sides, weighted towards the side where the slope changes less. Slopes
+    beyond the ends are continued linearly, which takes three knots or more.
+    """
+    lags = {"_far_left": 1, "_right": -1, "_far_right": -2}
+    framed = knots.withColumn("_left", series.diff(value) / series.diff(x))
+    framed = framed.withColumns({key: series.shift("_left", lag) for key, lag in lags.items()})
+    for outer, near, far in (
+        ("_left", "_right", "_far_right"),
+        ("_right", "_left", "_far_left"),
+        ("_far_left", "_left", "_right"),
+        ("_far_right", "_right", "_left"),
+    ):
+        framed = framed.withColumn(outer, F.coalesce(outer, 2 * F.col(near) - F.col(far)))
+    left, right = F.col("_left"), F.col("_right")
+    left_change, right_change = F.abs(left - F.col("_far_left")), F.abs(right - F.col("_far_right"))
+    derivative = left + (right - left) * ratio(left_change, left_change + right_change, 0.5)
+    return framed.select(*knots.columns, derivative.alias(name))
+
+
 def with_spline_derivative(knots: DataFrame, by: list[str], value: str, x: str, name: str) -> DataFrame:
     """Each knot with the derivative that makes :func:`hermite` the not-a-knot spline. It takes four knots or more."""
 

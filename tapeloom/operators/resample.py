@@ -26,7 +26,7 @@ def time_spine(
 
 
 def calendar_spine(frame: DataFrame, by: Sequence[str], day: str, calendar_days: DataFrame) -> DataFrame:
-    """The dates of a calendar table from each key's first ``day`` to its last. One row per date is safe to broadcast."""
+    """The dates of a calendar from each key's first ``day`` to its last. One row per date is safe to broadcast."""
     return time_spine(frame, by, day, timedelta(days=1)).join(F.broadcast(calendar_days.select(day)), day, "left_semi")
 
 

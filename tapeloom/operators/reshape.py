@@ -44,7 +44,7 @@ def pivot_table(
 
 
 def to_wide(frame: DataFrame, index: Sequence[str], column: str, levels: Sequence[str], value: str) -> DataFrame:
-    """Move values into one column per level, with ``n_cells`` for how many had a row. Two rows in a cell fail the job."""
+    """Move values into one column per level; ``n_cells`` counts those with a row. Two rows in a cell fail the job."""
     level = F.col(column)
     cells = frame.where(level.isin(*levels)).groupBy(*index).agg(
         *[F.max(F.when(level == name, F.col(value))).alias(name) for name in levels],

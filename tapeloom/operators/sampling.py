@@ -42,7 +42,9 @@ def sample_rows(frame: DataFrame, row_key: Sequence[str], size: int, seed: int,
     return frame.where(ticket < (2 * size + 100) / max(n_rows, 1)).orderBy(ticket).limit(size)
 
 
-def stratified_sample(frame: DataFrame, by: Sequence[str], row_key: Sequence[str], share: float, seed: int) -> DataFrame:
+def stratified_sample(
+    frame: DataFrame, by: Sequence[str], row_key: Sequence[str], share: float, seed: int
+) -> DataFrame:
     """Exactly ``ceil(share * stratum_size)`` rows of each stratum, with ``draw_no`` from 1 in random order."""
     exact = Fraction(share).limit_denominator(1_000_000)
     drawn = shuffled(frame, row_key, seed, by)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.aggregates import varies
-from tapeloom.functions.distributions import chi_square_tail, on_columns
+from tapeloom.functions.distributions import chi_square_tail
 from tapeloom.functions.numeric import finite, nan_to_null, square
 from tapeloom.functions.vectors import count_below, map_vectors
 from tapeloom.operators.joins import attach
@@ -122,7 +122,7 @@ def two_sample_test(frame: DataFrame, series: Series, value: str, is_second: Col
     ``statistic`` and ``p_value`` are null where their covariance is singular.
     """
     quartiles = F.percentile(value, [0.25, 0.75]).over(series.whole)
-    scaled = frame.withColumn("_quartiles", quartiles).withColumn("_unit", F.expr("(_quartiles[1] - _quartiles[0]) / 2"))
+    scaled = frame.withColumn("_unit", (quartiles[1] - quartiles[0]) / 2)
     angle = F.col(value) / F.col("_unit")
     waves = {f"_wave{no}": f(t * angle) for no, (f, t) in enumerate(product((F.cos, F.sin), (0.4, 0.8)))}
     n = F.count("*")

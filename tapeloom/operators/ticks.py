@@ -48,7 +48,8 @@ def asof_join(
     No pairs are formed: both sides are stacked, and a match is a running maximum or minimum.
     """
     carried = [name for name in right.columns if name not in (*by, right_time, right_id)]
-    offers = right.select(*by, F.col(right_time).alias(left_time), F.struct(right_time, right_id, *carried).alias("_row"))
+    row = F.struct(right_time, right_id, *carried)
+    offers = right.select(*by, F.col(right_time).alias(left_time), row.alias("_row"))
     events = stack([left, offers]).withColumn("_bucket", bucket_of(epoch_micros(left_time), bucket))
     matches = {"previous": Running(F.max, "_row", "through"), "next": Running(F.min, "_row", "from")}
     matched = with_running(events, by, [left_time], matches, F.col("_bucket"), with_peers=True).where(F.isnull("_row"))

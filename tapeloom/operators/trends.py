@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.aggregates import correlation
@@ -21,11 +21,11 @@ def least_squares_trends(frame: DataFrame, series: Series, x: str, y: str) -> Da
     xs, ys = F.col(x), F.col(y)
     centred = frame.withColumns({"dx": xs - F.avg(x).over(series.whole), "dy": ys - F.avg(y).over(series.whole)})
     dx, dy = F.col("dx"), F.col("dy")
-    # What is left of y, and of x squared, after taking out the part that is linear in x.
-    residuals = {
-        "y_rest": dy - F.regr_slope(dy, dx).over(series.whole) * dx,
-        "x2_rest": square(dx) - F.avg(square(dx)).over(series.whole) - F.regr_slope(square(dx), dx).over(series.whole) * dx,
-    }
+
+    def beyond_the_line(value: Column) -> Column:
+        return value - F.avg(value).over(series.whole) - F.regr_slope(value, dx).over(series.whole) * dx
+
+    residuals = {"y_rest": beyond_the_line(dy), "x2_rest": beyond_the_line(square(dx))}
     n = F.count("*")
     fits = centred.withColumns(residuals).groupBy(*series.by).agg(
         n.alias("n_rows"),

@@ -48,7 +48,8 @@ def repeated_call_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which calls are first, last or only ones, which merely resend an earlier call, and a hash of their content."""
     content = [*CALL_KEY, "prob_up", "target_px"]
     calls = nans_to_nulls(load(spark, data_dir, "analyst_calls"))
-    originals = with_repeat_flags(calls, content, "call_id").select(*calls.columns, (~F.col("is_first")).alias("is_resend"))
+    originals = with_repeat_flags(calls, content, "call_id")
+    originals = originals.select(*calls.columns, (~F.col("is_first")).alias("is_resend"))
     return with_repeat_flags(originals, CALL_KEY, "call_id").select(
         "call_id",
         F.col("is_first").alias("keep_first"),
@@ -88,7 +89,8 @@ def call_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each desk's ROC and precision-recall curves, with their areas on every row."""
     curves = metrics.threshold_curves(_judged_calls(spark, data_dir), ["desk"], "prob_up", "truth")
-    return with_group_aggregates(curves, ["desk"], metrics.curve_areas()).drop("n_ones", "n_zeros", "all_ones", "all_zeros")
+    with_areas = with_group_aggregates(curves, ["desk"], metrics.curve_areas())
+    return with_areas.drop("n_ones", "n_zeros", "all_ones", "all_zeros")
 
 
 def call_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,9 @@ def calibrated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stated chance of each desk is really worth, by a monotone and by a sigmoid map."""
     tallies = materialize(tally_chances(_judged_calls(spark, data_dir), "desk", "prob_up", "truth"))
     mapped = with_isotonic(with_sigmoid(tallies, "desk", "sigmoid"), "desk", "isotonic")
-    return mapped.select("desk", F.col("chance").alias("prob_up"), F.col("n_rows").alias("n_calls"), "isotonic", "sigmoid")
+    return mapped.select(
+        "desk", F.col("chance").alias("prob_up"), F.col("n_rows").alias("n_calls"), "isotonic", "sigmoid"
+    )
 
 
 def target_price_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
+from operator import add
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions import vectors
 from tapeloom.ml import decomposition, selection
-from tapeloom.ml.clustering import Codebook, with_segments
+from tapeloom.ml.clustering import Codebook, feature_groups, with_segments
+from tapeloom.ml.empty import count_to_fit, empty_if_unfittable
+from tapeloom.ml.linear import bayesian_ridge
 from tapeloom.ml.neighbours import approximate_neighbours
-from tapeloom.ml.passes import Matrix, moments
+from tapeloom.ml.passes import Matrix, moments, moments_by
 from tapeloom.ml.projections import gaussian_features, random_projection
-from tapeloom.plans.snapshots import FACTORS, N_EXPOSURES, exposure_points
+from tapeloom.operators.sampling import lottery
+from tapeloom.plans.snapshots import FACTORS, N_EXPOSURES, STYLE_FACTORS, exposure_points, past_and_future
 from tapeloom.sources.text_files import read_sparse_rows, write_sparse_rows
-from tapeloom.workspace import scratch_path, small_frame, spread
+from tapeloom.workspace import save_small, scratch_path, small_frame, spread
 
 
 def exposure_vector_math(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +39,10 @@ def exposure_vector_math(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_row_exchange(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export labelled exposures as sparse text rows in ``<output>/rows``, and give control totals of what reads back."""
+    """Export labelled exposures as sparse text in ``<output>/rows``, and give control totals of what reads back."""
     path = f"{output or scratch_path(spark, 'sparse')}/rows"
-    write_sparse_rows(spread(exposure_points(spark, data_dir)).where(F.col("beat_index").isin(0, 1)), path, "beat_index", "point")
+    labelled = exposure_points(spark, data_dir).where(F.col("beat_index").isin(0, 1))
+    write_sparse_rows(spread(labelled), path, "beat_index", "point")
     cells = read_sparse_rows(spark, path, N_EXPOSURES).select("label", F.posexplode("features").alias("place", "value"))
     return cells.groupBy(F.col("label").cast("int").alias("label"), (F.col("place") + 1).alias("feature_no")).agg(
         F.count("*").alias("n_rows"),
@@ -67,8 +73,10 @@ def exposure_components(spark: SparkSession, data_dir: str, output: str | None =
     principal = decomposition.oriented(points, "point", principal, sums.mean)
     singular = decomposition.oriented(points, "point", decomposition.singular_directions(sums, count)[1])
     saved = [(sums.mean.tolist(), variances.tolist(), principal.tolist(), singular.tolist())]
-    schema = "mean array<double>, variances array<double>, principal array<array<double>>, singular array<array<double>>"
-    small_frame(spark, saved, schema).write.parquet(f"{output or scratch_path(spark, 'components')}/directions")
+    schema = (
+        "mean array<double>, variances array<double>, principal array<array<double>>, singular array<array<double>>"
+    )
+    save_small(small_frame(spark, saved, schema), f"{output or scratch_path(spark, 'components')}/directions")
 
     whitening = vectors.literal_array(1 / np.sqrt(np.where(variances > 0, variances, np.inf)))
     return points.withColumn("scores", vectors.project("point", principal, sums.mean)).select(
@@ -89,7 +97,10 @@ def latent_risk_factors(spark: SparkSession, data_dir: str, n_factors: int = 4)
     return small_frame(spark, rows, "exposure_no int, variance double, loadings array<double>, noise_variance double")
 
 
-def independent_risk_sources(spark: SparkSession, data_dir: str, output: str | None = None, count: int = 4) -> DataFrame:
+@empty_if_unfittable("snapshot_id bigint, sources array<double>")
+def independent_risk_sources(
+    spark: SparkSession, data_dir: str, output: str | None = None, count: int = 4
+) -> DataFrame:
     """Each snapshot's values of a few ``sources`` that have mean 0 and variance 1 and are as independent as possible.
 
     The map that unmixes them is saved as ``<output>/unmixing``.
@@ -97,8 +108,10 @@ def independent_risk_sources(spark: SparkSession, data_dir: str, output: str | N
     points = exposure_points(spark, data_dir)
     with Matrix(points, "point") as matrix:
         mean, unmixing = decomposition.independent_directions(matrix, count)
-    saved = small_frame(spark, [(mean.tolist(), unmixing.tolist())], "mean array<double>, directions array<array<double>>")
-    saved.write.parquet(f"{output or scratch_path(spark, 'sources')}/unmixing")
+    saved = small_frame(
+        spark, [(mean.tolist(), unmixing.tolist())], "mean array<double>, directions array<array<double>>"
+    )
+    save_small(saved, f"{output or scratch_path(spark, 'sources')}/unmixing")
     return points.select("snapshot_id", vectors.project("point", unmixing, mean).alias("sources"))
 
 
@@ -115,10 +128,13 @@ def shrunk_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     points = exposure_points(spark, data_dir)
     sums, rows = moments(points, "point"), []
     if sums:
-        strengths = [0, 0.1, decomposition.ledoit_wolf_strength(points, "point", sums), decomposition.gaussian_strength(sums)]
+        ledoit_wolf = decomposition.ledoit_wolf_strength(points, "point", sums)
+        strengths = [0, 0.1, ledoit_wolf, decomposition.gaussian_strength(sums)]
         estimates = np.dstack([decomposition.shrink(sums.covariance(), strength) for strength in strengths])
         rows = [(i + 1, j + 1, *estimates[i, j].tolist()) for i, j in product(range(N_EXPOSURES), repeat=2)]
-    return small_frame(spark, rows, "row_no int, col_no int, plain double, shrunk double, ledoit_wolf double, oas double")
+    return small_frame(
+        spark, rows, "row_no int, col_no int, plain double, shrunk double, ledoit_wolf double, oas double"
+    )
 
 
 def recursive_factor_elimination(spark: SparkSession, data_dir: str, keep: int = 8) -> DataFrame:
@@ -135,19 +151,58 @@ def recursive_factor_elimination(spark: SparkSession, data_dir: str, keep: int =
     return small_frame(spark, rows, "exposure_no int, ranking int, slope double")
 
 
+def relevant_exposures(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Which exposures matter for the next return, without fixing their number, from a single pass.
+
+    ``is_kept`` comes from elimination that is cross-validated over companies, and ``slope`` from a Bayesian fit that
+    shrinks each irrelevant exposure to zero.
+    """
+    fold = F.pmod(lottery(["symbol"], seed=0), F.lit(folds))
+    with_return = F.array_append("point", F.col("next_return"))
+    parts, rows = moments_by(exposure_points(spark, data_dir, ["next_return"]), with_return, fold), []
+    if len(parts) > 1:
+        sums, keep = reduce(add, parts.values()), selection.validated_feature_count(parts, penalty=1.0)
+        ranking = selection.eliminate(lambda kept: selection.standardised_slopes(sums, kept, 1.0), N_EXPOSURES, keep)
+        slopes = bayesian_ridge(sums, per_feature=True)[1:]
+        rows = zip(range(1, N_EXPOSURES + 1), (ranking == 1).tolist(), slopes.tolist(), strict=True)
+    return small_frame(spark, rows, "exposure_no int, is_kept boolean, slope double")
+
+
+def exposure_groups(spark: SparkSession, data_dir: str, n_groups: int = 4) -> DataFrame:
+    """The exposures sorted into groups that move together, and that a simpler risk model could merge."""
+    sums = moments(exposure_points(spark, data_dir), "point")
+    groups = feature_groups(sums, n_groups).tolist() if sums else []
+    return small_frame(spark, enumerate(groups, 1), "exposure_no int, group_no int")
+
+
+@empty_if_unfittable(", ".join(["snapshot_id bigint", *(f"{name} double" for name in STYLE_FACTORS)]))
+def factors_from_exposures(spark: SparkSession, data_dir: str, n_components: int = 4) -> DataFrame:
+    """The style factors that each new snapshot's exposures imply, by partial least squares fitted on the past."""
+    train, _ = past_and_future(exposure_points(spark, data_dir, STYLE_FACTORS))
+    count_to_fit(train, at_least=n_components + 1)
+    sums = moments(train, F.concat("point", F.array(*STYLE_FACTORS)))
+    models = zip(STYLE_FACTORS, decomposition.partial_least_squares(sums, N_EXPOSURES, n_components), strict=True)
+    implied = [(vectors.dot("point", fit[1:]) + float(fit[0])).alias(name) for name, fit in models]
+    return past_and_future(exposure_points(spark, data_dir))[1].select("snapshot_id", *implied)
+
+
 def approx_exposure_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near neighbours of every snapshot in the exposures, nearly all of them the true nearest."""
     return approximate_neighbours(exposure_points(spark, data_dir), k=10).withColumnRenamed("id", "snapshot_id")
 
 
+@empty_if_unfittable("snapshot_id bigint, cluster int, distance double")
 def exposure_kmeans(spark: SparkSession, data_dir: str, output: str | None = None, n_clusters: int = 8) -> DataFrame:
     """Risk clusters around centroids, which are saved as ``<output>/codebook`` to assign later rows."""
     points = exposure_points(spark, data_dir)
     codebook = Codebook.fit(points, n_clusters)
     codebook.save(spark, f"{output or scratch_path(spark, 'kmeans')}/codebook")
-    return points.select("snapshot_id", codebook.column("point").alias("cluster"), codebook.distance("point").alias("distance"))
+    return points.select(
+        "snapshot_id", codebook.column("point").alias("cluster"), codebook.distance("point").alias("distance")
+    )
 
 
+@empty_if_unfittable("snapshot_id bigint, segment_2 int, segment_4 int, segment_8 int")
 def hierarchical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested risk segments: two, four and eight."""
     points = exposure_points(spark, data_dir).select("snapshot_id", "point")

@@ -16,16 +16,21 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.ml import glm, linear
+from tapeloom.functions.numeric import all_finite
+from tapeloom.functions.vectors import dot
+from tapeloom.ml import glm, linear, validation
 from tapeloom.ml.chains import fit_scoring_chain
-from tapeloom.ml.ensembles import BoostedStumps, Stacking
+from tapeloom.ml.empty import empty_if_unfittable
+from tapeloom.ml.ensembles import Bagging, BoostedRegressors, BoostedStumps, MultiOutput, Stacking
 from tapeloom.ml.estimators import Task, with_score
 from tapeloom.ml.multiclass import Committee, Discriminants
 from tapeloom.ml.passes import Moments, moments, vector_of
+from tapeloom.ml.projections import landmark_features
 from tapeloom.ml.scaling import Scaler
 from tapeloom.operators.joins import stack
+from tapeloom.operators.sampling import group_folds, with_key_folds
 from tapeloom.plans.snapshots import FACTORS, past_and_future, snapshots
-from tapeloom.workspace import map_concurrently, run_concurrently, scratch_path, small_frame
+from tapeloom.workspace import map_concurrently, materialize, run_concurrently, scratch_path, small_frame
 
 RETURNS = Task(FACTORS, "next_return", ["snapshot_id"])
 BEATS = Task(FACTORS, "beat_index", ["snapshot_id"])
@@ -96,6 +101,9 @@ def upgrade_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficient_table(spark, poisson=poisson, tweedie=tweedie)
 
 
+@empty_if_unfittable(
+    "snapshot_id bigint, next_return double, baseline double, tree double, forest double, boosted double"
+)
 def tree_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows' next return by a tree, a forest and boosted trees, beside the train rows' mean."""
     train, test = past_and_future(_with_returns(spark, data_dir))
@@ -111,6 +119,53 @@ def tree_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("snapshot_id", "next_return", "baseline", *estimators)
 
 
+@empty_if_unfittable("snapshot_id bigint, next_return double, bagged double, boosted double")
+def ensemble_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows' next return by ten bagged trees, and by up to five that are boosted adaptively."""
+    train, test = past_and_future(_with_returns(spark, data_dir))
+    tree = DecisionTreeRegressor(maxDepth=3, minInstancesPerNode=20, seed=0)
+    bagged, boosted = run_concurrently(
+        spark, lambda: Bagging.fit(RETURNS, tree, train), lambda: BoostedRegressors.fit(RETURNS, tree, train, 5)
+    )
+    scored = boosted.with_score(bagged.with_score(test, "bagged"), "boosted")
+    return scored.select("snapshot_id", "next_return", "bagged", "boosted")
+
+
+@empty_if_unfittable("snapshot_id bigint, upgrades double, next_return double")
+def chained_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new snapshot's expected upgrades, and its expected return given the factors and those upgrades."""
+    past, future = past_and_future(snapshots(spark, data_dir, FACTORS))
+    forest = RandomForestRegressor(numTrees=30, maxDepth=4, featureSubsetStrategy="all", seed=0)
+    train = past.where(all_finite(["upgrades", "next_return"]))
+    chain = MultiOutput.fit(Task(FACTORS, "upgrades", RETURNS.key), ["next_return"], forest, train, chained=True)
+    return chain.predict(future).select("snapshot_id", "upgrades", "next_return")
+
+
+def grouped_tree_search(spark: SparkSession, data_dir: str, draws: int = 3, folds: int = 3) -> DataFrame:
+    """A random search over a tree's settings, validated on companies that the tree has never seen."""
+    train, _ = _with_outcomes(spark, data_dir)
+    rows = materialize(with_key_folds(train.drop("exposures"), group_folds(train, "symbol", folds)))
+    choices = {"maxDepth": [2, 4, 6], "minInstancesPerNode": [5, 50]}
+    trees = validation.parameter_grid(DecisionTreeClassifier(seed=0), choices, draws)
+    areas = validation.mean_areas(validation.run_trials(BEATS, rows, trees, validation.fold_splits("fold", folds)))
+    report = [(*settings, area, settings == max(areas, key=areas.get)) for settings, area in areas.items()]
+    return small_frame(spark, report, "max_depth int, min_leaf_rows int, mean_auc double, chosen boolean")
+
+
+@empty_if_unfittable("snapshot_id bigint, next_return double, predicted double")
+def kernel_return_model(spark: SparkSession, data_dir: str, n_landmarks: int = 60) -> DataFrame:
+    """The test rows' next return by a smooth non-linear fit: ridge regression on similarities to landmark rows."""
+    train, test = past_and_future(_with_returns(spark, data_dir))
+    scaler = Scaler.fit(train, FACTORS, "standard")
+    train, test = (scaler.transform(rows).withColumn("point", vector_of(FACTORS)) for rows in (train, test))
+    similarities = landmark_features(train, "point", n_landmarks, gamma=0.05)
+    sums = moments(train, F.array_append(similarities, F.col("next_return")))
+    intercept, *slopes = linear.least_squares(sums, penalty=0.1).tolist()
+    predicted = (dot("similarities", slopes) + intercept).alias("predicted")
+    return test.withColumn("similarities", similarities).select("snapshot_id", "next_return", predicted)
+
+
+@empty_if_unfittable("model string, snapshot_id bigint, beat_index int, score double, predicted int")
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four standard classifiers' scores for beating the index, on the same standardised test rows."""
     train, test = _with_outcomes(spark, data_dir)
@@ -130,6 +185,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map_concurrently(spark, forecasts, estimators))
 
 
+@empty_if_unfittable("snapshot_id bigint, n_filled int, probability double")
 def saved_scoring_chain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw new snapshots, however incomplete, scored by a chain that was saved to ``<output>/chain`` and reloaded."""
     path = f"{output or scratch_path(spark, 'scoring')}/chain"
@@ -139,6 +195,7 @@ def saved_scoring_chain(spark: SparkSession, data_dir: str, output: str | None =
     return scored.select("snapshot_id", "n_filled", "probability")
 
 
+@empty_if_unfittable("snapshot_id bigint, beat_index int, bagged double, boosted double, stacked double")
 def ensemble_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for beating the index by bagged trees, boosted stumps, and a tree stacked with a logistic model."""
     train, test = _with_outcomes(spark, data_dir)

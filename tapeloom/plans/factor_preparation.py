@@ -165,7 +165,8 @@ def factor_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     with_return = moments_by(rows, vector_of([*FACTORS, "next_return"]), "beat_index")
     if not with_return:
         return small_frame(spark, [(name, *[None] * 6, False, False) for name in FACTORS], schema)
-    overall, classes = reduce(add, with_return.values()), [each.select(range(len(FACTORS))) for each in with_return.values()]
+    overall = reduce(add, with_return.values())
+    classes = [each.select(range(len(FACTORS))) for each in with_return.values()]
     anova_f, anova_p = selection.anova(classes)
     scores = [
         np.diag(overall.covariance())[:-1],

@@ -14,13 +14,20 @@ from tapeloom.functions.numeric import divide, finite, is_positive, nan_to_null,
 from tapeloom.functions.temporal import period_end
 from tapeloom.operators import interpolation
 from tapeloom.operators.correlation import series_correlations
-from tapeloom.operators.exponential import Decayed, with_exponential
+from tapeloom.operators.exponential import Decayed, half_life_of, with_exponential
 from tapeloom.operators.joins import per_distinct
 from tapeloom.operators.prices import BAR_KEY, returns_beside_index
 from tapeloom.operators.resample import calendar_spine
 from tapeloom.operators.series import DAILY, Series
-from tapeloom.operators.smoothing import every_nth, spectra, weighted_moving_mean, with_local_polynomial
-from tapeloom.operators.trends import least_squares_trends, median_slope_trends
+from tapeloom.operators.smoothing import (
+    every_nth,
+    running_area,
+    simpson_areas,
+    spectra,
+    weighted_moving_mean,
+    with_local_polynomial,
+)
+from tapeloom.operators.trends import least_squares_trends, median_slope_trends, polynomial_trends
 from tapeloom.operators.user_functions import Rule, apply_rules, window_rule
 from tapeloom.sources.tables import load
 from tapeloom.workspace import shuffle_by
@@ -148,6 +155,15 @@ def rolling_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def moving_average_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chartist's averages: recursive means of the known closes over spans of 12 and 26, and 30 calendar days."""
+    day_mean = DAILY.rolling_range(F.unix_date("trade_date"), 30).agg(F.avg, "close_px")
+    closes = shuffle_by(_all_closes(spark, data_dir), "symbol").withColumn("mean_30_days", day_mean)
+    means = {f"mean_{span}": Decayed("mean", half_life_of(span=span), "close_px") for span in (12, 26)}
+    averaged = with_exponential(closes, DAILY, means, DAILY.expanding().count("close_px"), recursive=True)
+    return averaged.select(*BAR_KEY, *means, (F.col("mean_12") - F.col("mean_26")).alias("gap"), "mean_30_days")
+
+
 def smoothed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes under a triangular filter, thinned to every fifth row, and under local parabolas through seven rows."""
     triangular = weighted_moving_mean(DAILY, "close_px", [1, 2, 3, 2, 1])
@@ -175,6 +191,17 @@ def robust_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.withColumnRenamed("n_rows", "n_days")
 
 
+def price_curve_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's closes as a curve over calendar days: its cubic trend, and its mean height by two rules."""
+    closes = _by_elapsed_days(spark, data_dir)
+    straight = closes.withColumn("so_far", running_area(DAILY, "days", "close_px")).groupBy("symbol")
+    straight = straight.agg(F.max("days").alias("n_days"), F.max_by("so_far", "days").alias("under_lines"))
+    cubics = polynomial_trends(closes, DAILY, "days", "close_px", degree=3)
+    joined = straight.join(simpson_areas(closes, DAILY, "days", "close_px"), "symbol").join(cubics, "symbol")
+    means = [F.try_divide(area, "n_days") for area in ("under_lines", "area")]
+    return joined.select("symbol", *means, "coefficients").toDF("symbol", "trapezoid_px", "simpson_px", "cubic")
+
+
 def index_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stock's returns relate to the index's and to their own past."""
     related = series_correlations(_index_pairs(spark, data_dir), DAILY, "index_return", "stock_return")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import is_finite
+from tapeloom.operators import quantiles
 from tapeloom.operators.correlation import most_correlated
 from tapeloom.operators.ordering import top_rows, with_positions
 from tapeloom.operators.prices import latest_closes, with_index_close
@@ -86,6 +87,18 @@ def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.withColumnRenamed("n_values", "n_returns")
 
 
+def typical_monthly_returns(spark: SparkSession, data_dir: str, trim: float = 0.2) -> DataFrame:
+    """Each month's typical daily return, which splits can't distort: a trimmed mean, its error, and the quartiles."""
+    returns = _finite_returns(spark, data_dir).select(_month_start(), "daily_return")
+    months = quantiles.value_counts(returns, "daily_return", ["month_start"]).groupBy("month_start")
+    return months.agg(
+        F.sum("n_equal").alias("n_returns"),
+        quantiles.trimmed_mean(trim).alias("trimmed_mean"),
+        quantiles.trimmed_mean_error(trim).alias("standard_error"),
+        quantiles.ideal_fourths().alias("fourths"),
+    )
+
+
 def regime_shift_test(spark: SparkSession, data_dir: str, since: date = CRASH_START) -> DataFrame:
     """Per symbol, a test of whether its returns since the crash follow the distribution that they had before."""
     tested = two_sample_test(_finite_returns(spark, data_dir), DAILY, "daily_return", F.col("trade_date") >= since)

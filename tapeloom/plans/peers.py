@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tapeloom.ml import neighbour_models
 from tapeloom.ml.cluster_metrics import label_agreement, label_separation
 from tapeloom.ml.clustering import Mixture, find_modes
 from tapeloom.ml.density import cluster_by_density
+from tapeloom.ml.empty import count_to_fit, empty_if_unfittable
 from tapeloom.ml.neighbours import nearest_neighbours
 from tapeloom.ml.outliers import IsolationForest, robust_distances
 from tapeloom.operators.quantiles import column_quantiles
@@ -34,18 +37,28 @@ def neighbour_style_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     past, future = past_and_future(factor_points(spark, data_dir))
     examples = past.where(F.isnotnull("style") & is_finite("next_return"))
     votes = neighbour_models.vote_and_average(nearest_neighbours(examples, 5, future), examples, "style", "next_return")
-    voted = future.select("id").join(votes, "id", "left").select("id", "style", F.col("votes").cast("int"), "next_return")
+    voted = future.select("id").join(votes, "id", "left")
+    voted = voted.select("id", "style", F.col("votes").cast("int"), "next_return")
     return voted.toDF("snapshot_id", "predicted_style", "n_votes", "predicted_return")
 
 
+def _styles_over_graph(points: DataFrame, infer: Callable[[DataFrame, DataFrame], DataFrame], name: str) -> DataFrame:
+    styles = infer(nearest_neighbours(points, k=6), points.select("id", F.col("style").alias("label")).dropna())
+    return points.select("id").join(styles, "id", "left").toDF("snapshot_id", name, "confidence")
+
+
 def style_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known styles spread over the graph of six nearest neighbours, which fills gaps and exposes doubtful labels."""
-    points = factor_points(spark, data_dir)
-    known = points.select("id", F.col("style").alias("label")).dropna()
-    styles = neighbour_models.spread_labels(nearest_neighbours(points, k=6), known)
-    return points.select("id").join(styles, "id", "left").toDF("snapshot_id", "spread_style", "confidence")
+    return _styles_over_graph(factor_points(spark, data_dir), neighbour_models.spread_labels, "spread_style")
+
+
+def style_label_propagation(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """The same for labels that are trusted: known styles stay as they are, and only the gaps are filled."""
+    infer = partial(neighbour_models.propagate_labels, steps=steps)
+    return _styles_over_graph(factor_points(spark, data_dir), infer, "filled_style")
 
 
+@empty_if_unfittable("snapshot_id bigint, cluster int")
 def spectral_peer_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5) -> DataFrame:
     """Clusters from cutting the graph of ten nearest neighbours where it is thinnest."""
     points = factor_points(spark, data_dir)
@@ -59,6 +72,7 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.withColumnRenamed("id", "snapshot_id")
 
 
+@empty_if_unfittable("snapshot_id bigint, cluster int, memberships array<double>, log_density double")
 def factor_mixture(spark: SparkSession, data_dir: str, output: str | None = None, n_clusters: int = 5) -> DataFrame:
     """Soft memberships in normal clusters, whose parameters are saved as ``<output>/mixture``."""
     points = factor_points(spark, data_dir)
@@ -90,22 +104,19 @@ def local_outlier_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.toDF("snapshot_id", "negative_factor", "is_outlier")
 
 
+@empty_if_unfittable("snapshot_id bigint, score double, is_outlier boolean")
 def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easily random cuts through all six factors set each snapshot apart."""
     points = spread(factor_points(spark, data_dir, FACTORS))
-    if points.count() < 3:
-        return small_frame(spark, [], "snapshot_id bigint, score double, is_outlier boolean")
     scored = points.select("snapshot_id", IsolationForest.fit(points).score("point").alias("score"))
     return scored.withColumn("is_outlier", F.col("score") > 0.5)
 
 
+@empty_if_unfittable("snapshot_id bigint, in_support boolean, squared_distance double, is_outlier boolean")
 def robust_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of the snapshots that is farthest from a centre and covariance that outliers can't distort."""
     points = factor_points(spark, data_dir, FACTORS)
-    n_rows = points.count()
-    if n_rows < 50:
-        return small_frame(spark, [], "snapshot_id bigint, in_support boolean, squared_distance double, is_outlier boolean")
-    support_size = math.ceil((n_rows + len(FACTORS) + 1) / 2)
+    support_size = math.ceil((count_to_fit(points, at_least=50) + len(FACTORS) + 1) / 2)
     distances = robust_distances(points, support_size, CHI_SQUARE_MEDIAN, CHI_SQUARE_CUTOFF)
     [limit] = column_quantiles(distances, ["squared_distance"], [0.9]).get("squared_distance", [None])
     return distances.withColumnRenamed("id", "snapshot_id").withColumn("is_outlier", F.col("squared_distance") > limit)

@@ -16,6 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.ml.empty import TooFewRows, empty_if_unfittable
 from tapeloom.ml.estimators import random_forest, with_forecast
 from tapeloom.ml.training_sets import MOVES, ModelTable, next_day_table, same_day_table
 from tapeloom.operators.cleaning import latest_per_key
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 Notifier = Callable[[str], None]
 DateRange = tuple[date, date]
 
+BUY_LIST = "symbol string, trade_date date, target int, predicted int, line string"
 DEFAULT_TRAIN_DATES = (date(2019, 6, 1), date(2020, 4, 29))
 DEFAULT_TEST_DATES = (date(2020, 4, 30), date(2020, 7, 24))
 
@@ -114,7 +116,7 @@ def _read_returns(spark: SparkSession, input_path: str, output: str) -> tuple[Da
     closes = materialize(latest_closes(accepted(typed)))
     run_date = closes.agg(F.max("trade_date")).first()[0]
     if run_date is None:
-        raise ValueError(f"there is no usable price line in {input_path}")
+        raise TooFewRows(f"there is no usable price line in {input_path}")
     replace_partition(rejected(typed), f"{output}/quarantine", "run_date", run_date)
     return close_returns(closes), run_date
 
@@ -123,11 +125,13 @@ def _split_sizes(rows: DataFrame, is_train: Column, is_test: Column) -> tuple[in
     n_train, n_test = rows.agg(F.count_if(is_train), F.count_if(is_test)).first()
     log.info("%d train rows, %d test rows", n_train, n_test)
     if not n_train:
-        raise ValueError("there are no train rows: the price history is too short or lies outside the train dates")
+        raise TooFewRows("there are no train rows: the price history is too short or lies outside the train dates")
     return n_train, n_test
 
 
-def _publish(spark: SparkSession, message: str, output: str, run_date: date, notify: Notifier | None) -> Exception | None:
+def _publish(
+    spark: SparkSession, message: str, output: str, run_date: date, notify: Notifier | None
+) -> Exception | None:
     """Store the message and hand it to the notifier. The picks are already safe, so its failure is only reported."""
     replace_partition(small_frame(spark, [(message,)], "message string"), f"{output}/messages", "run_date", run_date)
     try:
@@ -139,14 +143,18 @@ def _publish(spark: SparkSession, message: str, output: str, run_date: date, not
     return None
 
 
+@empty_if_unfittable("trade_date date, pick_rank int, symbol string, probability double, next_return double")
 def next_day_movers_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The picks of :func:`run_next_day_movers` on the stored price lines."""
-    return run_next_day_movers(spark, table_path(data_dir, "price_lines"), output or scratch_path(spark, "movers")).picks
+    output = output or scratch_path(spark, "movers")
+    return run_next_day_movers(spark, table_path(data_dir, "price_lines"), output).picks
 
 
+@empty_if_unfittable(BUY_LIST)
 def dated_split_picks_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The picks of :func:`run_dated_picks` on the stored price lines."""
-    return run_dated_picks(spark, table_path(data_dir, "price_lines"), output or scratch_path(spark, "dated-picks")).picks
+    output = output or scratch_path(spark, "dated-picks")
+    return run_dated_picks(spark, table_path(data_dir, "price_lines"), output).picks
 
 
 def picks_digest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

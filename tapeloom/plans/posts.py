@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.temporal import calendar_fields, floor_time, nearest_time, parse_time
 from tapeloom.functions.text import strip_header, strip_quotations, strip_signature
+from tapeloom.ml.empty import empty_if_unfittable
 from tapeloom.ml.text import Themes, classify_unlabelled, hashed_features, tf_idf
 from tapeloom.sources.nested_json import flatten_records, malformed
 from tapeloom.sources.tables import load
-from tapeloom.workspace import scratch_path, small_frame, spread
+from tapeloom.workspace import scratch_path, spread
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -62,13 +63,13 @@ def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for each unmoderated post, learnt from the word counts of the moderated ones."""
-    return classify_unlabelled(_documents(spark, data_dir, "topic"), "topic").toDF("post_id", "predicted_topic", "probability")
+    predictions = classify_unlabelled(_documents(spark, data_dir, "topic"), "topic")
+    return predictions.toDF("post_id", "predicted_topic", "probability")
 
 
+@empty_if_unfittable("post_id bigint, n_tokens int, theme_shares array<double>, main_theme int")
 def post_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each post's mix of ten discovered themes. Their leading words are written to ``<output>/themes``."""
     themes = Themes.fit(_documents(spark, data_dir), n_themes=10)
-    if themes is None:
-        return small_frame(spark, [], "post_id bigint, n_tokens int, theme_shares array<double>, main_theme int")
     themes.leading_words(10).write.parquet(f"{output or scratch_path(spark, 'topics')}/themes")
     return themes.shares().withColumnRenamed("id", "post_id")

@@ -25,7 +25,8 @@ def _two_sided_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's previous, next and nearest quote within an hour, and its spread against the previous one."""
-    trades, quotes = distinct_trades(spark, data_dir, "symbol", "traded_at", "price"), _two_sided_quotes(spark, data_dir)
+    trades = distinct_trades(spark, data_dir, "symbol", "traded_at", "price")
+    quotes = _two_sided_quotes(spark, data_dir)
     matched = asof_join(trades, quotes, ["symbol"], "traded_at", "quoted_at", "quote_id", QUOTE_TOLERANCE)
     bid, ask = F.col("previous.bid_px"), F.col("previous.ask_px")
     return matched.select(
@@ -52,7 +53,8 @@ def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_sides_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per side of each quote that has a price or a size."""
     quotes = nans_to_nulls(load(spark, data_dir, "book_quotes"))
-    sides = to_long(quotes, ["quote_id", "symbol", "quoted_at"], "side", ["bid", "ask"], {"px": "{}_px", "qty": "{}_qty"})
+    families = {"px": "{}_px", "qty": "{}_qty"}
+    sides = to_long(quotes, ["quote_id", "symbol", "quoted_at"], "side", ["bid", "ask"], families)
     return sides.select("quote_id", "side", "symbol", "quoted_at", "px", "qty")
 
 

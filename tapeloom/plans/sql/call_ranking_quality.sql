@@ -1,4 +1,5 @@
-WITH calls AS (SELECT * FROM {judged_calls} QUALIFY call_id = max(call_id) OVER (PARTITION BY desk, symbol, trade_date)),
+WITH calls AS (SELECT * FROM {judged_calls} QUALIFY call_id = max(call_id) OVER (PARTITION BY desk, symbol,
+    trade_date)),
 placed AS (
     SELECT *, avg(truth) OVER (PARTITION BY desk, trade_date, prob_up) AS gain,
         row_number() OVER (w ORDER BY prob_up DESC) AS place, row_number() OVER (w ORDER BY truth DESC) AS ideal

@@ -1,5 +1,6 @@
 WITH fitted AS (
-    SELECT factor, min(x) AS low, max(x) - min(x) AS width, max(abs(x)) AS reach, avg(x) AS mean, stddev_pop(x) AS deviation,
+    SELECT factor, min(x) AS low, max(x) - min(x) AS width, max(abs(x)) AS reach, avg(x) AS mean,
+        stddev_pop(x) AS deviation,
         median(x) AS middle, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS box
     FROM {factor_cells} WHERE year(as_of) < 2020 GROUP BY factor
 )

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT symbol, trade_date, trade_date < lag(trade_date) OVER (PARTITION BY symbol ORDER BY file_name, line_no) AS back
+    SELECT symbol, trade_date, trade_date < lag(trade_date) OVER (PARTITION BY symbol ORDER BY file_name, line_no)
+        AS back
     FROM {price_file_ingest}
     WHERE reject_reason IS NULL
 ), gaps AS (

@@ -5,6 +5,7 @@ hours AS (
 )
 SELECT symbol, bar_start, first(price ORDER BY traded_at, trade_id) AS open_px, max(price) AS high_px,
     min(price) AS low_px, last(price ORDER BY traded_at, trade_id) AS close_px,
-    coalesce(sum(quantity), 0)::BIGINT AS volume, count(price) AS n_trades, sum(price * quantity) / sum(quantity) AS vwap
+    coalesce(sum(quantity), 0)::BIGINT AS volume, count(price) AS n_trades,
+    sum(price * quantity) / sum(quantity) AS vwap
 FROM hours LEFT JOIN placed USING (symbol, bar_start)
 GROUP BY symbol, bar_start

@@ -6,6 +6,7 @@ WITH stacked AS (
         nullif(ask_px, 'NaN') AS ask_px
     FROM book_quotes
 )
-SELECT kind, event_id, row_number() OVER (ORDER BY event_at, symbol, price DESC NULLS LAST, kind, event_id) - 1 AS tape_no,
+SELECT kind, event_id, row_number() OVER (ORDER BY event_at, symbol, price DESC NULLS LAST, kind, event_id) - 1
+    AS tape_no,
     event_at, symbol, dense_rank() OVER (ORDER BY symbol) - 1 AS symbol_code, price, bid_px, ask_px
 FROM stacked

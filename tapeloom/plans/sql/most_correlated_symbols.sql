@@ -7,6 +7,7 @@ WITH returns AS (
     WHERE a.symbol <> b.symbol
     GROUP BY ALL HAVING count(*) >= 20 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
 )
-SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 9) DESC, peer_symbol)::INT AS peer_rank,
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 9) DESC, peer_symbol)::INT
+    AS peer_rank,
     peer_symbol, n_days, correlation
 FROM pairs QUALIFY peer_rank <= 5

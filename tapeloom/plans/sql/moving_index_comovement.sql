@@ -12,7 +12,8 @@ past AS (
         1 - sum(w * w) / sum(w) ** 2 AS correction
     FROM centred GROUP BY symbol, trade_date
 )
-SELECT symbol, trade_date, cov_20, CASE WHEN least(var_x, var_y) >= 1e-14 THEN cov_20 / sqrt(var_x * var_y) END AS corr_20,
+SELECT symbol, trade_date, cov_20, CASE WHEN least(var_x, var_y) >= 1e-14 THEN cov_20 / sqrt(var_x * var_y) END
+    AS corr_20,
     CASE WHEN var_x >= 1e-14 THEN cov_20 / var_x END AS beta_20, CASE WHEN n > 1 THEN xy / correction END AS ew_cov,
     CASE WHEN least(xx, yy) >= 1e-14 THEN xy / sqrt(xx * yy) END AS ew_corr
 FROM sums

@@ -8,7 +8,8 @@ WITH following AS (
     FROM {trading_signals} JOIN following USING (symbol, trade_date)
 ), split AS (
     SELECT *, (SELECT trade_date FROM labelled WHERE is_cut) AS cut,
-        CASE WHEN next_return IS NOT NULL AND next_date < (SELECT trade_date FROM labelled WHERE is_cut) THEN 1 END AS fit
+        CASE WHEN next_return IS NOT NULL AND next_date < (SELECT trade_date FROM labelled WHERE is_cut) THEN 1 END
+            AS fit
     FROM labelled
 )
 SELECT symbol, trade_date, COLUMNS('_long$|_short$'), crossover_long + crossover_short AS crossover_signal,

@@ -5,7 +5,9 @@ mentions AS (
     FROM documents
 )
 SELECT post_id, mention_no, mention ->> '$.symbol' AS symbol, mention ->> '$.view.stance' AS view_stance,
-    CASE WHEN json_type(mention, '$.view.days') LIKE '%BIGINT' THEN (mention ->> '$.view.days')::BIGINT END AS view_days,
+    CASE WHEN json_type(mention, '$.view.days') LIKE '%BIGINT' THEN (mention ->> '$.view.days')::BIGINT END
+        AS view_days,
     meta ->> '$.author.handle' AS author_handle,
-    CASE WHEN json_type(meta, '$.author.karma') LIKE '%BIGINT' THEN (meta ->> '$.author.karma')::BIGINT END AS author_karma
+    CASE WHEN json_type(meta, '$.author.karma') LIKE '%BIGINT' THEN (meta ->> '$.author.karma')::BIGINT END
+        AS author_karma
 FROM mentions

@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT post_id, trim(posted_text, ' ') AS written, CASE
-        WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_strptime(written, '%Y-%m-%d %H:%M:%S')
+        WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_strptime(written,
+            '%Y-%m-%d %H:%M:%S')
         WHEN regexp_full_match(written, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d\d:\d\d')
             THEN try_strptime(written[:19], '%Y-%m-%dT%H:%M:%S')
                 - to_minutes(written[20:22]::INT * 60 + (written[20] || written[24:25])::INT)

@@ -1,6 +1,7 @@
 WITH numerals AS (
     SELECT *, list_transform(
-        [trim(open_text, ' '), trim(high_text, ' '), trim(low_text, ' '), trim(close_text, ' '), trim(volume_text, ' ')],
+        [trim(open_text, ' '), trim(high_text, ' '), trim(low_text, ' '), trim(close_text, ' '),
+            trim(volume_text, ' ')],
         lambda field: CASE
             WHEN regexp_full_match(field, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                 AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE) END

@@ -1,5 +1,6 @@
 WITH points AS (SELECT * FROM {closes_by_elapsed_days}),
-slopes AS (SELECT symbol, a.x, (b.y - a.y) / (b.x - a.x) AS slope FROM points a JOIN points b USING (symbol) WHERE a.x <> b.x),
+slopes AS (SELECT symbol, a.x, (b.y - a.y) / (b.x - a.x) AS slope FROM points a JOIN points b USING (symbol)
+    WHERE a.x <> b.x),
 theil AS (SELECT symbol, median(slope) AS theil_slope FROM slopes GROUP BY ALL),
 siegel AS (
     SELECT symbol, median(slope) AS siegel_slope

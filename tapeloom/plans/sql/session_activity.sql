@@ -2,7 +2,8 @@ WITH localised AS (
     SELECT symbol, quantity, traded_at AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York' AS clock FROM {valid_trades}
 ), placed AS (
     SELECT *, clock::DATE AS local_date,
-        CASE WHEN clock::TIME < '09:30:00' THEN 'pre' WHEN clock::TIME <= '16:00:00' THEN 'regular' ELSE 'post' END AS session
+        CASE WHEN clock::TIME < '09:30:00' THEN 'pre' WHEN clock::TIME <= '16:00:00' THEN 'regular'
+            ELSE 'post' END AS session
     FROM localised
 ), spanned AS (
     SELECT *, min(clock) OVER w AS earliest, max(clock) OVER w AS latest

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT desk, close_px AS y, target_px AS p, y - p AS e FROM analyst_calls JOIN price_archive USING (symbol, trade_date)
+    SELECT desk, close_px AS y, target_px AS p, y - p AS e FROM analyst_calls
+        JOIN price_archive USING (symbol, trade_date)
     WHERE target_px > 0 AND close_px > 0 AND isfinite(target_px) AND isfinite(close_px)
 )
 SELECT desk, count(*) AS n_calls, avg(abs(e)) AS mae, median(abs(e)) AS median_error, max(abs(e)) AS max_error,

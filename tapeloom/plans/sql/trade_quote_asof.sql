@@ -9,7 +9,8 @@ matched AS (
     ASOF LEFT JOIN firsts n ON t.symbol = n.symbol AND traded_at <= n.quoted_at
 )
 SELECT trade_id, earlier.quote_id AS prev_quote_id, later.quote_id AS next_quote_id,
-    if(later.quoted_at - traded_at < traded_at - earlier.quoted_at, next_quote_id, coalesce(prev_quote_id, next_quote_id))
+    if(later.quoted_at - traded_at < traded_at - earlier.quoted_at, next_quote_id,
+    coalesce(prev_quote_id, next_quote_id))
         AS nearest_quote_id,
     earlier.bid_px AS bid_px, earlier.ask_px AS ask_px,
     CASE WHEN isfinite(price) THEN abs(2 * price - (earlier.bid_px + earlier.ask_px)) END AS effective_spread

@@ -1,5 +1,6 @@
 WITH sized AS (
-    SELECT *, avg(price) OVER (PARTITION BY symbol, venue) AS mean, count(*) OVER (PARTITION BY symbol, venue, quantity) AS n
+    SELECT *, avg(price) OVER (PARTITION BY symbol, venue) AS mean,
+        count(*) OVER (PARTITION BY symbol, venue, quantity) AS n
     FROM {valid_trades} WHERE venue IS NOT NULL
 )
 SELECT symbol, venue, count(*) AS n_trades, sum(quantity)::BIGINT AS volume, avg(price) AS mean_px,

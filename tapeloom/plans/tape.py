@@ -8,23 +8,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.aggregates import first_by, last_by, sample_kurtosis, sample_skewness, standard_error, sum_or_zero
+from tapeloom.functions.aggregates import (
+    first_by,
+    last_by,
+    sample_kurtosis,
+    sample_skewness,
+    standard_error,
+    sum_or_zero,
+)
 from tapeloom.functions.numeric import is_positive
 from tapeloom.functions.temporal import time_of_day, to_zone
 from tapeloom.functions.vectors import project
 from tapeloom.ml.decomposition import Patterns
+from tapeloom.ml.empty import empty_if_unfittable
 from tapeloom.ml.passes import Matrix
 from tapeloom.operators import quantiles
 from tapeloom.operators.cleaning import nans_to_nulls, screen
-from tapeloom.operators.joins import attach, compare_sets, merge_all, stack, with_group_aggregates, with_membership
+from tapeloom.operators.joins import compare_sets, merge_all, stack, with_group_aggregates, with_membership
 from tapeloom.operators.ordering import with_codes, with_positions
 from tapeloom.operators.resample import trade_bars
-from tapeloom.operators.sampling import stratified_sample
+from tapeloom.operators.sampling import stratified_sample, weighted_sample
 from tapeloom.operators.statistics import crosstab
 from tapeloom.operators.ticks import with_time_decayed_mean, with_trailing
 from tapeloom.sources.store import read_table, replace_partitions
 from tapeloom.sources.tables import distinct_trades, load, valid_trades
-from tapeloom.workspace import map_concurrently, materialize, scratch_path, small_frame
+from tapeloom.workspace import map_concurrently, materialize, save_small, scratch_path, small_frame
 
 EXCHANGE_ZONE = "America/New_York"
 SESSION_OPEN, SESSION_CLOSE = timedelta(hours=9, minutes=30), timedelta(hours=16)
@@ -100,6 +108,14 @@ def stratified_trade_sample(spark: SparkSession, data_dir: str, share: float = 0
     return drawn.select("symbol", "draw_no", "stratum_size", "trade_id")
 
 
+def trade_audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:
+    """Trades to audit on each day, drawn without replacement with chances in proportion to their value."""
+    trades = valid_trades(spark, data_dir, "symbol", "traded_at", "price", "quantity")
+    notional = (F.col("price") * F.col("quantity")).alias("notional")
+    valued = trades.select(F.to_date("traded_at").alias("trade_date"), "trade_id", "symbol", notional)
+    return weighted_sample(valued, ["trade_date"], ["trade_id"], "notional", size, seed)
+
+
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading per symbol, exchange day and session, with the volume of its first and last half hour."""
     trades = valid_trades(spark, data_dir, "symbol", "traded_at", "quantity")
@@ -155,15 +171,19 @@ def trade_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         last_by("side", in_time).alias("last_side"),
         first_by("trade_id", [-F.col("price"), *in_time]).alias("peak_trade_id"),
     )
-    by_size = with_group_aggregates(trades, key, {"mean_px": F.avg("price")}).groupBy(*key, F.col("quantity").alias("value"))
-    by_size = by_size.agg(F.count("*").alias("n_equal"), F.sum(F.abs(F.col("price") - F.col("mean_px"))).alias("gaps"))
+    centred = with_group_aggregates(trades, key, {"mean_px": F.avg("price")})
+    by_size = centred.groupBy(*key, F.col("quantity").alias("value")).agg(
+        F.count("*").alias("n_equal"), F.sum(F.abs(F.col("price") - F.col("mean_px"))).alias("gaps")
+    )
     sizes = by_size.groupBy(*key).agg(
         (F.sum("gaps") / F.sum("n_equal")).alias("mad_px"),
         F.count("*").alias("n_sizes"),
         quantiles.mode().alias("usual_size"),
     )
-    spreads = ["n_trades", "volume", "mean_px", "std_px", "sem_px", "mad_px", "skew_px", "kurt_px"]
-    return totals.join(sizes, key).select(*key, *spreads, "first_side", "last_side", "peak_trade_id", "n_sizes", "usual_size")
+    prices = ["mean_px", "std_px", "sem_px", "mad_px", "skew_px", "kurt_px"]
+    return totals.join(sizes, key).select(
+        *key, "n_trades", "volume", *prices, "first_side", "last_side", "peak_trade_id", "n_sizes", "usual_size"
+    )
 
 
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +211,9 @@ def sector_activity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading, discussion and lending side by side per sector and tier. Unlisted symbols meet in the null row."""
     key, listings = ["sector", "tier"], load(spark, data_dir, "listings")
     n_rows, turnover = F.count("*"), F.sum(F.col("price") * F.col("quantity")).alias("turnover")
+    trades = valid_trades(spark, data_dir, "symbol", "price", "quantity")
     per_symbol = [
-        valid_trades(spark, data_dir, "symbol", "price", "quantity").groupBy("symbol").agg(n_rows.alias("n_trades"), turnover),
+        trades.groupBy("symbol").agg(n_rows.alias("n_trades"), turnover),
         load(spark, data_dir, "board_posts").groupBy("symbol").agg(n_rows.alias("n_posts")),
         load(spark, data_dir, "margin_loans").groupBy("symbol").agg(n_rows.alias("n_loans")),
     ]
@@ -227,7 +248,10 @@ def market_event_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("kind", "event_id", "tape_no", "event_at", "symbol", "symbol_code", "price", "bid_px", "ask_px")
 
 
-def intraday_activity_patterns(spark: SparkSession, data_dir: str, output: str | None = None, count: int = 3) -> DataFrame:
+@empty_if_unfittable("symbol string, shares array<double>, weights array<double>, fitted array<double>")
+def intraday_activity_patterns(
+    spark: SparkSession, data_dir: str, output: str | None = None, count: int = 3
+) -> DataFrame:
     """Each symbol's shares of trades by UTC hour as a mix of a few daily patterns, saved as ``<output>/patterns``."""
     hours = distinct_trades(spark, data_dir, "symbol", "traded_at").select("symbol", F.hour("traded_at").alias("hour"))
     shares = F.array(*[F.count_if(F.col("hour") == hour) / F.count("*") for hour in range(24)])
@@ -235,5 +259,6 @@ def intraday_activity_patterns(spark: SparkSession, data_dir: str, output: str |
     with Matrix(symbols, "shares") as matrix:
         model = Patterns.fit(matrix, count)
     saved = small_frame(spark, enumerate(model.patterns.tolist()), "pattern_no int, shares array<double>")
-    saved.coalesce(1).write.parquet(f"{output or scratch_path(spark, 'activity')}/patterns")
-    return symbols.withColumn("weights", model.weights("shares")).withColumn("fitted", project("weights", model.patterns.T))
+    save_small(saved, f"{output or scratch_path(spark, 'activity')}/patterns")
+    weighted = symbols.withColumn("weights", model.weights("shares"))
+    return weighted.withColumn("fitted", project("weights", model.patterns.T))

@@ -26,7 +26,7 @@ def bar_table(spark: SparkSession, path: str) -> MonthlyTable:
 
 
 def upsert_bars(table: MonthlyTable, lines: DataFrame) -> None:
-    """Merge accepted lines into a bar table. The last line wins whatever the order, so repeating a merge is harmless."""
+    """Merge accepted lines into a bar table. The last line wins in any order, so repeating a merge is harmless."""
     table.rewrite(months_of(lines), lambda stored: latest_per_key(stored.unionByName(lines), BAR_KEY, LINE_KEY))
 
 

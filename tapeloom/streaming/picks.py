@@ -19,7 +19,9 @@ PICK_SCHEMA = "trade_date date, pick_rank int, symbol string, probability double
 _CANDIDATE_SCHEMA = "trade_date date, symbol string, probability double, batch_id bigint"
 
 
-def start_picks(spark: SparkSession, inbox: Inbox, model_path: str, output: str, count: int = PICKS_PER_DAY) -> StreamingQuery:
+def start_picks(
+    spark: SparkSession, inbox: Inbox, model_path: str, output: str, count: int = PICKS_PER_DAY
+) -> StreamingQuery:
     """Keep ``<output>/picks`` and ``<output>/messages`` current, in folders by date.
 
     A day may span batches. Each batch logs its own best rows, and the days that it touches are then ranked anew from

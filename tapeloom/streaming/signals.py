@@ -128,7 +128,8 @@ def _signal_rows(lines: DataFrame, settings: SignalSettings) -> DataFrame:
     signals = {f"{name}_signal": held[f"{name}_long"] + held[f"{name}_short"] for name in STRATEGIES}
     measured = lines.withColumns({name: nan_to_null(F.col("outputs")[no]) for no, name in enumerate(_OUTPUTS)})
     complete = measured.where(all_finite(_MEASURES))
-    return complete.withColumns(positions() | signals | {"target": label("daily_return", settings)}).select(SIGNAL_COLUMNS)
+    labelled = complete.withColumn("target", label("daily_return", settings))
+    return labelled.withColumns(positions() | signals).select(SIGNAL_COLUMNS)
 
 
 def start_signals(

@@ -52,7 +52,9 @@ def assert_same_rows(
     """Compare two tables whatever their row order. Null and NaN differ, except that NaN in pandas means null."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, list):
-        expected = pa.table([list(column) for column in zip(*expected)] or actual.slice(0, 0).columns, actual.column_names)
+        expected = pa.table(
+            [list(column) for column in zip(*expected)] or actual.slice(0, 0).columns, actual.column_names
+        )
     elif isinstance(expected, pd.DataFrame):
         expected = pa.Table.from_pandas(expected, preserve_index=False)
     elif isinstance(expected, DataFrame):

@@ -1,5 +1,7 @@
 """Exposure reports and decompositions against dense linear algebra."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from tapeloom.ml.clustering import Codebook, feature_groups
 from tapeloom.ml.passes import Matrix, Moments
 from tapeloom.plans import exposures
 from tapeloom.plans.snapshots import FACTORS
-from tests.support import all_distances, assert_same_rows, column, in_pandas, snapshot_rows
+from tests.support import all_distances, assert_same_rows, column, in_pandas, snapshot_rows, write_tables
 
 
 def exposure_matrix(data, finite=()):
@@ -60,7 +62,10 @@ def test_other_feature_maps_approximate_their_kernels(table):
     maps = [
         (projections.random_projection("x", 4, 20_000, density=1 / 3), x @ x.T),
         (projections.additive_chi_square_features("x", 6, 0.3), (2 * a * b / (a + b)).sum(axis=2)),
-        (projections.skewed_chi_square_features("x", 4, 20_000, 0.05), (2 * np.sqrt((a + 0.05) * (b + 0.05)) / (a + b + 0.1)).prod(axis=2)),
+        (
+            projections.skewed_chi_square_features("x", 4, 20_000, 0.05),
+            (2 * np.sqrt((a + 0.05) * (b + 0.05)) / (a + b + 0.1)).prod(axis=2),
+        ),
         (projections.landmark_features(rows, "x", 25, gamma=0.5), np.exp(-0.5 * all_distances(x) ** 2)),
     ]
     for expression, kernel in maps:
@@ -87,7 +92,9 @@ def test_exposure_components(spark, data):
 
 
 def test_latent_risk_factors(spark, small):
-    found, covariance = in_pandas(exposures.latent_risk_factors(spark, small)), np.cov(exposure_matrix(small)[1].T, bias=True)
+    found, covariance = in_pandas(
+        exposures.latent_risk_factors(spark, small)
+    ), np.cov(exposure_matrix(small)[1].T, bias=True)
     common, off_diagonal = np.stack(found.loadings) @ np.stack(found.loadings).T, ~np.eye(16, dtype=bool)
     np.testing.assert_allclose(found.variance, np.diag(covariance))
     np.testing.assert_allclose(np.diag(common) + found.noise_variance, found.variance, rtol=1e-3)
@@ -129,8 +136,15 @@ def test_shrunk_covariance(spark, data):
     _, x = exposure_matrix(data)
     n, s = len(x), np.cov(x.T, bias=True)
     m, a, fourth = np.trace(s) / 16, (s**2).mean(), (((x - x.mean(axis=0)) ** 2).sum(axis=1) ** 2).mean()
-    strengths = [0, 0.1, (fourth - (s**2).sum()) / n / ((s - m * np.eye(16)) ** 2).sum(), (a + m**2) / (n + 1) / (a - m**2 / 16)]
-    expected = [(i + 1, j + 1, *((1 - w) * s[i, j] + w * m * (i == j) for w in strengths)) for i, j in np.ndindex(16, 16)]
+    strengths = [
+        0,
+        0.1,
+        (fourth - (s**2).sum()) / n / ((s - m * np.eye(16)) ** 2).sum(),
+        (a + m**2) / (n + 1) / (a - m**2 / 16),
+    ]
+    expected = [
+        (i + 1, j + 1, *((1 - w) * s[i, j] + w * m * (i == j) for w in strengths)) for i, j in np.ndindex(16, 16)
+    ]
     assert_same_rows(exposures.shrunk_covariance(spark, data), expected)
 
 
@@ -181,3 +195,21 @@ def test_segments_nest_and_tighten(spark, data):
 def test_fewer_distinct_points_than_clusters(table, n_distinct):
     points = table([([float(no % n_distinct), 0.0],) for no in range(30)], "point array<double>")
     assert len(Codebook.fit(points, 8).centres) == n_distinct
+
+
+def test_planted_exposures_are_found_grouped_and_read_back(spark, tmp_path):
+    random = np.random.default_rng(16)
+    hidden = random.normal(size=(600, 4))
+    x = hidden.repeat(4, axis=1) + 0.3 * random.normal(size=(600, 16))
+    returns = x[:, 2] - x[:, 9] + 0.1 * random.normal(size=600)
+    rows = [
+        (no, f"S{no % 50}", date(2019 + no % 2, 1, 31), *hidden[no], None, None, x[no], None, None, returns[no])
+        for no in range(600)
+    ]
+    data = write_tables(tmp_path, factor_snapshots=[*rows, (600, "ODD", date(2019, 1, 31), *[0.0] * 6, [np.nan] * 16)])
+    relevant = in_pandas(exposures.relevant_exposures(spark, data))
+    np.testing.assert_allclose(relevant.slope, np.eye(16)[2] - np.eye(16)[9], atol=0.05)
+    assert relevant.is_kept[[2, 9]].all()
+    assert list(in_pandas(exposures.exposure_groups(spark, data)).group_no) == list(np.arange(16) // 4)
+    implied = in_pandas(exposures.factors_from_exposures(spark, data))[FACTORS[:3]]
+    assert np.std(implied.to_numpy() - hidden[1::2, :3]) < 0.2

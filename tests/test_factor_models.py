@@ -24,7 +24,10 @@ def design_and_target(data, target="next_return"):
 
 
 def coefficients(frame):
-    return {name: values.to_numpy() for name, values in in_pandas(frame).set_index("term").loc[["intercept", *FACTORS]].items()}
+    return {
+        name: values.to_numpy()
+        for name, values in in_pandas(frame).set_index("term").loc[["intercept", *FACTORS]].items()
+    }
 
 
 def test_linear_return_models(spark, data):
@@ -77,7 +80,9 @@ def test_upgrade_count_model(spark, data):
     (x, y), found = design_and_target(data, "upgrades"), coefficients(models.upgrade_count_model(spark, data))
     for name, power in (("poisson", 1), ("tweedie", 1.5)):
         mean = np.exp(x @ found[name])
-        np.testing.assert_allclose(x.T @ ((y - mean) * mean ** (1 - power)) / len(y), SLOPES_ONLY * found[name], atol=1e-9)
+        np.testing.assert_allclose(
+            x.T @ ((y - mean) * mean ** (1 - power)) / len(y), SLOPES_ONLY * found[name], atol=1e-9
+        )
 
 
 def test_gamma_regression_and_counts_that_are_all_zero(table):
@@ -120,14 +125,18 @@ def test_saved_scoring_chain(spark, data):
         p = 1 / (1 + np.exp(-train @ fitted))
         gradient = train.T @ (p - rows.beat_index[is_train]) + penalty @ fitted
         fitted -= np.linalg.solve(train.T * (p * (1 - p)) @ train + penalty, gradient)
-    expected = rows[["snapshot_id"]].assign(n_filled=x.isna().sum(axis=1), probability=1 / (1 + np.exp(-design @ fitted)))
+    expected = rows[["snapshot_id"]].assign(
+        n_filled=x.isna().sum(axis=1), probability=1 / (1 + np.exp(-design @ fitted))
+    )
     assert_same_rows(models.saved_scoring_chain(spark, data), expected[~rows.is_past], atol=1e-4)
 
 
 def test_style_discriminants(spark, data):
     rows = snapshot_rows(data, FACTORS).dropna(subset="style")
     test, classes = rows[~rows.is_past], {style: part[FACTORS] for style, part in rows[rows.is_past].groupby("style")}
-    pooled = sum((len(part) - 1) * part.cov().fillna(0) for part in classes.values()) / (rows.is_past.sum() - len(classes))
+    pooled = sum(
+        (len(part) - 1) * part.cov().fillna(0) for part in classes.values()
+    ) / (rows.is_past.sum() - len(classes))
 
     def best(covariance_of, priors):
         scores = {}
@@ -139,7 +148,9 @@ def test_style_discriminants(spark, data):
         return pd.DataFrame(scores, test.index).idxmax(axis=1)
 
     expected = test[["snapshot_id", "style"]].assign(
-        by_centroid=best(lambda part: np.eye(6), 0), by_linear=best(lambda part: pooled, 1), by_quadratic=best(pd.DataFrame.cov, 1)
+        by_centroid=best(
+            lambda part: np.eye(6), 0
+        ), by_linear=best(lambda part: pooled, 1), by_quadratic=best(pd.DataFrame.cov, 1)
     )
     assert_same_rows(models.style_discriminants(spark, data), expected)
 
@@ -158,13 +169,17 @@ def test_a_single_example_is_enough_for_the_simplest_classifiers(table):
 
 @pytest.fixture(scope="module")
 def curve(spark):
-    return spark.range(200).selectExpr("id", "id / 100 AS x", "pow(id / 100, 2) AS y", "1 - 3 * id / 100 AS line", "int(id > 80) AS up")
+    return spark.range(200).selectExpr(
+        "id", "id / 100 AS x", "pow(id / 100, 2) AS y", "1 - 3 * id / 100 AS line", "int(id > 80) AS up"
+    )
 
 
 @pytest.mark.parametrize("ensemble", [Bagging, BoostedRegressors])
 def test_ensembles_of_shallow_trees_beat_one(curve, ensemble):
     task, tree = Task(["x"], "y", ["id"]), DecisionTreeRegressor(maxDepth=2, seed=0)
-    scored = in_pandas(ensemble.fit(task, tree, curve, 6).with_score(with_score(task.fit(tree, curve), curve, "one"), "many"))
+    scored = in_pandas(
+        ensemble.fit(task, tree, curve, 6).with_score(with_score(task.fit(tree, curve), curve, "one"), "many")
+    )
     assert ((scored.many - scored.y) ** 2).mean() < ((scored.one - scored.y) ** 2).mean()
 
 
@@ -180,3 +195,25 @@ def test_a_random_search_over_folds_skips_fits_that_lack_a_class(curve):
     trials = validation.run_trials(Task(["x"], "up", ["id"]), curve.withColumn("fold", curve.id % 2), grid, splits)
     assert [trial.auc for trial in trials.values()] == pytest.approx([1, 1, None] * 2)
     assert validation.mean_areas(trials) == pytest.approx(dict.fromkeys(grid, 1))
+
+
+@pytest.mark.parametrize(
+    ("report", "columns"),
+    [
+        (models.ensemble_return_models, ["bagged", "boosted"]),
+        (models.kernel_return_model, ["predicted"]),
+        (models.chained_outlook, ["next_return"]),
+    ],
+    ids=["ensembles", "kernel", "chain"],
+)
+def test_other_return_models_beat_the_mean_on_later_rows(spark, small, report, columns):
+    truth = snapshot_rows(small, [*FACTORS, "next_return"]).query("not is_past").set_index("snapshot_id").next_return
+    found = in_pandas(report(spark, small)).set_index("snapshot_id").loc[truth.index, columns]
+    assert (found.sub(truth, axis=0).pow(2).mean() < 0.9 * truth.var()).all()
+
+
+def test_grouped_tree_search_chooses_its_best_setting(spark, small):
+    found = in_pandas(models.grouped_tree_search(spark, small), "mean_auc")
+    assert len(found) == 3
+    assert list(found.mean_auc[found.chosen]) == [found.mean_auc.max()]
+    assert found.mean_auc.min() > 0.7

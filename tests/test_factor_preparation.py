@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tapeloom.functions.distributions import f_tail
 from tapeloom.ml import selection
@@ -15,12 +14,14 @@ from tapeloom.ml.scaling import PowerTransform, Scaler, with_quantile_transform
 from tapeloom.operators import sampling
 from tapeloom.plans import factor_preparation as preparation
 from tapeloom.plans.snapshots import FACTORS
-from tests.support import assert_same_rows, column, in_pandas, snapshot_rows, settings, write_tables
+from tests.support import assert_same_rows, column, in_pandas, settings, snapshot_rows, write_tables
 
 
 def test_factor_histogram(spark, data):
     rows = snapshot_rows(data, ["f_value", "f_momentum", "next_return"])
-    n, total, squares = (np.histogram2d(rows.f_value, rows.f_momentum, weights=rows.next_return**p)[0] for p in range(3))
+    n, total, squares = (
+        np.histogram2d(rows.f_value, rows.f_momentum, weights=rows.next_return**p)[0] for p in range(3)
+    )
     with np.errstate(invalid="ignore"):
         cells = {
             "value_bin": np.indices((10, 10))[0],
@@ -30,7 +31,9 @@ def test_factor_histogram(spark, data):
             "mean_return": total / n,
             "std_return": np.nan_to_num(np.sqrt(squares / n - (total / n) ** 2)),
         }
-    assert_same_rows(preparation.factor_histogram(spark, data), pd.DataFrame({k: v.ravel() for k, v in cells.items()}), atol=1e-8)
+    assert_same_rows(
+        preparation.factor_histogram(spark, data), pd.DataFrame({k: v.ravel() for k, v in cells.items()}), atol=1e-8
+    )
 
 
 def test_factor_bins(spark, data):
@@ -70,24 +73,33 @@ def test_factor_shape_transforms(spark, data):
     [exponent] = set(found.exponent)
     assert likelihood(exponent) > max(likelihood(exponent - 0.001), likelihood(exponent + 0.001))
     np.testing.assert_allclose(found.uniform_size, (x.rank() - 1) / (len(x) - 1))
-    np.testing.assert_allclose(found.normal_size, (shaped(exponent) - shaped(exponent).mean()) / np.std(shaped(exponent)))
+    np.testing.assert_allclose(
+        found.normal_size, (shaped(exponent) - shaped(exponent).mean()) / np.std(shaped(exponent))
+    )
 
 
 def test_box_cox_and_normal_quantiles_undo_an_exponential(table):
     normal = np.sort(np.random.default_rng(8).normal(size=2000))
     rows = table(list(enumerate(np.exp(normal))), "id int, x double")
     assert PowerTransform.fit(rows, "x", positive_only=True).exponent == pytest.approx(0, abs=0.05)
-    assert column(with_quantile_transform(rows, "x", "y", normal=True), "y")[50:-50] == pytest.approx(normal[50:-50], abs=0.15)
+    assert column(
+        with_quantile_transform(rows, "x", "y", normal=True), "y"
+    )[50:-50] == pytest.approx(normal[50:-50], abs=0.15)
 
 
 def test_constant_and_absent_columns(spark, table, tmp_path):
-    rows = [{"snapshot_id": no, "as_of": pd.Timestamp("2019-06-30").date(), "f_size": 0.1, "f_leverage": 0.1} for no in range(7)]
+    rows = [
+        {"snapshot_id": no, "as_of": pd.Timestamp("2019-06-30").date(), "f_size": 0.1, "f_leverage": 0.1}
+        for no in range(7)
+    ]
     data = write_tables(tmp_path, factor_snapshots=rows)
     assert_same_rows(preparation.factor_shape_transforms(spark, data), [(no, 0.0, 1.0, 0.0) for no in range(7)])
     assert_same_rows(preparation.factor_bins(spark, data), [(no, 0, 0, 0) for no in range(7)])
     assert preparation.regression_imputation(spark, data).isEmpty()
     values = table([(0, 0.1, None), (1, 0.1, None)], "id int, flat double, absent double")
-    assert_same_rows(Scaler.fit(values, ["flat", "absent"], "robust").transform(values), [(0, 0.0, None), (1, 0.0, None)])
+    assert_same_rows(
+        Scaler.fit(values, ["flat", "absent"], "robust").transform(values), [(0, 0.0, None), (1, 0.0, None)]
+    )
     assert_same_rows(fill_values(values, {"absent": 9.0}, "_was_missing"), [(0, 0.1, 9.0, True), (1, 0.1, 9.0, True)])
 
 
@@ -125,7 +137,9 @@ def test_weighted_bootstrap(spark, data):
     months = snapshot_rows(data, ["next_return", "f_size"]).query("f_size > 0").groupby("as_of")
     found = in_pandas(preparation.weighted_bootstrap(spark, data))
     assert list(found.n_rows) == list(months.size())
-    np.testing.assert_allclose(found.weighted_mean, [np.average(rows.next_return, weights=rows.f_size) for _, rows in months])
+    np.testing.assert_allclose(
+        found.weighted_mean, [np.average(rows.next_return, weights=rows.f_size) for _, rows in months]
+    )
     assert ((found.boot_mean - found.weighted_mean).abs() < found.boot_std / 2).all()
 
 
@@ -149,14 +163,18 @@ def test_factor_selection_scores(spark, data):
         "in_top_3": anova.rank() > 3,
         "passes_fdr": p <= p[p <= 0.05 * p.rank(method="first") / 6].max(),
     }
-    assert_same_rows(preparation.factor_selection_scores(spark, data), pd.DataFrame(expected).reset_index(names="factor"))
+    assert_same_rows(
+        preparation.factor_selection_scores(spark, data), pd.DataFrame(expected).reset_index(names="factor")
+    )
 
 
 def test_selection_rules():
     scores, p_values = np.array([2, np.nan, 2, 1]), np.array([0.01, 0.024, 0.04, np.nan])
     assert selection.select_share(scores, 0.25).tolist() == [False, False, True, False]
     assert selection.select_above(scores).tolist() == [True, False, True, False]
-    chosen = [selection.select_significant(p_values, 0.05, control).sum() for control in ("family", "discovery", "per_test")]
+    chosen = [
+        selection.select_significant(p_values, 0.05, control).sum() for control in ("family", "discovery", "per_test")
+    ]
     assert chosen == [1, 2, 3]
 
 

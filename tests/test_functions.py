@@ -28,7 +28,9 @@ def evaluate(table):
 def test_arithmetic_follows_ieee_and_never_raises(table):
     values = [-7.0, -0.0, 0.0, 2.5, 3.0, INF, NAN, None]
     a, b = np.array([(a, b) for a in values for b in values], dtype=float).T
-    frame = table([(no, *pair) for no, pair in enumerate((a, b) for a in values for b in values)], "id int, a double, b double")
+    frame = table(
+        [(no, *pair) for no, pair in enumerate((a, b) for a in values for b in values)], "id int, a double, b double"
+    )
     with np.errstate(all="ignore"):
         cases = [
             (numeric.divide("a", "b"), a / b),
@@ -84,7 +86,13 @@ def test_dates_must_be_real_and_written_exactly(evaluate):
 
 
 def test_times_are_read_as_utc_even_where_the_local_clock_skips(evaluate):
-    good = ["2020-03-08 02:30:00", "2020-03-07T21:00:00-05:30", "2020-03-08T03:30:00+01:00", "03/08/2020 02:30", "1583634600"]
+    good = [
+        "2020-03-08 02:30:00",
+        "2020-03-07T21:00:00-05:30",
+        "2020-03-08T03:30:00+01:00",
+        "03/08/2020 02:30",
+        "1583634600",
+    ]
     bad = ["2020-02-30 10:00:00", "2020-03-08 24:00:00", "2020-03-08 10:00:60", "2020-03-08T02:30:00", "1" * 11, "now"]
     found = evaluate(temporal.parse_time("x"), good + bad, "string")
     assert found == [datetime(2020, 3, 8, 2, 30)] * len(good) + [None] * len(bad)
@@ -92,7 +100,9 @@ def test_times_are_read_as_utc_even_where_the_local_clock_skips(evaluate):
 
 def test_rounding_of_times_agrees_with_pandas(evaluate):
     starts = [datetime(1969, 12, 31, 22), datetime(2020, 3, 8, 1)]
-    times = [start + timedelta(minutes=30 * n, microseconds=tick) for start in starts for n in range(5) for tick in (0, 1)]
+    times = [
+        start + timedelta(minutes=30 * n, microseconds=tick) for start in starts for n in range(5) for tick in (0, 1)
+    ]
     hour, index = timedelta(hours=1), pd.DatetimeIndex(times)
     assert evaluate(temporal.floor_time("x", hour), times, "timestamp_ntz") == list(index.floor("h"))
     assert evaluate(temporal.ceil_time("x", hour), times, "timestamp_ntz") == list(index.ceil("h"))
@@ -109,7 +119,9 @@ def test_time_of_day_ranges_may_wrap_around_midnight(evaluate):
 def test_durations_and_periods(evaluate):
     written = ["2 days 03:04:05.5", "-00:00:01", "soon"]
     assert evaluate(temporal.total_seconds(temporal.parse_duration("x")), written, "string") == [183845.5, -1.0, None]
-    assert tuple(evaluate(temporal.duration_parts(temporal.parse_duration("x")), written, "string")[0]) == (2, 3, 4, 5.5)
+    assert tuple(
+        evaluate(temporal.duration_parts(temporal.parse_duration("x")), written, "string")[0]
+    ) == (2, 3, 4, 5.5)
     assert evaluate(temporal.period_start("x", "quarter", 1), [date(2019, 11, 30)], "date") == [date(2020, 1, 1)]
     assert evaluate(temporal.period_end("x", "month", 3), [date(2019, 11, 30)], "date") == [date(2020, 2, 29)]
 
@@ -157,8 +169,11 @@ def test_aggregates_of_empty_and_constant_groups(table):
 
 def test_distribution_tails_match_tabulated_values():
     assert distributions.chi_square_tail([3.841458821, 9.487729037, 124.3421134], [1, 4, 100]) == pytest.approx(0.05)
-    assert distributions.f_tail(np.array([4.964602744, 3.098391212]), np.array([1, 3]), np.array([10, 20])) == pytest.approx(0.05)
+    assert distributions.f_tail(
+        np.array([4.964602744, 3.098391212]), np.array([1, 3]), np.array([10, 20])
+    ) == pytest.approx(0.05)
     assert distributions.beta_cdf([0, 0.5, 1], 5e5, 5e5) == pytest.approx([0, 0.5, 1])
+    assert distributions.f_tail(np.array([3.841458821]), 1, 1e8) == pytest.approx(0.05, rel=1e-5)
     assert distributions.normal_quantile(np.array([0.975])) == pytest.approx(1.959963985)
 
 

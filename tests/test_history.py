@@ -109,7 +109,9 @@ def test_user_function_series(spark, data):
             typical, window = (bar.high_px + bar.low_px + bar.close_px) / 3, y[max(no - 9, 0) : no + 1]
             deviation = np.abs(window - window.mean()).mean() if no >= 9 else None
             longest = max(map(len, rises.split()), default=0)
-            expected.append((symbol, bar.trade_date, typical if np.isfinite(typical) else None, deviation, anchor, longest))
+            expected.append(
+                (symbol, bar.trade_date, typical if np.isfinite(typical) else None, deviation, anchor, longest)
+            )
     assert_same_rows(history.user_function_series(spark, data), expected)
 
 
@@ -124,7 +126,14 @@ def test_settlement_calendar(spark, small):
     for year in range(2017, 2022):
         for fixed in (date(year, 1, 1), date(year, 7, 4), date(year, 11, 11), date(year, 12, 25)):
             holidays.append(np.datetime64(fixed) + {5: -1, 6: 1}.get(fixed.weekday(), 0))
-        for month, weekday, skip in [(1, "Mon", 2), (2, "Mon", 2), (6, "Mon", -1), (9, "Mon", 0), (10, "Mon", 1), (11, "Thu", 3)]:
+        for month, weekday, skip in [
+            (1, "Mon", 2),
+            (2, "Mon", 2),
+            (6, "Mon", -1),
+            (9, "Mon", 0),
+            (10, "Mon", 1),
+            (11, "Thu", 3),
+        ]:
             holidays.append(np.busday_offset(date(year, month, 1), skip, "forward", weekday))
     bars = read(small, "price_archive")[["symbol", "trade_date"]]
     days, calendar = bars.trade_date.to_numpy("datetime64[D]"), np.busdaycalendar(holidays=holidays)
@@ -143,7 +152,9 @@ def test_settlement_calendar(spark, small):
 
 def test_regime_shift_test(spark, data):
     expected = []
-    for symbol, rows in finite_rows(run_sql(data, load_sql("daily_returns")).to_pandas(), ["daily_return"]).groupby("symbol"):
+    for symbol, rows in finite_rows(
+        run_sql(data, load_sql("daily_returns")).to_pandas(), ["daily_return"]
+    ).groupby("symbol"):
         r, is_after = rows.daily_return.to_numpy(), (rows.trade_date >= date(2020, 2, 24)).to_numpy()
         unit = np.diff(np.percentile(r, [25, 75]))[0] / 2
         if min(is_after.sum(), (~is_after).sum()) >= 25 and unit > 0:
@@ -165,6 +176,48 @@ def test_correlated_peers_do_not_depend_on_the_blocks_or_on_constant_stretches(t
     expected = []
     for symbol in wide:
         shared = {peer: wide[[symbol, peer]].dropna() for peer in wide if peer != symbol}
-        scored = [(-round(both.corr().iloc[0, 1], 9), peer, len(both)) for peer, both in shared.items() if len(both) >= 20 and both.nunique().min() > 1]
+        scored = [
+            (-round(both.corr().iloc[0, 1], 9), peer, len(both))
+            for peer, both in shared.items()
+            if len(both) >= 20 and both.nunique().min() > 1
+        ]
         expected += [(symbol, peer, n, -score, rank) for rank, (score, peer, n) in enumerate(sorted(scored)[:3], 1)]
     assert_same_rows(most_correlated(returns, table(groups, "symbol string, group int"), 3, 20, block_size), expected)
+
+
+def test_moving_average_gap(spark, data):
+    expected = []
+    for _, rows in read(data, "price_archive").sort_values("trade_date").groupby("symbol"):
+        close = rows.close_px.where(rows.close_px.between(0, np.inf, "neither"))
+        fast, slow = (close.ewm(span=span, adjust=False, ignore_na=True).mean() for span in (12, 26))
+        month = close.set_axis(pd.DatetimeIndex(rows.trade_date)).rolling("30D").mean().to_numpy()
+        expected.append(
+            rows[["symbol", "trade_date"]].assign(mean_12=fast, mean_26=slow, gap=fast - slow, mean_30_days=month)
+        )
+    assert_same_rows(history.moving_average_gap(spark, data), pd.concat(expected))
+
+
+def test_price_curve_summaries(spark, data):
+    def parabolas(x, y):
+        return sum(
+            Polynomial.fit(x[k : k + 3], y[k : k + 3], 2).integ(lbnd=x[k])(x[k + 2]) for k in range(0, len(x) - 2, 2)
+        )
+
+    expected = []
+    for symbol, _, x, y in close_series(data):
+        if len(x) > 3:
+            ends = np.trapezoid(y[:2], x[:2]) + np.trapezoid(y[-2:], x[-2:])
+            curved = parabolas(x, y) if len(x) % 2 else (parabolas(x, y) + parabolas(x[1:], y[1:]) + ends) / 2
+            expected.append((symbol, np.trapezoid(y, x) / x[-1], curved / x[-1], np.polyfit(x, y, 3)[::-1]))
+    assert_same_rows(history.price_curve_summaries(spark, data), expected)
+
+
+def test_typical_monthly_returns(spark, small):
+    returns, expected = finite_rows(run_sql(small, load_sql("daily_returns")).to_pandas(), ["daily_return"]), []
+    for month, rows in returns.groupby([day.replace(day=1) for day in returns.trade_date]):
+        x, cut = np.sort(rows.daily_return), len(rows) // 5
+        error = x.clip(x[cut], x[-cut - 1]).std(ddof=1) / (0.6 * np.sqrt(len(x)))
+        expected.append(
+            (month, len(x), x[cut:-cut].mean(), error, np.quantile(x, [0.25, 0.75], method="median_unbiased"))
+        )
+    assert_same_rows(market.typical_monthly_returns(spark, small), expected)

@@ -34,7 +34,9 @@ def test_loan_implied_terms(spark, data):
     for loan in found.itertuples():
         rate, step = loan.monthly_rate, loan.quoted_payment * (1 + loan.monthly_rate * loan.pay_early)
         assert loan.present_value == pytest.approx(worth(loan, rate))
-        assert loan.future_balance == pytest.approx((loan.principal - worth(loan, rate)) * (1 + rate) ** loan.n_months, abs=1e-5)
+        assert loan.future_balance == pytest.approx(
+            (loan.principal - worth(loan, rate)) * (1 + rate) ** loan.n_months, abs=1e-5
+        )
         if step <= loan.principal * rate:
             assert np.isnan(loan.payoff_months)
         else:

@@ -24,7 +24,9 @@ def groups_of(frame):
 def test_positions_run_through_each_group(spark, skewed):
     found = ordering.with_positions(spark.createDataFrame(skewed), [F.desc("x"), "id"], ["key"], size="n")
     ordered = skewed.sort_values(["x", "id"], ascending=[False, True])
-    assert_same_rows(found, ordered.assign(position=groups_of(ordered).cumcount(), n=groups_of(ordered).x.transform("size")))
+    assert_same_rows(
+        found, ordered.assign(position=groups_of(ordered).cumcount(), n=groups_of(ordered).x.transform("size"))
+    )
 
 
 @pytest.mark.parametrize("natural_slices", [False, True])

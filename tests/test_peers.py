@@ -46,9 +46,15 @@ def test_search_is_exact_with_ties_copies_and_probes_far_from_all_points(table,
     random = np.random.default_rng(11)
     stored = np.r_[random.integers(0, 6, (400, 3)) / 10, np.zeros((199, 3)), [[1e6, 0, 0]]][-n_stored:]
     probes = np.r_[random.integers(0, 12, (200, 3)) / 20, random.normal(50, 1, (300, 3))]
-    edges = nearest_neighbours(table(enumerate(stored.tolist()), POINTS), 7, table(enumerate(probes.tolist()), POINTS), 10)
+    edges = nearest_neighbours(
+        table(enumerate(stored.tolist()), POINTS), 7, table(enumerate(probes.tolist()), POINTS), 10
+    )
     distances = all_distances(probes, stored)
-    expected = [(i, rank, int(j), distances[i, j]) for i, row in enumerate(nearest(distances, 7)) for rank, j in enumerate(row, 1)]
+    expected = [
+        (i, rank, int(j), distances[i, j])
+        for i, row in enumerate(nearest(distances, 7))
+        for rank, j in enumerate(row, 1)
+    ]
     assert_same_rows(edges, expected)
 
 
@@ -65,7 +71,9 @@ def test_style_label_spreading(spark, data):
     for _ in range(30):
         scores = 0.8 * given.to_numpy() + 0.2 * scale * (scale * scores)[links].sum(axis=1)
     scores = pd.DataFrame(scores, columns=given.columns)[scores.any(axis=1)]
-    expected = rows[["snapshot_id"]].assign(spread_style=scores.idxmax(axis=1), confidence=scores.max(axis=1) / scores.sum(axis=1))
+    expected = rows[["snapshot_id"]].assign(
+        spread_style=scores.idxmax(axis=1), confidence=scores.max(axis=1) / scores.sum(axis=1)
+    )
     assert_same_rows(peers.style_label_spreading(spark, data), expected)
 
 
@@ -105,11 +113,15 @@ def test_mode_clusters(spark, data):
         if all(np.linalg.norm(np.subtract(mode, other)[1:]) > 2 for other in kept):
             kept.append(mode)
     sizes = Counter(all_distances(points, np.array(kept)[:, 1:]).argmin(axis=1))
-    assert_same_rows(peers.mode_clusters(spark, data), [(no, *mode[1:], mode[0], sizes[no]) for no, mode in enumerate(kept)])
+    assert_same_rows(
+        peers.mode_clusters(spark, data), [(no, *mode[1:], mode[0], sizes[no]) for no, mode in enumerate(kept)]
+    )
 
 
 def test_spectral_clusters_recover_the_styles(spark, small):
-    agreement = pd.crosstab(in_pandas(peers.spectral_peer_clusters(spark, small)).cluster, style_points(small)[0]["style"])
+    agreement = pd.crosstab(
+        in_pandas(peers.spectral_peer_clusters(spark, small)).cluster, style_points(small)[0]["style"]
+    )
     assert len(agreement) == 5
     assert agreement.max(axis=1).sum() >= 0.85 * agreement.sum().sum()
 
@@ -124,7 +136,9 @@ def test_the_mixture_beats_one_normal_distribution(spark, data, tmp_path):
 
     joint = np.log(saved.weights) + np.transpose(list(map(log_normal, saved.means, saved.covariances)))
     np.testing.assert_allclose(found.log_density, np.logaddexp.reduce(joint, axis=1), atol=1e-6)
-    np.testing.assert_allclose(np.stack(found.memberships), np.exp(joint - found.log_density.to_numpy()[:, None]), atol=1e-6)
+    np.testing.assert_allclose(
+        np.stack(found.memberships), np.exp(joint - found.log_density.to_numpy()[:, None]), atol=1e-6
+    )
     assert (found.cluster == joint.argmax(axis=1)).all()
     assert found.log_density.mean() >= log_normal(points.mean(axis=0), np.cov(points.T, bias=True)).mean() + 0.5
 
@@ -189,10 +203,28 @@ def test_style_separation(spark, request, folder):
         centres, sums = member.T @ points / sizes[:, None], all_distances(points) @ member
         gaps = np.linalg.norm(points - member @ centres, axis=1)
         between, spreads = sizes @ ((centres - points.mean(axis=0)) ** 2).sum(axis=1), gaps @ member / sizes
-        overlap = (spreads + spreads[:, None]) / np.where(all_distances(centres) > 1e-12, all_distances(centres), np.inf)
-        inner, outer = sums[member] / np.maximum(member @ sizes - 1, 1), np.where(member, np.inf, sums / sizes).min(axis=1)
+        overlap = (spreads + spreads[:, None]) / np.where(
+            all_distances(centres) > 1e-12, all_distances(centres), np.inf
+        )
+        inner, outer = sums[member] / np.maximum(member @ sizes - 1, 1), np.where(
+            member, np.inf, sums / sizes
+        ).min(axis=1)
         silhouette = ((outer - inner) / np.maximum(inner, outer).clip(1e-300) * (member @ sizes > 1)).mean()
         expected.append((day, n, between / (k - 1) / (gaps @ gaps / (n - k)), overlap.max(axis=1).mean(), silhouette))
     found = peers.style_separation(spark, data).toArrow()
     assert_same_rows(found.drop("silhouette"), [row[:-1] for row in expected])
     assert_same_rows(found, expected, atol=0.005)
+
+
+def test_propagated_styles_keep_the_known_ones_and_fill_the_rest(spark, small):
+    found, known = in_pandas(peers.style_label_propagation(spark, small)), style_points(small)[0]["style"].dropna()
+    assert (found.filled_style[known.index] == known).all()
+    assert found.filled_style.notna().mean() > 0.99
+
+
+def test_splitting_a_hub_into_lanes_changes_no_score(table, monkeypatch):
+    edges = table([(no, 1, peer, 1.0) for no in range(30) for peer in {0, (no + 1) % 30} - {no}], EDGE_SCHEMA)
+    known = table([(0, "a"), (1, "b"), (9, "b")], "id bigint, label string")
+    whole = neighbour_models.spread_labels(edges, known, steps=3)
+    monkeypatch.setattr(neighbour_models, "FOLLOWERS_PER_LANE", 4)
+    assert_same_rows(neighbour_models.spread_labels(edges, known, steps=3), whole)

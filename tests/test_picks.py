@@ -3,7 +3,6 @@
 from datetime import date
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -49,7 +48,9 @@ def test_signals_on_short_flat_steady_broken_and_very_long_series(spark, tmp_pat
 
 
 def test_a_move_of_exactly_two_percent_is_no_move(table):
-    assert [row[0] for row in table([(0.02,), (0.0201,), (None,)], "x double").select(label("x")).collect()] == [0, 1, None]
+    assert [
+        row[0] for row in table([(0.02,), (0.0201,), (None,)], "x double").select(label("x")).collect()
+    ] == [0, 1, None]
 
 
 def test_later_prices_change_no_train_row(spark, tmp_path):
@@ -61,19 +62,28 @@ def test_later_prices_change_no_train_row(spark, tmp_path):
 
     original = train_rows("original", closes)
     assert original.count() == 69
-    assert_same_rows(train_rows("changed", closes[:90] + [close * 3 for close in closes[90:]]), original, atol=0, rtol=0)
+    assert_same_rows(
+        train_rows("changed", closes[:90] + [close * 3 for close in closes[90:]]), original, atol=0, rtol=0
+    )
 
 
 def test_daily_picks_from_a_csv_file_survive_a_rerun_and_a_failed_notifier(spark, small, same_day, tmp_path):
     source, output = str(tmp_path / "prices.csv"), str(tmp_path / "out")
-    read(small, "price_lines").sort_values(["file_name", "line_no"]).iloc[:, 2:].to_csv(source, header=HEADER, index=False)
+    read(small, "price_lines").sort_values(["file_name", "line_no"]).iloc[:, 2:].to_csv(
+        source, header=HEADER, index=False
+    )
     sent = []
     first = picks.run_daily_picks(spark, source, output, sent.append)
     chosen = in_pandas(first.picks)
-    assert (first.run_date, first.n_train, first.n_test) == (date(2020, 7, 24), *same_day.split.value_counts()[["train", "test"]])
+    assert (first.run_date, first.n_train, first.n_test) == (
+        date(2020, 7, 24),
+        *same_day.split.value_counts()[["train", "test"]],
+    )
     assert len(chosen.merge(same_day.query("split == 'test'"))) == chosen.symbol.nunique() == len(chosen) > 0
     assert chosen.target.mean() >= 0.7
-    assert sent == [first.message] == ["These are today's buys: \n" + "".join(f"{symbol}: 1\n" for symbol in chosen.symbol)]
+    assert sent == [first.message] == [
+        "These are today's buys: \n" + "".join(f"{symbol}: 1\n" for symbol in chosen.symbol)
+    ]
 
     def fail(message):
         raise ConnectionError("no route")
@@ -84,7 +94,9 @@ def test_daily_picks_from_a_csv_file_survive_a_rerun_and_a_failed_notifier(spark
     assert_same_rows(spark.read.parquet(f"{output}/messages"), [(first.message, first.run_date)])
     assert second.message == first.message
     assert spark.read.parquet(f"{output}/picks").count() == len(chosen) + 1
-    assert spark.read.parquet(f"{output}/quarantine").count() == len(run_sql(small, load_sql("price_file_ingest"))["reject_reason"].drop_null())
+    assert spark.read.parquet(f"{output}/quarantine").count() == len(
+        run_sql(small, load_sql("price_file_ingest"))["reject_reason"].drop_null()
+    )
 
 
 def test_dated_picks_come_from_the_test_dates(spark, small, same_day):
@@ -127,7 +139,9 @@ def test_walk_forward_search_never_fits_on_the_future(spark, small, next_day, tm
     train = in_pandas(next_day.train, "trade_date")
     cuts = [*(train.trade_date[k * len(train) // 4] for k in (1, 2, 3)), date.max]
     assert list(report.n_fit) == [(train.next_date < cut).sum() for cut in cuts[:3]] * 3
-    assert list(report.n_validate) == [train.trade_date.between(*span, "left").sum() for span in zip(cuts, cuts[1:])] * 3
+    assert list(report.n_validate) == [
+        train.trade_date.between(*span, "left").sum() for span in zip(cuts, cuts[1:])
+    ] * 3
     np.testing.assert_allclose(report.mean_auc, report.groupby("max_depth").auc.transform("mean"))
     [(depth, area)] = set(zip(report.max_depth[report.chosen], report.mean_auc[report.chosen]))
     assert area == report.mean_auc.max() >= 0.55
@@ -151,7 +165,9 @@ def test_the_forest_relies_on_some_feature(spark, small):
 def test_partial_dependence_equals_rescoring_every_row(spark, small, next_day):
     curves = in_pandas(forecast_studies.forest_partial_dependence(spark, small), "feature", "grid_no")
     model, volatility = MOVES.fit(random_forest(), next_day.train), curves[100:]
-    np.testing.assert_allclose(volatility.grid_value, np.linspace(*in_pandas(next_day.train).slow_vol.quantile([0.05, 0.95]), 100))
+    np.testing.assert_allclose(
+        volatility.grid_value, np.linspace(*in_pandas(next_day.train).slow_vol.quantile([0.05, 0.95]), 100)
+    )
     assert volatility.mean_probability.iloc[-1] > volatility.mean_probability.iloc[0]
     for point in curves[::37].itertuples():
         scored = with_score(model, next_day.train.withColumn(point.feature, F.lit(point.grid_value)), "score")

@@ -40,7 +40,8 @@ def test_stripping_matches_a_pattern_based_version(spark, data):
 
 def test_mentions_take_only_integers_and_whole_documents(spark, tmp_path):
     documents = [
-        '{"author": {"karma": "7"}, "mentions": [{"symbol": "\\u00c4", "view": {"days": 2.0}}, null, {"view": {"days": -3}}]}',
+        '{"author": {"karma": "7"}, "mentions": [{"symbol": "\\u00c4", "view": {"days": 2.0}}, '
+        'null, {"view": {"days": -3}}]}',
         '{"mentions": [{"symbol": "A"}]} trailing',
         '{"mentions": [{"symbol": "A"}]}}',
         "{'mentions': [{'symbol': 'A'}]}",

@@ -56,7 +56,9 @@ def test_exponential_statistics_match_pandas_past_the_point_of_overflow(spark, n
 def test_exponential_mean_can_skip_gaps_and_run_recursively(spark, noisy, recursive):
     wanted = {"mean": Decayed("mean", half_life_of(span=5), "x")}
     found = with_exponential(spark.createDataFrame(noisy), SERIES, wanted, SERIES.expanding().count("x"), recursive)
-    assert_same_rows(found, per_key(noisy, mean=lambda rows: rows.x.ewm(span=5, adjust=not recursive, ignore_na=True).mean()))
+    assert_same_rows(
+        found, per_key(noisy, mean=lambda rows: rows.x.ewm(span=5, adjust=not recursive, ignore_na=True).mean())
+    )
 
 
 def test_exponential_mean_by_rows_and_by_elapsed_days(series_of):
@@ -80,7 +82,10 @@ def test_shifts_fills_and_frames_match_pandas(spark, noisy):
         "forward": (SERIES.forward_fill("x", 1), lambda rows: rows.x.ffill(limit=1)),
         "backward": (SERIES.backward_fill("x"), lambda rows: rows.x.bfill()),
         "product": (SERIES.cumulative(F.product, F.col("x") / 100), lambda rows: (rows.x / 100).cumprod()),
-        "centred": (SERIES.rolling(4, align="centred").agg(F.sum, "x"), lambda rows: rows.x.rolling(4, center=True).sum()),
+        "centred": (
+            SERIES.rolling(4, align="centred").agg(F.sum, "x"),
+            lambda rows: rows.x.rolling(4, center=True).sum(),
+        ),
         "median": (frame.quantiles("x", [0.5])[0], lambda rows: rows.x.rolling(6, min_periods=4).median()),
         "kurtosis": (frame.kurtosis("x"), lambda rows: rows.x.rolling(6, min_periods=4).apply(pd.Series.kurt)),
         "corr": (frame.correlation("x", "y"), lambda rows: rows.x.rolling(6, min_periods=4).corr(rows.y)),
@@ -134,3 +139,12 @@ def test_user_functions_see_nulls_as_nan(series_of):
     assert column(rows.withColumn("y", user_functions.row_function(np.add, "x", "id")), "y") == [1, None, 6]
     rules = {"y": user_functions.expanding_rule(np.nansum, "x")}
     assert column(user_functions.apply_rules(rows, SERIES, rules), "y") == [1, 1, 5]
+
+
+def test_an_outlier_bends_the_local_curve_only_close_by(table):
+    knots = table([("a", 2 * no, 50.0 if no == 5 else 2.0 * no) for no in range(11)], "key string, id int, x double")
+    gaps = interpolation.between_knots(
+        interpolation.with_local_derivative(knots, SERIES, "x", "id", "d"), SERIES, "x", "id"
+    )
+    filled = column(gaps.withColumn("y", interpolation.hermite("x", "id", "d")), "y")
+    assert filled == pytest.approx([1, 3, 5, 7, 29, 31, 13, 15, 17, 19])

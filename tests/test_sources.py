@@ -22,7 +22,24 @@ from tests.support import assert_same_rows, column, price_lines, run_sql, settin
 HEADER = "Symbol,Date,Open,High,Low,Close,Volume\n"
 BARS = "symbol string, trade_date date, close_px double, volume bigint"
 JANUARY, FEBRUARY = date(2020, 1, 1), date(2020, 2, 1)
-AWKWARD = [None, "", " ", "\t", '"', '""', "\\", '\\"', "\\N", "a\nb", "a\r\nb\r", "\n", "#x", " é\U0001f600 ", "null", "x" * 200_000]
+AWKWARD = [
+    None,
+    "",
+    " ",
+    "\t",
+    '"',
+    '""',
+    "\\",
+    '\\"',
+    "\\N",
+    "a\nb",
+    "a\r\nb\r",
+    "\n",
+    "#x",
+    " é\U0001f600 ",
+    "null",
+    "x" * 200_000,
+]
 
 
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
@@ -51,7 +68,9 @@ def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path)
 
 def test_every_ingested_line_is_accounted_for(spark, tmp_path):
     source = tmp_path / "prices.csv"
-    source.write_text(HEADER + " A ,2020-Jan-02,x,,,NA,1.5\n" + HEADER + ",bad,,,,,\nB,2020-02-01,,,,1,\nC,2020-Jan-02,,,, 7.5d,\n")
+    source.write_text(
+        HEADER + " A ,2020-Jan-02,x,,,NA,1.5\n" + HEADER + ",bad,,,,,\nB,2020-02-01,,,,1,\nC,2020-Jan-02,,,, 7.5d,\n"
+    )
     report = prices.ingest_price_files(spark, str(source), str(tmp_path / "out"))
     assert (report.n_headers, report.n_accepted, report.n_rejected) == (2, 1, 3)
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_no", "close_text", "reject_reason")
@@ -123,7 +142,9 @@ def test_delimited_text_and_json_lines_keep_awkward_values(spark, table, tmp_pat
     rows = table([(no, value, value) for no, value in enumerate(AWKWARD)], "id int, first string, last string")
     text_files.write_delimited(rows, str(tmp_path / "tsv"), "\t", "gzip")
     text_files.write_json_lines(rows, str(tmp_path / "json"))
-    assert_same_rows(text_files.read_delimited(spark, str(tmp_path / "tsv"), rows.schema, "\t", multiLine=True, lineSep="\n"), rows)
+    assert_same_rows(
+        text_files.read_delimited(spark, str(tmp_path / "tsv"), rows.schema, "\t", multiLine=True, lineSep="\n"), rows
+    )
     assert_same_rows(text_files.read_json_lines(spark, str(tmp_path / "json"), rows.schema), rows)
 
 
@@ -135,7 +156,12 @@ def test_delimited_text_with_comments_and_several_null_tokens(spark, tmp_path):
 
 def test_the_fixed_width_feed_leaves_out_what_it_cannot_hold(spark, table, tmp_path):
     kept = [("A.B-CDEFGHIJ", JANUARY, -0.03125, -5), ("B", JANUARY, float("nan"), None)]
-    unfit = [("X" * 13, JANUARY, 1.0, 1), ("A B", JANUARY, 1.0, 1), ("C", JANUARY, 1e300, 1), ("D", JANUARY, 1.0, 10**16)]
+    unfit = [
+        ("X" * 13, JANUARY, 1.0, 1),
+        ("A B", JANUARY, 1.0, 1),
+        ("C", JANUARY, 1e300, 1),
+        ("D", JANUARY, 1.0, 10**16),
+    ]
     write_bar_feed(table(kept + unfit, BARS), str(tmp_path / "feed"))
     assert {len(line) for path in tmp_path.glob("feed/*.txt") for line in path.read_text().splitlines()} == {52}
     expected = [("A.B-CDEFGHIJ", JANUARY, -0.0312, -5), ("B", JANUARY, None, None)]
@@ -151,8 +177,12 @@ def test_sparse_rows_keep_every_digit_and_every_copy(spark, table, tmp_path):
 def test_a_corpus_keeps_whole_texts(spark, table, tmp_path):
     rows = [(no, "zeta" if no % 2 else "alpha", body) for no, body in enumerate(AWKWARD)]
     unsafe = [(-1, "../up", "text"), (-2, None, "text")]
-    assert write_corpus(table(rows + unsafe, "post_id bigint, topic string, body string"), f"file:{tmp_path}/corpus") == 14
-    assert_same_rows(read_corpus(spark, str(tmp_path / "corpus")), [(no, topic, no % 2, body) for no, topic, body in rows if body])
+    assert write_corpus(
+        table(rows + unsafe, "post_id bigint, topic string, body string"), f"file:{tmp_path}/corpus"
+    ) == 14
+    assert_same_rows(
+        read_corpus(spark, str(tmp_path / "corpus")), [(no, topic, no % 2, body) for no, topic, body in rows if body]
+    )
 
 
 @pytest.mark.parametrize("ranges", [1, 5])

@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.ml import PipelineModel
 
@@ -43,12 +42,18 @@ def test_price_upsert_ignores_the_order_of_arrival(spark, damaged, tmp_path):
 
 def test_signals_carry_their_state_and_set_corrections_aside(spark, tmp_path):
     wavy = [10 + no * 7 % 5 for no in range(90)]
-    counted = price_lines({"A": wavy, "FLAT": [3] * 40, "ZEROS": [None, *wavy[:25], 0, 0, None, *wavy[:45]], "ONE": [1]})
+    counted = price_lines(
+        {"A": wavy, "FLAT": [3] * 40, "ZEROS": [None, *wavy[:25], 0, 0, None, *wavy[:45]], "ONE": [1]}
+    )
     correction = ("prices_20200215_00.csv", 99, "A", "2020-Jan-10", "1", "1", "1", "500", "1")
     replay = ("prices_20200216_00.csv", 99, "A", "2020-Feb-16", "1", "1", "1", "500", "1")
     everything = write_tables(tmp_path / "all", price_lines=[*counted, correction, replay])
-    lines = pq.read_table(table_path(everything, "price_lines")).sort_by([("file_name", "ascending"), ("line_no", "ascending")])
-    output = run_in_parts(tmp_path, lines, [0.02, 0.4, 0.41], lambda *paths: signals.start_signals(spark, *paths), "signals")
+    lines = pq.read_table(table_path(everything, "price_lines")).sort_by(
+        [("file_name", "ascending"), ("line_no", "ascending")]
+    )
+    output = run_in_parts(
+        tmp_path, lines, [0.02, 0.4, 0.41], lambda *paths: signals.start_signals(spark, *paths), "signals"
+    )
     expected = run_sql(write_tables(tmp_path / "counted", price_lines=counted), load_sql("trading_signals"))
     assert_same_rows(signals.read_signals(spark, output), expected)
     assert [row.line_no for row in spark.read.parquet(f"{output}/uncounted").collect()] == [99, 99]
@@ -56,14 +61,20 @@ def test_signals_carry_their_state_and_set_corrections_aside(spark, tmp_path):
 
 def live_tape(data):
     """The tape in order of arrival, closed by a heartbeat."""
-    return run_sql(data, "FROM trades UNION ALL BY NAME SELECT TIMESTAMP '2021-01-01' AS traded_at ORDER BY received_at, trade_id")
+    return run_sql(
+        data, "FROM trades UNION ALL BY NAME SELECT TIMESTAMP '2021-01-01' AS traded_at ORDER BY received_at, trade_id"
+    )
 
 
 def test_a_trade_at_the_very_end_of_the_allowance_still_counts(spark, tmp_path):
     start, tick = datetime(2020, 3, 8, 2), timedelta(microseconds=1)
     edge, now = start + timedelta(minutes=5) - tick, start + timedelta(minutes=15) - tick
     trades = [(1, "A", start, start, 1.0, 1), (2, "A", now, now, 2.0, 1), (2, "A", now, now, 2.0, 1)]
-    trades += [(3, "A", edge, now, 3.0, 1), (4, "A", edge - tick, now, 4.0, 1), (5, "A", now + timedelta(days=9), now, 5.0, 1)]
+    trades += [
+        (3, "A", edge, now, 3.0, 1),
+        (4, "A", edge - tick, now, 4.0, 1),
+        (5, "A", now + timedelta(days=9), now, 5.0, 1),
+    ]
     rows = live_tape(write_tables(tmp_path / "data", trades=trades))
     output = run_in_parts(tmp_path, rows, [2 / 7, 3 / 7], lambda *paths: tape.start_trade_bars(spark, *paths))
     expected = [("A", start, 1.0, 3.0, 1.0, 3.0, 2, 2), ("A", start + timedelta(minutes=10), 2.0, 2.0, 2.0, 2.0, 1, 1)]

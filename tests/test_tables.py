@@ -15,13 +15,20 @@ from tests.support import assert_same_rows, column
 @pytest.fixture
 def sides(table):
     schema = "key string, x double"
-    return table([("a", 1.0), (None, None), ("b", 3.0)], schema), table([("a", None), (None, 20.0), ("c", 30.0)], schema)
+    return table([("a", 1.0), (None, None), ("b", 3.0)], schema), table(
+        [("a", None), (None, 20.0), ("c", 30.0)], schema
+    )
 
 
 def test_null_keys_match_each_other(sides):
     merged = joins.merge(*sides, ["key"], "full", indicator="origin")
     assert merged.columns == ["key", "x_left", "x_right", "origin"]
-    expected = [("a", 1.0, None, "both"), (None, None, 20.0, "both"), ("b", 3.0, None, "left"), ("c", None, 30.0, "right")]
+    expected = [
+        ("a", 1.0, None, "both"),
+        (None, None, 20.0, "both"),
+        ("b", 3.0, None, "left"),
+        ("c", None, 30.0, "right"),
+    ]
     assert_same_rows(merged, expected)
     assert_same_rows(joins.merge(*sides, ["key"], "right").select("key"), [("a",), (None,), ("c",)])
 
@@ -70,7 +77,9 @@ def test_a_spine_can_skip_weekends_and_holidays(table):
 
 
 def test_empty_months_get_their_defaults(table):
-    months = table([("a", date(2019, 11, 1), 5, 1.5), ("a", date(2020, 1, 1), 7, 2.5)], "key string, month date, n int, x double")
+    months = table(
+        [("a", date(2019, 11, 1), 5, 1.5), ("a", date(2020, 1, 1), 7, 2.5)], "key string, month date, n int, x double"
+    )
     filled = resample.fill_empty_buckets(months, ["key"], "month", F.expr("INTERVAL 1 MONTH"), {"n": 0})
     assert_same_rows(filled, [*map(tuple, months.collect()), ("a", date(2019, 12, 1), 0, None)])
 

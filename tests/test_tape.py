@@ -78,7 +78,15 @@ def test_venue_side_crosstab(spark, data):
     dof, chi = (len(cells) - 1) * (cells.shape[1] - 1), ((cells - usual) ** 2 / usual).sum().sum()
     tail = math.exp(-chi / 2) * sum((chi / 2) ** k / math.factorial(k) for k in range(dof // 2))
     expected = [
-        (*(None if key == "All" else key for key in keys), n, n / table.All[keys[0]], usual.stack().get(keys), dof, chi, tail)
+        (
+            *(None if key == "All" else key for key in keys),
+            n,
+            n / table.All[keys[0]],
+            usual.stack().get(keys),
+            dof,
+            chi,
+            tail,
+        )
         for keys, n in table.stack().items()
     ]
     assert_same_rows(tape.venue_side_crosstab(spark, data), expected)
@@ -86,7 +94,10 @@ def test_venue_side_crosstab(spark, data):
 
 def test_small_crosstabs(table):
     def test_of(rows):
-        return {(row.dof, row.chi_square, row.p_value) for row in crosstab(table(rows, "a string, b string"), "a", "b").collect()}
+        return {
+            (row.dof, row.chi_square, row.p_value)
+            for row in crosstab(table(rows, "a string, b string"), "a", "b").collect()
+        }
 
     [corrected] = test_of([("x", "p")] * 10 + [("y", "q")] * 10)
     assert corrected == pytest.approx((1, 16.2, math.erfc(math.sqrt(8.1))))
@@ -97,7 +108,9 @@ def test_small_crosstabs(table):
 def test_activity_patterns_beat_the_best_single_pattern(spark, small, tmp_path):
     found = in_pandas(tape.intraday_activity_patterns(spark, small, str(tmp_path)))
     trades = distinct_trades(small)
-    shares = pd.crosstab(trades.symbol, trades.traded_at.dt.hour, normalize="index").reindex(columns=range(24), fill_value=0)
+    shares = pd.crosstab(
+        trades.symbol, trades.traded_at.dt.hour, normalize="index"
+    ).reindex(columns=range(24), fill_value=0)
     patterns = np.stack(pd.read_parquet(tmp_path / "patterns").sort_values("pattern_no").shares)
     np.testing.assert_allclose(np.stack(found.shares), shares)
     np.testing.assert_allclose(np.stack(found.weights) @ patterns, np.stack(found.fitted), atol=1e-12)
@@ -120,7 +133,9 @@ def test_rewriting_a_day_of_the_trade_store_leaves_the_others(spark, tiny, tmp_p
 
 
 def test_repeated_call_flags(spark, data):
-    rows, found = read(data, "analyst_calls").sort_values("call_id", ignore_index=True), in_pandas(calls.repeated_call_flags(spark, data))
+    rows, found = read(data, "analyst_calls").sort_values("call_id", ignore_index=True), in_pandas(
+        calls.repeated_call_flags(spark, data)
+    )
     key, content = ["desk", "symbol", "trade_date"], list(rows.columns[1:])
     for flag, keep in {"keep_first": "first", "keep_last": "last", "keep_alone": False}.items():
         assert (found[flag] == ~rows.duplicated(key, keep)).all()
@@ -129,12 +144,17 @@ def test_repeated_call_flags(spark, data):
 
 
 def test_calibrated_calls(spark, data):
-    pairs, found = run_sql(data, load_sql("judged_calls")).to_pandas(), in_pandas(calls.calibrated_calls(spark, data), "desk", "prob_up")
+    pairs, found = run_sql(data, load_sql("judged_calls")).to_pandas(), in_pandas(
+        calls.calibrated_calls(spark, data), "desk", "prob_up"
+    )
     for desk, rows in pairs.groupby("desk"):
         steps, fitted = rows.groupby("prob_up").truth.agg(["size", "sum"]), found[found.desk == desk]
         assert list(fitted.n_calls) == list(steps["size"])
         n, hits = (np.r_[0, steps[name].cumsum()] for name in ("size", "sum"))
-        best = [((hits[k + 1 :] - hits[: k + 1, None]) / (n[k + 1 :] - n[: k + 1, None])).min(axis=1).max() for k in range(len(steps))]
+        best = [
+            ((hits[k + 1 :] - hits[: k + 1, None]) / (n[k + 1 :] - n[: k + 1, None])).min(axis=1).max()
+            for k in range(len(steps))
+        ]
         np.testing.assert_allclose(fitted.isotonic, best)
         ones, zeros = hits[-1], n[-1] - hits[-1]
         softened = steps["sum"] * (ones + 1) / (ones + 2) + (steps["size"] - steps["sum"]) / (zeros + 2)
@@ -143,7 +163,24 @@ def test_calibrated_calls(spark, data):
 
 
 def test_weighted_confusion_hinge_loss_and_deviance(table):
-    rows = table([(1, 1, 2.0, 0.5), (1, 0, -0.5, 2.0), (0, 0, -0.25, 1.0)], "truth int, guess int, margin double, w double")
-    assert_same_rows(metrics.confusion_counts(rows, "truth", "guess", weight="w"), [(1, 1, 0.5), (1, 0, 2.0), (0, 0, 1.0)])
+    rows = table(
+        [(1, 1, 2.0, 0.5), (1, 0, -0.5, 2.0), (0, 0, -0.25, 1.0)], "truth int, guess int, margin double, w double"
+    )
+    assert_same_rows(
+        metrics.confusion_counts(rows, "truth", "guess", weight="w"), [(1, 1, 0.5), (1, 0, 2.0), (0, 0, 1.0)]
+    )
     found = rows.agg(metrics.mean_hinge_loss("margin", "truth"), metrics.mean_deviance("truth", "w", 0)).first()
     assert list(found) == pytest.approx([0.75, 0.75])
+
+
+def test_label_ranking(table):
+    rows = [(0, 0.75, 1), (0, 0.5, 0), (0, 1.0, 0), (1, 1.0, 0), (1, 0.2, 0), (1, 0.2, 1), (2, 0.3, 0)]
+    found = metrics.label_ranking(table(rows, "id int, score double, truth int"), ["id"], "score", "truth")
+    assert_same_rows(found, [(0, 2, 1 / 2, 0.5), (1, 3, 1 / 3, 1.0), (2, 0, 1.0, 0.0)])
+
+
+def test_the_audit_sample_leans_towards_large_trades(spark, data):
+    trades, drawn = run_sql(data, load_sql("valid_trades")).to_pandas(), in_pandas(tape.trade_audit_sample(spark, data))
+    wanted = trades.traded_at.dt.date.value_counts().clip(upper=25)
+    assert drawn.groupby("trade_date").trade_id.nunique().to_dict() == wanted.to_dict()
+    assert drawn.notional.mean() > 2 * (trades.price * trades.quantity).mean()

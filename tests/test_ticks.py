@@ -18,10 +18,16 @@ def coarse(spark, tmp_path_factory):
     random = np.random.default_rng(3)
 
     def draw():
-        minutes = int(random.choice([0, 360, 1440, 90 * 1440])) + int(random.choice([2.5, 30])) * int(random.integers(-9, 9))
-        return str(random.choice(["HOT", "HOT", "B"])), datetime(2020, 3, 7, 18) + timedelta(minutes=2.5 * (minutes // 2))
+        minutes = int(
+            random.choice([0, 360, 1440, 90 * 1440])
+        ) + int(random.choice([2.5, 30])) * int(random.integers(-9, 9))
+        return str(
+            random.choice(["HOT", "HOT", "B"])
+        ), datetime(2020, 3, 7, 18) + timedelta(minutes=2.5 * (minutes // 2))
 
-    trades = [(no, symbol, at, at, 10.0 + no % 7, 1 + no % 5, "v", "buy") for no in range(400) for symbol, at in [draw()]]
+    trades = [
+        (no, symbol, at, at, 10.0 + no % 7, 1 + no % 5, "v", "buy") for no in range(400) for symbol, at in [draw()]
+    ]
     book = [(1000 - no, *draw(), 9.0 + no % 3, 1, 11.0, 1) for no in range(90)]
     lengths = [None, 0, -5, 2.5, 5, 60, 3000, 500_000]
     halts = [
@@ -51,7 +57,14 @@ def test_ties_and_edges(spark, coarse, report):
 
 
 def test_without_a_tolerance_a_match_may_lie_any_number_of_buckets_away(spark, coarse):
-    matched = asof_join(load(spark, coarse, "trades"), load(spark, coarse, "book_quotes"), ["symbol"], "traded_at", "quoted_at", "quote_id")
+    matched = asof_join(
+        load(spark, coarse, "trades"),
+        load(spark, coarse, "book_quotes"),
+        ["symbol"],
+        "traded_at",
+        "quoted_at",
+        "quote_id",
+    )
     latest = """
         SELECT trade_id, last(quote_id ORDER BY quoted_at, quote_id) AS quote_id
         FROM trades t LEFT JOIN book_quotes q ON t.symbol = q.symbol AND quoted_at <= traded_at GROUP BY trade_id
@@ -60,7 +73,12 @@ def test_without_a_tolerance_a_match_may_lie_any_number_of_buckets_away(spark, c
 
 
 @pytest.mark.parametrize(
-    ("closed", "after", "before"), [("left", ">=", "<"), ("right", ">", "<="), ("both", ">=", "<="), ("neither", ">", "<")]
+    ("closed", "after", "before"), [
+        ("left", ">=", "<"),
+        ("right", ">", "<="),
+        ("both", ">=", "<="),
+        ("neither", ">", "<"),
+    ]
 )
 def test_points_meet_every_period_that_holds_them(spark, coarse, closed, after, before):
     trades, halts = load(spark, coarse, "trades"), load(spark, coarse, "halt_periods")
