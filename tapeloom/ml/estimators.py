@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import Classifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import Classifier, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +60,20 @@ def with_forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return with_score(model, rows, "probability").withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
-def random_forest(max_depth: int = 3, n_trees: int = 100, seed: int = 0) -> RandomForestClassifier:
-    """The forest behind the daily picks."""
-    return RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="sqrt")
+def random_forest(max_depth: int = 3, n_trees: int = 100, seed: int = 0, features: str = "sqrt") -> Estimator:
+    """A random forest for two classes, whose score is the trees' mean share of class 1.
+
+    MLlib's tree classifiers merge sibling leaves that vote for the same class. With a label as rare as a 2% move,
+    nearly every leaf votes 0, so whole trees collapse into their roots and every row gets the same chance. On a 0/1
+    target the variance is half the Gini impurity and a leaf's mean is its share of class 1, so regression trees make
+    the same splits, and keep them.
+    """
+    return RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy=features)
+
+
+def decision_tree(max_depth: int = 3, seed: int = 0) -> Estimator:
+    """One tree for a numeric target or, for the reason given in :func:`random_forest`, for two classes."""
+    return DecisionTreeRegressor(maxDepth=max_depth, seed=seed)
 
 
 def boosted_trees(n_trees: int = 50, max_depth: int = 3, learning_rate: float = 0.1, seed: int = 0) -> GBTClassifier:

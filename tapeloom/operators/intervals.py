@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.temporal import epoch_micros
 from tapeloom.operators.joins import attach, stack
 from tapeloom.operators.ordering import Running, with_running
-from tapeloom.operators.ticks import DEFAULT_BUCKET, bucket_of
+from tapeloom.operators.ticks import bucket_of
 
 
 def totals_in_periods(
@@ -22,7 +22,7 @@ def totals_in_periods(
     time: str,
     event_id: str,
     sums: Mapping[str, Column],
-    bucket: timedelta = DEFAULT_BUCKET,
+    bucket: timedelta,
 ) -> DataFrame:
     """Add to each distinct period the ``sums`` over the events inside it, and ``first_event``, the earliest one's id.
 

@@ -30,6 +30,10 @@ class Running(NamedTuple):
     value: Column | str
     rows: Literal["before", "through", "from", "all"] = "through"
 
+    def over(self, by: Sequence[str], order_by: Sequence[Column | str], with_peers: bool = False) -> Column:
+        """The aggregate as a plain window, for groups that are known to fit a task."""
+        return self.function(self.value).over(_frame(by, order_by, self.rows, with_peers))
+
 
 def _slice_labels(by: Sequence[str], slice_no: Column) -> dict[str, Column]:
     """A struct lets null keys match in joins. Sorting by its hash first spares most comparisons of the struct."""
@@ -116,7 +120,7 @@ def with_running(
         if rows == "all":
             results.append(F.col(carry).alias(name))
         else:
-            local = function(value).over(_frame(SLICE_KEY, order_by, rows, with_peers))
+            local = aggregates[name].over(SLICE_KEY, order_by, with_peers)
             results.append(combine_parts(function, local, F.col(carry)).alias(name))
     summary = sliced.groupBy(*SLICE_KEY).agg(*totals).select(*SLICE_KEY, *carries)
     return sliced.join(summary, SLICE_KEY).select(*frame.columns, *results)

@@ -1,7 +1,7 @@
 """Time-ordered work on tick data, where one symbol may hold a large share of all rows.
 
 Nothing here sorts a whole symbol in one task. Rows are grouped by key and time bucket, and one summary row per bucket
-links the buckets.
+links the buckets. Results don't depend on the ``bucket`` width; :func:`bucket_width` picks one that suits the data.
 """
 
 from __future__ import annotations
@@ -9,17 +9,29 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import as_column, whole_quotient
 from tapeloom.functions.temporal import epoch_micros, micros
-from tapeloom.operators.exponential import with_decayed_sums
+from tapeloom.operators.exponential import REMEMBERED_HALF_LIVES, with_decayed_sums
 from tapeloom.operators.joins import stack
 from tapeloom.operators.ordering import Running, combine_parts, with_running
 from tapeloom.operators.series import Series
 
-DEFAULT_BUCKET = timedelta(hours=6)
+WIDEST_BUCKET = timedelta(hours=6)
+ROWS_PER_BUCKET = 100_000
+
+
+def bucket_width(ticks: DataFrame, by: Sequence[str], time: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> timedelta:
+    """The width at which even the busiest key, in its busiest hour, has about ``rows_per_bucket`` rows in a bucket.
+
+    Buckets thus get narrower as the data grows, and tasks stay the same size. A sample is enough to measure that.
+    """
+    share = min(1.0, 1_000 / rows_per_bucket)
+    hours = ticks.sample(share, seed=0).groupBy(*by, F.to_date(time), F.hour(time)).count()
+    busiest = (hours.agg(F.max("count")).first()[0] or 1) / share
+    return min(WIDEST_BUCKET, timedelta(hours=rows_per_bucket / busiest, microseconds=1))
 
 
 def bucket_of(clock: Column | str, width: timedelta) -> Column:
@@ -35,8 +47,8 @@ def asof_join(
     left_time: str,
     right_time: str,
     right_id: str,
+    bucket: timedelta,
     tolerance: timedelta | None = None,
-    bucket: timedelta = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Match each left row to the right rows of its key that are closest in time.
 
@@ -68,33 +80,32 @@ def with_trailing(
     by: Sequence[str],
     time: str,
     row_id: str,
+    bucket: timedelta,
     length: timedelta,
     aggregates: Mapping[str, tuple[Callable, Column | str]],
 ) -> DataFrame:
     """Add ``F.sum``, ``F.min`` or ``F.max`` of values over each row and the earlier ones less than ``length`` older.
 
-    Spark recomputes a sliding frame for every row, which is quadratic in a busy minute. With buckets as long as the
-    window, a window is the start of the row's own bucket plus the end of the one before. Both are running aggregates
-    over the time within the bucket, once every row has also been shown to the following bucket.
+    Spark recomputes a sliding frame for every row, which is quadratic in a busy minute. If time is cut into panes as
+    long as the window, a window is the start of the row's own pane plus the end of the one before. Both are running
+    aggregates over the time within the pane, once every row has also been shown to the following pane.
     """
-    clock = F.col("_clock")
-    twice = frame.withColumn("_clock", epoch_micros(time)).withColumn("_shown", F.explode(F.lit([0, 1])))
+    clock, is_own = F.col("_clock"), F.col("_is_own")
+    twice = frame.withColumn("_clock", epoch_micros(time)).withColumn("_is_own", F.explode(F.lit([True, False])))
     placed = twice.withColumns(
-        {"_bucket": bucket_of(clock, length) + F.col("_shown"), "_phase": F.pmod(clock, F.lit(micros(length)))}
+        {"_pane": bucket_of(clock, length) + (~is_own).cast("int"), "_phase": F.pmod(clock, F.lit(micros(length)))}
     )
-    in_bucket = Window.partitionBy(*by, "_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    own_start = in_bucket.orderBy("_phase", row_id)
-    previous_end = in_bucket.orderBy(F.desc("_phase"), "_shown")
-    is_own = F.col("_shown") == 0
-    results = {
-        name: combine_parts(
-            function,
-            function(F.when(is_own, as_column(value))).over(own_start),
-            function(F.when(~is_own, as_column(value))).over(previous_end),
-        )
-        for name, (function, value) in aggregates.items()
-    }
-    return placed.withColumns(results).where(is_own).select(*frame.columns, *results)
+    parts, results = {}, []
+    for name, (function, value) in aggregates.items():
+        parts[f"_own_{name}"] = Running(function, F.when(is_own, as_column(value)), "through")
+        parts[f"_shown_{name}"] = Running(function, F.when(~is_own, as_column(value)), "from")
+        results.append(combine_parts(function, F.col(f"_own_{name}"), F.col(f"_shown_{name}")).alias(name))
+    pane, order = [*by, "_pane"], ["_phase", "_is_own", row_id]
+    if bucket >= length:
+        summed = placed.withColumns({name: part.over(pane, order) for name, part in parts.items()})
+    else:
+        summed = with_running(placed, pane, order, parts, bucket_of("_phase", bucket))
+    return summed.where(is_own).select(*frame.columns, *results)
 
 
 def with_time_decayed_mean(
@@ -102,6 +113,7 @@ def with_time_decayed_mean(
     by: Sequence[str],
     time: str,
     row_id: str,
+    bucket: timedelta,
     value: str,
     half_life: timedelta,
     name: str,
@@ -111,7 +123,7 @@ def with_time_decayed_mean(
 
     ``history`` is a cheaper source of the same rows, if there is one, for the pass that sums up each bucket.
     """
-    width = 12 * half_life
+    width = min(bucket, REMEMBERED_HALF_LIVES * half_life)
 
     def weighted(rows: DataFrame) -> DataFrame:
         clock = F.col("_clock")
@@ -128,9 +140,7 @@ def with_time_decayed_mean(
     return weighted(frame).join(carried.select(*key, *pasts), key).select(*frame.columns, mean.alias(name))
 
 
-def trapezoid_areas(
-    points: DataFrame, by: Sequence[str], time: str, value: str, bucket: timedelta = timedelta(hours=1)
-) -> DataFrame:
+def trapezoid_areas(points: DataFrame, by: Sequence[str], time: str, value: str, bucket: timedelta) -> DataFrame:
     """Per group, the ``area`` under straight lines between its points, with ``n_points`` and ``span_seconds``."""
     point = F.struct(epoch_micros(time).alias("clock"), F.col(value).alias("value"))
 

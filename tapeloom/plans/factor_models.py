@@ -4,14 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +15,7 @@ from tapeloom.ml import glm, linear, validation
 from tapeloom.ml.chains import fit_scoring_chain
 from tapeloom.ml.empty import empty_if_unfittable
 from tapeloom.ml.ensembles import Bagging, BoostedRegressors, BoostedStumps, MultiOutput, Stacking
-from tapeloom.ml.estimators import Task, with_score
+from tapeloom.ml.estimators import Task, decision_tree, random_forest, with_score
 from tapeloom.ml.multiclass import Committee, Discriminants
 from tapeloom.ml.passes import Moments, moments, vector_of
 from tapeloom.ml.projections import landmark_features
@@ -146,7 +139,7 @@ def grouped_tree_search(spark: SparkSession, data_dir: str, draws: int = 3, fold
     train, _ = _with_outcomes(spark, data_dir)
     rows = materialize(with_key_folds(train.drop("exposures"), group_folds(train, "symbol", folds)))
     choices = {"maxDepth": [2, 4, 6], "minInstancesPerNode": [5, 50]}
-    trees = validation.parameter_grid(DecisionTreeClassifier(seed=0), choices, draws)
+    trees = validation.parameter_grid(decision_tree(), choices, draws)
     areas = validation.mean_areas(validation.run_trials(BEATS, rows, trees, validation.fold_splits("fold", folds)))
     report = [(*settings, area, settings == max(areas, key=areas.get)) for settings, area in areas.items()]
     return small_frame(spark, report, "max_depth int, min_leaf_rows int, mean_auc double, chosen boolean")
@@ -200,8 +193,8 @@ def ensemble_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for beating the index by bagged trees, boosted stumps, and a tree stacked with a logistic model."""
     train, test = _with_outcomes(spark, data_dir)
     # A forest that offers every feature at every split is bagging, with all its trees grown in the same passes.
-    bagged_trees = RandomForestClassifier(numTrees=10, maxDepth=3, featureSubsetStrategy="all", seed=0)
-    tree, logistic = DecisionTreeClassifier(maxDepth=3, seed=0), LogisticRegression(regParam=1e-4, tol=1e-4)
+    bagged_trees = random_forest(n_trees=10, features="all")
+    tree, logistic = decision_tree(), LogisticRegression(regParam=1e-4, tol=1e-4)
     bagged, boosted, stacked = run_concurrently(
         spark,
         lambda: BEATS.fit(bagged_trees, train),

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -20,12 +20,18 @@ from tapeloom.ml.empty import TooFewRows, empty_if_unfittable
 from tapeloom.ml.estimators import random_forest, with_forecast
 from tapeloom.ml.training_sets import MOVES, ModelTable, next_day_table, same_day_table
 from tapeloom.operators.cleaning import latest_per_key
-from tapeloom.operators.picks import HEADING, first_positive_forecasts, likeliest_movers, messages, positive_forecasts
+from tapeloom.operators.picks import (
+    daily_messages,
+    first_positive_forecasts,
+    likeliest_movers,
+    message_parts,
+    positive_forecasts,
+)
 from tapeloom.operators.prices import accepted, close_returns, latest_closes, rejected, type_lines
 from tapeloom.sources.price_files import read_price_lines
 from tapeloom.sources.store import read_table, replace_partition, replace_partitions
 from tapeloom.sources.tables import load, table_path
-from tapeloom.workspace import materialize, run_concurrently, scratch_path, small_frame
+from tapeloom.workspace import materialize, run_concurrently, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +51,17 @@ class PicksRun:
     n_train: int
     n_test: int
     picks: DataFrame
-    message: str
-    publish_error: Exception | None
+    message_parts: DataFrame
     model_path: str | None = None
+    publish_error: Exception | None = None
+
+    def parts(self) -> Iterator[str]:
+        """The stored message, a part at a time. Only a list of over ten thousand picks has more than one."""
+        return (part.message for part in self.message_parts.orderBy("part_no").toLocalIterator())
+
+    @property
+    def message(self) -> str:
+        return "".join(self.parts())
 
 
 def run_daily_picks(spark: SparkSession, input_path: str, output: str, notify: Notifier | None = None) -> PicksRun:
@@ -81,9 +95,9 @@ def run_next_day_movers(spark: SparkSession, input_path: str, output: str, notif
     picks = likeliest_movers(with_forecast(PipelineModel.load(model_path), table.test))
     picks = materialize(picks.select("trade_date", "pick_rank", "symbol", "probability", "next_return"))
     replace_partitions(picks, f"{output}/picks", ["trade_date"], one_file_each=True)
-    latest = messages(picks, ["trade_date"], ["pick_rank"]).orderBy(F.desc("trade_date")).first()
-    message = latest.message if latest else HEADING
-    return PicksRun(run_date, *sizes, picks, message, _publish(spark, message, output, run_date, notify), model_path)
+    latest = picks.where(F.col("trade_date") == picks.agg(F.max("trade_date")).first()[0])
+    message = _store(message_parts(latest, ["pick_rank"]), f"{output}/messages", run_date)
+    return _publish(PicksRun(run_date, *sizes, picks, message, model_path), notify)
 
 
 def save_next_day_model(table: ModelTable, folder: str) -> str:
@@ -105,10 +119,14 @@ def _run_same_day(
     returns, run_date = _read_returns(spark, input_path, output)
     rows = same_day_table(returns).rows
     sizes = _split_sizes(rows, is_train, is_test)
-    picks = choose(with_forecast(MOVES.fit(random_forest(), rows.where(is_train)), rows.where(is_test)))
-    stored = read_table(spark, replace_partition(picks, f"{output}/picks", "run_date", run_date), picks.schema)
-    message = messages(stored, []).first().message
-    return PicksRun(run_date, *sizes, stored, message, _publish(spark, message, output, run_date, notify))
+    forecasts = with_forecast(MOVES.fit(random_forest(), rows.where(is_train)), rows.where(is_test))
+    picks = _store(choose(forecasts), f"{output}/picks", run_date)
+    message = _store(message_parts(picks, MOVES.key), f"{output}/messages", run_date)
+    return _publish(PicksRun(run_date, *sizes, picks, message), notify)
+
+
+def _store(rows: DataFrame, table: str, run_date: date) -> DataFrame:
+    return read_table(rows.sparkSession, replace_partition(rows, table, "run_date", run_date), rows.schema)
 
 
 def _read_returns(spark: SparkSession, input_path: str, output: str) -> tuple[DataFrame, date]:
@@ -117,7 +135,7 @@ def _read_returns(spark: SparkSession, input_path: str, output: str) -> tuple[Da
     run_date = closes.agg(F.max("trade_date")).first()[0]
     if run_date is None:
         raise TooFewRows(f"there is no usable price line in {input_path}")
-    replace_partition(rejected(typed), f"{output}/quarantine", "run_date", run_date)
+    _store(rejected(typed), f"{output}/quarantine", run_date)
     return close_returns(closes), run_date
 
 
@@ -129,18 +147,15 @@ def _split_sizes(rows: DataFrame, is_train: Column, is_test: Column) -> tuple[in
     return n_train, n_test
 
 
-def _publish(
-    spark: SparkSession, message: str, output: str, run_date: date, notify: Notifier | None
-) -> Exception | None:
-    """Store the message and hand it to the notifier. The picks are already safe, so its failure is only reported."""
-    replace_partition(small_frame(spark, [(message,)], "message string"), f"{output}/messages", "run_date", run_date)
-    try:
-        if notify:
-            notify(message)
-    except Exception as error:
-        log.exception("the message of %s was stored but not published", run_date)
-        return error
-    return None
+def _publish(run: PicksRun, notify: Notifier | None) -> PicksRun:
+    """Hand the message to the notifier. Picks and message are already stored, so its failure is only reported."""
+    for part in run.parts() if notify else ():
+        try:
+            notify(part)
+        except Exception as error:
+            log.exception("the message of %s was stored but not published", run.run_date)
+            return replace(run, publish_error=error)
+    return run
 
 
 @empty_if_unfittable("trade_date date, pick_rank int, symbol string, probability double, next_return double")
@@ -166,7 +181,7 @@ def picks_digest(spark: SparkSession, data_dir: str, output: str | None = None)
     calls = load(spark, data_dir, "analyst_calls").drop("target_px")
     calls = materialize(latest_per_key(calls, ["desk", "trade_date", "symbol"], ["call_id"]))
     is_pick = (F.col("prob_up") > 0.5) & (F.col("prob_up") <= 1)
-    digest = messages(calls, ["desk", "trade_date"], is_pick=is_pick)
+    digest = daily_messages(calls, ["desk", "trade_date"], is_pick=is_pick)
     run_concurrently(
         spark,
         lambda: replace_partitions(calls.where(is_pick), f"{output}/picks", ["trade_date"], one_file_each=True),

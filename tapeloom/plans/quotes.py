@@ -11,7 +11,8 @@ from tapeloom.functions.numeric import finite, is_positive
 from tapeloom.operators.cleaning import nans_to_nulls
 from tapeloom.operators.intervals import overlapping_periods, totals_in_periods
 from tapeloom.operators.reshape import to_long
-from tapeloom.operators.ticks import asof_join, trapezoid_areas
+from tapeloom.operators.ticks import asof_join, bucket_width, trapezoid_areas
+from tapeloom.plans.tape import tape_bucket
 from tapeloom.sources.tables import distinct_trades, load
 
 HALT_BOUNDS = ("starts_at", "ends_at")
@@ -27,7 +28,8 @@ def trade_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's previous, next and nearest quote within an hour, and its spread against the previous one."""
     trades = distinct_trades(spark, data_dir, "symbol", "traded_at", "price")
     quotes = _two_sided_quotes(spark, data_dir)
-    matched = asof_join(trades, quotes, ["symbol"], "traded_at", "quoted_at", "quote_id", QUOTE_TOLERANCE)
+    bucket = min(tape_bucket(spark, data_dir), bucket_width(quotes, ["symbol"], "quoted_at"))
+    matched = asof_join(trades, quotes, ["symbol"], "traded_at", "quoted_at", "quote_id", bucket, QUOTE_TOLERANCE)
     bid, ask = F.col("previous.bid_px"), F.col("previous.ask_px")
     return matched.select(
         "trade_id",
@@ -43,9 +45,10 @@ def trade_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily bid-ask spread integrated over time, so that bursts of quotes don't outweigh quiet hours."""
     spread = F.max_by(F.col("ask_px") - F.col("bid_px"), "quote_id").alias("spread")
-    points = _two_sided_quotes(spark, data_dir).groupBy("symbol", "quoted_at").agg(spread)
-    points = points.withColumn("quote_date", F.to_date("quoted_at"))
-    days = trapezoid_areas(points, ["symbol", "quote_date"], "quoted_at", "spread")
+    quotes = _two_sided_quotes(spark, data_dir)
+    points = quotes.groupBy("symbol", "quoted_at").agg(spread).withColumn("quote_date", F.to_date("quoted_at"))
+    bucket = bucket_width(quotes, ["symbol"], "quoted_at")
+    days = trapezoid_areas(points, ["symbol", "quote_date"], "quoted_at", "spread", bucket)
     days = days.withColumn("mean_spread", F.try_divide("area", "span_seconds"))
     return days.withColumnsRenamed({"n_points": "n_quotes", "area": "spread_area"})
 
@@ -63,7 +66,8 @@ def trades_in_halts(spark: SparkSession, data_dir: str) -> DataFrame:
     halts = load(spark, data_dir, "halt_periods").drop("reason")
     trades = distinct_trades(spark, data_dir, "symbol", "traded_at", "quantity")
     sums = {"n_trades": F.lit(1), "volume": F.greatest("quantity", F.lit(0))}
-    totals = totals_in_periods(halts, trades, ["symbol"], HALT_BOUNDS, "traded_at", "trade_id", sums)
+    bucket = tape_bucket(spark, data_dir)
+    totals = totals_in_periods(halts, trades, ["symbol"], HALT_BOUNDS, "traded_at", "trade_id", sums, bucket)
     return totals.select("halt_id", "symbol", *sums, F.col("first_event").alias("first_trade_id"))
 
 

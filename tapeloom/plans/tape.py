@@ -29,7 +29,7 @@ from tapeloom.operators.ordering import with_codes, with_positions
 from tapeloom.operators.resample import trade_bars
 from tapeloom.operators.sampling import stratified_sample, weighted_sample
 from tapeloom.operators.statistics import crosstab
-from tapeloom.operators.ticks import with_time_decayed_mean, with_trailing
+from tapeloom.operators.ticks import bucket_width, with_time_decayed_mean, with_trailing
 from tapeloom.sources.store import read_table, replace_partitions
 from tapeloom.sources.tables import distinct_trades, load, valid_trades
 from tapeloom.workspace import map_concurrently, materialize, save_small, scratch_path, small_frame
@@ -52,6 +52,11 @@ SCREEN_COLUMNS = {
 }
 
 
+def tape_bucket(spark: SparkSession, data_dir: str) -> timedelta:
+    """The span of time in which one symbol's trades fit a task."""
+    return bucket_width(load(spark, data_dir, "trades"), ["symbol"], "traded_at")
+
+
 def trade_screening(
     spark: SparkSession,
     data_dir: str,
@@ -142,7 +147,7 @@ def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_trade_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trade: its symbol's last five minutes, and a mean price with a half-life of 30 minutes."""
     trades = valid_trades(spark, data_dir, "symbol", "traded_at", "price", "quantity")
-    timeline = (["symbol"], "traded_at", "trade_id")
+    timeline = (["symbol"], "traded_at", "trade_id", tape_bucket(spark, data_dir))
     sums = {
         "n_trades_5m": (F.sum, F.lit(1)),
         "volume_5m": (F.sum, "quantity"),

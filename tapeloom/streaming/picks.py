@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.ml.estimators import with_score
-from tapeloom.operators.picks import PICKS_PER_DAY, likeliest_movers, messages
+from tapeloom.operators.picks import PICKS_PER_DAY, daily_messages, likeliest_movers
 from tapeloom.operators.signals import FEATURES
 from tapeloom.sources.store import read_table, replace_partitions, write_batch
 from tapeloom.streaming.inbox import Inbox
@@ -35,7 +35,10 @@ def start_picks(
         logged = read_table(rows.sparkSession, f"{output}/candidates", _CANDIDATE_SCHEMA)
         touched = logged.join(logged.where(F.col("batch_id") == batch_id), "trade_date", "left_semi")
         with cached(likeliest_movers(touched.drop("batch_id").distinct(), count)) as picks:
-            for name, table in {"picks": picks, "messages": messages(picks, ["trade_date"], ["pick_rank"])}.items():
+            for name, table in {
+                "picks": picks,
+                "messages": daily_messages(picks, ["trade_date"], ["pick_rank"]),
+            }.items():
                 replace_partitions(table, f"{output}/{name}", ["trade_date"], one_file_each=True)
 
     return inbox.writer(inbox.read(spark, FEATURE_SCHEMA), output, "picks").foreachBatch(publish).start()

@@ -7,10 +7,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tapeloom.ml.estimators import random_forest, with_score
+from tapeloom.ml.estimators import Task, random_forest, with_score
 from tapeloom.ml.scaling import Scaler
 from tapeloom.ml.training_sets import MOVES, next_day_table
-from tapeloom.operators.picks import HEADING
+from tapeloom.operators.picks import HEADING, message_parts
 from tapeloom.operators.signals import FEATURES, LEVELS, label
 from tapeloom.plans import forecast_studies, picks, signals
 from tapeloom.plans.prices import daily_returns
@@ -91,8 +91,8 @@ def test_daily_picks_from_a_csv_file_survive_a_rerun_and_a_failed_notifier(spark
     first.picks.limit(1).write.parquet(f"{output}/picks/run_date=2020-07-23")
     second = picks.run_daily_picks(spark, source, output, fail)
     assert isinstance(second.publish_error, ConnectionError)
-    assert_same_rows(spark.read.parquet(f"{output}/messages"), [(first.message, first.run_date)])
-    assert second.message == first.message
+    assert_same_rows(spark.read.parquet(f"{output}/messages"), [(0, sent[0], first.run_date)])
+    assert [second.message] == sent
     assert spark.read.parquet(f"{output}/picks").count() == len(chosen) + 1
     assert spark.read.parquet(f"{output}/quarantine").count() == len(
         run_sql(small, load_sql("price_file_ingest"))["reject_reason"].drop_null()
@@ -106,6 +106,11 @@ def test_dated_picks_come_from_the_test_dates(spark, small, same_day):
     assert chosen.target.mean() >= 0.7
 
 
+def test_a_long_message_comes_in_parts(table):
+    parts = message_parts(table(zip("EBDAC"), "symbol string"), ["symbol"], lines_per_part=2)
+    assert_same_rows(parts, [(0, HEADING + "A: 1\nB: 1\n"), (1, "C: 1\nD: 1\n"), (2, "E: 1\n")])
+
+
 def test_a_market_without_moves_gives_the_heading_alone(spark, tmp_path):
     data = write_tables(tmp_path, price_lines=price_lines({"A": [10] * 60}))
     run = picks.run_daily_picks(spark, table_path(data, "price_lines"), str(tmp_path / "out"))
@@ -148,6 +153,12 @@ def test_walk_forward_search_never_fits_on_the_future(spark, small, next_day, tm
     assert PipelineModel.load(str(tmp_path / "forest")).stages[-1].getMaxDepth() == depth
 
 
+def test_the_forest_tells_rows_apart_even_if_no_leaf_expects_a_move(spark):
+    rows = spark.range(2000).selectExpr("id", "id % 2 AS risky", "int(id % 2 = 1 AND id % 5 = 0) AS target")
+    scored = in_pandas(with_score(Task(["risky"], "target", ["id"]).fit(random_forest(), rows), rows, "chance"))
+    assert list(scored.groupby("risky").chance.mean()) == pytest.approx([0, 0.2], abs=0.01)
+
+
 def test_learning_curve(spark, small, next_day):
     curve = in_pandas(forecast_studies.forest_learning_curve(spark, small))
     test = in_pandas(with_score(MOVES.fit(random_forest(), next_day.train), next_day.test.dropna(), "score"))

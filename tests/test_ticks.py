@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from tapeloom.operators import ticks
 from tapeloom.operators.intervals import join_points_to_periods
-from tapeloom.operators.ticks import asof_join
 from tapeloom.plans import quotes, tape
 from tapeloom.plans.sql import load_sql
 from tapeloom.sources.tables import load
@@ -52,19 +52,21 @@ def coarse(spark, tmp_path_factory):
     ],
     ids=lambda report: report.__name__,
 )
-def test_ties_and_edges(spark, coarse, report):
+@pytest.mark.parametrize("bucket", [timedelta(seconds=70), timedelta(hours=6)], ids=["narrow", "wide"])
+def test_ties_and_edges(spark, coarse, monkeypatch, report, bucket):
+    monkeypatch.setattr(ticks, "WIDEST_BUCKET", bucket)
     assert_same_rows(report(spark, coarse), run_sql(coarse, load_sql(report.__name__)))
 
 
+def test_buckets_narrow_with_the_busiest_hour_of_the_busiest_key(table):
+    rows = [("HOT" if no % 5 else "B", datetime(2020, 3, 2, 9) + timedelta(seconds=no * 7)) for no in range(500)]
+    width = ticks.bucket_width(table(rows, "symbol string, at timestamp_ntz"), ["symbol"], "at", rows_per_bucket=40)
+    assert width.total_seconds() == pytest.approx(360)
+
+
 def test_without_a_tolerance_a_match_may_lie_any_number_of_buckets_away(spark, coarse):
-    matched = asof_join(
-        load(spark, coarse, "trades"),
-        load(spark, coarse, "book_quotes"),
-        ["symbol"],
-        "traded_at",
-        "quoted_at",
-        "quote_id",
-    )
+    trades, book = load(spark, coarse, "trades"), load(spark, coarse, "book_quotes")
+    matched = ticks.asof_join(trades, book, ["symbol"], "traded_at", "quoted_at", "quote_id", timedelta(hours=1))
     latest = """
         SELECT trade_id, last(quote_id ORDER BY quoted_at, quote_id) AS quote_id
         FROM trades t LEFT JOIN book_quotes q ON t.symbol = q.symbol AND quoted_at <= traded_at GROUP BY trade_id
