@@ -87,6 +87,11 @@ def softmax(vector: Column | str) -> Column:
     return normalize(_below_peak(vector), 1)
 
 
+def log_softmax(vector: Column | str) -> Column:
+    """The logarithm of :func:`softmax`, without underflow."""
+    return _with_scalar(vector, log_sum_exp(vector), lambda x, normaliser: x - normaliser)
+
+
 def binarize(vector: Column | str, threshold: float = 0.0) -> Column:
     """1 for each element above the threshold, else 0."""
     return F.transform(vector, lambda x: (x > threshold).cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import rebatch, to_matrix
@@ -12,7 +12,7 @@ from tapeloom.functions.distributions import log_gamma
 from tapeloom.functions.numeric import ratio, square, total
 from tapeloom.functions.vectors import distance, squared_distance
 from tapeloom.ml.space import squared_distances
-from tapeloom.operators.joins import attach
+from tapeloom.operators.joins import attach, with_group_aggregates
 from tapeloom.workspace import materialize, shuffle_by
 
 
@@ -71,33 +71,46 @@ def label_separation(points: DataFrame, width: int, points_per_task: int = 20_00
 
     Groups need between two labels and one fewer than their points.
     """
-    axes = [F.col("point")[axis] for axis in range(width)]
+    n, k = F.col("n_points"), F.col("n_labels")
+    labels = materialize(_compare_labels(_describe_labels(points, width), width).where(k.between(2, n - 1)))
+    scores = labels.groupBy("group", n, k).agg(
+        ratio(F.sum("between") * (n - k), F.sum("within") * (k - 1), 1.0).alias("calinski_harabasz"),
+        F.avg("overlap").alias("davies_bouldin"),
+    )
+    described = attach(points, labels.withColumn("shards", F.ceil(n / points_per_task)), ["group", "label"])
+    return scores.drop("n_labels").join(_silhouettes(described, width), "group")
+
+
+def _describe_labels(points: DataFrame, width: int) -> DataFrame:
+    """Each label's ``size`` and ``centre``, its sum of squares ``within``, and its mean distance as ``spread``."""
+    key, axes = ["group", "label"], [F.col("point")[axis] for axis in range(width)]
     # Holding the mean within the range makes it exact for equal points, whose spread must be exactly zero.
-    centre = F.array(*[F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)) for x in axes]).alias("centre")
-    key = ["group", "label"]
-    centred = attach(points, points.groupBy(*key).agg(centre), key)
+    centre = F.array(*[F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)) for x in axes])
+    centred = with_group_aggregates(points, key, {"centre": centre})
     squared = squared_distance("point", "centre", width)
-    labels = centred.groupBy(*key, "centre").agg(
+    return centred.groupBy(*key, "centre").agg(
         F.count("*").alias("size"), F.sum(squared).alias("within"), F.avg(F.sqrt(squared)).alias("spread")
     )
-    in_group = Window.partitionBy("group")
-    n, k = F.sum("size").over(in_group), F.count("*").over(in_group)
+
+
+def _compare_labels(labels: DataFrame, width: int) -> DataFrame:
+    """Add each label's sum of squares ``between`` it and the group's centre, and its worst ``overlap`` with another."""
+    in_group, size = Window.partitionBy("group"), F.col("size")
+    n_points = F.sum(size).over(in_group)
     coordinates = [F.col("centre")[axis] for axis in range(width)]
-    between = F.col("size") * total(square(x - F.sum(F.col("size") * x).over(in_group) / n) for x in coordinates)
-    rivals = F.collect_list(F.struct("centre", "spread")).over(in_group)
-    labels = labels.withColumns({"n_points": n, "k": k, "between": between, "rivals": rivals})
-    overlaps = F.transform(
-        "rivals", lambda rival: ratio(F.col("spread") + rival.spread, distance("centre", rival.centre))
+    compared = labels.withColumns(
+        {
+            "n_points": n_points,
+            "n_labels": F.count("*").over(in_group),
+            "between": size * total(square(x - F.sum(size * x).over(in_group) / n_points) for x in coordinates),
+            "rivals": F.collect_list(F.struct("centre", "spread")).over(in_group),
+        }
     )
-    labels = labels.where(F.col("k").between(2, F.col("n_points") - 1)).withColumn("overlap", F.array_max(overlaps))
-    labels = materialize(labels.drop("rivals").withColumn("shards", F.ceil(F.col("n_points") / points_per_task)))
 
-    n, k = F.col("n_points"), F.col("k")
-    scores = labels.groupBy("group", "n_points", "k").agg(
-        ratio(F.sum("between") * (n - k), F.sum("within") * (k - 1), 1.0).alias("calinski_harabasz"),
-        F.avg("overlap").alias("davies_bouldin"),
-    )
-    return scores.drop("k").join(_silhouettes(attach(points, labels, key), width), "group")
+    def overlap(rival: Column) -> Column:
+        return ratio(F.col("spread") + rival.spread, distance("centre", rival.centre))
+
+    return compared.withColumn("overlap", F.array_max(F.transform("rivals", overlap))).drop("rivals")
 
 
 def _silhouettes(points: DataFrame, width: int, exact_up_to: int = 300) -> DataFrame:
@@ -120,19 +133,26 @@ def _silhouettes(points: DataFrame, width: int, exact_up_to: int = 300) -> DataF
     sharded = points.select("group", F.pmod(F.xxhash64("id"), "shards").alias("shard"), "label", "point")
 
     def measure(shard: pa.Table, summary: pa.Table) -> pa.Table:
-        names, codes = np.unique(summary["cell_label"].to_numpy(), return_inverse=True)
-        weights = (codes[:, None] == np.arange(len(names))) * summary["n_rows"].to_numpy()[:, None].astype(float)
-        sizes, means, sum_so_far = weights.sum(axis=0), to_matrix(summary["mean"]), 0.0
-        # A cell's spread across the line of sight lengthens the mean distance to its points.
-        blur = summary["blur"].to_numpy() * (width - 1) / width
-        for some in rebatch(shard.to_batches(), 1_000):
-            own = np.searchsorted(names, some["label"].to_numpy())[:, None] == np.arange(len(names))
-            sums = np.sqrt((squared_distances(to_matrix(some["point"]), means).round(11) + blur).clip(0)) @ weights
-            inner, outer = sums[own] / np.maximum(own @ sizes - 1, 1), np.where(own, np.inf, sums / sizes).min(axis=1)
-            sum_so_far += ((outer - inner) / np.maximum(np.maximum(inner, outer), 1e-300))[own @ sizes > 1].sum()
-        return pa.table({"group": summary["summarised"][:1], "total": [sum_so_far], "n": [len(shard)]})
+        subtotal = sum(_sum_of_silhouettes(some, summary) for some in rebatch(shard.to_batches(), 1_000))
+        return pa.table({"group": summary["summarised"][:1], "total": [subtotal], "n": [len(shard)]})
 
     schema = f"{points.select('group').schema.toNullable().toDDL()}, total double, n bigint"
     paired = shuffle_by(sharded, "group", "shard").groupBy("group", "shard")
     paired = paired.cogroup(shuffle_by(summaries, "summarised", "shard").groupBy("summarised", "shard"))
     return paired.applyInArrow(measure, schema).groupBy("group").agg((F.sum("total") / F.sum("n")).alias("silhouette"))
+
+
+def _sum_of_silhouettes(points: pa.Table, cells: pa.Table) -> float:
+    names, cell_codes = np.unique(cells["cell_label"].to_numpy(), return_inverse=True)
+    is_own = np.searchsorted(names, points["label"].to_numpy())[:, None] == np.arange(len(names))
+    weights = (cell_codes[:, None] == np.arange(len(names))) * cells["n_rows"].to_numpy()[:, None].astype(float)
+    sizes, means = weights.sum(axis=0), to_matrix(cells["mean"])
+
+    # A cell's spread across the line of sight lengthens the mean distance to its points.
+    blur = cells["blur"].to_numpy() * (1 - 1 / means.shape[1])
+    distance_sums = np.sqrt((squared_distances(to_matrix(points["point"]), means).round(11) + blur).clip(0)) @ weights
+    n_fellows = is_own @ sizes - 1
+    inner = distance_sums[is_own] / np.maximum(n_fellows, 1)
+    outer = np.where(is_own, np.inf, distance_sums / sizes).min(axis=1)
+    is_defined = (n_fellows > 0) & (np.maximum(inner, outer) > 0)
+    return ((outer - inner)[is_defined] / np.maximum(inner, outer)[is_defined]).sum()

@@ -35,7 +35,8 @@ class Codebook:
         """k-means, with fewer centres if there are fewer distinct points. A ``rough`` fit only has to tile the data."""
         effort = {"initMode": "random", "maxIter": 5} if rough else {"maxIter": 300, "tol": 5e-4}
         features = spread(points.select(array_to_vector("point").alias("features")), count_to_fit(points))
-        model = KMeans(k=k, seed=seed, **effort).fit(features)
+        # The block solver, which MLlib may pick by itself, fails when it starts with fewer than k distinct centres.
+        model = KMeans(k=k, seed=seed, solver="row", **effort).fit(features)
         return cls(np.array(model.clusterCenters()))
 
     def nearest(self, points: np.ndarray) -> np.ndarray:

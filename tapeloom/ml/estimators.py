@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import Classifier, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.ml.empty import count_to_fit
+from tapeloom.ml.empty import TooFewRows
 from tapeloom.workspace import cached, shared_root, shuffle_by
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -28,15 +28,21 @@ class Task:
     key: Sequence[str]
 
     def fit(self, estimator: Estimator, train: DataFrame, weight: str | None = None) -> PipelineModel:
-        """Fit a classifier or regressor.
+        """Fit a classifier or regressor. A target that never varies gives a model that always scores its value.
 
         MLlib's random draws follow the layout of the rows, so they are laid out by key first. The same seed then
         gives the same model, also when lost tasks are run again.
         """
-        n_rows = count_to_fit(train)
+        n_rows, lowest, highest = train.agg(F.count("*"), F.min(self.target), F.max(self.target)).first()
+        if not n_rows:
+            raise TooFewRows("there are no rows to fit on")
+        if lowest == highest:
+            return PipelineModel(
+                [SQLTransformer(statement=f"SELECT *, {float(lowest)!r}D AS prediction FROM __THIS__")]
+            )
         shared_root(train.sparkSession)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        # Declaring both classes saves a pass and keeps the output's shape when the rows hold only one.
+        # Declaring both classes saves MLlib a pass.
         metadata = _TWO_CLASSES if isinstance(estimator, Classifier) else {}
         label = F.col(self.target).cast("double").alias("label", metadata=metadata)
         ordered = shuffle_by(train, *self.key, n_rows=n_rows).sortWithinPartitions(*self.key)

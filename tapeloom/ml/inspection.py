@@ -29,33 +29,26 @@ def permutation_importance(
     time. All features and repeats thus share a single join and a single scoring pass.
     """
     features = list(task.features)
-    values = rows.select(*task.key, task.target, F.array(*features).alias("own"))
-    repeat = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))
-    takers = with_positions(values, task.key).withColumn("repeat", repeat)
-    donors = shuffled(values.withColumn("repeat", repeat), task.key, seed, ["repeat"])
-    paired = takers.join(donors.select("repeat", "position", F.col("own").alias("lent")), ["repeat", "position"])
-
-    # Place -1 borrows nothing. Borrowing an equal value changes nothing either, so it needs no scoring.
-    places = F.sequence(F.lit(-1), F.lit(len(features) - 1))
-    changed = F.filter(places, lambda place: (place < 0) | (F.get("own", place) != F.get("lent", place)))
     is_right = (F.col("predicted") == F.col(task.target)).cast("int")
-    own_values = {name: F.col("own")[no] for no, name in enumerate(features)}
-    unchanged = shuffle_by(paired, "repeat", "position").withColumns(own_values)
-    judged = with_forecast(model, unchanged).select("repeat", "own", "lent", task.target, is_right.alias("was_right"))
+    judged = with_forecast(model, rows).withColumns({"own": F.array(*features), "was_right": is_right})
+    takers = with_positions(judged.select(*task.key, task.target, "own", "was_right"), task.key)
+    n_rows, accuracy = takers.agg(F.count("*"), F.avg("was_right")).first()
+
+    repeated = takers.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    offers = repeated.select("repeat", F.col("position").alias("donor"), F.col("own").alias("lent"))
+    pair_key = ["repeat", "position"]
+    paired = shuffle_by(repeated, *pair_key).join(shuffled(offers, ["donor"], seed, ["repeat"]).hint("merge"), pair_key)
+
+    # Borrowing an equal value changes nothing, so it needs no scoring.
+    changed = F.filter(F.lit(list(range(len(features)))), lambda place: F.get("own", place) != F.get("lent", place))
     mixed = {name: F.expr(f"if(place = {no}, lent[{no}], own[{no}])") for no, name in enumerate(features)}
-    variants = with_forecast(model, judged.withColumn("place", F.explode(changed)).withColumns(mixed))
-    tallies = variants.groupBy("place", "repeat").agg(
-        F.sum(F.col("was_right") - is_right), F.sum(is_right), F.count("*")
-    )
-
-    lost, n_right, n_rows = np.zeros((len(features), repeats)), 0, 0
-    for place, repeat_no, n_lost, right, count in tallies.collect():
-        if place < 0:
-            n_right, n_rows = right, count
-        else:
-            lost[place, repeat_no] = n_lost
-    size = max(n_rows, 1)
-    report = [(name, n_rows, n_right / size, d.mean(), d.std()) for name, d in zip(features, lost / size, strict=True)]
+    variants = with_forecast(model, paired.withColumn("place", F.explode(changed)).withColumns(mixed))
+    tallies = variants.groupBy("place", "repeat").agg(F.sum(F.col("was_right") - is_right))
+
+    losses = np.zeros((len(features), repeats))
+    for place, repeat, n_lost in tallies.collect():
+        losses[place, repeat] = n_lost / n_rows
+    report = [(name, n_rows, accuracy, lost.mean(), lost.std()) for name, lost in zip(features, losses, strict=True)]
     return small_frame(rows.sparkSession, report, IMPORTANCES)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.aggregates import varies
+from tapeloom.functions.aggregates import varies, weighted_mean
 from tapeloom.functions.numeric import Operand, as_column, ratio, square
 from tapeloom.functions.vectors import literal_array
 from tapeloom.operators.joins import attach
@@ -47,6 +47,12 @@ def class_report(frame: DataFrame, truth: str, predicted: str, labels: Sequence)
     )
 
 
+def averaged_scores(report: DataFrame, by_support: bool = False) -> DataFrame:
+    """The scores of a :func:`class_report` averaged over its classes, and the share of rows predicted wrongly."""
+    means = [weighted_mean(name, "support" if by_support else 1).alias(name) for name in ("precision", "recall", "f1")]
+    return report.agg(*means, (1 - F.max("accuracy")).alias("error_rate"))
+
+
 def majority_class(train: DataFrame, label: str) -> int | str:
     """The baseline that ignores the features: the commonest class, ties to the lowest."""
     return train.groupBy(label).count().orderBy(F.desc("count"), label).first()[label]

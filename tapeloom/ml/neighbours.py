@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import rebatch, to_lists, to_matrix
-from tapeloom.functions.vectors import map_vectors
+from tapeloom.functions.vectors import literal_array, map_vectors, squared_distance
 from tapeloom.ml.clustering import Codebook
 from tapeloom.ml.space import BoxIndex, FlatIndex, SplitTree, squared_distances, with_slack
 from tapeloom.operators.joins import attach
@@ -37,7 +38,7 @@ _SAMPLE_PER_CELL = 32
 _MAX_CENTROIDS = 16_384
 _RECALL_PROBES = 200
 _PROBES_PER_STEP = 2_048
-_FOUND = "point array<double>, reach double, visits array<int>, peers array<struct<tie double, id bigint, gap double>>"
+_FOUND = "point array<double>, reach double, visits array<int>, peers array<struct<key double, id bigint, gap double>>"
 
 
 def nearest_neighbours(
@@ -54,6 +55,21 @@ def approximate_neighbours(
     return _search(points, k, probes, partial(_Centroids.fit, recall=recall))
 
 
+def neighbours_within(points: DataFrame, probes: DataFrame, width: int, radius: float) -> DataFrame:
+    """Unranked edges from each probe to every point within ``radius``, for points of a few coordinates.
+
+    It joins on the adjacent cells of a grid, so its cost follows the size of the result. In a dense region that size
+    is itself quadratic, and :func:`nearest_neighbours` is the better question to ask.
+    """
+    cell = F.transform("point", lambda x: F.floor(x / radius))
+    steps = literal_array(list(product((-1, 0, 1), repeat=width)), "array<int>")
+    around = F.explode(F.transform(steps, lambda step: F.zip_with(cell, step, lambda place, move: place + move)))
+    stored = points.select(cell.alias("cell"), F.col("id").alias("peer_id"), F.col("point").alias("peer"))
+    pairs = probes.select("id", "point", around.alias("cell")).join(stored, "cell")
+    edges = pairs.select("id", "peer_id", F.sqrt(squared_distance("point", "peer", width)).alias("distance"))
+    return edges.where(F.col("distance") <= radius)
+
+
 def with_peer_columns(edges: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """Add to each edge some columns of its peer's row in a table with ``id``."""
     return attach(edges, table.select(F.col("id").alias("peer_id"), *columns), ["peer_id"])
@@ -138,32 +154,43 @@ class _Counted:
 
 
 def _search(points: DataFrame, k: int, probes: DataFrame | None, fit_cells: Callable) -> DataFrame:
-    wanted = k + (probes is None)
+    """Search once per distinct place, a *site*, and hand the result to every probe at that site."""
+    finds_itself = probes is None
+    wanted = k + finds_itself
     stored = _Counted(top_rows(points.select("id", "point"), ["point"], ["id"], wanted, "copy_no"))
-    sites = stored if probes is None else _Counted(probes.select("point", F.lit(1).alias("copy_no")).distinct())
+    sites = stored if finds_itself else _Counted(probes.select("point", F.lit(1).alias("copy_no")).distinct())
     if not (stored.n_rows and sites.n_rows):
         return small_frame(points.sparkSession, [], EDGE_SCHEMA)
     cells = fit_cells(stored, sites, wanted)
+    found = _peers_of_sites(sites.frame.where(F.col("copy_no") == 1), stored.frame, cells, wanted)
+
+    asking = attach((points if finds_itself else probes).select("id", "point"), found, ["point"])
+    peers = F.filter("peers", lambda peer: peer.id != F.col("id")) if finds_itself else F.col("peers")
+    return asking.select("id", F.posexplode(F.slice(peers, 1, k)).alias("place", "peer")).select(
+        "id",
+        (F.col("place") + 1).alias("peer_rank"),
+        F.col("peer.id").alias("peer_id"),
+        F.col("peer.gap").alias("distance"),
+    )
+
+
+def _peers_of_sites(sites: DataFrame, stored: DataFrame, cells: _Boxes | _Centroids, k: int) -> DataFrame:
+    """Each site's ``point`` with its ``k`` best ``peers`` in order, from its own cell and those that it visits."""
     home = map_vectors("point", lambda rows: cells.home(rows).astype(np.int32), "int").alias("cell")
 
     def search_cells(visitors: DataFrame, is_home: bool) -> DataFrame:
         def search(visiting: pa.Table, members: pa.Table) -> pa.Table:
-            return _search_cell(visiting, members, cells, wanted, is_home)
+            return _search_cell(visiting, members, cells, k, is_home)
 
-        members = shuffle_by(stored.frame.select(home, "id", F.col("point").alias("member")), "cell").groupBy("cell")
+        members = shuffle_by(stored.select(home, "id", F.col("point").alias("member")), "cell").groupBy("cell")
         return shuffle_by(visitors, "cell").groupBy("cell").cogroup(members).applyInArrow(search, _FOUND)
 
-    first_copies = sites.frame.where(F.col("copy_no") == 1)
-    at_home = materialize(search_cells(first_copies.select(home, "point", F.lit(math.inf).alias("reach")), True))
-    away = search_cells(at_home.select(F.explode("visits").alias("cell"), "point", "reach"), False)
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("peers"))), 1, wanted).alias("peers")
-    merged = at_home.where(F.size("visits") > 0).union(away.where(F.size("peers") > 0)).groupBy("point").agg(best)
-    found = at_home.where(F.size("visits") == 0).select("point", "peers").union(merged)
-
-    rows = attach((points if probes is None else probes).select("id", "point"), found, ["point"])
-    peers = F.col("peers") if probes is not None else F.slice(F.filter("peers", lambda peer: peer.id != rows.id), 1, k)
-    edges = rows.select("id", F.posexplode(peers).alias("place", "peer"))
-    return edges.select("id", F.col("place") + 1, "peer.id", "peer.gap").toDF("id", "peer_rank", "peer_id", "distance")
+    at_home = materialize(search_cells(sites.select(home, "point", F.lit(math.inf).alias("reach")), is_home=True))
+    away = search_cells(at_home.select(F.explode("visits").alias("cell"), "point", "reach"), is_home=False)
+    has_travelled = F.size("visits") > 0
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("peers"))), 1, k).alias("peers")
+    merged = at_home.where(has_travelled).union(away.where(F.size("peers") > 0)).groupBy("point").agg(best)
+    return at_home.where(~has_travelled).select("point", "peers").union(merged)
 
 
 def _search_cell(visiting: pa.Table, members: pa.Table, cells: _Boxes | _Centroids, k: int, is_home: bool) -> pa.Table:
@@ -171,22 +198,27 @@ def _search_cell(visiting: pa.Table, members: pa.Table, cells: _Boxes | _Centroi
     if not len(visiting):
         return pa.table({})
     index = cells.index(to_matrix(members["member"])) if len(members) else None
-    member_ids, own_cell, nothing = members["id"].to_numpy(), visiting["cell"][0].as_py(), np.zeros(0, dtype=int)
-    results = []
+    member_ids, own_cell = members["id"].to_numpy(), visiting["cell"][0].as_py()
+    nothing, results = np.zeros(0, dtype=int), []
     for some in rebatch(visiting.to_batches(), _PROBES_PER_STEP):
         points, reach = to_matrix(some["point"]), some["reach"].to_numpy().copy()
         rows, places, squared = index.candidates(points, reach, k) if index else (nothing, nothing, np.zeros(0))
-        ties, ids = cells.sort_key(squared), member_ids[places]
-        order = np.lexsort((ids, ties, rows))
+
+        keys, ids = cells.sort_key(squared), member_ids[places]
+        order = np.lexsort((ids, keys, rows))
         ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        best, last = order[ranks < k], order[ranks == k - 1]
-        reach[rows[last]] = with_slack(squared[last])
-        peers = pa.StructArray.from_arrays([ties[best], ids[best], np.sqrt(squared[best])], ["tie", "id", "gap"])
+        best, kth_best = order[ranks < k], order[ranks == k - 1]
+        peers = pa.StructArray.from_arrays([keys[best], ids[best], np.sqrt(squared[best])], ["key", "id", "gap"])
+        reach[rows[kth_best]] = with_slack(squared[kth_best])
 
         travellers, targets = cells.to_visit(points, reach, k) if is_home else (nothing, nothing)
         trips = np.flatnonzero(targets != own_cell)
         trips = trips[np.argsort(travellers[trips])]
-        visits = to_lists(travellers[trips], targets[trips].astype(np.int32), len(points))
-        found = {"reach": reach, "visits": visits, "peers": to_lists(rows[best], peers, len(points))}
-        results.append(pa.table({"point": some["point"].cast(pa.list_(pa.float64())), **found}))
+        found = {
+            "point": some["point"].cast(pa.list_(pa.float64())),
+            "reach": reach,
+            "visits": to_lists(travellers[trips], targets[trips].astype(np.int32), len(points)),
+            "peers": to_lists(rows[best], peers, len(points)),
+        }
+        results.append(pa.table(found))
     return pa.concat_tables(results)

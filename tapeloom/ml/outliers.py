@@ -85,8 +85,10 @@ def _grow(points: np.ndarray, generator: np.random.Generator) -> dict[str, np.nd
 
 def mahalanobis_column(point: str, spread: Moments | None) -> Column | None:
     """The squared distance under some rows' mean and population covariance; None if that is singular."""
-    factors = spread and whitener(spread.covariance())
-    return factors and map_vectors(point, lambda rows: squared_mahalanobis(rows, spread.mean, factors[0]), "double")
+    factors = whitener(spread.covariance()) if spread else None
+    if factors is None:
+        return None
+    return map_vectors(point, lambda rows: squared_mahalanobis(rows, spread.mean, factors[0]), "double")
 
 
 def robust_distances(

@@ -51,7 +51,7 @@ def _kendall_taus(interleaved_ranks: pa.Array) -> pa.Array:
 
 
 def most_correlated(
-    returns: DataFrame, groups: DataFrame, k: int, min_days: int, block_size: int = 400
+    returns: DataFrame, groups: DataFrame, k: int, min_days: int, block_size: int = 1_000
 ) -> DataFrame:
     """For each ``symbol``, the ``k`` others of its ``group`` whose ``daily_return`` correlates most with its own.
 

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import ratio
@@ -131,7 +131,7 @@ class _Moments:
 
     @staticmethod
     def _through_now(name: str, terms: Terms) -> Column:
-        return F.col(name) + F.coalesce(terms[name][0], F.lit(0.0))
+        return F.col(name) + _or_zero(terms[name][0])
 
 
 def with_decayed_sums(frame: DataFrame, series: Series, clock: Column, *passes: Terms) -> DataFrame:
@@ -139,44 +139,67 @@ def with_decayed_sums(frame: DataFrame, series: Series, clock: Column, *passes:
 
     Terms of a later pass may use the sums of an earlier one. ``clock`` must never fall along a series.
     """
-    lengths = _block_lengths(half_life for terms in passes for _, half_life in terms.values())
-    blocks = {length: f"_block{no}" for no, length in enumerate(sorted(set(lengths.values()), reverse=True))}
-    sort = [*series.by, *blocks.values(), *series.order_by]
-    now, zero = F.col("_clock"), F.lit(0.0)
-
-    def within(block: str | None) -> WindowSpec:
-        depth = sort.index(block) + 1 if block else len(series.by)
-        return Window.partitionBy(*sort[:depth]).orderBy(*sort[depth:])
-
-    def since_end(block_number: str, half_life: float) -> Column:
-        return now - (F.col(block_number) + 1) * lengths[half_life]
-
-    earlier = {block: within(block).rowsBetween(Window.unboundedPreceding, -1) for block in (None, *blocks.values())}
-    scales = {half_life: f"_scale{no}" for no, half_life in enumerate(lengths)}
-    summed = frame.withColumn("_clock", clock.cast("double"))
-    summed = summed.withColumns({block: F.floor(now / length) for length, block in blocks.items()})
-    summed = summed.withColumns({name: _decay(-since_end(blocks[lengths[h]], h), h) for h, name in scales.items()})
-
-    ends = {f"{block}_ends": F.lead(block).over(within(block)).isNull() for block in blocks.values()}
-    previous = {
-        f"{block}_previous": F.last(F.when(F.col(f"{block}_ends"), F.col(block)), True).over(earlier[None])
-        for block in blocks.values()
-    }
+    blocks = _Blocks(series, {half_life for terms in passes for _, half_life in terms.values()})
+    summed = blocks.label(frame.withColumn("_clock", clock.cast("double")))
     for terms in filter(None, passes):
-        own, local, carried, totals = {}, {}, {}, {}
-        for name, (value, half_life) in terms.items():
-            block, scale = blocks[lengths[half_life]], F.col(scales[half_life])
-            own[f"{name}_own"] = F.coalesce(value, zero) * scale
-            local[name] = F.coalesce(F.sum(f"{name}_own").over(earlier[block]), zero)
-            block_total = F.when(F.col(f"{block}_ends"), F.col(name) + F.col(f"{name}_own"))
-            carried[f"{name}_carry"] = F.last(block_total, True).over(earlier[None])
-            carry = F.col(f"{name}_carry") * _decay(since_end(f"{block}_previous", half_life), half_life)
-            totals[name] = F.col(name) / scale + F.coalesce(carry, zero)
-        summed = summed.withColumns(own).withColumns(local | ends).withColumns(carried | previous).withColumns(totals)
-        ends, previous = {}, {}
+        summed = blocks.add_previous_block(blocks.sum_within(summed, terms), terms)
     return summed.select(*frame.columns, *[name for terms in passes for name in terms])
 
 
+class _Blocks:
+    """The nested blocks that some half-lives cut a series into, and the two steps of a decayed sum over them."""
+
+    def __init__(self, series: Series, half_lives: Iterable[float]):
+        self.lengths = _block_lengths(half_lives)
+        longest_first = sorted(set(self.lengths.values()), reverse=True)
+        self.block_of = {half_life: f"_block{longest_first.index(size)}" for half_life, size in self.lengths.items()}
+        self.scale_of = {half_life: f"_scale{no}" for no, half_life in enumerate(self.lengths)}
+        # Every window is a different split of the same sort order into partition and order columns.
+        blocks = list(dict.fromkeys(self.block_of.values()))
+        self.whole_series = Series(series.by, [*blocks, *series.order_by])
+        self.within = {
+            block: Series([*series.by, *blocks[:depth]], [*blocks[depth:], *series.order_by])
+            for depth, block in enumerate(blocks, 1)
+        }
+
+    def label(self, frame: DataFrame) -> DataFrame:
+        """Add each row's block numbers and, per half-life, the weight that it will have at its block's end."""
+        numbers = {block: F.floor(F.col("_clock") / self.lengths[h]) for h, block in self.block_of.items()}
+        scales = {self.scale_of[h]: _decay(-self._since_end(block, h), h) for h, block in self.block_of.items()}
+        return frame.withColumns(numbers).withColumns(scales)
+
+    def sum_within(self, frame: DataFrame, terms: Terms) -> DataFrame:
+        """Sum each term over the earlier rows of the row's own block, as weighed at the block's end."""
+        own, sums = {}, {}
+        for name, (value, half_life) in terms.items():
+            block = self.block_of[half_life]
+            own[f"{name}_own"] = _or_zero(value) * F.col(self.scale_of[half_life])
+            sums[name] = _or_zero(F.sum(f"{name}_own").over(self.within[block].earlier))
+            sums[f"{block}_ends"] = self.within[block].shift(block, -1).isNull()
+        return frame.withColumns(own).withColumns(sums)
+
+    def add_previous_block(self, frame: DataFrame, terms: Terms) -> DataFrame:
+        """Add the total of the last finished block, and weigh both parts at the row's own time."""
+        carried, totals = {}, {}
+        for name, (_, half_life) in terms.items():
+            block = self.block_of[half_life]
+            carried[f"{name}_carry"] = self._at_previous_end(block, F.col(name) + F.col(f"{name}_own"))
+            carried[f"{block}_previous"] = self._at_previous_end(block, F.col(block))
+            carry = F.col(f"{name}_carry") * _decay(self._since_end(f"{block}_previous", half_life), half_life)
+            totals[name] = F.col(name) / F.col(self.scale_of[half_life]) + _or_zero(carry)
+        return frame.withColumns(carried).withColumns(totals)
+
+    def _at_previous_end(self, block: str, value: Column) -> Column:
+        return F.last(F.when(F.col(f"{block}_ends"), value), ignorenulls=True).over(self.whole_series.earlier)
+
+    def _since_end(self, block_number: str, half_life: float) -> Column:
+        return F.col("_clock") - (F.col(block_number) + 1) * self.lengths[half_life]
+
+
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0.0))
+
+
 def _decay(age: Column, half_life: float) -> Column:
     return F.exp(age * (-math.log(2) / half_life))
 

@@ -36,12 +36,6 @@ def per_distinct(frame: DataFrame, column: str, derived: Mapping[str, Column]) -
     return attach(frame, frame.select(column).distinct().withColumns(dict(derived)), [column])
 
 
-def salted_lookup(facts: DataFrame, table: DataFrame, on: str, row_id: str, salts: int = 32) -> DataFrame:
-    """A left join that spreads each key over ``salts`` tasks, for streams, where Spark can't split hot keys itself."""
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return facts.withColumn("_salt", F.pmod(F.hash(row_id), salts)).join(copies, [on, "_salt"], "left").drop("_salt")
-
-
 def merge(
     left: DataFrame,
     right: DataFrame,

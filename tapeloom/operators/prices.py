@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import divide, is_positive
@@ -71,7 +71,7 @@ def latest_closes(lines: DataFrame) -> DataFrame:
 
 def close_returns(bars: DataFrame) -> DataFrame:
     """Each bar's ``daily_return``. A missing close repeats the one before, and a rise from zero is infinite."""
-    before = F.last("close_px", True).over(DAILY.window.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.last("close_px", ignorenulls=True).over(DAILY.earlier)
     change = divide(F.coalesce("close_px", "_before"), "_before") - 1
     closes = shuffle_by(bars, "symbol").withColumn("_before", before)
     returns = closes.select(*BAR_KEY, change.alias("daily_return"))

@@ -88,6 +88,11 @@ class Series:
         """The frame of all of a series' rows. It shares the sort of the other frames."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    @property
+    def earlier(self) -> WindowSpec:
+        """The frame of all rows before the current one."""
+        return self.window.rowsBetween(Window.unboundedPreceding, -1)
+
     def row_number(self) -> Column:
         """The row's place in its series, from 1."""
         return F.row_number().over(self.window)
@@ -107,12 +112,12 @@ class Series:
 
     def forward_fill(self, value: Operand, limit: int | None = None) -> Column:
         """The latest non-null value, at most ``limit`` rows back."""
-        return F.last(value, True).over(self.window.rowsBetween(_reach(limit), 0))
+        return F.last(value, ignorenulls=True).over(self.window.rowsBetween(_reach(limit), 0))
 
     def backward_fill(self, value: Operand, limit: int | None = None) -> Column:
         """The next non-null value, at most ``limit`` rows ahead."""
         backwards = Window.partitionBy(*self.by).orderBy(*map(F.desc, self.order_by))
-        return F.last(value, True).over(backwards.rowsBetween(_reach(limit), 0))
+        return F.last(value, ignorenulls=True).over(backwards.rowsBetween(_reach(limit), 0))
 
     def cumulative(self, function: Aggregate, value: Operand) -> Column:
         """A running aggregate that is null on rows without a value."""

@@ -1,4 +1,4 @@
-"""Trend lines through each of many series. ``x`` must be distinct within a series."""
+"""Trend lines through each of many series. Values must be finite, and ``x`` distinct within a series."""
 
 from __future__ import annotations
 
@@ -54,18 +54,11 @@ def median_slope_trends(frame: DataFrame, series: Series, x: str, y: str) -> Dat
     """
 
     def fit(xs: np.ndarray, ys: np.ndarray) -> dict[str, float] | None:
-        n = len(xs)
-        if n < 2:
+        if len(xs) < 2:
             return None
-        row_medians, pair_slopes = [], []
-        for rows in np.array_split(np.arange(n)[:, None], 1 + n * n // _SLOPES_PER_STEP):
-            others = (rows + np.arange(1, n)) % n
-            slopes = (ys[others] - ys[rows]) / (xs[others] - xs[rows])
-            row_medians.append(np.median(slopes, axis=1))
-            pair_slopes.append(slopes[others > rows])
-        theil, siegel = np.median(np.concatenate(pair_slopes)), np.median(np.concatenate(row_medians))
+        theil, siegel = _median_slopes(xs, ys)
         return {
-            "n_rows": n,
+            "n_rows": len(xs),
             "theil_slope": theil,
             "theil_intercept": np.median(ys) - theil * np.median(xs),
             "siegel_slope": siegel,
@@ -74,3 +67,33 @@ def median_slope_trends(frame: DataFrame, series: Series, x: str, y: str) -> Dat
 
     schema = "n_rows bigint, theil_slope double, theil_intercept double, siegel_slope double, siegel_intercept double"
     return series.apply(frame, fit, [x, y], schema)
+
+
+def _median_slopes(xs: np.ndarray, ys: np.ndarray, margin: float = 0.005) -> tuple[float, float]:
+    """The median of all pairs' slopes, and the median of each row's median slope.
+
+    A long series keeps only the slopes within ``margin`` of where a sample puts their median, and counts the others.
+    The counts show whether the true median is among those kept; if not, the margin grows.
+    """
+    n = len(xs)
+
+    def slopes(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        others = (rows + steps) % n
+        return (ys[others] - ys[rows]) / (xs[others] - xs[rows])
+
+    low, high = -np.inf, np.inf
+    if n * n > _SLOPES_PER_STEP and margin < 0.5:
+        rows, steps = np.random.default_rng(0).integers([[0], [1]], n, (2, _SLOPES_PER_STEP // 4))
+        low, high = np.quantile(slopes(rows, steps), [0.5 - margin, 0.5 + margin])
+    row_medians, kept, n_below = [], [], 0
+    for rows in np.array_split(np.arange(n)[:, None], 1 + n * n // _SLOPES_PER_STEP):
+        block = slopes(rows, np.arange(1, n))
+        row_medians.append(np.median(block, axis=1))
+        each_pair_once = block[rows + np.arange(1, n) < n]
+        kept.append(each_pair_once[(low <= each_pair_once) & (each_pair_once <= high)])
+        n_below += np.count_nonzero(each_pair_once < low)
+    n_pairs, kept = n * (n - 1) // 2, np.concatenate(kept)
+    middle = [(n_pairs - 1) // 2 - n_below, n_pairs // 2 - n_below]
+    if middle[0] < 0 or middle[1] >= len(kept):
+        return _median_slopes(xs, ys, 10 * margin)
+    return np.partition(kept, middle)[middle].mean(), np.median(np.concatenate(row_medians))

@@ -56,21 +56,23 @@ def _coefficient_table(spark: SparkSession, **models: np.ndarray | None) -> Data
 def linear_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next return regressed on the factors, plain and under three penalties, all from one pass."""
     sums = _return_moments(spark, data_dir)
+    if sums is None:
+        return _coefficient_table(spark, plain=None, ridge=None, lasso=None, elastic_net=None)
     return _coefficient_table(
         spark,
-        plain=linear.least_squares(sums) if sums and linear.is_identified(sums) else None,
-        ridge=sums and linear.least_squares(sums, penalty=1.0),
-        lasso=sums and linear.elastic_net(sums, absolute=0.002),
-        elastic_net=sums and linear.elastic_net(sums, absolute=0.001, squared=0.0005),
+        plain=linear.least_squares(sums) if linear.is_identified(sums) else None,
+        ridge=linear.least_squares(sums, penalty=1.0),
+        lasso=linear.elastic_net(sums, absolute=0.002),
+        elastic_net=linear.elastic_net(sums, absolute=0.001, squared=0.0005),
     )
 
 
 def sparse_bayesian_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A greedy three-factor return model, and a ridge model whose penalty the data choose."""
     sums = _return_moments(spark, data_dir)
-    return _coefficient_table(
-        spark, pursuit=sums and linear.matching_pursuit(sums, 3), bayesian=sums and linear.bayesian_ridge(sums)
-    )
+    if sums is None:
+        return _coefficient_table(spark, pursuit=None, bayesian=None)
+    return _coefficient_table(spark, pursuit=linear.matching_pursuit(sums, 3), bayesian=linear.bayesian_ridge(sums))
 
 
 def robust_return_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ class MonthlyTable:
         return (stored if months is None else stored.where(F.col("month").isin(list(months)))).drop("month")
 
     def rewrite(self, months: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some months by ``change(those rows)``. Other months are neither read nor written."""
+        """Replace the rows of some months by ``change(those rows)``, which must stay within those months."""
         if not months:
             return
         rows = change(self.read(months))

@@ -12,12 +12,16 @@ from dataclasses import astuple, dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tapeloom.functions.batches import rebatch
 from tapeloom.functions.numeric import all_finite, nan_to_null
 from tapeloom.operators.prices import LINE_KEY, type_lines
 from tapeloom.operators.signals import (
@@ -37,6 +41,7 @@ from tapeloom.workspace import cached
 
 _MEASURES = ["daily_return", *LEVELS]
 _OUTPUTS = [*_MEASURES, *(f"previous_{name}" for name in _MEASURES)]
+_LINES_PER_BLOCK = 500_000
 _STATE_SCHEMA = "day int, close double, moments array<double>, recent array<double>, previous array<double>"
 
 
@@ -96,25 +101,51 @@ class _History:
         }
 
 
-def _with_measures(lines: DataFrame, settings: SignalSettings) -> DataFrame:
-    """Every line with ``is_counted`` and, if it gives a return, its measures and those before it.
+def _leading_lines(lines: pd.DataFrame) -> pd.Index:
+    """The lines that are dated after all earlier ones of their symbol among those given, in order."""
+    ordered = lines.sort_values(LINE_KEY).drop_duplicates(["symbol", "day"])
+    return ordered.index[ordered["day"] == ordered.groupby("symbol")["day"].cummax()]
+
 
-    A task holds one symbol's lines of one batch, which the inbox's ``files_per_batch`` bounds.
+def _routed(lines: DataFrame) -> DataFrame:
+    """Add the key by which lines reach the state.
+
+    A line that its own task already sees overtaken can't count. It gets no ``owner`` and travels in the task's own
+    ``lane``, so a flood of repeats doesn't all land on one symbol's task.
     """
 
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in rebatch(batches, _LINES_PER_BLOCK):
+            may_count = np.isin(np.arange(len(block)), _leading_lines(block.to_pandas()))
+            lanes = pa.array(np.where(may_count, 0, TaskContext.get().partitionId()))
+            owners = pc.if_else(may_count, block["symbol"], None)
+            yield from block.append_column("owner", owners).append_column("lane", lanes).to_batches()
+
+    return lines.mapInArrow(route, f"{lines.schema.toNullable().toDDL()}, owner string, lane bigint")
+
+
+def _with_measures(lines: DataFrame, settings: SignalSettings) -> DataFrame:
+    """Every line with ``is_counted`` and, as ``outputs``, the measures of its return and of the one before."""
+
+    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        owner, _ = key
+        if owner is None:
+            yield from (chunk.assign(is_counted=False, outputs=None) for chunk in chunks)
+            return
         history = _History(*state.get) if state.exists else _History()
         batch = pd.concat(chunks, ignore_index=True)
         order = np.lexsort((batch["line_no"].to_numpy(), batch["file_name"].to_numpy(dtype=str)))
         latest = np.maximum.accumulate(np.r_[history.day, batch["day"].to_numpy()[order]])
         counted = order[latest[1:] > latest[:-1]]
         outputs = np.full((len(batch), len(_OUTPUTS)), np.nan)
-        outputs[counted], history.day = history.extend(batch["close_px"].to_numpy()[counted], settings), int(latest[-1])
+        outputs[counted] = history.extend(batch["close_px"].to_numpy()[counted], settings)
+        history.day = int(latest[-1])
         state.update(astuple(history))
         yield batch.assign(is_counted=np.isin(batch.index, counted), outputs=list(outputs))
 
-    schema = f"{lines.schema.toNullable().toDDL()}, is_counted boolean, outputs array<double>"
-    advanced = lines.groupBy("symbol").applyInPandasWithState(
+    routed = _routed(lines)
+    schema = f"{routed.schema.toDDL()}, is_counted boolean, outputs array<double>"
+    advanced = routed.groupBy("owner", "lane").applyInPandasWithState(
         advance, schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return advanced.withColumn("trade_date", F.date_from_unix_date("day"))

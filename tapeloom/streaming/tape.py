@@ -9,6 +9,7 @@ close, the feed may send *heartbeats*: rows with a ``traded_at`` and no ``trade_
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.functions.aggregates import price_bar
 from tapeloom.functions.temporal import epoch_micros, from_epoch, micros
-from tapeloom.operators.joins import salted_lookup
 from tapeloom.sources.store import read_table
 from tapeloom.sources.tables import SCHEMAS, is_valid_trade
 from tapeloom.streaming.inbox import Inbox
@@ -80,15 +80,20 @@ def start_sector_turnover(
     length: timedelta = timedelta(minutes=30),
     slide: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
-    """Append each sector's finished sliding windows to ``<output>/turnover``. Unlisted symbols count as ``unknown``."""
+    """Append each sector's finished sliding windows to ``<output>/turnover``. Unlisted symbols count as ``unknown``.
+
+    Trades are first summed per symbol and pane of time, so that a busy symbol is one row in the join to the listings.
+    """
+    pane = timedelta(microseconds=math.gcd(micros(length), micros(slide)))
     trades = _counted_trades(inbox.read(spark, SCHEMAS["trades"]))
-    placed = salted_lookup(trades, listings.select("symbol", "sector"), "symbol", "trade_id")
-    window = F.window("event_time", _interval(length), _interval(slide))
-    totals = placed.groupBy(F.coalesce("sector", F.lit("unknown")).alias("sector"), window).agg(
+    panes = trades.groupBy("symbol", F.window("event_time", _interval(pane))).agg(
         F.count("trade_id").alias("n_trades"),
         F.sum("quantity").alias("volume"),
         F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
     )
+    placed = panes.join(listings.select("symbol", "sector"), "symbol", "left").fillna({"sector": "unknown"})
+    windows = placed.groupBy("sector", F.window("window", _interval(length), _interval(slide)))
+    totals = windows.agg(*[F.sum(name).alias(name) for name in ("n_trades", "volume", "turnover")])
     finished = totals.where(F.col("n_trades") > 0).withColumn("window_start", _window_start()).drop("window")
     return inbox.writer(finished, output, "turnover").start(f"{output}/turnover", "parquet")
 

@@ -129,6 +129,7 @@ def test_partial_least_squares_and_feature_groups():
     x, y = base[:, :3] * [1, 10, 100], base[:, :2] + base[:, 2:4] + 7
     full = decomposition.partial_least_squares(Moments.of(np.c_[x, y]), 3, count=3)
     np.testing.assert_allclose(full.T, np.linalg.lstsq(np.c_[np.ones(200), x], y)[0], atol=1e-10)
+    assert decomposition.partial_least_squares(Moments.of(np.ones((5, 3))), 2, count=2).tolist() == [[1, 0, 0]]
     assert feature_groups(Moments.of(base[:, [0, 1, 0, 1]] + 0.1 * base[:, 1:]), 2).tolist() == [0, 1, 0, 1]
 
 
@@ -191,9 +192,9 @@ def test_segments_nest_and_tighten(spark, data):
     assert errors[-1] <= 0.65
 
 
-@pytest.mark.parametrize("n_distinct", [1, 3])
-def test_fewer_distinct_points_than_clusters(table, n_distinct):
-    points = table([([float(no % n_distinct), 0.0],) for no in range(30)], "point array<double>")
+@pytest.mark.parametrize(("n_rows", "n_distinct"), [(1, 1), (3, 3), (30, 1), (30, 3)])
+def test_fewer_distinct_points_than_clusters(table, n_rows, n_distinct):
+    points = table([([float(no % n_distinct)] * 16,) for no in range(n_rows)], "point array<double>")
     assert len(Codebook.fit(points, 8).centres) == n_distinct
 
 

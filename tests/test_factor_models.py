@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from tapeloom.ml import glm, linear, validation
@@ -217,3 +217,8 @@ def test_grouped_tree_search_chooses_its_best_setting(spark, small):
     assert len(found) == 3
     assert list(found.mean_auc[found.chosen]) == [found.mean_auc.max()]
     assert found.mean_auc.min() > 0.7
+
+
+def test_a_single_class_is_always_predicted(curve):
+    model = Task(["x"], "up", ["id"]).fit(NaiveBayes(modelType="gaussian"), curve.where("up = 1"))
+    assert_same_rows(with_score(model, curve, "score").select("score").distinct(), [(1.0,)])

@@ -147,6 +147,7 @@ def test_vector_maths_stays_finite(evaluate):
 
     assert of(vectors.log_sum_exp("x"), [1000.0, 1000.0]) == [pytest.approx(1000 + math.log(2))]
     assert of(vectors.softmax("x"), [1000.0, 1000.0]) == [[0.5, 0.5]]
+    assert of(vectors.log_softmax("x"), [1000.0, 0.0]) == [[0.0, -1000.0]]
     assert of(vectors.normalize("x"), [0.0, 0.0], [3e200, 4e200]) == [[0.0, 0.0], pytest.approx([0.6, 0.8])]
     assert of(vectors.norm("x", INF), [1.0, -2.0]) == [2.0]
     assert of(vectors.distance("x", F.array(F.lit(0.0), F.lit(0.0)), 3), [3.0, -4.0]) == [pytest.approx(91 ** (1 / 3))]

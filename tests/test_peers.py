@@ -11,7 +11,7 @@ from tapeloom.ml import neighbour_models
 from tapeloom.ml.cluster_metrics import label_agreement
 from tapeloom.ml.clustering import Mixture
 from tapeloom.ml.density import cluster_by_density
-from tapeloom.ml.neighbours import EDGE_SCHEMA, nearest_neighbours
+from tapeloom.ml.neighbours import EDGE_SCHEMA, nearest_neighbours, neighbours_within
 from tapeloom.plans import peers
 from tapeloom.plans.snapshots import FACTORS, STYLE_FACTORS
 from tests.support import all_distances, assert_same_rows, column, in_pandas, snapshot_rows
@@ -228,3 +228,10 @@ def test_splitting_a_hub_into_lanes_changes_no_score(table, monkeypatch):
     whole = neighbour_models.spread_labels(edges, known, steps=3)
     monkeypatch.setattr(neighbour_models, "FOLLOWERS_PER_LANE", 4)
     assert_same_rows(neighbour_models.spread_labels(edges, known, steps=3), whole)
+
+
+def test_neighbours_within_a_radius(table):
+    points = np.random.default_rng(17).integers(-8, 8, (80, 2)) / 4
+    frame, distances = table(enumerate(points.tolist()), POINTS), all_distances(points)
+    expected = [(i, j, distances[i, j]) for i, j in np.argwhere(distances <= 0.5).tolist()]
+    assert_same_rows(neighbours_within(frame, frame, 2, 0.5), expected)

@@ -148,3 +148,11 @@ def test_an_outlier_bends_the_local_curve_only_close_by(table):
     )
     filled = column(gaps.withColumn("y", interpolation.hermite("x", "id", "d")), "y")
     assert filled == pytest.approx([1, 3, 5, 7, 29, 31, 13, 15, 17, 19])
+
+
+def test_median_slopes_stay_exact_on_a_series_too_long_to_hold_all_pairs(table):
+    x, y = np.arange(1500.0), np.random.default_rng(18).normal(size=1500).cumsum()
+    rows = table([("a", *point) for point in zip(x, y)], "key string, id double, y double")
+    i, j = np.triu_indices(1500, 1)
+    found = trends.median_slope_trends(rows, SERIES, "id", "y").first()
+    assert found.theil_slope == np.median((y[j] - y[i]) / (x[j] - x[i]))

@@ -184,3 +184,10 @@ def test_the_audit_sample_leans_towards_large_trades(spark, data):
     wanted = trades.traded_at.dt.date.value_counts().clip(upper=25)
     assert drawn.groupby("trade_date").trade_id.nunique().to_dict() == wanted.to_dict()
     assert drawn.notional.mean() > 2 * (trades.price * trades.quantity).mean()
+
+
+def test_class_scores_average_plainly_or_by_support(table):
+    rows = table(zip("aaab", "aaaa"), "truth string, guess string")
+    report = metrics.class_report(rows, "truth", "guess", ["a", "b"])
+    assert_same_rows(metrics.averaged_scores(report), [(3 / 8, 1 / 2, 3 / 7, 1 / 4)])
+    assert_same_rows(metrics.averaged_scores(report, by_support=True), [(9 / 16, 3 / 4, 9 / 14, 1 / 4)])
