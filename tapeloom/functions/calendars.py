@@ -23,6 +23,7 @@ class FixedHoliday:
     day: int
 
     def falls_on(self, date: Column) -> Column:
+        """Whether the holiday is observed on the date."""
         def is_the_day(shift: int) -> Column:
             shifted = F.date_add(date, shift)
             return (F.month(shifted) == self.month) & (F.dayofmonth(shifted) == self.day)
@@ -41,6 +42,7 @@ class WeekdayHoliday:
     nth: int
 
     def falls_on(self, date: Column) -> Column:
+        """Whether the date is this holiday."""
         days_from_edge = F.dayofmonth(date) - 1 if self.nth > 0 else F.datediff(F.last_day(date), date)
         in_week = F.floor(days_from_edge / 7) == abs(self.nth) - 1
         return (F.month(date) == self.month) & (F.weekday(date) == self.weekday) & in_week

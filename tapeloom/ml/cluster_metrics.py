@@ -88,8 +88,11 @@ def _describe_labels(points: DataFrame, width: int) -> DataFrame:
     centre = F.array(*[F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)) for x in axes])
     centred = with_group_aggregates(points, key, {"centre": centre})
     squared = squared_distance("point", "centre", width)
-    return centred.groupBy(*key, "centre").agg(
-        F.count("*").alias("size"), F.sum(squared).alias("within"), F.avg(F.sqrt(squared)).alias("spread")
+    return centred.groupBy(*key).agg(
+        F.any_value("centre").alias("centre"),
+        F.count("*").alias("size"),
+        F.sum(squared).alias("within"),
+        F.avg(F.sqrt(squared)).alias("spread"),
     )
 
 
@@ -123,9 +126,9 @@ def _silhouettes(points: DataFrame, width: int, exact_up_to: int = 300) -> DataF
     steps = [F.rint(3 * F.asinh(ratio(x - F.col("centre")[axis], "spread"))) for axis, x in enumerate(axes)]
     cell = F.when(F.col("size") <= exact_up_to, F.col("point")).otherwise(F.array(*steps))
     cells = points.groupBy("group", "label", "shards", cell).agg(
-        F.count("*").alias("n_rows"), F.array(*map(F.avg, axes)).alias("mean"), total(
-            map(F.var_pop, axes)
-        ).alias("blur")
+        F.count("*").alias("n_rows"),
+        F.array(*map(F.avg, axes)).alias("mean"),
+        total(map(F.var_pop, axes)).alias("blur"),
     )
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     summaries = cells.select("group", every_shard, "label", "n_rows", "mean", "blur")

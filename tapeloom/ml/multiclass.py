@@ -38,6 +38,7 @@ class Discriminants:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], label: str) -> Discriminants:
+        """Sum up each class in one pass."""
         return cls(features, moments_by(train, vector_of(features), label))
 
     def nearest_centroid(self) -> Column:
@@ -82,6 +83,7 @@ class Committee:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0) -> Committee:
+        """Fit every distinct contest once, with ``penalty`` times half its squared slopes added to its log loss."""
         classes = distinct_levels(train, label, MAX_CLASSES)
         if len(classes) < 2:
             return cls(features, classes, {}, {})

@@ -97,6 +97,7 @@ class Moments:
 
     @classmethod
     def of(cls, rows: np.ndarray) -> Moments:
+        """The moments of a non-empty matrix."""
         low, high = rows.min(axis=0), rows.max(axis=0)
         # Clipping makes the mean of a constant column exact, so that its scatter is exactly zero.
         mean = rows.mean(axis=0).clip(low, high)

@@ -43,6 +43,7 @@ class SplitTree:
 
     @property
     def depth(self) -> int:
+        """The number of cuts on the way to a cell."""
         return len(self.cuts).bit_length() - 1
 
     def home(self, points: np.ndarray) -> np.ndarray:

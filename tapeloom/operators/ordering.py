@@ -103,14 +103,15 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates in rising order of ``order_by``.
 
-    ``slice_by`` is an expression that never falls in that order, such as the hour of a timestamp. Giving one saves
+    ``slice_by`` is a number that never falls in that order, such as the hour of a timestamp. Giving one saves
     the sort that would otherwise be needed to find slices. ``with_peers`` makes ``through`` and ``from`` include all
     rows that tie with the current one. A sum over no rows is 0.
     """
     if slice_by is None:
         sliced = range_slices(frame, by, order_by)
     else:
-        sliced = frame.withColumns(_slice_labels(by, slice_by))
+        # A slice that can't be null adds no filter to the join below, so both of its sides share the input's shuffles.
+        sliced = frame.withColumns(_slice_labels(by, F.coalesce(slice_by, F.lit(-(2**63)))))
     totals, carries, results = [], [], []
     for name, (function, value, rows) in aggregates.items():
         carry = f"_carry_{name}"

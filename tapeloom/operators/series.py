@@ -81,6 +81,7 @@ class Series:
 
     @property
     def window(self) -> WindowSpec:
+        """The ordered rows of a series."""
         return Window.partitionBy(*self.by).orderBy(*self.order_by)
 
     @property

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import as_column, whole_quotient
-from tapeloom.functions.temporal import epoch_micros, micros
+from tapeloom.functions.temporal import epoch_micros, floor_time, micros
 from tapeloom.operators.exponential import REMEMBERED_HALF_LIVES, with_decayed_sums
 from tapeloom.operators.joins import stack
 from tapeloom.operators.ordering import Running, combine_parts, with_running
@@ -24,14 +24,14 @@ ROWS_PER_BUCKET = 100_000
 
 
 def bucket_width(ticks: DataFrame, by: Sequence[str], time: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> timedelta:
-    """The width at which even the busiest key, in its busiest hour, has about ``rows_per_bucket`` rows in a bucket.
+    """The width at which even the busiest key, at its busiest minute's pace, puts ``rows_per_bucket`` in a bucket.
 
     Buckets thus get narrower as the data grows, and tasks stay the same size. A sample is enough to measure that.
     """
     share = min(1.0, 1_000 / rows_per_bucket)
-    hours = ticks.sample(share, seed=0).groupBy(*by, F.to_date(time), F.hour(time)).count()
-    busiest = (hours.agg(F.max("count")).first()[0] or 1) / share
-    return min(WIDEST_BUCKET, timedelta(hours=rows_per_bucket / busiest, microseconds=1))
+    minutes = ticks.sample(share, seed=0).groupBy(*by, floor_time(time, timedelta(minutes=1))).count()
+    busiest = (minutes.agg(F.max("count")).first()[0] or 1) / share
+    return min(WIDEST_BUCKET, timedelta(minutes=rows_per_bucket / busiest, microseconds=1))
 
 
 def bucket_of(clock: Column | str, width: timedelta) -> Column:

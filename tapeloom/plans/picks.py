@@ -61,6 +61,7 @@ class PicksRun:
 
     @property
     def message(self) -> str:
+        """The whole message."""
         return "".join(self.parts())
 
 

@@ -163,7 +163,8 @@ def trailing_trade_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and venue: totals, the moments of the price, first and extreme trades, and the usual size."""
     key, in_time = ["symbol", "venue"], ["traded_at", "trade_id"]
-    trades = valid_trades(spark, data_dir, *key, "traded_at", "price", "quantity", "side").where(F.isnotnull("venue"))
+    trades = valid_trades(spark, data_dir, *key, "traded_at", "price", "quantity", "side")
+    trades = trades.where(F.isnotnull("symbol") & F.isnotnull("venue"))
     totals = trades.groupBy(*key).agg(
         F.count("*").alias("n_trades"),
         F.sum("quantity").alias("volume"),

@@ -44,6 +44,7 @@ class SignalStore:
 
     @property
     def signals(self) -> MonthlyTable:
+        """The stored signal table."""
         return MonthlyTable(self.spark, f"{self.path}/signals", f"{SIGNAL_SCHEMA}, delivery string")
 
     def applied_files(self) -> DataFrame:

@@ -35,10 +35,8 @@ def start_picks(
         logged = read_table(rows.sparkSession, f"{output}/candidates", _CANDIDATE_SCHEMA)
         touched = logged.join(logged.where(F.col("batch_id") == batch_id), "trade_date", "left_semi")
         with cached(likeliest_movers(touched.drop("batch_id").distinct(), count)) as picks:
-            for name, table in {
-                "picks": picks,
-                "messages": daily_messages(picks, ["trade_date"], ["pick_rank"]),
-            }.items():
+            messages = daily_messages(picks, ["trade_date"], ["pick_rank"])
+            for name, table in {"picks": picks, "messages": messages}.items():
                 replace_partitions(table, f"{output}/{name}", ["trade_date"], one_file_each=True)
 
     return inbox.writer(inbox.read(spark, FEATURE_SCHEMA), output, "picks").foreachBatch(publish).start()

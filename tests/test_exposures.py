@@ -92,9 +92,8 @@ def test_exposure_components(spark, data):
 
 
 def test_latent_risk_factors(spark, small):
-    found, covariance = in_pandas(
-        exposures.latent_risk_factors(spark, small)
-    ), np.cov(exposure_matrix(small)[1].T, bias=True)
+    found = in_pandas(exposures.latent_risk_factors(spark, small))
+    covariance = np.cov(exposure_matrix(small)[1].T, bias=True)
     common, off_diagonal = np.stack(found.loadings) @ np.stack(found.loadings).T, ~np.eye(16, dtype=bool)
     np.testing.assert_allclose(found.variance, np.diag(covariance))
     np.testing.assert_allclose(np.diag(common) + found.noise_variance, found.variance, rtol=1e-3)

@@ -134,9 +134,8 @@ def test_saved_scoring_chain(spark, data):
 def test_style_discriminants(spark, data):
     rows = snapshot_rows(data, FACTORS).dropna(subset="style")
     test, classes = rows[~rows.is_past], {style: part[FACTORS] for style, part in rows[rows.is_past].groupby("style")}
-    pooled = sum(
-        (len(part) - 1) * part.cov().fillna(0) for part in classes.values()
-    ) / (rows.is_past.sum() - len(classes))
+    scatter = sum((len(part) - 1) * part.cov().fillna(0) for part in classes.values())
+    pooled = scatter / (rows.is_past.sum() - len(classes))
 
     def best(covariance_of, priors):
         scores = {}
@@ -148,9 +147,9 @@ def test_style_discriminants(spark, data):
         return pd.DataFrame(scores, test.index).idxmax(axis=1)
 
     expected = test[["snapshot_id", "style"]].assign(
-        by_centroid=best(
-            lambda part: np.eye(6), 0
-        ), by_linear=best(lambda part: pooled, 1), by_quadratic=best(pd.DataFrame.cov, 1)
+        by_centroid=best(lambda part: np.eye(6), priors=False),
+        by_linear=best(lambda part: pooled, priors=True),
+        by_quadratic=best(pd.DataFrame.cov, priors=True),
     )
     assert_same_rows(models.style_discriminants(spark, data), expected)
 

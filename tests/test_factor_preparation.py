@@ -82,9 +82,8 @@ def test_box_cox_and_normal_quantiles_undo_an_exponential(table):
     normal = np.sort(np.random.default_rng(8).normal(size=2000))
     rows = table(list(enumerate(np.exp(normal))), "id int, x double")
     assert PowerTransform.fit(rows, "x", positive_only=True).exponent == pytest.approx(0, abs=0.05)
-    assert column(
-        with_quantile_transform(rows, "x", "y", normal=True), "y"
-    )[50:-50] == pytest.approx(normal[50:-50], abs=0.15)
+    shaped = column(with_quantile_transform(rows, "x", "y", normal=True), "y")
+    assert shaped[50:-50] == pytest.approx(normal[50:-50], abs=0.15)
 
 
 def test_constant_and_absent_columns(spark, table, tmp_path):

@@ -119,9 +119,8 @@ def test_time_of_day_ranges_may_wrap_around_midnight(evaluate):
 def test_durations_and_periods(evaluate):
     written = ["2 days 03:04:05.5", "-00:00:01", "soon"]
     assert evaluate(temporal.total_seconds(temporal.parse_duration("x")), written, "string") == [183845.5, -1.0, None]
-    assert tuple(
-        evaluate(temporal.duration_parts(temporal.parse_duration("x")), written, "string")[0]
-    ) == (2, 3, 4, 5.5)
+    parts = evaluate(temporal.duration_parts(temporal.parse_duration("x")), written, "string")
+    assert tuple(parts[0]) == (2, 3, 4, 5.5)
     assert evaluate(temporal.period_start("x", "quarter", 1), [date(2019, 11, 30)], "date") == [date(2020, 1, 1)]
     assert evaluate(temporal.period_end("x", "month", 3), [date(2019, 11, 30)], "date") == [date(2020, 2, 29)]
 
@@ -170,9 +169,8 @@ def test_aggregates_of_empty_and_constant_groups(table):
 
 def test_distribution_tails_match_tabulated_values():
     assert distributions.chi_square_tail([3.841458821, 9.487729037, 124.3421134], [1, 4, 100]) == pytest.approx(0.05)
-    assert distributions.f_tail(
-        np.array([4.964602744, 3.098391212]), np.array([1, 3]), np.array([10, 20])
-    ) == pytest.approx(0.05)
+    critical_values = np.array([4.964602744, 3.098391212])
+    assert distributions.f_tail(critical_values, np.array([1, 3]), np.array([10, 20])) == pytest.approx(0.05)
     assert distributions.beta_cdf([0, 0.5, 1], 5e5, 5e5) == pytest.approx([0, 0.5, 1])
     assert distributions.f_tail(np.array([3.841458821]), 1, 1e8) == pytest.approx(0.05, rel=1e-5)
     assert distributions.normal_quantile(np.array([0.975])) == pytest.approx(1.959963985)

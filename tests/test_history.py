@@ -152,9 +152,8 @@ def test_settlement_calendar(spark, small):
 
 def test_regime_shift_test(spark, data):
     expected = []
-    for symbol, rows in finite_rows(
-        run_sql(data, load_sql("daily_returns")).to_pandas(), ["daily_return"]
-    ).groupby("symbol"):
+    returns = finite_rows(run_sql(data, load_sql("daily_returns")).to_pandas(), ["daily_return"])
+    for symbol, rows in returns.groupby("symbol"):
         r, is_after = rows.daily_return.to_numpy(), (rows.trade_date >= date(2020, 2, 24)).to_numpy()
         unit = np.diff(np.percentile(r, [25, 75]))[0] / 2
         if min(is_after.sum(), (~is_after).sum()) >= 25 and unit > 0:

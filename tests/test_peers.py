@@ -206,9 +206,8 @@ def test_style_separation(spark, request, folder):
         overlap = (spreads + spreads[:, None]) / np.where(
             all_distances(centres) > 1e-12, all_distances(centres), np.inf
         )
-        inner, outer = sums[member] / np.maximum(member @ sizes - 1, 1), np.where(
-            member, np.inf, sums / sizes
-        ).min(axis=1)
+        inner = sums[member] / np.maximum(member @ sizes - 1, 1)
+        outer = np.where(member, np.inf, sums / sizes).min(axis=1)
         silhouette = ((outer - inner) / np.maximum(inner, outer).clip(1e-300) * (member @ sizes > 1)).mean()
         expected.append((day, n, between / (k - 1) / (gaps @ gaps / (n - k)), overlap.max(axis=1).mean(), silhouette))
     found = peers.style_separation(spark, data).toArrow()

@@ -48,9 +48,8 @@ def test_signals_on_short_flat_steady_broken_and_very_long_series(spark, tmp_pat
 
 
 def test_a_move_of_exactly_two_percent_is_no_move(table):
-    assert [
-        row[0] for row in table([(0.02,), (0.0201,), (None,)], "x double").select(label("x")).collect()
-    ] == [0, 1, None]
+    moves = table([(0.02,), (0.0201,), (None,)], "x double")
+    assert [row[0] for row in moves.select(label("x")).collect()] == [0, 1, None]
 
 
 def test_later_prices_change_no_train_row(spark, tmp_path):

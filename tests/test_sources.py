@@ -177,9 +177,8 @@ def test_sparse_rows_keep_every_digit_and_every_copy(spark, table, tmp_path):
 def test_a_corpus_keeps_whole_texts(spark, table, tmp_path):
     rows = [(no, "zeta" if no % 2 else "alpha", body) for no, body in enumerate(AWKWARD)]
     unsafe = [(-1, "../up", "text"), (-2, None, "text")]
-    assert write_corpus(
-        table(rows + unsafe, "post_id bigint, topic string, body string"), f"file:{tmp_path}/corpus"
-    ) == 14
+    posts = table(rows + unsafe, "post_id bigint, topic string, body string")
+    assert write_corpus(posts, f"file:{tmp_path}/corpus") == 14
     assert_same_rows(
         read_corpus(spark, str(tmp_path / "corpus")), [(no, topic, no % 2, body) for no, topic, body in rows if body]
     )

@@ -108,9 +108,8 @@ def test_small_crosstabs(table):
 def test_activity_patterns_beat_the_best_single_pattern(spark, small, tmp_path):
     found = in_pandas(tape.intraday_activity_patterns(spark, small, str(tmp_path)))
     trades = distinct_trades(small)
-    shares = pd.crosstab(
-        trades.symbol, trades.traded_at.dt.hour, normalize="index"
-    ).reindex(columns=range(24), fill_value=0)
+    shares = pd.crosstab(trades.symbol, trades.traded_at.dt.hour, normalize="index")
+    shares = shares.reindex(columns=range(24), fill_value=0)
     patterns = np.stack(pd.read_parquet(tmp_path / "patterns").sort_values("pattern_no").shares)
     np.testing.assert_allclose(np.stack(found.shares), shares)
     np.testing.assert_allclose(np.stack(found.weights) @ patterns, np.stack(found.fitted), atol=1e-12)

@@ -18,12 +18,9 @@ def coarse(spark, tmp_path_factory):
     random = np.random.default_rng(3)
 
     def draw():
-        minutes = int(
-            random.choice([0, 360, 1440, 90 * 1440])
-        ) + int(random.choice([2.5, 30])) * int(random.integers(-9, 9))
-        return str(
-            random.choice(["HOT", "HOT", "B"])
-        ), datetime(2020, 3, 7, 18) + timedelta(minutes=2.5 * (minutes // 2))
+        steps = random.choice([0, 144, 576, 50_000]) + random.choice([1, 12]) * random.integers(-9, 9)
+        symbol = str(random.choice(["HOT", "HOT", "B"]))
+        return symbol, datetime(2020, 3, 7, 18) + int(steps) * timedelta(minutes=2.5)
 
     trades = [
         (no, symbol, at, at, 10.0 + no % 7, 1 + no % 5, "v", "buy") for no in range(400) for symbol, at in [draw()]
@@ -58,10 +55,10 @@ def test_ties_and_edges(spark, coarse, monkeypatch, report, bucket):
     assert_same_rows(report(spark, coarse), run_sql(coarse, load_sql(report.__name__)))
 
 
-def test_buckets_narrow_with_the_busiest_hour_of_the_busiest_key(table):
-    rows = [("HOT" if no % 5 else "B", datetime(2020, 3, 2, 9) + timedelta(seconds=no * 7)) for no in range(500)]
+def test_buckets_narrow_with_the_busiest_minute_of_the_busiest_key(table):
+    rows = [("HOT" if no % 5 else "B", datetime(2020, 3, 2, 9) + timedelta(seconds=no / 10)) for no in range(500)]
     width = ticks.bucket_width(table(rows, "symbol string, at timestamp_ntz"), ["symbol"], "at", rows_per_bucket=40)
-    assert width.total_seconds() == pytest.approx(360)
+    assert width.total_seconds() == pytest.approx(6)
 
 
 def test_without_a_tolerance_a_match_may_lie_any_number_of_buckets_away(spark, coarse):
