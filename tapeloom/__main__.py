@@ -11,41 +11,58 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.plans import picks
-from tapeloom.plans.prices import consolidate, ingest_price_files
+from tapeloom.plans.prices import consolidate, ingest
 from tapeloom.session import build_session
 from tapeloom.sources.bar_store import SignalStore
 from tapeloom.sources.price_files import read_price_lines
+from tapeloom.streaming.inbox import Inbox, await_all
+from tapeloom.streaming.prices import start_price_upsert
+from tapeloom.streaming.signals import start_signals
+from tapeloom.streaming.tape import start_trade_bars
+
+STREAMS = {"prices": start_price_upsert, "signals": start_signals, "trade-bars": start_trade_bars}
+
+
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_price_lines(spark, args.input, args.date_format)
 
 
 def _daily_picks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain the forest on price files and publish the buy list."""
-    print(picks.run_daily_picks(spark, args.input, args.output).message, end="")
+    print(picks.run_daily_picks(spark, args.input, args.output, picks.JobOptions(args.date_format)).message, end="")
 
 
 def _next_day_movers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank each day's likeliest movers of the next day."""
-    print(picks.run_next_day_movers(spark, args.input, args.output).message, end="")
+    print(picks.run_next_day_movers(spark, args.input, args.output, picks.JobOptions(args.date_format)).message, end="")
 
 
 def _dated_picks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on one date range and list the positive predictions in another."""
-    print(picks.run_dated_picks(spark, args.input, args.output, args.train, args.test).message, end="")
+    options = picks.JobOptions(args.date_format)
+    print(picks.run_dated_picks(spark, args.input, args.output, args.train, args.test, options).message, end="")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Type price files and quarantine their unusable lines."""
-    report = ingest_price_files(spark, args.input, args.output, args.strict)
+    report = ingest(_lines(spark, args), args.output, args.strict)
     print(f"{report.n_headers} headers, {report.n_accepted} accepted, {report.n_rejected} rejected")
 
 
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge price files into a table with the latest bar per symbol and day."""
-    print(f"{consolidate(read_price_lines(spark, args.input), args.output).count()} bars")
+    print(f"{consolidate(_lines(spark, args), args.output).count()} bars")
 
 
 def _refresh_signals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a signal table up to date with the price files that it hasn't seen."""
-    SignalStore(spark, args.output).apply(read_price_lines(spark, args.input), args.delivery)
+    SignalStore(spark, args.output).apply(_lines(spark, args), args.delivery)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in the Parquet files that have arrived in a folder since the last run."""
+    started = STREAMS[args.job](spark, Inbox(args.input, poll_every=args.poll_every), args.output)
+    await_all(*(started if isinstance(started, list) else [started]))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,15 +81,28 @@ def _find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapeloom", description="Market data analytics on Spark.")
     commands, added = parser.add_subparsers(required=True, metavar="command"), {}
-    for run in (_daily_picks, _next_day_movers, _dated_picks, _ingest, _consolidate, _refresh_signals, _report):
+    for run in (
+        _daily_picks,
+        _next_day_movers,
+        _dated_picks,
+        _ingest,
+        _consolidate,
+        _refresh_signals,
+        _stream,
+        _report,
+    ):
         added[run] = command = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__)
         command.add_argument("input")
         command.add_argument("output")
         command.set_defaults(run=run)
+        if run not in (_stream, _report):
+            command.add_argument("--date-format", help="a Spark date pattern, if dates aren't like 2019-Jun-01")
     for option, dates in (("--train", picks.DEFAULT_TRAIN_DATES), ("--test", picks.DEFAULT_TEST_DATES)):
         added[_dated_picks].add_argument(option, nargs=2, type=date.fromisoformat, default=dates, metavar="DATE")
     added[_ingest].add_argument("--strict", action="store_true", help="fail on an unreadable close")
     added[_refresh_signals].add_argument("--delivery", required=True, help="a label for the rows that this run writes")
+    added[_stream].add_argument("--job", required=True, choices=STREAMS)
+    added[_stream].add_argument("--poll-every", help="keep running and look for files this often, such as '1 minute'")
     added[_report].add_argument("--name", required=True, type=_find_report, help="such as tape.hourly_bars")
     return parser
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapeloom.ml.empty import count_to_fit
 from tapeloom.ml.estimators import Task
@@ -41,3 +42,17 @@ def fit_scoring_chain(task: Task, categories: Sequence[str], train: DataFrame, p
     inputs = [*(f"{name}_scaled" for name in filled), *indicators]
     model = Task(inputs, task.target, task.key).fit(classifier, scale.transform(prepared))
     return PipelineModel([prepare, scale, *model.stages])
+
+
+def fit_on_transformed_target(
+    task: Task, regressor: Estimator, train: DataFrame, there: str, back: str
+) -> PipelineModel:
+    """Fit a regressor on a transformed target, as a chain that predicts on the original scale.
+
+    ``there`` and ``back`` are SQL with ``{}`` for the value, such as ``log1p({})`` and ``expm1({})``.
+    """
+    model = task.fit(regressor, train.withColumn(task.target, F.expr(there.format(f"`{task.target}`"))))
+    restore = SQLTransformer(
+        statement=f"SELECT * EXCEPT (prediction), {back.format('prediction')} AS prediction FROM __THIS__"
+    )
+    return PipelineModel([*model.stages, restore])

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from tapeloom.functions.vectors import literal_array, map_vectors
 from tapeloom.ml.empty import count_to_fit
 from tapeloom.ml.passes import Matrix, Moments, moments_by, squared_mahalanobis
-from tapeloom.ml.space import BoxIndex, squared_distances
+from tapeloom.ml.space import DISTANCES_PER_STEP, BoxIndex, squared_distances
 from tapeloom.workspace import collect_bounded, save_small, small_frame, spread
 
 MAX_SEEDS = 200_000
-_DISTANCES_PER_STEP = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class Codebook:
 
     def nearest(self, points: np.ndarray) -> np.ndarray:
         """The number of each point's nearest centre; ties go to the lower."""
-        parts = np.array_split(points, 1 + len(points) * len(self.centres) // _DISTANCES_PER_STEP)
+        parts = np.array_split(points, 1 + len(points) * len(self.centres) // DISTANCES_PER_STEP)
         return np.concatenate([squared_distances(part, self.centres).round(10).argmin(axis=1) for part in parts])
 
     def column(self, point: str) -> Column:

@@ -47,7 +47,11 @@ class Task:
         label = F.col(self.target).cast("double").alias("label", metadata=metadata)
         ordered = shuffle_by(train, *self.key, n_rows=n_rows).sortWithinPartitions(*self.key)
         with cached(assembler.transform(ordered).select("features", label, *filter(None, [weight]))) as rows:
-            return PipelineModel([assembler, estimator.fit(rows, {estimator.weightCol: weight} if weight else None)])
+            model = estimator.fit(rows, {estimator.weightCol: weight} if weight else None)
+        # A training summary holds the session, which can't travel to tasks once anything has used an ``Observation``.
+        if getattr(model, "hasSummary", False):
+            model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+        return PipelineModel([assembler, model])
 
 
 def with_score(model: PipelineModel, rows: DataFrame, name: str, *also: str) -> DataFrame:

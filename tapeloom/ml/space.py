@@ -12,6 +12,7 @@ import numpy as np
 
 from tapeloom.functions.batches import expand_ranges
 
+DISTANCES_PER_STEP = 4_000_000
 _POINTS_PER_LEAF = 16
 _LEAVES_PER_STEP = 20_000
 
@@ -114,10 +115,14 @@ class FlatIndex:
 
     def candidates(self, probes: np.ndarray, reach: np.ndarray, k: int) -> Pairs:
         """Pairs that include each probe's ``k`` nearest points within its reach."""
-        rough = squared_distances(probes, self.points)
-        if len(self.points) >= k:
-            reach = np.minimum(reach, with_slack(np.partition(rough, k - 1, axis=1)[:, k - 1]))
-        rows, places = np.nonzero(rough <= reach[:, None])
+        found = []
+        for some in np.array_split(np.arange(len(probes)), 1 + len(probes) * len(self.points) // DISTANCES_PER_STEP):
+            rough, limit = squared_distances(probes[some], self.points), reach[some]
+            if len(self.points) >= k:
+                limit = np.minimum(limit, with_slack(np.partition(rough, k - 1, axis=1)[:, k - 1]))
+            rows, places = np.nonzero(rough <= limit[:, None])
+            found.append([some[rows], places])
+        rows, places = np.hstack(found)
         return rows, places, np.square(probes[rows] - self.points[places]).sum(axis=1)
 
 

@@ -20,8 +20,16 @@ from tapeloom.operators.reshape import distinct_levels
 from tapeloom.operators.series import Series
 from tapeloom.workspace import materialize, small_frame
 
-# Beyond this many bandwidths a Gaussian kernel is below 2e-22 of its peak, which no sum of doubles can register.
-_KERNEL_REACH = 10
+# Each kernel's reach in bandwidths, and its height at a distance within that. The two with endless tails are cut off
+# where they fall below 2e-22 of their peak.
+KERNELS = {
+    "gaussian": (10, lambda u: F.exp(-square(u) / 2) / math.sqrt(2 * math.pi)),
+    "exponential": (50, lambda u: F.exp(-u) / 2),
+    "epanechnikov": (1, lambda u: 0.75 * (1 - square(u))),
+    "cosine": (1, lambda u: math.pi / 4 * F.cos(math.pi / 2 * u)),
+    "triangular": (1, lambda u: 1 - u),
+    "flat": (1, lambda u: F.lit(0.5)),
+}
 
 
 def profile(frame: DataFrame, columns: Sequence[str], label: str = "column") -> DataFrame:
@@ -65,8 +73,10 @@ def histogram(frame: DataFrame, bins: dict[str, int], statistics: Sequence[Colum
     return cells.withColumn("density", F.col("n_rows") / n_rows / cell_size)
 
 
-def kernel_density(frame: DataFrame, by: Sequence[str], value: str, step: float, first: int, last: int) -> DataFrame:
-    """Each varying group's Gaussian ``density`` at ``grid_no * step``, with Scott's ``bandwidth``.
+def kernel_density(
+    frame: DataFrame, by: Sequence[str], value: str, step: float, first: int, last: int, kernel: str = "gaussian"
+) -> DataFrame:
+    """Each varying group's ``density`` at ``grid_no * step``, with Scott's ``bandwidth``.
 
     A row is shown only to the grid points within its kernel's reach, and their sums combine before the shuffle.
     """
@@ -75,14 +85,16 @@ def kernel_density(frame: DataFrame, by: Sequence[str], value: str, step: float,
         n.alias("n_values"), F.when(varies(value), F.stddev_samp(value) * F.pow(n, -0.2)).alias("bandwidth")
     )
     groups = groups.where(F.col("bandwidth") > 0)
+    reach, height = KERNELS[kernel]
     x, bandwidth = F.col(value), F.col("bandwidth")
-    start = F.greatest(F.ceil((x - _KERNEL_REACH * bandwidth) / step), F.lit(first))
-    stop = F.least(F.floor((x + _KERNEL_REACH * bandwidth) / step), F.lit(last))
-    reached = attach(frame, groups, by).withColumn("grid_no", F.explode(F.when(start <= stop, F.sequence(start, stop))))
-    kernel = F.exp(-square((F.col("grid_no") * step - x) / bandwidth) / 2)
-    sums = reached.groupBy(*by, "grid_no").agg(F.sum(kernel).alias("density"))
+    start = F.greatest(F.ceil((x - reach * bandwidth) / step), F.lit(first))
+    stop = F.least(F.floor((x + reach * bandwidth) / step), F.lit(last))
+    near_grid = attach(frame, groups, by).where(x.isNotNull() & (start <= stop))
+    reached = near_grid.withColumn("grid_no", F.explode(F.sequence(start, stop)))
+    share = height(F.abs(F.col("grid_no") * step - x) / bandwidth)
+    sums = reached.groupBy(*by, "grid_no").agg(F.sum(share).alias("density"))
     grid = groups.withColumn("grid_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    density = F.coalesce("density", F.lit(0.0)) / (F.col("n_values") * bandwidth * math.sqrt(2 * math.pi))
+    density = F.coalesce("density", F.lit(0.0)) / (F.col("n_values") * bandwidth)
     return grid.join(sums, [*by, "grid_no"], "left").withColumn("density", density)
 
 

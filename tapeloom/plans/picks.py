@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.ml.empty import TooFewRows, empty_if_unfittable
 from tapeloom.ml.estimators import random_forest, with_forecast
-from tapeloom.ml.training_sets import MOVES, ModelTable, next_day_table, same_day_table
+from tapeloom.ml.training_sets import MOVES, TRAIN_SHARE, ModelTable, next_day_table, same_day_table
 from tapeloom.operators.cleaning import latest_per_key
 from tapeloom.operators.picks import (
     daily_messages,
@@ -28,14 +28,14 @@ from tapeloom.operators.picks import (
     positive_forecasts,
 )
 from tapeloom.operators.prices import accepted, close_returns, latest_closes, rejected, type_lines
+from tapeloom.operators.signals import DEFAULT_SETTINGS, SignalSettings
 from tapeloom.sources.price_files import read_price_lines
-from tapeloom.sources.store import read_table, replace_partition, replace_partitions
+from tapeloom.sources.store import exists, read_table, replace_partition, replace_partitions
 from tapeloom.sources.tables import load, table_path
 from tapeloom.workspace import materialize, run_concurrently, scratch_path
 
 log = logging.getLogger(__name__)
 
-Notifier = Callable[[str], None]
 DateRange = tuple[date, date]
 
 BUY_LIST = "symbol string, trade_date date, target int, predicted int, line string"
@@ -43,6 +43,19 @@ DEFAULT_TRAIN_DATES = (date(2019, 6, 1), date(2020, 4, 29))
 DEFAULT_TEST_DATES = (date(2020, 4, 30), date(2020, 7, 24))
 
 
+@dataclass(frozen=True)
+class JobOptions:
+    """How to read the feed's dates, build and split the model table, and pass each part of the message on."""
+
+    date_format: str | None = None
+    signals: SignalSettings = DEFAULT_SETTINGS
+    train_share: float = TRAIN_SHARE
+    notify: Callable[[str], None] | None = None
+
+
+DEFAULTS = JobOptions()
+
+
 @dataclass(frozen=True)
 class PicksRun:
     """The outcome of a job. ``run_date`` is the latest date in its input, and ``picks`` reads the stored rows."""
@@ -65,10 +78,10 @@ class PicksRun:
         return "".join(self.parts())
 
 
-def run_daily_picks(spark: SparkSession, input_path: str, output: str, notify: Notifier | None = None) -> PicksRun:
+def run_daily_picks(spark: SparkSession, input_path: str, output: str, options: JobOptions = DEFAULTS) -> PicksRun:
     """Fit on the first 70% of the same-day table and list every symbol that is predicted to move in the rest."""
     is_train = F.col("split") == "train"
-    return _run_same_day(spark, input_path, output, is_train, ~is_train, first_positive_forecasts, notify)
+    return _run_same_day(spark, input_path, output, is_train, ~is_train, first_positive_forecasts, options)
 
 
 def run_dated_picks(
@@ -77,20 +90,20 @@ def run_dated_picks(
     output: str,
     train_dates: DateRange = DEFAULT_TRAIN_DATES,
     test_dates: DateRange = DEFAULT_TEST_DATES,
-    notify: Notifier | None = None,
+    options: JobOptions = DEFAULTS,
 ) -> PicksRun:
     """Fit on one date range of the same-day table and list every positive prediction in another, ends included."""
     is_train, is_test = (F.col("trade_date").between(*dates) for dates in (train_dates, test_dates))
-    return _run_same_day(spark, input_path, output, is_train, is_test, positive_forecasts, notify)
+    return _run_same_day(spark, input_path, output, is_train, is_test, positive_forecasts, options)
 
 
-def run_next_day_movers(spark: SparkSession, input_path: str, output: str, notify: Notifier | None = None) -> PicksRun:
+def run_next_day_movers(spark: SparkSession, input_path: str, output: str, options: JobOptions = DEFAULTS) -> PicksRun:
     """Fit on the past alone and rank each later day's ten likeliest movers. The message has the latest day's.
 
     Scores come from the saved copy of the model, so they are the ones that any later reader of it gets.
     """
-    returns, run_date = _read_returns(spark, input_path, output)
-    table = next_day_table(returns)
+    returns, run_date = _take_in(read_price_lines(spark, input_path, options.date_format), output)
+    table = next_day_table(returns, options.signals, options.train_share)
     sizes = _split_sizes(table.rows, F.col("split") == "train", F.col("split") == "test")
     model_path = save_next_day_model(table, f"{output}/models/{run_date}-{uuid.uuid4().hex}")
     picks = likeliest_movers(with_forecast(PipelineModel.load(model_path), table.test))
@@ -98,7 +111,7 @@ def run_next_day_movers(spark: SparkSession, input_path: str, output: str, notif
     replace_partitions(picks, f"{output}/picks", ["trade_date"], one_file_each=True)
     latest = picks.where(F.col("trade_date") == picks.agg(F.max("trade_date")).first()[0])
     message = _store(message_parts(latest, ["pick_rank"]), f"{output}/messages", run_date)
-    return _publish(PicksRun(run_date, *sizes, picks, message, model_path), notify)
+    return _publish(PicksRun(run_date, *sizes, picks, message, model_path), options.notify)
 
 
 def save_next_day_model(table: ModelTable, folder: str) -> str:
@@ -115,27 +128,28 @@ def _run_same_day(
     is_train: Column,
     is_test: Column,
     choose: Callable[[DataFrame], DataFrame],
-    notify: Notifier | None,
+    options: JobOptions,
 ) -> PicksRun:
-    returns, run_date = _read_returns(spark, input_path, output)
-    rows = same_day_table(returns).rows
+    returns, run_date = _take_in(read_price_lines(spark, input_path, options.date_format), output)
+    rows = same_day_table(returns, options.signals, options.train_share).rows
     sizes = _split_sizes(rows, is_train, is_test)
     forecasts = with_forecast(MOVES.fit(random_forest(), rows.where(is_train)), rows.where(is_test))
     picks = _store(choose(forecasts), f"{output}/picks", run_date)
     message = _store(message_parts(picks, MOVES.key), f"{output}/messages", run_date)
-    return _publish(PicksRun(run_date, *sizes, picks, message), notify)
+    return _publish(PicksRun(run_date, *sizes, picks, message), options.notify)
 
 
 def _store(rows: DataFrame, table: str, run_date: date) -> DataFrame:
     return read_table(rows.sparkSession, replace_partition(rows, table, "run_date", run_date), rows.schema)
 
 
-def _read_returns(spark: SparkSession, input_path: str, output: str) -> tuple[DataFrame, date]:
-    typed = type_lines(read_price_lines(spark, input_path))
+def _take_in(lines: DataFrame, output: str) -> tuple[DataFrame, date]:
+    """The daily returns and the run date. Unusable lines go to the quarantine."""
+    typed = type_lines(lines)
     closes = materialize(latest_closes(accepted(typed)))
     run_date = closes.agg(F.max("trade_date")).first()[0]
     if run_date is None:
-        raise TooFewRows(f"there is no usable price line in {input_path}")
+        raise TooFewRows("there is no usable price line in the input")
     _store(rejected(typed), f"{output}/quarantine", run_date)
     return close_returns(closes), run_date
 
@@ -148,7 +162,7 @@ def _split_sizes(rows: DataFrame, is_train: Column, is_test: Column) -> tuple[in
     return n_train, n_test
 
 
-def _publish(run: PicksRun, notify: Notifier | None) -> PicksRun:
+def _publish(run: PicksRun, notify: Callable[[str], None] | None) -> PicksRun:
     """Hand the message to the notifier. Picks and message are already stored, so its failure is only reported."""
     for part in run.parts() if notify else ():
         try:
@@ -161,31 +175,38 @@ def _publish(run: PicksRun, notify: Notifier | None) -> PicksRun:
 
 @empty_if_unfittable("trade_date date, pick_rank int, symbol string, probability double, next_return double")
 def next_day_movers_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The picks of :func:`run_next_day_movers` on the stored price lines."""
+    """Each day's ten likeliest movers of the next day, by :func:`run_next_day_movers` on the stored price lines."""
     output = output or scratch_path(spark, "movers")
     return run_next_day_movers(spark, table_path(data_dir, "price_lines"), output).picks
 
 
 @empty_if_unfittable(BUY_LIST)
 def dated_split_picks_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The picks of :func:`run_dated_picks` on the stored price lines."""
+    """Every positive prediction in the test dates, by :func:`run_dated_picks` on the stored price lines."""
     output = output or scratch_path(spark, "dated-picks")
     return run_dated_picks(spark, table_path(data_dir, "price_lines"), output).picks
 
 
-def picks_digest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each desk's daily message, from its latest calls that give a move better than even chances.
+def store_digest(calls: DataFrame, output: str) -> DataFrame:
+    """Store and return each desk's message for the dates of some calls, beside its picks. Other dates stay as they are.
 
-    The picks and the messages are stored in folders by date for a notifier.
+    A pick is a desk's latest call on a symbol and day, if that gives a move better than even chances.
     """
-    output = output or scratch_path(spark, "digest")
-    calls = load(spark, data_dir, "analyst_calls").drop("target_px")
-    calls = materialize(latest_per_key(calls, ["desk", "trade_date", "symbol"], ["call_id"]))
+    latest = materialize(latest_per_key(calls.drop("target_px"), ["desk", "trade_date", "symbol"], ["call_id"]))
     is_pick = (F.col("prob_up") > 0.5) & (F.col("prob_up") <= 1)
-    digest = daily_messages(calls, ["desk", "trade_date"], is_pick=is_pick)
-    run_concurrently(
-        spark,
-        lambda: replace_partitions(calls.where(is_pick), f"{output}/picks", ["trade_date"], one_file_each=True),
+    picks, digest = latest.where(is_pick), daily_messages(latest, ["desk", "trade_date"], is_pick=is_pick)
+    *_, quiet_days = run_concurrently(
+        calls.sparkSession,
+        lambda: replace_partitions(picks, f"{output}/picks", ["trade_date"]),
         lambda: replace_partitions(digest, f"{output}/messages", ["trade_date"], one_file_each=True),
+        latest.groupBy("trade_date").agg(F.count_if(is_pick).alias("n")).where(F.col("n") == 0).collect,
     )
+    for day, _ in quiet_days:
+        if exists(calls.sparkSession, f"{output}/picks/trade_date={day}"):
+            replace_partition(picks.drop("trade_date").limit(0), f"{output}/picks", "trade_date", day)
     return digest
+
+
+def picks_digest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each desk's daily buy list as a subscriber message, stored in folders by date for a notifier."""
+    return store_digest(load(spark, data_dir, "analyst_calls"), output or scratch_path(spark, "digest"))

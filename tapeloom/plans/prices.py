@@ -23,14 +23,13 @@ from tapeloom.operators.prices import (
     is_header,
     latest_bars,
     latest_closes,
-    rejected,
     type_lines,
 )
 from tapeloom.operators.resample import cadence, fill_empty_buckets
 from tapeloom.sources.price_files import read_price_lines
-from tapeloom.sources.store import MonthlyTable, months_of
+from tapeloom.sources.store import MonthlyTable, months_of, read_table
 from tapeloom.sources.tables import SCHEMAS, load, table_path
-from tapeloom.workspace import materialize, run_concurrently, scratch_path
+from tapeloom.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -45,22 +44,20 @@ class IngestReport:
     n_rejected: int
 
 
-def ingest_price_files(spark: SparkSession, input_path: str, output: str, strict: bool = False) -> IngestReport:
-    """Type the price lines at ``input_path`` into the new tables ``<output>/accepted`` and ``<output>/quarantine``.
+def ingest(lines: DataFrame, output: str, strict: bool = False) -> IngestReport:
+    """Type raw lines into the new tables ``<output>/outcome=accepted`` and ``<output>/outcome=quarantined``.
 
-    With ``strict`` an unreadable close fails the job before anything is written.
+    Quarantined lines keep their ``raw`` fields. With ``strict`` an unreadable close fails the job and neither appears.
     """
-    lines = read_price_lines(spark, input_path)
-    typed = materialize(type_lines(lines, strict))
-    *_, n_headers, outcomes = run_concurrently(
-        spark,
-        lambda: accepted(typed).write.parquet(f"{output}/accepted"),
-        lambda: rejected(typed).write.parquet(f"{output}/quarantine"),
-        lines.where(is_header()).count,
-        typed.agg(F.count_if(F.isnull("reject_reason")), F.count("reject_reason")).first,
-    )
-    log.info("price lines: %d headers, %d accepted, %d rejected", n_headers, *outcomes)
-    return IngestReport(typed.drop("raw"), n_headers, *outcomes)
+    typed, is_accepted = type_lines(lines, strict), F.isnull("reject_reason")
+    filed = typed.withColumn("raw", F.when(~is_accepted, F.col("raw")))
+    filed = filed.withColumn("outcome", F.when(is_accepted, "accepted").otherwise("quarantined"))
+    filed.write.partitionBy("outcome").parquet(output)
+
+    stored = read_table(lines.sparkSession, output, typed.drop("raw").schema)
+    counts = [lines.where(is_header()).count(), *stored.agg(F.count_if(is_accepted), F.count("reject_reason")).first()]
+    log.info("price lines: %d headers, %d accepted, %d rejected", *counts)
+    return IngestReport(stored, *counts)
 
 
 def consolidate(lines: DataFrame, table_folder: str) -> DataFrame:
@@ -89,8 +86,8 @@ def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every price line but the headers, typed, with the reason why it was quarantined if it was."""
-    output = output or scratch_path(spark, "ingest")
-    return ingest_price_files(spark, table_path(data_dir, "price_lines"), output).typed
+    lines = read_price_lines(spark, table_path(data_dir, "price_lines"))
+    return ingest(lines, output or scratch_path(spark, "ingest")).typed
 
 
 def price_archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -73,6 +73,10 @@ class _CellCollector(HTMLParser):
         elif tag in ("tr", "thead", "tbody", "tfoot"):
             table.cell, table.in_row = None, False
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do. The standard parser raises on most of them, which would fail the job."""
+        return self.parse_bogus_comment(start)
+
     def handle_data(self, data: str) -> None:
         if self.open_tables and self.open_tables[-1].cell:
             self.open_tables[-1].cell["pieces"].append(data)

@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from tapeloom.operators.prices import LINE_KEY, RAW_FIELDS
 from tapeloom.sources.tables import SCHEMAS
+from tapeloom.sources.text_files import EXACT_TEXT
 from tapeloom.workspace import broadcast_if_small, materialize, shuffle_width, spread
 
 # The columns that a price file must have, in their usual order.
 HEADER = ["Symbol", "Date", "Open", "High", "Low", "Close", "Volume"]
 
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+def read_price_lines(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+    """Raw price lines from a ``.parquet`` table of them, or from a CSV file or folder.
 
-def read_price_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Raw price lines from a ``.parquet`` table of them, or from a CSV file or folder."""
+    For a feed that doesn't write dates like ``2019-Jun-01``, give its Spark ``date_format``; they are then rewritten.
+    """
     if path.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.schema(SCHEMAS["price_lines"]).parquet(path))
-    return read_price_files(spark, path, multiline=multiline)
+        lines = spread(spark.read.schema(SCHEMAS["price_lines"]).parquet(path))
+    else:
+        lines = read_price_files(spark, path)
+    if date_format is None:
+        return lines
+    rewritten = F.date_format(F.try_to_timestamp(F.trim("date_text"), F.lit(date_format)), "yyyy-MMM-dd")
+    return lines.withColumn("date_text", F.coalesce(rewritten, "date_text"))
 
 
 def read_price_files(spark: SparkSession, path: str, max_columns: int = 16, multiline: bool = False) -> DataFrame:
@@ -30,13 +37,15 @@ def read_price_files(spark: SparkSession, path: str, max_columns: int = 16, mult
     unless ``multiline`` allows line breaks inside quotes.
     """
     places = [f"field_{place}" for place in range(max_columns)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in places)).options(**_DIALECT, multiLine=multiline)
+    reader = spark.read.schema(
+        ", ".join(f"{name} string" for name in places)
+    ).options(**EXACT_TEXT, multiLine=multiline)
     files = reader.csv(path)
     own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     rows = materialize(
         files.select(
             (F.col("file_name").cast("string") if "file_name" in files.columns else own_name).alias("file_name"),
-            F.col("_metadata.file_name").alias("_part"),
+            F.col("_metadata.file_path").alias("_part"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_serial"),
             F.array(*places).alias("_fields"),
@@ -79,4 +88,4 @@ def write_price_files(lines: DataFrame, path: str) -> None:
     columns = [F.col(field).alias(name) for field, name in zip(RAW_FIELDS, HEADER, strict=True)]
     tasks = shuffle_width(lines.sparkSession)
     ordered = lines.repartitionByRange(tasks, *LINE_KEY).sortWithinPartitions(*LINE_KEY).select("file_name", *columns)
-    ordered.write.options(**_DIALECT, header=True).partitionBy("file_name").csv(path)
+    ordered.write.options(**EXACT_TEXT, header=True).partitionBy("file_name").csv(path)

@@ -15,10 +15,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tapeloom.functions.numeric import all_of
 from tapeloom.operators.cleaning import cast_columns
 
-_EXACT_TEXT = {
-    "header": True,
+# CSV options under which text survives unchanged: quotes are doubled, and nothing else is escaped or trimmed.
+EXACT_TEXT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,7 +27,7 @@ _EXACT_TEXT = {
 
 def write_delimited(frame: DataFrame, path: str, separator: str = ",", compression: str = "none") -> None:
     """Write delimited text with a header and without loss. Null is an empty field and empty text a pair of quotes."""
-    frame.write.options(**_EXACT_TEXT, sep=separator, compression=compression, lineSep="\n").csv(path)
+    frame.write.options(**EXACT_TEXT, header=True, sep=separator, compression=compression, lineSep="\n").csv(path)
 
 
 def read_delimited(
@@ -44,9 +45,9 @@ def read_delimited(
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     # With Spark's default marker a quoted empty text would be null too, so the marker is one that no file holds.
-    dialect = {**_EXACT_TEXT, "sep": separator, "nullValue": uuid.uuid4().hex, "enforceSchema": False, **options}
+    dialect = {"header": True, "sep": separator, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    text = spark.read.schema(as_text).options(**dialect).csv(path)
+    text = spark.read.schema(as_text).options(**(EXACT_TEXT | dialect | options)).csv(path)
     if null_tokens:
         text = text.replace(list(null_tokens), None)
     typed = {field.name: field.dataType.simpleString() for field in schema if field.dataType != StringType()}

@@ -33,9 +33,10 @@ class Inbox:
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries to finish. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

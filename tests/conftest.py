@@ -57,9 +57,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
             "spark.buffer.pageSize": "2m",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.sql.artifact.isolation.enabled": "false",
         },
     )

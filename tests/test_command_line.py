@@ -1,11 +1,14 @@
 """The commands, on a price file made up for the tests."""
 
+import shutil
+
 import pandas as pd
 import pytest
 
 from tapeloom.__main__ import main
 from tapeloom.ml.empty import TooFewRows
 from tapeloom.sources.price_files import HEADER
+from tapeloom.sources.tables import table_path
 from tests.support import price_lines
 
 
@@ -40,3 +43,10 @@ def test_a_report_is_found_by_name(spark, tiny, tmp_path):
     assert "soft_vote" in pd.read_parquet(tmp_path / "votes")
     with pytest.raises(SystemExit):
         main(["report", tiny, str(tmp_path / "none"), "--name", "calls.absent"])
+
+
+def test_a_stream_takes_in_what_has_arrived_and_stops(spark, tiny, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(table_path(tiny, "price_lines"), tmp_path / "inbox")
+    main(["stream", str(tmp_path / "inbox"), str(tmp_path / "out"), "--job", "signals"])
+    assert spark.read.parquet(str(tmp_path / "out/signals")).count() > 1000

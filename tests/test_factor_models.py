@@ -5,10 +5,14 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tapeloom.ml import glm, linear, validation
+from tapeloom.ml.chains import fit_on_transformed_target
 from tapeloom.ml.ensembles import Bagging, BoostedRegressors, MultiOutput
 from tapeloom.ml.estimators import Task, with_score
+from tapeloom.ml.metrics import roc_auc
 from tapeloom.ml.multiclass import Committee, Discriminants
 from tapeloom.ml.passes import Moments
 from tapeloom.plans import factor_models as models
@@ -221,3 +225,15 @@ def test_grouped_tree_search_chooses_its_best_setting(spark, small):
 def test_a_single_class_is_always_predicted(curve):
     model = Task(["x"], "up", ["id"]).fit(NaiveBayes(modelType="gaussian"), curve.where("up = 1"))
     assert_same_rows(with_score(model, curve, "score").select("score").distinct(), [(1.0,)])
+
+
+def test_a_transformed_target_is_predicted_on_its_own_scale(curve):
+    chain = fit_on_transformed_target(Task(["x"], "y", ["id"]), LinearRegression(), curve, "sqrt({})", "pow({}, 2)")
+    scored = in_pandas(with_score(chain, curve, "predicted"))
+    np.testing.assert_allclose(scored.predicted, scored.y, atol=1e-9)
+
+
+def test_models_still_score_after_the_session_has_observed_a_query(curve):
+    curve.observe(Observation(), F.count("*")).collect()
+    model = Task(["x"], "up", ["id"]).fit(LogisticRegression(regParam=0.1), curve)
+    assert roc_auc(with_score(model, curve, "score"), "score", "up") == pytest.approx(1)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,26 @@ def test_whole_numbers_are_exact_to_64_bits(evaluate):
     assert evaluate(text.parse_whole_number("x"), list(cases), "string") == list(cases.values())
 
 
+def test_random_numerals_agree_with_exact_arithmetic(evaluate):
+    random = np.random.default_rng(19)
+    pieces = ["0", "000", "1", "25", "9" * 18, ".", "e", "E-", "-", "+"]
+    texts = ["".join(random.choice(pieces, random.integers(1, 7))) for _ in range(5000)]
+
+    def read(written):
+        try:
+            value = float(written)
+        except ValueError:
+            return None, None
+        if not math.isfinite(value):
+            return None, None
+        is_zero = not written.lower().partition("e")[0].strip("+-0.")
+        exact = Fraction(written) if 1 <= abs(value) <= 1e19 else Fraction(0 if is_zero else 0.5)
+        return value, int(exact) if exact.denominator == 1 and -(2**63) <= exact < 2**63 else None
+
+    both = F.struct(text.parse_decimal("x"), text.parse_whole_number("x"))
+    assert [tuple(row) for row in evaluate(both, texts, "string")] == list(map(read, texts))
+
+
 def test_dates_must_be_real_and_written_exactly(evaluate):
     bad = ["2019-Feb-29", "2019-jun-01", "2019-JUN-01", "2019-Jun-1", "2019-June-01", "2019-Okt-07", "43831", None]
     found = evaluate(temporal.parse_named_month_date("x"), ["2020-Feb-29", *bad], "string")

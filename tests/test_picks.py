@@ -16,7 +16,7 @@ from tapeloom.plans import forecast_studies, picks, signals
 from tapeloom.plans.prices import daily_returns
 from tapeloom.plans.sql import load_sql
 from tapeloom.sources.price_files import HEADER
-from tapeloom.sources.tables import table_path
+from tapeloom.sources.tables import SCHEMAS, table_path
 from tests.support import area_under_roc, assert_same_rows, in_pandas, price_lines, read, run_sql, write_tables
 
 
@@ -72,7 +72,7 @@ def test_daily_picks_from_a_csv_file_survive_a_rerun_and_a_failed_notifier(spark
         source, header=HEADER, index=False
     )
     sent = []
-    first = picks.run_daily_picks(spark, source, output, sent.append)
+    first = picks.run_daily_picks(spark, source, output, picks.JobOptions(notify=sent.append))
     chosen = in_pandas(first.picks)
     assert (first.run_date, first.n_train, first.n_test) == (
         date(2020, 7, 24),
@@ -88,7 +88,7 @@ def test_daily_picks_from_a_csv_file_survive_a_rerun_and_a_failed_notifier(spark
         raise ConnectionError("no route")
 
     first.picks.limit(1).write.parquet(f"{output}/picks/run_date=2020-07-23")
-    second = picks.run_daily_picks(spark, source, output, fail)
+    second = picks.run_daily_picks(spark, source, output, picks.JobOptions(notify=fail))
     assert isinstance(second.publish_error, ConnectionError)
     assert_same_rows(spark.read.parquet(f"{output}/messages"), [(0, sent[0], first.run_date)])
     assert [second.message] == sent
@@ -128,6 +128,16 @@ def test_next_day_movers_equal_the_scores_of_the_saved_model(spark, small, next_
     assert run.message == HEADING + "".join(f"{symbol}: 1\n" for symbol in best[best.trade_date == run.run_date].symbol)
 
 
+def test_rewriting_a_day_of_the_digest_withdraws_its_picks_and_leaves_other_days(spark, table, tmp_path):
+    monday, tuesday = date(2020, 1, 6), date(2020, 1, 7)
+    calls = [(1, "d", "A", monday, 0.9, None), (2, "d", "A", tuesday, 0.9, None), (3, "d", "A", tuesday, 0.1, None)]
+    for delivery in (calls[:2], calls[1:]):
+        picks.store_digest(table(delivery, SCHEMAS["analyst_calls"]), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "picks")).select("trade_date"), [(monday,)])
+    messages = spark.read.parquet(str(tmp_path / "messages")).select("trade_date", "message")
+    assert_same_rows(messages, [(monday, HEADING + "A: 1\n"), (tuesday, HEADING)])
+
+
 def test_the_forest_beats_the_majority_class(spark, small, same_day):
     report, test = in_pandas(forecast_studies.forest_accuracy_report(spark, small)), same_day.query("split == 'test'")
     assert list(report.support) == list(test.target.value_counts().sort_index())

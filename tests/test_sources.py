@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tapeloom.sources.bar_store import SignalStore
 from tapeloom.sources.corpus import read_corpus, write_corpus
 from tapeloom.sources.database import Database, read_traded_bars
 from tapeloom.sources.html_tables import table_cells
-from tapeloom.sources.price_files import read_price_files, write_price_files
+from tapeloom.sources.price_files import read_price_files, read_price_lines, write_price_files
 from tapeloom.sources.store import MonthlyTable
 from tapeloom.sources.tables import SCHEMAS, load
 from tests.support import assert_same_rows, column, price_lines, run_sql, settings, write_tables
@@ -52,6 +53,12 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     assert_same_rows(accepted(type_lines(read_price_files(spark, str(tmp_path)))), expected)
 
 
+def test_a_feed_may_have_its_own_date_format(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + "A,08/03/2020,,,,1,\nA,31/02/2020,,,,1,\nA,08/03/2020 junk,,,,1,\n")
+    typed = type_lines(read_price_lines(spark, str(tmp_path), "dd/MM/yyyy"))
+    assert column(typed, "trade_date", "line_no") == [date(2020, 3, 8), None, None]
+
+
 def test_an_absent_column_is_named(spark, tmp_path):
     (tmp_path / "short.csv").write_text("Symbol,Date,Open,High,Low,Volume\nA,2020-Jan-02,1,1,1,1\n")
     with pytest.raises(ValueError, match="short.csv has no column Close"):
@@ -71,13 +78,15 @@ def test_every_ingested_line_is_accounted_for(spark, tmp_path):
     source.write_text(
         HEADER + " A ,2020-Jan-02,x,,,NA,1.5\n" + HEADER + ",bad,,,,,\nB,2020-02-01,,,,1,\nC,2020-Jan-02,,,, 7.5d,\n"
     )
-    report = prices.ingest_price_files(spark, str(source), str(tmp_path / "out"))
+    report = prices.ingest(read_price_files(spark, str(source)), str(tmp_path / "out"))
     assert (report.n_headers, report.n_accepted, report.n_rejected) == (2, 1, 3)
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_no", "close_text", "reject_reason")
+    assert spark.read.parquet(str(tmp_path / "out/outcome=accepted")).count() == 1
+    quarantine = spark.read.parquet(str(tmp_path / "out/outcome=quarantined"))
+    quarantine = quarantine.select("line_no", "raw.close_text", "reject_reason")
     assert_same_rows(quarantine, [(4, None, "symbol"), (5, "1", "date"), (6, " 7.5d", "close")])
     with pytest.raises(Exception, match="unreadable close ' 7.5d' in prices.csv, line 6"):
-        prices.ingest_price_files(spark, str(source), str(tmp_path / "strict"), strict=True)
-    assert not (tmp_path / "strict").exists()
+        prices.ingest(read_price_files(spark, str(source)), str(tmp_path / "strict"), strict=True)
+    assert not list(tmp_path.glob("strict/outcome=*"))
 
 
 def test_consolidating_csv_files_twice_leaves_the_same_table(spark, damaged, tmp_path):
@@ -148,6 +157,16 @@ def test_delimited_text_and_json_lines_keep_awkward_values(spark, table, tmp_pat
     assert_same_rows(text_files.read_json_lines(spark, str(tmp_path / "json"), rows.schema), rows)
 
 
+def test_random_text_survives_delimited_files(spark, table, tmp_path):
+    random = np.random.default_rng(20)
+    alphabet = ['"', "\\", "\t", "\n", "\r", " ", "#", ",", "a", "\0", "\ufeff", "\u2028"]
+    texts = ["".join(alphabet[no] for no in random.integers(12, size=random.integers(5))) for _ in range(4000)]
+    rows = table(zip(texts[::2], texts[1::2]), "first string, last string")
+    text_files.write_delimited(rows, str(tmp_path / "tsv"), "\t")
+    copy = text_files.read_delimited(spark, str(tmp_path / "tsv"), rows.schema, "\t", multiLine=True, lineSep="\n")
+    assert_same_rows(copy, rows)
+
+
 def test_delimited_text_with_comments_and_several_null_tokens(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,x\n# note\n1,NA\n2,-\n3,2.5\n4,\n")
     rows = text_files.read_delimited(spark, str(tmp_path), "id int, x double", null_tokens=["NA", "-"], comment="#")
@@ -194,6 +213,15 @@ def test_database_ranges_cover_every_row_once(spark, table, ranges):
     assert_same_rows(bars, [row for row in rows if row[3]])
 
 
+def test_no_tag_soup_breaks_the_html_reader(table):
+    random = np.random.default_rng(21)
+    pieces = ["<table>", "</table>", "<tr>", "</tr>", "<td>", "<th colspan=2>", "</td>", "<td/>", "<![", "<!--", "-->"]
+    pieces += ["<", ">", "&#", "&#xD800;", "&#99999999999;", "x", "]>", "<script>", "<?", "\0"]
+    pages = table([(no, "".join(random.choice(pieces, 14))) for no in range(3000)], "id int, html string")
+    cells = table_cells(pages, ["id"], "html").toArrow()
+    assert len(cells) == len(cells.group_by(["id", "table_no", "row_no", "col_no"]).aggregate([])) > 0
+
+
 def test_html_cells(table):
     page = (
         "<td>outside</td><!-- <table><tr><td>old</td></tr></table> -->"

@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from tapeloom.functions.calendars import US_BANK_CALENDAR
 from tapeloom.operators import cleaning, joins, resample, reshape
+from tapeloom.operators.statistics import KERNELS, kernel_density
 from tapeloom.workspace import collect_bounded
 from tests.support import assert_same_rows, column
 
@@ -87,3 +88,10 @@ def test_empty_months_get_their_defaults(table):
 def test_nothing_large_is_collected(spark):
     with pytest.raises(ValueError, match="at most 10 levels"):
         collect_bounded(spark.range(11), 10, "levels")
+
+
+@pytest.mark.parametrize("kernel", KERNELS)
+def test_every_kernel_gives_a_density_of_unit_area(table, kernel):
+    rows = table([("a", 0.0), ("a", 1.0), ("a", None), ("flat", 1.0), ("flat", 1.0)], "key string, x double")
+    curves = kernel_density(rows, ["key"], "x", 0.01, -1000, 1000, kernel)
+    assert_same_rows(curves.groupBy("key").agg(F.sum("density") * 0.01), [("a", 1.0)], atol=0.01)
