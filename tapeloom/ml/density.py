@@ -39,7 +39,7 @@ def cluster_by_density(points: DataFrame, width: int, radius: float, min_points:
     marked = placed.join(supported, "id", "left").withColumn("is_core", F.coalesce("is_core", "is_crowded"))
     cores = materialize(marked.where("is_core").select("id", "point", "cell"))
 
-    cells = with_codes(_cell_components(cores, width, side, reach), ["component"], "cluster")
+    cells = with_codes(materialize(_cell_components(cores, width, side, reach)), ["component"], "cluster")
     clustered = attach(cores, cells, ["cell"]).select("id", "cluster")
     bordering = with_peer_columns(near, clustered, "cluster").select("id", "cluster")
     lowest = clustered.union(bordering).groupBy("id").agg(F.min("cluster").alias("cluster"))
@@ -73,9 +73,10 @@ def _cell_components(cores: DataFrame, width: int, side: float, reach: float) ->
     spots = cores.select("cell", "point").distinct()
     facing = doubtful.join(spots, "cell").where(_box_gap("point", "point", width) <= reach)
     is_near = (F.col("other_cell") == F.col("far_cell")) & (squared_distance("point", "far_point", width) <= reach)
-    bridges = facing.join(spots.toDF("far_cell", "far_point"), is_near, "left_semi").select("node", "other")
-    exact = connected_components(bridges.union(rough))
-    return cells.join(exact, "node").select("cell", "component")
+    bridges = facing.join(spots.toDF("far_cell", "far_point"), is_near, "left_semi")
+    bridged = materialize(bridges.select("component", "other_part").distinct().toDF("node", "other"))
+    merged = attach(rough, connected_components(bridged).toDF("component", "merged"), ["component"], "left")
+    return cells.join(merged, "node").select("cell", F.coalesce("merged", "component").alias("component"))
 
 
 def _cells_ahead(width: int) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import expand_ranges, rebatch
-from tapeloom.operators.joins import attach, stack, with_group_aggregates
-from tapeloom.workspace import cached, materialize
+from tapeloom.operators.joins import attach, stack, with_group_aggregates, with_membership
+from tapeloom.workspace import materialize, materialize_in_loop
 
 # The most edges that one task holds in memory at a time.
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 200_000
+
+# After this many hops, the unvisited rest of a large component is checked for having fallen apart.
+_HOPS_BETWEEN_SPLITS = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -31,18 +35,35 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     Large-star and small-star steps (Kiveris et al., 2014) flatten any chain in a logarithmic number of passes, and
     need only a minimum per node, so hubs do no harm. Before each pass every task also flattens the edges it holds.
+    Leaves are then set aside, to take their parent's component at the end, so the graph keeps shrinking.
     """
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in rebatch(batches, edges_per_task):
             yield from _local_stars(held).to_batches()
 
-    links = edges.select("node", "other")
+    links, leaves = edges.select("node", "other"), []
     schema = links.schema.toNullable()
-    while not _is_star_forest(links := materialize(links.mapInArrow(flatten, schema).distinct())):
-        links = _small_star(_large_star(links))
-    parents = both_ways(edges).select("node", F.col("node").alias("other")).unionByName(links)
-    return parents.groupBy("node").agg(F.min("other").alias("component"))
+    while True:
+        marked = materialize_in_loop(_with_leaf_flag(links.mapInArrow(flatten, schema).distinct()))
+        leaves.append(marked.where("is_leaf").select("node", "other"))
+        inner = marked.where(~F.col("is_leaf")).select("node", "other")
+        n_inner = inner.count()
+        if not n_inner:
+            break
+        links = inner.coalesce(1) if n_inner <= edges_per_task else _small_star(_large_star(inner))
+
+    settled = leaves.pop()
+    for layer in reversed(leaves):
+        rooted = attach(layer, settled.toDF("other", "root"), ["other"], "left")
+        settled = materialize_in_loop(settled.union(rooted.select("node", F.coalesce("root", "other"))))
+    itself = both_ways(edges).select("node", F.col("node").alias("other"))
+    return itself.union(settled).groupBy("node").agg(F.min("other").alias("component"))
+
+
+def _with_leaf_flag(links: DataFrame) -> DataFrame:
+    """Mark the links that are the only ones of their higher node. Links point from high to low."""
+    return attach(links, both_ways(links).groupBy("node").agg((F.count("*") == 1).alias("is_leaf")), ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -58,11 +79,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return around.select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    ends = both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("lowest"))
-    return ends.where((F.col("degree") > 1) & (F.col("lowest") < F.col("node"))).isEmpty()
-
-
 def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     nodes = pa.chunked_array(edges["node"].chunks + edges["other"].chunks).unique().sort()
     return nodes, *(pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "other"))
@@ -83,45 +99,50 @@ def _local_stars(edges: pa.Table) -> pa.Table:
 def hop_counts(edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The fewest ``hops`` to each ``node`` from the one ``source`` of its component.
 
-    ``edges`` lists each link in both directions and ``sources`` gives every node's source. A component whose counted
-    edges fit one task is searched there, however long its chains. Larger ones are searched together by joins.
+    ``edges`` lists each link in both directions and ``sources`` gives every node's source. The search advances by one
+    join per hop and drops the edges that it is done with. As soon as a count shows that a part of what is left fits
+    one task, that part is finished there, so long chains don't cost a join per link.
     """
-    owned = attach(edges, sources, ["node"])
-    owned = materialize(with_group_aggregates(owned, ["source"], {"is_small": F.count("*") <= edges_per_task}))
-    sizes = dict(owned.groupBy("is_small").count().collect())
-    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, sizes.get(True, 0) // edges_per_task)
-    starts = sources.where(F.col("node") == F.col("source")).select("node", F.lit(0).alias("hops"))
-
-    small = owned.where("is_small").groupBy(F.pmod(F.xxhash64("source"), tasks))
-    found = [starts, small.applyInArrow(_local_hops, starts.schema.toNullable())]
-    if False in sizes:
-        found += _hops_by_joins(owned.where(~F.col("is_small")), starts)
-    return stack(found)
-
-
-def _local_hops(edges: pa.Table) -> pa.Table:
-    nodes, one, other = _number_nodes(edges)
-    order = np.argsort(one)
-    bounds, targets = np.searchsorted(one[order], np.arange(len(nodes) + 1)), other[order]
-    hops = np.full(len(nodes), -1, dtype=np.int32)
-    frontier, distance = pc.index_in(edges["source"].unique(), nodes).to_numpy(), 0
-    while len(frontier):
-        hops[frontier] = distance
-        reached = np.unique(targets[expand_ranges(bounds[frontier], bounds[frontier + 1])[1]])
-        frontier, distance = reached[hops[reached] < 0], distance + 1
-    return pa.table({"node": nodes, "hops": hops}).filter(hops > 0)
-
-
-def _hops_by_joins(edges: DataFrame, starts: DataFrame) -> list[DataFrame]:
-    """One join per hop. A neighbour of the frontier is new unless it is in the frontier or the level before."""
-    levels = [starts]
-    with cached(edges.select("node", "other")) as links:
-        while not levels[-1].isEmpty():
-            reached = links.join(levels[-1], "node", "left_semi").select(F.col("other").alias("node"))
-            seen = stack([reached.withColumn("hops", F.lit(len(levels))), *levels[-2:]])
-            nearest = seen.groupBy("node").agg(F.min("hops").alias("hops"))
-            levels.append(materialize(nearest.where(F.col("hops") == len(levels))))
-    return levels[1:]
+    frontier = sources.where(F.col("node") == F.col("source")).select("node")
+    remaining = attach(edges, sources.select("node", F.col("source").alias("part")), ["node"])
+    cores, found = edges.sparkSession.sparkContext.defaultParallelism, []
+    for hops in count():
+        found.append(frontier.withColumn("hops", F.lit(hops)))
+        remaining = remaining.join(frontier.toDF("other"), "other", "left_anti").select("node", "other", "part")
+        if hops % _HOPS_BETWEEN_SPLITS == _HOPS_BETWEEN_SPLITS - 1:
+            pieces = connected_components(remaining, edges_per_task).toDF("node", "part")
+            remaining = attach(remaining.drop("part"), pieces, ["node"])
+        remaining = with_group_aggregates(remaining, ["part"], {"is_small": F.count("*") <= edges_per_task})
+        remaining = materialize_in_loop(with_membership(remaining, frontier, ["node"], "leaves_frontier"))
+
+        n_small, n_edges = remaining.agg(F.count_if("is_small"), F.count("*")).first()
+        if n_small:
+            task = F.pmod(F.xxhash64("part"), max(cores, n_small // edges_per_task))
+            small_parts = remaining.where("is_small").groupBy(task)
+            found.append(small_parts.applyInArrow(_finisher(hops), found[0].schema.toNullable()))
+        if n_small == n_edges:
+            return stack(found)
+        large = remaining.where(~F.col("is_small"))
+        frontier = materialize(large.where("leaves_frontier").select(F.col("other").alias("node")).distinct())
+        remaining = large.where(~F.col("leaves_frontier"))
+
+
+def _finisher(hops_so_far: int) -> Callable[[pa.Table], pa.Table]:
+    """A breadth-first search through the edges that one task holds, from those that leave the frontier."""
+
+    def search(edges: pa.Table) -> pa.Table:
+        nodes, one, other = _number_nodes(edges)
+        order = np.argsort(one)
+        bounds, targets = np.searchsorted(one[order], np.arange(len(nodes) + 1)), other[order]
+        hops = np.full(len(nodes), -1, dtype=np.int32)
+        frontier, distance = np.unique(one[edges["leaves_frontier"].to_numpy()]), hops_so_far
+        while len(frontier):
+            hops[frontier] = distance
+            reached = np.unique(targets[expand_ranges(bounds[frontier], bounds[frontier + 1])[1]])
+            frontier, distance = reached[hops[reached] < 0], distance + 1
+        return pa.table({"node": nodes, "hops": hops}).filter(hops > hops_so_far)
+
+    return search
 
 
 def laplacian(edges: DataFrame) -> DataFrame:

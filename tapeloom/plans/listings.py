@@ -75,7 +75,7 @@ def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     links = materialize(both_ways(_holdings(spark, data_dir).drop("weight")).distinct())
     degrees = links.groupBy("node").agg(F.count_if(F.col("node") != F.col("other")).alias("degree"))
     hub = F.min(F.struct(-F.col("degree"), "node"))["node"]
-    members = degrees.join(connected_components(links), "node")
+    members = degrees.join(connected_components(links.where("node >= other")), "node")
     members = materialize(with_group_aggregates(members, ["component"], {"size": F.count("*"), "source": hub}))
     placed = members.join(hop_counts(links, members.select("node", "source")), "node")
     return placed.toDF("symbol", "n_neighbours", "group_symbol", "group_size", "hub_symbol", "hops")

@@ -14,23 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeloom.workspace import shuffle_by, small_frame
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from tapeloom.workspace import hadoop_path, shuffle_by, small_frame
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on any file system that Spark can reach."""
-    file_system, location = _hadoop_path(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
-    file_system, location = _hadoop_path(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -108,8 +103,8 @@ class MonthlyTable:
         for marker in [*(f"_month-{month}" for month in at_risk), "_READY"]:
             self._mark(f"{folder}/{marker}")
         self._publish(folder)
-        file_system, own_folder = _hadoop_path(self.spark, folder)
-        file_system.delete(_hadoop_path(self.spark, f"{folder}/_READY")[1], False)
+        file_system, own_folder = hadoop_path(self.spark, folder)
+        file_system.delete(hadoop_path(self.spark, f"{folder}/_READY")[1], False)
         file_system.delete(own_folder, True)
 
     def write(self, rows: DataFrame) -> None:
@@ -131,7 +126,7 @@ class MonthlyTable:
         self._mark(f"{folder}/_PUBLISHED")
 
     def _mark(self, path: str) -> None:
-        file_system, location = _hadoop_path(self.spark, path)
+        file_system, location = hadoop_path(self.spark, path)
         file_system.createNewFile(location)
 
 

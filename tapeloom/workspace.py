@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_in_loop(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for a loop that joins its result to itself, as a table that lasts until the session ends.
+
+    A checkpoint keeps its plan's estimated size. Every such join multiplies that number by itself, and after a dozen
+    steps it has millions of digits and stalls the planner. A written table has a real size.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "step")
+    frame.write.parquet(path)
+    file_system, own_folder = hadoop_path(spark, path)
+    file_system.deleteOnExit(own_folder)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as its Java object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in executor memory for the length of a block. Lost partitions are recomputed."""

@@ -56,3 +56,12 @@ def test_components_too_large_for_a_task_are_searched_by_joins(table):
     sources = links.select("node", (F.floor(F.col("node") / 100) * 100).alias("source")).distinct()
     expected = hops_from(0, adjacency(edges)) | hops_from(100, adjacency(edges))
     assert_same_rows(hop_counts(links, sources, edges_per_task=10), list(expected.items()))
+
+
+def test_long_tails_of_a_large_component_are_finished_inside_tasks(table):
+    edges = [
+        (0 if step == 1 else tail + step - 1, tail + step) for tail in (1000, 2000, 3000) for step in range(1, 500)
+    ]
+    links = both_ways(table(edges, "node bigint, other bigint"))
+    sources = links.select("node", F.lit(0).cast("long").alias("source")).distinct()
+    assert_same_rows(hop_counts(links, sources, edges_per_task=1000), list(hops_from(0, adjacency(edges)).items()))
