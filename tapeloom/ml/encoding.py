@@ -76,7 +76,7 @@ def _texts(values: Sequence[str | None]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def balanced_weight(train: DataFrame, label: str) -> Column:
-    """The row weight under which all classes of ``train`` weigh the same; null for any other label."""
-    sizes = dict(collect_bounded(train.dropna(subset=label).groupBy(label).count(), MAX_LEVELS, "classes"))
-    return recode(label, {level: sum(sizes.values()) / (len(sizes) * size) for level, size in sizes.items()})
+def balanced_weight(train: DataFrame, label: str, n_classes: int = 2) -> Column:
+    """The row weight that gives each class an equal share of ``train``; null for a label that isn't in it."""
+    sizes = dict(collect_bounded(train.dropna(subset=label).groupBy(label).count(), n_classes, "classes"))
+    return recode(label, {level: sum(sizes.values()) / (n_classes * size) for level, size in sizes.items()})

@@ -25,10 +25,14 @@ class Inbox:
         reader = spark.readStream.schema(schema)
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.path)
 
-    def writer(self, rows: DataFrame, output: str, name: str) -> DataStreamWriter:
-        """An append-mode writer whose progress is kept under ``output``."""
+    def start(self, writer: DataStreamWriter, output: str, name: str) -> StreamingQuery:
+        """Start an append-mode query whose progress is kept under ``output``."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", f"{output}/progress/{name}").trigger(**trigger)
+        return writer.option("checkpointLocation", f"{output}/progress/{name}").trigger(**trigger).start()
+
+    def append(self, rows: DataFrame, output: str, name: str) -> StreamingQuery:
+        """Start appending a stream, exactly once, to the Parquet table ``<output>/<name>``."""
+        return self.start(rows.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name)
 
 
 def await_all(*queries: StreamingQuery) -> None:

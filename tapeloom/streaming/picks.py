@@ -39,7 +39,7 @@ def start_picks(
             for name, table in {"picks": picks, "messages": messages}.items():
                 replace_partitions(table, f"{output}/{name}", ["trade_date"], one_file_each=True)
 
-    return inbox.writer(inbox.read(spark, FEATURE_SCHEMA), output, "picks").foreachBatch(publish).start()
+    return inbox.start(inbox.read(spark, FEATURE_SCHEMA).writeStream.foreachBatch(publish), output, "picks")
 
 
 def read_picks(spark: SparkSession, output: str) -> DataFrame:

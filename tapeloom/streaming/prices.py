@@ -24,7 +24,7 @@ def start_price_upsert(spark: SparkSession, inbox: Inbox, output: str) -> Stream
             write_batch(rejected(typed), f"{output}/quarantine", batch_id)
             upsert_bars(bar_table(lines.sparkSession, f"{output}/bars"), accepted(typed))
 
-    return inbox.writer(inbox.read(spark, SCHEMAS["price_lines"]), output, "bars").foreachBatch(take_in).start()
+    return inbox.start(inbox.read(spark, SCHEMAS["price_lines"]).writeStream.foreachBatch(take_in), output, "bars")
 
 
 def read_current_bars(spark: SparkSession, output: str) -> DataFrame:

@@ -176,7 +176,7 @@ def start_signals(
             uncounted = batch.where(~F.col("is_counted")).select(*LINE_KEY, "symbol", "trade_date", "close_px")
             write_batch(uncounted, f"{output}/uncounted", batch_id)
 
-    return inbox.writer(_with_measures(lines, settings), output, "signals").foreachBatch(store).start()
+    return inbox.start(_with_measures(lines, settings).writeStream.foreachBatch(store), output, "signals")
 
 
 def read_signals(spark: SparkSession, output: str) -> DataFrame:

@@ -64,7 +64,7 @@ def start_trade_bars(
         "bars": bars.withColumn("bar_start", _window_start()).drop("window"),
         "untimely": tape.where(F.isnotnull("trade_id") & ~is_on_time()),
     }
-    return [inbox.writer(rows, output, name).start(f"{output}/{name}", "parquet") for name, rows in tables.items()]
+    return [inbox.append(rows, output, name) for name, rows in tables.items()]
 
 
 def read_trade_bars(spark: SparkSession, output: str) -> DataFrame:
@@ -95,7 +95,7 @@ def start_sector_turnover(
     windows = placed.groupBy("sector", F.window("window", _interval(length), _interval(slide)))
     totals = windows.agg(*[F.sum(name).alias(name) for name in ("n_trades", "volume", "turnover")])
     finished = totals.where(F.col("n_trades") > 0).withColumn("window_start", _window_start()).drop("window")
-    return inbox.writer(finished, output, "turnover").start(f"{output}/turnover", "parquet")
+    return inbox.append(finished, output, "turnover")
 
 
 def read_sector_turnover(spark: SparkSession, output: str) -> DataFrame:
