@@ -191,7 +191,7 @@ class SubstringDedup:
 
 
 def _earliest_holders(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, pa.Table]:
-    """The entries whose key an earlier passage has, and the distinct routes from those in later documents to it."""
+    """The entries whose key an earlier document has, and the distinct routes from them to its earliest passage."""
     order = tasks.hash_order(keys)
     holders = np.diff(tasks.run_bounds(keys[order]))
     order, bounds = order[(holders > 1).repeat(holders)], tasks.offsets_of(holders[holders > 1])
@@ -201,11 +201,11 @@ def _earliest_holders(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray) -
     source_passages = tasks.over_runs(np.minimum, np.where(is_later, np.iinfo(np.int32).max, passages), bounds)
     routes = pa.table([ids, passages, source_ids, source_passages], ["id", "passage", *_SOURCE]).filter(is_later)
     distinct = routes.group_by(routes.column_names, use_threads=False).aggregate([])
-    return order[is_later | (passages > source_passages)], distinct
+    return order[is_later], distinct
 
 
 def _combine_locally(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray) -> list[np.ndarray]:
-    """Let only the earliest passage of a step send a window's key, so that boilerplate makes no hot bucket.
+    """Let only the earliest document of a step send a window's key, so that boilerplate makes no hot bucket.
 
     The step's other holders need no more than one earlier passage. They meet that one under a key made for the route.
     """
