@@ -128,7 +128,7 @@ def _decoded_kind(data: bytes, wrappings: int) -> str | None:
 
 def _armoured_kind(label: str, body: str) -> str | None:
     """The body may be quoted in source code or JSON. An encrypted one can only be checked to fill its cipher's blocks."""
-    body = re.sub(r"\\+[rn]", "\n", body)
+    body = re.sub(r"\\[rn]", "\n", body)
     data = decode_base64(re.sub(r"""["']\s*\+\s*["']|[\s"'\\>#,]""", "", _ARMOUR_HEADER.sub("", body)))
     if label.endswith("PRIVATE KEY") and (cipher := _CIPHER_HEADER.search(body)):
         return "encrypted_key" if data and len(data) % (len(cipher[1]) // 2) == 0 else None
