@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.batches import expand_ranges
-from tapeloom.llm.columns import private_name, text_or_empty
+from tapeloom.llm.columns import text_or_empty
 from tapeloom.llm.scratch import lasting_table
 from tapeloom.llm.tasks import group_parts, offsets_of, pack, text_steps
 from tapeloom.llm.token_ids import Encoder
@@ -64,22 +64,24 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_piece
     Long pieces go first, so that short ones are left to fill the gaps. Within a power of two the order is that of a hash
     of the rows: the rule opens needless sequences when it is fed long runs of one length.
     """
-    shard, tie_break, pieces = private_name(), private_name(), pieces.drop("sequence_id", "offset")
-    numbered = lasting_table(pieces.withColumns({tie_break: F.xxhash64("*"), shard: F.monotonically_increasing_id()}))
+    # The other columns ride along in a struct, where their names can clash with nothing.
+    row = F.struct("*").alias("row")
+    boxed = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id().alias("serial"))
+    numbered = lasting_table(boxed)
     n_shards = max(1, math.ceil(numbered.count() / shard_pieces))
-    dealt = shuffle_by(numbered.withColumn(shard, F.pmod(F.xxhash64(shard), n_shards)), shard)
+    dealt = shuffle_by(numbered.select("row", F.pmod(F.xxhash64("serial"), n_shards).alias("shard")), "shard")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (number,), parts in groupby(group_parts(batches, [shard]), key=lambda part: part[0]):
+        for (shard,), parts in groupby(group_parts(batches, ["shard"]), key=lambda part: part[0]):
             packer = SumOfSquaresPacker(capacity)
-            for _, rows in parts:
-                sequences, offsets = np.array([packer.place(length) for length in rows["length"].to_pylist()]).T
-                rows = rows.drop_columns(shard).append_column("sequence_id", pa.array(sequences * n_shards + number))
-                yield rows.append_column("offset", pa.array(offsets))
-
-    schema = pieces.schema.toNullable().add("sequence_id", "long").add("offset", "long")
-    in_order = dealt.sortWithinPartitions(shard, F.ceil(F.log2(F.col("length") / capacity)).desc(), tie_break)
-    return in_order.drop(tie_break).mapInArrow(place, schema)
+            for _, part in parts:
+                sequences, offsets = np.array([*map(packer.place, part["row"].field("length").to_pylist())]).T
+                yield pa.record_batch({"row": part["row"], "sequence_id": sequences * n_shards + shard, "offset": offsets})
+
+    schema = dealt.select("row").schema.toNullable().add("sequence_id", "long").add("offset", "long")
+    size_class = F.ceil(F.log2(F.col("row.length") / capacity))
+    placed = dealt.sortWithinPartitions("shard", size_class.desc(), F.xxhash64("row")).mapInArrow(place, schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:
