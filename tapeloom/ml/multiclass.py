@@ -18,7 +18,9 @@ from tapeloom.ml.passes import Matrix, Moments, moments_by, squared_mahalanobis,
 from tapeloom.operators.reshape import distinct_levels
 
 MAX_CLASSES = 64
-_MAX_CODE_BITS = 255
+
+# The full code of this many classes has 2,047 bits, and each further class doubles it.
+MAX_FULL_CODE_CLASSES = 12
 
 
 def _best_class(features: Sequence[str], classes: Sequence[str], scores: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -82,8 +84,14 @@ class Committee:
     coefficients: Mapping[str, np.ndarray]
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0) -> Committee:
-        """Fit every distinct contest once, with ``penalty`` times half its squared slopes added to its log loss."""
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0, random_bits: int | None = None
+    ) -> Committee:
+        """Fit every distinct contest once, with ``penalty`` times half its squared slopes added to its log loss.
+
+        The code has one bit for every way to split the classes in two, unless ``random_bits`` asks for that many
+        random splits.
+        """
         classes = distinct_levels(train, label, MAX_CLASSES)
         if len(classes) < 2:
             return cls(features, classes, {}, {})
@@ -91,7 +99,7 @@ class Committee:
         contests = {
             "one_vs_rest": 2 * own - 1,
             "one_vs_one": np.array([one - other for one, other in combinations(own, 2)]),
-            "by_code": _code_bits(len(classes)),
+            "by_code": _code_bits(len(classes), random_bits),
         }
         distinct, model_of = np.unique(np.vstack(list(contests.values())), axis=0, return_inverse=True)
 
@@ -120,9 +128,10 @@ class Committee:
         return _best_class(self.features, self.classes, scores)
 
 
-def _code_bits(n_classes: int) -> np.ndarray:
-    """Every way to split the classes in two, or random ways once there are too many."""
-    if 2 ** (n_classes - 1) - 1 > _MAX_CODE_BITS:
-        halves = np.tile(np.arange(n_classes) % 2 * 2.0 - 1, (_MAX_CODE_BITS, 1))
+def _code_bits(n_classes: int, random_bits: int | None) -> np.ndarray:
+    if random_bits:
+        halves = np.tile(np.arange(n_classes) % 2 * 2.0 - 1, (random_bits, 1))
         return np.random.default_rng(0).permuted(halves, axis=1)
+    if n_classes > MAX_FULL_CODE_CLASSES:
+        raise ValueError(f"the full code of {n_classes} classes is too long to fit; choose a number of random_bits")
     return (np.arange(1, 2 ** (n_classes - 1))[:, None] >> np.arange(n_classes) & 1) * 2.0 - 1

@@ -107,25 +107,26 @@ class Themes:
     vectors: DataFrame
 
     @classmethod
-    def fit(cls, documents: DataFrame, n_themes: int, max_width: int = 2**17, steps: int = 20, seed: int = 0) -> Themes:
-        """Fit by online variational Bayes.
+    def fit(
+        cls, documents: DataFrame, n_themes: int, max_words: int = 2_000_000, steps: int = 20, seed: int = 0
+    ) -> Themes:
+        """Fit by variational Bayes, with a batch as large as the whole corpus in each of the ``steps``.
 
-        Tokens are numbered from the commonest. Beyond ``max_width`` rare ones share the upper half of the numbers,
-        which bounds the model without dropping a token.
+        Every token has its own weight in each theme. MLlib holds those weights in memory, so a vocabulary of more than
+        ``max_words`` is refused.
         """
         counts, n_documents = materialize(token_counts(documents).dropna(subset="token")), documents.count()
         usable = counts.groupBy("token").count().where(F.col("count").between(2, n_documents / 2))
         vocabulary = with_positions(usable, [F.desc("count"), "token"]).select("token", "position")
-        width = min(count_to_fit(vocabulary), max_width)
-        position, half = F.col("position"), max_width // 2
-        slot = F.when(position < max_width, position).otherwise(half + position % half).cast("string")
-        slots = F.flatten(F.collect_list(F.array_repeat(slot, F.col("n_uses").cast("int"))))
+        width = count_to_fit(vocabulary)
+        if width > max_words:
+            raise ValueError(f"the vocabulary has {width:,} tokens; raise max_words if such a model fits in memory")
+        slots = F.flatten(F.collect_list(F.array_repeat(F.col("position").cast("string"), F.col("n_uses").cast("int"))))
         bags = shuffle_by(attach(counts, vocabulary, ["token"]), "id").groupBy("id").agg(slots.alias("slots"))
         counter = CountVectorizerModel.from_vocabulary(np.arange(width).astype(str).tolist(), "slots", "features")
         vectors = counter.transform(bags).select("id", F.size("slots").alias("n_tokens"), "features")
         vectors = materialize(vectors.sortWithinPartitions("id"))
-        share = min(1.0, max(0.05, 2_000 / n_documents))
-        lda = LDA(k=n_themes, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed)
+        lda = LDA(k=n_themes, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
         return cls(lda.fit(vectors), vocabulary, vectors)
 
     def shares(self) -> DataFrame:

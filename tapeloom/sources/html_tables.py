@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+MAX_COLUMNS = 100_000_000
+
 _CELLS = "array<struct<table_no int, row_no int, first_col int, last_col int, is_header boolean, cell_text string>>"
 
 
@@ -49,7 +51,9 @@ class _CellCollector(HTMLParser):
                 self._start_cell(table, tag == "th", dict(attrs).get("colspan") or "")
 
     def _start_cell(self, table: _OpenTable, is_header: bool, colspan: str) -> None:
-        span = re.fullmatch(r"\s*0*([1-9][0-9]{0,5})\s*", colspan)
+        span = re.fullmatch(r"\s*0*([1-9][0-9]*)\s*", colspan)
+        if span and table.columns_used + float(span[1]) > MAX_COLUMNS:
+            raise ValueError(f"a cell with colspan {span[1][:20]} makes its row wider than {MAX_COLUMNS:,} columns")
         first_col = table.columns_used + 1
         table.columns_used += int(span[1]) if span else 1
         table.cell = {
@@ -93,7 +97,8 @@ def table_cells(pages: DataFrame, key: Sequence[str], html: str) -> DataFrame:
     """One row per table cell, with ``table_no``, ``row_no`` and ``col_no`` from 1 in document order.
 
     A cell that spans columns is repeated in each. Unclosed cells end at the next cell or row, and a nested table is a
-    table of its own. ``cell_text`` has entities decoded and white space collapsed.
+    table of its own. ``cell_text`` has entities decoded and white space collapsed. A span that makes a row wider
+    than ``MAX_COLUMNS`` fails the job.
     """
     cell_list = DataType.fromDDL(_CELLS)
     arrow_type = to_arrow_type(cell_list)
