@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tapeloom.operators.ordering import with_codes
 from tapeloom.sources.store import exists
+from tapeloom.workspace import hadoop_path
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if not urlparse(path).scheme:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+def _locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The place that Spark means by a path, which need not be a local disk even if the path names no scheme."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    address = file_system.resolvePath(location).toUri().toASCIIString()
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
 
 def write_corpus(posts: DataFrame, path: str) -> int:
@@ -28,8 +30,7 @@ def write_corpus(posts: DataFrame, path: str) -> int:
     """
     if exists(posts.sparkSession, path):
         raise FileExistsError(path)
-    file_system, root = _locate(path)
-    file_system.create_dir(root)
+    file_system, root = _locate(posts.sparkSession, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,32 @@ Fields = Mapping[str, str]
 
 
 def _parse(text: str) -> Column:
-    """The document under the key ``document``. Spark ignores text after a complete value, but not inside an object."""
-    return F.try_parse_json(F.concat(F.lit('{"document":'), F.col(text), F.lit(',"complete":true}')))
+    """The document under the key ``document``, or null unless the text is exactly one JSON value.
 
+    Spark ignores text after a complete value, but not inside an object. The key that has to follow the document is
+    derived from it, so that no text can close the object early and supply that key itself.
+    """
+    seal = F.md5(text)
+    wrapped = F.concat(F.lit('{"document":'), F.col(text), F.lit(',"'), seal, F.lit('":0}'))
+    is_one_value = F.json_object_keys(wrapped) == F.array(F.lit("document"), seal)
+    # Spark's variants refuse repeated keys. Only such rare documents go to Python, where the last value wins.
+    refused = F.when(is_one_value & F.try_parse_json(wrapped).isNull(), wrapped)
+    return F.when(is_one_value, F.try_parse_json(F.coalesce(F.arrow_udf(_rewrite, "string")(refused), wrapped)))
+
+
+def _rewrite(documents: pa.Array) -> pa.Array:
+    def rewrite(document: str) -> str | None:
+        try:
+            return json.dumps(json.loads(document))
+        except (ValueError, RecursionError):
+            return None
 
-def _is_complete(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, "$.complete", "boolean").isNotNull()
+    return pa.array([document and rewrite(document) for document in documents.to_pylist()], pa.string())
 
 
 def malformed(frame: DataFrame, text: str) -> DataFrame:
     """The rows whose text is neither null nor one valid JSON value."""
-    return frame.where(F.col(text).isNotNull() & ~_is_complete(_parse(text)))
+    return frame.where(F.col(text).isNotNull() & _parse(text).isNull())
 
 
 def _field(source: str, root: str, path: str, kind: str) -> Column:
@@ -52,7 +69,7 @@ def flatten_records(
     records = F.try_variant_get("_parsed", f"$.document.{record_path}", "array<variant>")
     shared = documents.select(
         *key,
-        F.when(_is_complete(F.col("_parsed")), records).alias("_records"),
+        records.alias("_records"),
         F.struct(*[_field("_parsed", "$.document", path, kind) for path, kind in meta.items()]).alias("_meta"),
     )
     # The outer form keeps Spark from adding a filter on the list's size, which would parse each document again.

@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tapeloom.ml.text import Themes, token_counts
 from tapeloom.plans import posts
+from tapeloom.sources.nested_json import flatten_records, malformed
 from tests.support import assert_same_rows, column, in_pandas, read, write_tables
 
 
@@ -90,8 +92,19 @@ def test_themes_recover_the_moderators_topics(spark, medium, tmp_path):
     assert len(pd.read_parquet(tmp_path / "themes")) == 100
 
 
-def test_a_vocabulary_wider_than_the_model_loses_no_token(table):
-    texts = [(no, f"w{no // 2} w{no // 2} everywhere once{no}") for no in range(40)]
-    themes = Themes.fit(table(texts, "id int, text string"), n_themes=2, max_width=8, steps=2)
-    assert themes.model.vocabSize() == 8
+def test_every_token_has_its_own_weight_and_every_step_the_whole_corpus(table):
+    texts = table([(no, f"w{no // 2} w{no // 2} everywhere once{no}") for no in range(40)], "id int, text string")
+    themes = Themes.fit(texts, n_themes=2, steps=2)
+    assert (themes.model.vocabSize(), themes.model.getSubsamplingRate()) == (20, 1.0)
     assert column(themes.shares(), "n_tokens") == [2] * 40
+    with pytest.raises(ValueError, match="the vocabulary has 20 tokens"):
+        Themes.fit(texts, n_themes=2, max_words=19)
+
+
+def test_json_may_repeat_a_key_but_not_go_on_after_its_end(table):
+    texts = ['{"mentions":[{"symbol":"A"}]},"x":1', '{"mentions":[{"symbol":"A"}]},"complete":true}', "", "{'t':1}"]
+    texts += ['{"mentions":[{"symbol":"B"}],"t":1,"t":2}', '{"mentions":[{"symbol":"X","symbol":"C"}]}', "null", None]
+    rows = table(list(enumerate(texts)), "id int, meta string")
+    found = flatten_records(rows, ["id"], "meta", "mentions", {"symbol": "string"}, {"t": "bigint"})
+    assert_same_rows(found, [(4, 1, "B", 2), (5, 1, "C", None)])
+    assert column(malformed(rows, "meta"), "id") == [0, 1, 2, 3]
