@@ -1,9 +1,9 @@
 """Exponentially weighted means, variances and correlations, made of ordinary window sums.
 
 A running sum of ``x * 2^(t / half_life)`` would overflow after a thousand half-lives. So each series is cut into
-blocks of a few hundred half-lives, with exponents counted from the block's end, and every row adds the decayed total
-of the block before its own. Anything older weighs less than ``2^-200``. Block lengths are powers of two, so the blocks
-of different half-lives nest and all windows share one sort.
+blocks of a few hundred half-lives, with exponents counted from the block's end, and every row adds the decayed totals
+of all earlier blocks whose weight a double can still tell from zero. Block lengths are powers of two, so the blocks of
+different half-lives nest and all windows share one sort.
 
 Spreads are sums of Welford's increments rather than differences of raw moments, and so stay accurate for a series
 that barely moves.
@@ -19,13 +19,16 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import ratio
+from tapeloom.functions.numeric import ratio, total
 from tapeloom.operators.series import Series
 from tapeloom.workspace import computed_once
 
-REMEMBERED_HALF_LIVES = 200
+HALF_LIVES_PER_BLOCK = 200
 _MOST_HALF_LIVES_PER_BLOCK = 820
 
+# After this many halvings a weight is zero in double precision.
+_HALF_LIVES_TO_ZERO = 1075
+
 # Named values, each with the half-life at which it decays.
 Terms = Mapping[str, tuple[Column, float]]
 
@@ -65,25 +68,36 @@ def with_exponential(
     """Add exponentially weighted statistics of all rows through the current one.
 
     Half-lives are in ticks of ``clock``. By default it counts rows, so null rows age the others. Pass a running
-    count of the values to skip nulls, or a time to decay by elapsed time. With ``recursive`` the first value stands
-    for an endless past, which on a gap-free clock gives ``mean = (1 - alpha) * previous mean + alpha * x``.
+    count of the values to skip nulls, or a time to decay by elapsed time. A row without a value repeats the statistic,
+    however long the gap.
+
+    With ``recursive`` the first value stands for an endless past, and a value ``g`` ticks after the one before turns
+    the mean ``m`` into ``(d^g * m + (1 - d) * x) / (d^g + 1 - d)``, where ``d`` is the decay per tick.
     """
     sources = dict.fromkeys((wanted.x, wanted.y or wanted.x, wanted.half_life) for wanted in statistics.values())
     moments = {source: _Moments(f"_ew{no}", *source) for no, source in enumerate(sources)}
-    per_row = {each.name: each.row_weight(series, recursive) for each in moments.values()}
-    results = {}
+    per_row, results = {"_tick": series.row_number() if clock is None else clock}, {}
     for name, wanted in statistics.items():
         source = moments[wanted.x, wanted.y or wanted.x, wanted.half_life]
-        results[name] = source.statistic(wanted)
+        result = source.statistic(wanted)
         if min_periods > 1:
             per_row[f"{source.name}_seen"] = source.rows_seen(series)
-            results[name] = F.when(F.col(f"{source.name}_seen") >= min_periods, results[name])
-
-    weighted = frame.withColumns(per_row)
-    levels = {name: term for each in moments.values() for name, term in each.levels.items()}
-    spreads = {name: term for each in moments.values() for name, term in each.spreads.items()}
-    summed = with_decayed_sums(weighted, series, series.row_number() if clock is None else clock, levels, spreads)
-    return computed_once(summed, results).select(*frame.columns, *results)
+            result = F.when(F.col(f"{source.name}_seen") >= min_periods, result)
+        results[name] = F.when(source.is_known, F.struct(result.alias("value")))
+
+    summed, tick = frame.withColumns(per_row), F.col("_tick")
+    if recursive:
+        for each in moments.values():
+            weight, ageing = each.recursive_step(series, tick)
+            summed = summed.withColumns({each.name: weight, "_ageing": ageing})
+            summed = with_decayed_sums(summed, series, series.cumulative(F.sum, "_ageing"), each.levels, each.spreads)
+    else:
+        levels = {name: term for each in moments.values() for name, term in each.levels.items()}
+        spreads = {name: term for each in moments.values() for name, term in each.spreads.items()}
+        weights = {each.name: each.is_known.cast("double") for each in moments.values()}
+        summed = with_decayed_sums(summed.withColumns(weights), series, tick, levels, spreads)
+    held = [series.forward_fill(name)["value"].alias(name) for name in results]
+    return computed_once(summed, results).select(*frame.columns, *held)
 
 
 class _Moments:
@@ -101,11 +115,13 @@ class _Moments:
     def rows_seen(self, series: Series) -> Column:
         return F.count_if(self.is_known).over(series.expanding().window)
 
-    def row_weight(self, series: Series, recursive: bool) -> Column:
-        weight = self.is_known.cast("double")
-        if not recursive:
-            return weight
-        return F.when(self.rows_seen(series) == 1, weight / (1 - 0.5 ** (1 / self.half_life))).otherwise(weight)
+    def recursive_step(self, series: Series, tick: Column) -> tuple[Column, Column]:
+        """A row's share of the recursive mean, and the ticks in which the past would decay to the remaining share."""
+        gap = (tick - F.last(F.when(self.is_known, tick), ignorenulls=True).over(series.earlier)).cast("double")
+        alpha = -math.expm1(-math.log(2) / self.half_life)
+        whole = _decay(gap, self.half_life) + alpha
+        weight, ageing = F.coalesce(alpha / whole, F.lit(1.0)), gap + self.half_life * F.log2(whole)
+        return _or_zero(F.when(self.is_known, weight)), _or_zero(F.when(self.is_known, ageing))
 
     def statistic(self, wanted: Decayed) -> Column:
         if wanted.statistic == "mean":
@@ -142,7 +158,7 @@ def with_decayed_sums(frame: DataFrame, series: Series, clock: Column, *passes:
     blocks = _Blocks(series, {half_life for terms in passes for _, half_life in terms.values()})
     summed = blocks.label(frame.withColumn("_clock", clock.cast("double")))
     for terms in filter(None, passes):
-        summed = blocks.add_previous_block(blocks.sum_within(summed, terms), terms)
+        summed = blocks.add_earlier_blocks(blocks.sum_within(summed, terms), terms)
     return summed.select(*frame.columns, *[name for terms in passes for name in terms])
 
 
@@ -178,19 +194,25 @@ class _Blocks:
             sums[f"{block}_ends"] = self.within[block].shift(block, -1).isNull()
         return frame.withColumns(own).withColumns(sums)
 
-    def add_previous_block(self, frame: DataFrame, terms: Terms) -> DataFrame:
-        """Add the total of the last finished block, and weigh both parts at the row's own time."""
-        carried, totals = {}, {}
-        for name, (_, half_life) in terms.items():
-            block = self.block_of[half_life]
-            carried[f"{name}_carry"] = self._at_previous_end(block, F.col(name) + F.col(f"{name}_own"))
-            carried[f"{block}_previous"] = self._at_previous_end(block, F.col(block))
-            carry = F.col(f"{name}_carry") * _decay(self._since_end(f"{block}_previous", half_life), half_life)
-            totals[name] = F.col(name) / F.col(self.scale_of[half_life]) + _or_zero(carry)
-        return frame.withColumns(carried).withColumns(totals)
-
-    def _at_previous_end(self, block: str, value: Column) -> Column:
-        return F.last(F.when(F.col(f"{block}_ends"), value), ignorenulls=True).over(self.whole_series.earlier)
+    def add_earlier_blocks(self, frame: DataFrame, terms: Terms) -> DataFrame:
+        """Add the totals that the last rows of the finished blocks hold, and weigh all parts at the row's own time."""
+        summaries, earlier, totals = {}, {}, {}
+        for block in dict.fromkeys(self.block_of[half_life] for _, half_life in terms.values()):
+            own = {name: half_life for name, (_, half_life) in terms.items() if self.block_of[half_life] == block}
+            longest = max(own.values())
+            end = ((F.col(block) + 1) * self.lengths[longest]).alias("_end")
+            sums = [(F.col(name) + F.col(f"{name}_own")).alias(name) for name in own]
+            summaries[f"{block}_summary"] = F.when(F.col(f"{block}_ends"), F.struct(end, *sums))
+            steps = range(1, math.ceil(_HALF_LIVES_TO_ZERO * longest / self.lengths[longest]) + 1)
+            for step in steps:
+                back = F.call_function("lag", F.col(f"{block}_summary"), F.lit(step), F.lit(None), F.lit(True))
+                earlier[f"{block}_back{step}"] = back.over(self.whole_series.window)
+            for name, half_life in own.items():
+                pasts = (F.col(f"{block}_back{step}") for step in steps)
+                decayed = (past[name] * _decay(F.col("_clock") - past["_end"], half_life) for past in pasts)
+                carry = total(map(_or_zero, decayed))
+                totals[name] = F.col(name) / F.col(self.scale_of[half_life]) + carry
+        return frame.withColumns(summaries).withColumns(earlier).withColumns(totals).drop(*summaries, *earlier)
 
     def _since_end(self, block_number: str, half_life: float) -> Column:
         return F.col("_clock") - (F.col(block_number) + 1) * self.lengths[half_life]
@@ -211,6 +233,6 @@ def _block_lengths(half_lives: Iterable[float]) -> dict[float, float]:
         if half_life <= 0:
             raise ValueError("a half-life must be positive")
         if length > _MOST_HALF_LIVES_PER_BLOCK * half_life:
-            length = 2.0 ** math.ceil(math.log2(REMEMBERED_HALF_LIVES * half_life))
+            length = 2.0 ** math.ceil(math.log2(HALF_LIVES_PER_BLOCK * half_life))
         lengths[half_life] = length
     return lengths

@@ -98,6 +98,24 @@ class Series:
         """The row's place in its series, from 1."""
         return F.row_number().over(self.window)
 
+    def position(self, from_end: bool = False) -> Column:
+        """The row's place from 0, counted from the first row of its series or back from the last."""
+        return (F.count("*").over(self.whole) - self.row_number()).cast("int") if from_end else self.row_number() - 1
+
+    def nth(self, value: Operand, position: int) -> Column:
+        """The value, null or not, at a position of the series. Negative positions count from the end."""
+        is_there = self.position(from_end=position < 0) == max(position, ~position)
+        return F.first(F.when(is_there, as_column(value)), ignorenulls=True).over(self.whole)
+
+    def slice(self, frame: DataFrame, start: int = 0, stop: int | None = None) -> DataFrame:
+        """Each series' rows from position ``start`` to before ``stop``. Negative positions count from the end."""
+
+        def has_reached(position: int) -> Column:
+            return self.position(from_end=True) <= ~position if position < 0 else self.position() >= position
+
+        is_inside = has_reached(start) if stop is None else has_reached(start) & ~has_reached(stop)
+        return frame.withColumn("_inside", is_inside).where("_inside").drop("_inside")
+
     def shift(self, value: Operand, periods: int = 1, fill: float | None = None) -> Column:
         """The value ``periods`` rows earlier, or later if negative."""
         return F.lag(value, periods, fill).over(self.window)
@@ -178,23 +196,28 @@ def _reach(limit: int | None) -> int:
 
 DAILY = Series(by=("symbol",), order_by=("trade_date",))
 
+# A table with one row per date.
+CALENDAR = Series(by=(), order_by=("trade_date",))
+
 
 def in_overlapping_chunks(
     frame: DataFrame,
     order_by: Sequence[str],
-    memory: int,
+    memory: int | Callable[[DataFrame], int],
     compute: Callable[[DataFrame, Series], DataFrame],
     chunk_rows: int = 16_384,
 ) -> DataFrame:
     """Run a backward-looking computation down a whole table as one sequence, without one task seeing it all.
 
-    The sequence is cut into chunks, and each chunk is warmed up on copies of the ``memory`` rows before it.
-    ``compute`` sees the chunks as series and must pass their key columns through. The result is in sequence order.
+    The sequence is cut into chunks, and each chunk is warmed up on copies of the ``memory`` rows before it, a number
+    that a function may work out from the rows. ``compute`` sees the chunks as series and must pass their key columns
+    through. The result is in sequence order.
     """
+    numbered = with_positions(frame, order_by, name="_position")
+    memory = memory(numbered) if callable(memory) else memory
     chunk_rows = max(chunk_rows, memory)
     position = F.col("_position")
     home, last_served = (F.floor(place / chunk_rows) for place in (position, position + memory))
-    numbered = with_positions(frame, order_by, name="_position")
     chunks = numbered.withColumn("_chunk", F.explode(F.sequence(home, last_served)))
     chunks = chunks.repartitionByRange(shuffle_width(frame.sparkSession), "_chunk")
     computed = compute(chunks, Series(["_chunk"], ["_position"])).where(F.col("_chunk") == home)

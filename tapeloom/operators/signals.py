@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import all_finite, finite
-from tapeloom.operators.exponential import REMEMBERED_HALF_LIVES, Decayed, with_exponential
+from tapeloom.operators.exponential import Decayed, with_exponential
 from tapeloom.operators.prices import BAR_KEY
 from tapeloom.operators.series import DAILY, Series, in_overlapping_chunks
 
@@ -71,11 +71,11 @@ class SignalSettings:
             "slow_vol": ("std", self.slow_vol_half_life),
         }
 
-    @property
-    def memory(self) -> int:
-        """How many earlier rows can influence a row's features."""
+    def memory(self, largest_return: float) -> int:
+        """After how many rows even the largest return has faded below 2^-100, in the means and in the deviations."""
         longest = max(half_life for _, half_life in self.exponential_levels.values())
-        return max(math.ceil(REMEMBERED_HALF_LIVES * longest), self.band_window, self.band_std_window) + 1
+        half_lives = 2 * (100 + math.log2(max(largest_return, 1.0)))
+        return max(math.ceil(half_lives * longest), self.band_window, self.band_std_window) + 1
 
 
 DEFAULT_SETTINGS = SignalSettings()
@@ -137,8 +137,12 @@ def symbol_signals(returns: DataFrame, settings: SignalSettings = DEFAULT_SETTIN
 
 def pooled_signals(returns: DataFrame, settings: SignalSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Features over the whole market as one sequence, by date and then symbol, so that windows span symbols."""
+
+    def memory(rows: DataFrame) -> int:
+        return settings.memory(rows.agg(F.max(F.abs(finite("daily_return")))).first()[0] or 0.0)
+
     featured = in_overlapping_chunks(
-        returns, ["trade_date", "symbol"], settings.memory, lambda rows, chunks: with_features(rows, chunks, settings)
+        returns, ["trade_date", "symbol"], memory, lambda rows, chunks: with_features(rows, chunks, settings)
     )
     return featured.withColumn("target", label("daily_return", settings))
 

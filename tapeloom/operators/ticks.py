@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import as_column, whole_quotient
 from tapeloom.functions.temporal import epoch_micros, floor_time, micros
-from tapeloom.operators.exponential import REMEMBERED_HALF_LIVES, with_decayed_sums
+from tapeloom.operators.exponential import HALF_LIVES_PER_BLOCK, with_decayed_sums
 from tapeloom.operators.joins import stack
 from tapeloom.operators.ordering import Running, combine_parts, with_running
 from tapeloom.operators.series import Series
@@ -123,7 +123,7 @@ def with_time_decayed_mean(
 
     ``history`` is a cheaper source of the same rows, if there is one, for the pass that sums up each bucket.
     """
-    width = min(bucket, REMEMBERED_HALF_LIVES * half_life)
+    width = min(bucket, HALF_LIVES_PER_BLOCK * half_life)
 
     def weighted(rows: DataFrame) -> DataFrame:
         clock = F.col("_clock")

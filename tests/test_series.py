@@ -1,5 +1,7 @@
 """Row-ordered operators against pandas and against known values."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from tapeloom.operators import interpolation, smoothing, trends, user_functions
 from tapeloom.operators.exponential import Decayed, half_life_of, with_exponential
 from tapeloom.operators.series import Series, in_overlapping_chunks
+from tapeloom.operators.signals import pooled_signals
 from tests.support import assert_same_rows, column
 
 SERIES = Series(["key"], ["id"])
+RETURNS = "symbol string, trade_date date, daily_return double"
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +160,35 @@ def test_median_slopes_stay_exact_on_a_series_too_long_to_hold_all_pairs(table):
     i, j = np.triu_indices(1500, 1)
     found = trends.median_slope_trends(rows, SERIES, "id", "y").first()
     assert found.theil_slope == np.median((y[j] - y[i]) / (x[j] - x[i]))
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_an_exponential_mean_holds_through_a_gap_of_any_length(series_of, recursive):
+    values = [None, 1.0, 2.0, None, 4.0, *[None] * 700, 3.0, 5.0, *[None] * 3000]
+    found = with_exponential(series_of(values), SERIES, {"mean": Decayed("mean", 0.9, "x")}, recursive=recursive)
+    expected = pd.Series(values).ewm(halflife=0.9, adjust=not recursive).mean()
+    np.testing.assert_allclose(np.array(column(found, "mean"), dtype=float), expected, rtol=1e-10)
+
+
+def test_a_huge_value_counts_for_as_long_as_its_weight_lasts(series_of):
+    values = [1e100 if no == 250 else float(no % 3) for no in range(1100)]
+    found = with_exponential(series_of(values), SERIES, {name: Decayed(name, 1, "x") for name in ("mean", "std")})
+    for name in ("mean", "std"):
+        expected = pd.Series(values).ewm(halflife=1).agg(name)
+        np.testing.assert_allclose(np.array(column(found, name), dtype=float), expected, rtol=1e-9)
+
+
+def test_pooled_chunks_remember_a_huge_return_from_far_back(table):
+    returns = [1e60 if no == 14_000 else (no % 7 - 3) / 100 for no in range(17_000)]
+    rows = table([(f"S{no:05}", date(2020, 1, 1), x) for no, x in enumerate(returns)], RETURNS)
+    found = column(pooled_signals(rows), "slow_vol", "symbol")
+    np.testing.assert_allclose(found, pd.Series(returns).ewm(halflife=10).std()[19:], rtol=1e-9)
+
+
+@pytest.mark.parametrize(("start", "stop"), [(-2, None), (1, -1), (0, 2), (-9, 9)])
+def test_slices_and_nth_values_count_from_either_end(series_of, start, stop):
+    values = [None, 1.0, 2.0, 3.0, None]
+    rows = series_of(values).withColumns({f"at{no}": SERIES.nth("x", no - 6) for no in range(12)})
+    found = SERIES.slice(rows, start, stop).orderBy("id").collect()
+    assert [row.x for row in found] == values[start:stop]
+    assert list(found[0][3:]) == [None, *values, *values, None]
