@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import divide, is_positive
+from tapeloom.functions.numeric import divide, is_finite, is_positive
 from tapeloom.functions.temporal import parse_named_month_date
 from tapeloom.functions.text import is_blank, parse_decimal, parse_whole_number
 from tapeloom.operators.cleaning import latest_per_key
-from tapeloom.operators.series import DAILY
-from tapeloom.workspace import computed_once, shuffle_by
+from tapeloom.operators.series import CALENDAR, DAILY
+from tapeloom.workspace import computed_once, materialize, shuffle_by
 
 BAR_KEY = ["symbol", "trade_date"]
 BAR_PRICES = ["open_px", "high_px", "low_px", "close_px"]
@@ -69,6 +69,14 @@ def latest_closes(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines.select(*BAR_KEY, *LINE_KEY, "close_px"), BAR_KEY, LINE_KEY).drop(*LINE_KEY)
 
 
+def latest_closes_and_rejected(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`latest_closes` and :func:`rejected` from one pass, in which a rejected line is its own key."""
+    refusal = F.when(F.isnotnull("reject_reason"), F.struct(*LINE_KEY, "raw", "reject_reason")).alias("refusal")
+    lines = typed.select(*BAR_KEY, refusal, *LINE_KEY, "close_px")
+    kept = materialize(latest_per_key(lines, [*BAR_KEY, "refusal"], LINE_KEY).drop(*LINE_KEY))
+    return kept.where(F.isnull("refusal")).drop("refusal"), rejected(kept.select("refusal.*"))
+
+
 def close_returns(bars: DataFrame) -> DataFrame:
     """Each bar's ``daily_return``. A missing close repeats the one before, and a rise from zero is infinite."""
     before = F.last("close_px", ignorenulls=True).over(DAILY.earlier)
@@ -78,6 +86,21 @@ def close_returns(bars: DataFrame) -> DataFrame:
     return returns.where(F.isnotnull("daily_return"))
 
 
+def daily_breadth(returns: DataFrame, move_threshold: float) -> DataFrame:
+    """Per day: how many of the finite returns rose, fell, stayed and exceeded the threshold, and their mean.
+
+    ``advance_line`` is the running sum of risers less fallers, over a table that the calendar bounds.
+    """
+    change = F.col("daily_return")
+    counts = {"n_up": change > 0, "n_down": change < 0, "n_flat": change == 0, "n_movers": change > move_threshold}
+    days = returns.where(is_finite(change)).groupBy("trade_date").agg(
+        F.count("*").alias("n_symbols"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+        F.avg(change).alias("mean_return"),
+    )
+    return days.withColumn("advance_line", CALENDAR.cumulative(F.sum, F.col("n_up") - F.col("n_down")))
+
+
 def with_index_close(bars: DataFrame, market_days: DataFrame) -> DataFrame:
     """The bars with a positive close on days with a positive ``index_close``.
 

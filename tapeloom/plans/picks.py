@@ -21,13 +21,13 @@ from tapeloom.ml.estimators import random_forest, with_forecast
 from tapeloom.ml.training_sets import MOVES, TRAIN_SHARE, ModelTable, next_day_table, same_day_table
 from tapeloom.operators.cleaning import latest_per_key
 from tapeloom.operators.picks import (
-    daily_messages,
     first_positive_forecasts,
     likeliest_movers,
     message_parts,
     positive_forecasts,
+    whole_messages,
 )
-from tapeloom.operators.prices import accepted, close_returns, latest_closes, rejected, type_lines
+from tapeloom.operators.prices import close_returns, latest_closes_and_rejected, type_lines
 from tapeloom.operators.signals import DEFAULT_SETTINGS, SignalSettings
 from tapeloom.sources.price_files import read_price_lines
 from tapeloom.sources.store import exists, read_table, replace_partition, replace_partitions
@@ -145,12 +145,11 @@ def _store(rows: DataFrame, table: str, run_date: date) -> DataFrame:
 
 def _take_in(lines: DataFrame, output: str) -> tuple[DataFrame, date]:
     """The daily returns and the run date. Unusable lines go to the quarantine."""
-    typed = type_lines(lines)
-    closes = materialize(latest_closes(accepted(typed)))
+    closes, unusable = latest_closes_and_rejected(type_lines(lines))
     run_date = closes.agg(F.max("trade_date")).first()[0]
     if run_date is None:
         raise TooFewRows("there is no usable price line in the input")
-    _store(rejected(typed), f"{output}/quarantine", run_date)
+    _store(unusable, f"{output}/quarantine", run_date)
     return close_returns(closes), run_date
 
 
@@ -190,11 +189,13 @@ def dated_split_picks_job(spark: SparkSession, data_dir: str, output: str | None
 def store_digest(calls: DataFrame, output: str) -> DataFrame:
     """Store and return each desk's message for the dates of some calls, beside its picks. Other dates stay as they are.
 
-    A pick is a desk's latest call on a symbol and day, if that gives a move better than even chances.
+    A pick is a desk's latest call on a symbol and day, if that gives a move better than even chances. A long message
+    is stored in several parts.
     """
     latest = materialize(latest_per_key(calls.drop("target_px"), ["desk", "trade_date", "symbol"], ["call_id"]))
     is_pick = (F.col("prob_up") > 0.5) & (F.col("prob_up") <= 1)
-    picks, digest = latest.where(is_pick), daily_messages(latest, ["desk", "trade_date"], is_pick=is_pick)
+    picks, lists = latest.where(is_pick), latest.select("desk", "trade_date").distinct()
+    digest = materialize(message_parts(picks, ["symbol"], lists=lists))
     *_, quiet_days = run_concurrently(
         calls.sparkSession,
         lambda: replace_partitions(picks, f"{output}/picks", ["trade_date"]),
@@ -204,7 +205,7 @@ def store_digest(calls: DataFrame, output: str) -> DataFrame:
     for day, _ in quiet_days:
         if exists(calls.sparkSession, f"{output}/picks/trade_date={day}"):
             replace_partition(picks.drop("trade_date").limit(0), f"{output}/picks", "trade_date", day)
-    return digest
+    return whole_messages(digest, lists.columns)
 
 
 def picks_digest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tapeloom.operators.prices import LINE_KEY, RAW_FIELDS
+from tapeloom.sources.store import literal_path
 from tapeloom.sources.tables import SCHEMAS
 from tapeloom.sources.text_files import EXACT_TEXT
-from tapeloom.workspace import broadcast_if_small, materialize, shuffle_width, spread
+from tapeloom.workspace import materialize, pinned, shuffle_width, spread
 
 # The columns that a price file must have, in their usual order.
 HEADER = ["Symbol", "Date", "Open", "High", "Low", "Close", "Volume"]
 
+_BLOCK_KEY = ["_part", "_block", "_whole"]
+_MAX_BROADCAST_BLOCKS = 200_000
+
+# Some complete fields, and then a quote that is not closed.
+_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 def read_price_lines(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
     """Raw price lines from a ``.parquet`` table of them, or from a CSV file or folder.
@@ -29,42 +39,88 @@ def read_price_lines(spark: SparkSession, path: str, date_format: str | None = N
     return lines.withColumn("date_text", F.coalesce(rewritten, "date_text"))
 
 
-def read_price_files(spark: SparkSession, path: str, max_columns: int = 16, multiline: bool = False) -> DataFrame:
+def read_price_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read price files as numbered raw lines, headers included and blank lines skipped.
 
-    Columns are found by name in each file's own header, in any order and among others. A delivery is one file, or a
-    ``file_name=<name>`` folder of parts that are numbered through in name order. Large files are read by many tasks
-    unless ``multiline`` allows line breaks inside quotes.
+    Columns are found by name in each file's own header, in any order and among any number of others. A delivery is one
+    file, or a ``file_name=<name>`` folder of parts that are numbered through in name order.
+
+    A first pass notes each block's size and first line. Files are split over many tasks, except those in which that
+    pass finds a line break inside quotes.
     """
-    places = [f"field_{place}" for place in range(max_columns)]
-    reader = spark.read.schema(
-        ", ".join(f"{name} string" for name in places)
-    ).options(**EXACT_TEXT, multiLine=multiline)
-    files = reader.csv(path)
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    rows = materialize(
-        files.select(
-            (F.col("file_name").cast("string") if "file_name" in files.columns else own_name).alias("file_name"),
-            F.col("_metadata.file_path").alias("_part"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-            F.array(*places).alias("_fields"),
-        )
-    )
-    blocks = materialize(_describe_blocks(rows))
+    line = F.col("value")
+    text = spark.read.option("recursiveFileLookup", True).text(paths).where(line.rlike(r"[^\x00-\x20]"))
+    lines = _with_origin(text, line)
+    has_odd_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    quoting = {"_odd": F.count_if(has_odd_quotes), "_open": F.bool_or(has_odd_quotes & line.rlike(_ENDS_INSIDE_QUOTES))}
+    blocks, part = _blocks(lines, "value", quoting), Window.partitionBy("_part")
+    breaks_lines = F.bool_or("_open").over(part) & (F.sum("_odd").over(part) > 1)
+    blocks = materialize(blocks.withColumn("_whole", breaks_lines).drop(*quoting))
+
+    is_header = F.col("_block") == F.min("_block").over(part)
+    headers = blocks.withColumn("_width", F.when(is_header, _most_fields(line)))
+    whole_files = F.collect_set(F.when(F.col("_whole"), _url_decoded("_part")))
+    width, whole_paths, n_blocks = headers.agg(F.max("_width"), whole_files, F.count("*")).first()
+    fields = _split_line(line, width or 1)
+    rows, blocks = (table.withColumn("_fields", fields).drop("value") for table in (lines, blocks.where("not _whole")))
+    rows = rows.withColumn("_whole", F.lit(False))
+    if whole_paths:
+        records = _read_whole(spark, whole_paths)
+        rows = rows.unionByName(records.withColumn("_whole", F.lit(True)))
+        blocks = blocks.unionByName(materialize(_blocks(records, "_fields", {})).withColumn("_whole", F.lit(True)))
+
+    blocks = _describe_blocks(blocks)
     _require_columns(blocks)
-    fields = [F.get("_fields", F.col("_places")[no]).alias(name) for no, name in enumerate(RAW_FIELDS)]
-    line_no = (F.col("_serial") + F.col("_shift")).alias("line_no")
-    described = rows.join(broadcast_if_small(blocks), ["file_name", "_part", "_block"])
-    return described.select("file_name", line_no, *fields)
-
-
-def _describe_blocks(rows: DataFrame) -> DataFrame:
-    """Per block of a file: what turns its serial numbers into line numbers, and where the header puts each column."""
-    blocks = rows.groupBy("file_name", "_part", "_block").agg(
-        F.min("_serial").alias("_serial"), F.count("*").alias("_rows")
-    )
-    blocks = broadcast_if_small(materialize(blocks)).join(rows.select("_serial", "_fields"), "_serial")
+    described = rows.join(F.broadcast(blocks) if n_blocks <= _MAX_BROADCAST_BLOCKS else blocks, _BLOCK_KEY)
+    columns = [F.get("_fields", F.col("_places")[no]) for no in range(len(RAW_FIELDS))]
+    raw = [F.nullif(column, F.lit("")).alias(name) for column, name in zip(columns, RAW_FIELDS, strict=True)]
+    return described.select("file_name", (F.col("_serial") + F.col("_shift")).alias("line_no"), *raw)
+
+
+def _with_origin(scan: DataFrame, content: Column) -> DataFrame:
+    origin = [F.col("_metadata.file_path").alias("_part"), F.col("_metadata.file_block_start").alias("_block")]
+    return pinned(scan.select(*origin, F.monotonically_increasing_id().alias("_serial"), content))
+
+
+def _blocks(rows: DataFrame, content: str, more: Mapping[str, Column]) -> DataFrame:
+    """Per block of a file: its first serial number, its first row's content, its number of rows, and ``more``."""
+    summary = {"_serial": F.min("_serial"), content: F.min_by(content, "_serial"), "_rows": F.count("*"), **more}
+    return rows.groupBy("_part", "_block").agg(*[value.alias(name) for name, value in summary.items()])
+
+
+def _most_fields(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(",")) + 1
+
+
+def _text_columns(width: int) -> StructType:
+    return StructType([StructField(f"field_{place}", StringType()) for place in range(width)])
+
+
+def _split_line(line: Column, width: int) -> Column:
+    """A line's fields. Only a line with quotes needs the CSV parser."""
+    schema = _text_columns(width)
+    record = F.from_csv(line, schema.toDDL(), {name: str(value) for name, value in EXACT_TEXT.items()})
+    parsed = F.transform(F.array(record), lambda fields: F.array(*[fields[name] for name in schema.names]))[0]
+    return F.when(line.contains('"'), parsed).otherwise(F.split(line, ","))
+
+
+def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The records of files that have line breaks inside quotes, each read by one task."""
+    patterns = [literal_path(path) for path in paths]
+    width = spark.read.text(patterns).agg(F.max(_most_fields(F.col("value")))).first()[0]
+    records = spark.read.schema(_text_columns(width)).options(**EXACT_TEXT, multiLine=True).csv(patterns)
+    return _with_origin(records, F.array(*records.columns).alias("_fields"))
+
+
+def _url_decoded(text: Column | str) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _describe_blocks(blocks: DataFrame) -> DataFrame:
+    """Per block: its delivery, what turns its serial numbers into line numbers, and each column's place."""
+    path = _url_decoded("_part")
+    folder_name = _url_decoded(F.nullif(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1), F.lit("")))
+    blocks = blocks.withColumn("file_name", F.coalesce(folder_name, F.substring_index(path, "/", -1)))
     in_delivery = Window.partitionBy("file_name").orderBy("_part", "_block")
     first_line = F.first("_fields").over(Window.partitionBy("file_name", "_part").orderBy("_block"))
     shift = F.sum("_rows").over(in_delivery) - F.col("_rows") - F.col("_serial") + 1
@@ -72,7 +128,7 @@ def _describe_blocks(rows: DataFrame) -> DataFrame:
     def place_of(name: str) -> Column:
         return (F.array_position(F.transform("_header", lambda field: F.trim(field)), name) - 1).cast("int")
 
-    described = blocks.select("file_name", "_part", "_block", shift.alias("_shift"), first_line.alias("_header"))
+    described = blocks.select("file_name", *_BLOCK_KEY, shift.alias("_shift"), first_line.alias("_header"))
     return described.withColumn("_places", F.array(*map(place_of, HEADER))).drop("_header")
 
 
@@ -83,9 +139,12 @@ def _require_columns(blocks: DataFrame) -> None:
         raise ValueError(f"price file {lacking.file_name} has no column {', '.join(absent)}")
 
 
-def write_price_files(lines: DataFrame, path: str) -> None:
-    """Write raw lines as one folder of CSV parts per delivery. A large delivery is split over many tasks."""
+def write_price_files(lines: DataFrame, path: str, one_file_each: bool = False) -> None:
+    """Write raw lines as one folder of CSV parts per delivery.
+
+    A large delivery is split over many tasks, unless it has to arrive somewhere whole, as ``one_file_each``.
+    """
     columns = [F.col(field).alias(name) for field, name in zip(RAW_FIELDS, HEADER, strict=True)]
-    tasks = shuffle_width(lines.sparkSession)
-    ordered = lines.repartitionByRange(tasks, *LINE_KEY).sortWithinPartitions(*LINE_KEY).select("file_name", *columns)
+    dealt = lines.repartitionByRange(shuffle_width(lines.sparkSession), *(LINE_KEY[:1] if one_file_each else LINE_KEY))
+    ordered = dealt.sortWithinPartitions(*LINE_KEY).select("file_name", *columns)
     ordered.write.options(**EXACT_TEXT, header=True).partitionBy("file_name").csv(path)

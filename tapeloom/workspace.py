@@ -66,6 +66,12 @@ def materialize_in_loop(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def pinned(scan: DataFrame) -> DataFrame:
+    """Fix how a scan is split into tasks, without storing it. Every pass then sees the same blocks and row numbers."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as its Java object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
