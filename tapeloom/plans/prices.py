@@ -27,7 +27,7 @@ from tapeloom.operators.prices import (
 )
 from tapeloom.operators.resample import cadence, fill_empty_buckets
 from tapeloom.sources.price_files import read_price_lines
-from tapeloom.sources.store import MonthlyTable, months_of, read_table
+from tapeloom.sources.store import MonthlyTable, read_table
 from tapeloom.sources.tables import SCHEMAS, load, table_path
 from tapeloom.workspace import materialize, scratch_path
 
@@ -76,7 +76,7 @@ def archive_table(spark: SparkSession, path: str) -> MonthlyTable:
 def merge_into_archive(archive: MonthlyTable, bars: DataFrame) -> None:
     """Patch new bars into the archive cell by cell, rewriting only their months. A missing value erases nothing."""
     update = materialize(bars.select(*BAR_KEY, *BAR_VALUES))
-    archive.rewrite(months_of(update), lambda stored: patch(stored.drop("action"), update, BAR_KEY))
+    archive.rewrite(archive.parts_of(update), lambda stored: patch(stored.drop("action"), update, BAR_KEY))
 
 
 def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,12 @@
-SELECT symbol, trade_date, open_px, high_px, low_px, close_px, volume, file_name, line_no,
-    count(*) OVER (PARTITION BY symbol, trade_date) AS n_lines
-FROM {price_file_ingest}
-WHERE reject_reason IS NULL
-QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY file_name DESC, line_no DESC) = 1
+WITH numbered AS (
+    SELECT symbol, trade_date, close_px, volume,
+        (row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1)::INT AS bar_no,
+        (row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) - 1)::INT AS bars_back
+    FROM {consolidated_bars}
+)
+SELECT own.symbol, own.trade_date, own.bar_no, own.bars_back, own.close_px, own.volume,
+    earliest.close_px AS first_close, month_ago.close_px AS month_ago_close
+FROM numbered own
+JOIN numbered earliest ON earliest.symbol = own.symbol AND earliest.bar_no = 0
+LEFT JOIN numbered month_ago ON month_ago.symbol = own.symbol AND month_ago.bars_back = 20
+WHERE own.bars_back < 5

@@ -3,7 +3,7 @@ WITH merged AS (
         coalesce(u.low_px, s.low_px) AS low_px, coalesce(u.close_px, s.close_px) AS close_px,
         coalesce(u.volume, s.volume) AS volume,
         s.symbol IS NULL AS is_new, (s.open_px, s.high_px, s.low_px, s.close_px, s.volume) AS was
-    FROM {stored_bars} s FULL JOIN {latest_bars} u USING (symbol, trade_date)
+    FROM {stored_bars} s FULL JOIN {consolidated_bars} u USING (symbol, trade_date)
 )
 SELECT * EXCLUDE (is_new, was),
     CASE WHEN is_new THEN 'inserted'

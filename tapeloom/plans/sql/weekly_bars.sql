@@ -1,4 +1,4 @@
-WITH days AS (SELECT *, trade_date + ((12 - isodow(trade_date)) % 7)::INT AS week_end FROM {latest_bars}),
+WITH days AS (SELECT *, trade_date + ((12 - isodow(trade_date)) % 7)::INT AS week_end FROM {consolidated_bars}),
 weeks AS (
     SELECT symbol, unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY))::DATE AS week_end
     FROM days GROUP BY symbol

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeloom.operators.cleaning import latest_per_key
 from tapeloom.operators.prices import BAR_KEY, LINE_KEY, accepted, close_returns, type_lines
 from tapeloom.operators.signals import DEFAULT_SETTINGS, FEATURES, SignalSettings, symbol_signals
-from tapeloom.sources.store import MonthlyTable, months_of, read_table
+from tapeloom.sources.store import MonthlyTable, Part, read_table
 from tapeloom.sources.tables import SCHEMAS
 from tapeloom.workspace import materialize
 
@@ -25,9 +25,14 @@ def bar_table(spark: SparkSession, path: str) -> MonthlyTable:
     return MonthlyTable(spark, path, BAR_SCHEMA)
 
 
-def upsert_bars(table: MonthlyTable, lines: DataFrame) -> None:
-    """Merge accepted lines into a bar table. The last line wins in any order, so repeating a merge is harmless."""
-    table.rewrite(months_of(lines), lambda stored: latest_per_key(stored.unionByName(lines), BAR_KEY, LINE_KEY))
+def upsert_bars(table: MonthlyTable, lines: DataFrame) -> list[Part]:
+    """Merge accepted lines into a bar table, and return the parts that they fell into.
+
+    The last line wins in any order, so repeating a merge is harmless.
+    """
+    parts = table.parts_of(lines)
+    table.rewrite(parts, lambda stored: latest_per_key(stored.unionByName(lines), BAR_KEY, LINE_KEY))
+    return parts
 
 
 @dataclass(frozen=True)
@@ -35,17 +40,19 @@ class SignalStore:
     """A signal table that is brought up to date one delivery at a time.
 
     Under ``path`` lie the ``bars``, the ``signals`` with the ``delivery`` that last wrote each row, and the
-    ``applied_files``.
+    ``applied_files``. Signals are kept by month and in ``n_buckets`` of symbols, so an old correction rewrites the
+    later months of its own bucket only. A store keeps the number of buckets that it began with.
     """
 
     spark: SparkSession
     path: str
     settings: SignalSettings = DEFAULT_SETTINGS
+    n_buckets: int = 8
 
     @property
     def signals(self) -> MonthlyTable:
         """The stored signal table."""
-        return MonthlyTable(self.spark, f"{self.path}/signals", f"{SIGNAL_SCHEMA}, delivery string")
+        return MonthlyTable(self.spark, f"{self.path}/signals", f"{SIGNAL_SCHEMA}, delivery string", self.n_buckets)
 
     def applied_files(self) -> DataFrame:
         """The price files that the table reflects."""
@@ -63,7 +70,7 @@ class SignalStore:
         upsert_bars(bars, update)
 
         changed = update.groupBy("symbol").agg(F.min("trade_date").alias("since"))
-        first_month = changed.agg(F.trunc(F.min("since"), "month")).first()[0]
+        first_months = {bucket: month for month, bucket in reversed(self.signals.parts_of(update))}
         is_stale = F.col("trade_date") >= F.col("since")
 
         def refresh(stored: DataFrame) -> DataFrame:
@@ -72,7 +79,8 @@ class SignalStore:
             kept = stored.join(changed, "symbol", "left").where(F.isnull("since") | ~is_stale)
             return kept.unionByName(rebuilt.join(changed, "symbol").where(is_stale)).drop("since")
 
-        if first_month:
-            self.signals.rewrite([month for month in bars.months() if month >= first_month], refresh)
+        months = [month for month, _ in bars.parts()]
+        stale = [(month, bucket) for bucket, first in first_months.items() for month in months if month >= first]
+        self.signals.rewrite(stale, refresh)
         files = fresh.select("file_name", F.lit(delivery).alias("delivery")).distinct()
         files.write.mode("append").parquet(f"{self.path}/applied_files")

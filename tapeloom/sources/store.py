@@ -5,17 +5,29 @@ They are ordinary folders of files that any Spark job can read. One job at a tim
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapeloom.functions.numeric import any_of
 from tapeloom.workspace import hadoop_path, shuffle_by, small_frame
 
+# The first day of a month, and a bucket of symbols.
+Part = tuple[date, int]
+
+
+def literal_path(path: str) -> str:
+    """Escape a file's path, which Spark's readers would otherwise take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on any file system that Spark can reach."""
@@ -70,66 +82,107 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A Parquet table in folders by the month of ``trade_date``, changed a few months at a time.
+    """A Parquet table in folders by the month of ``trade_date``, changed a few *parts* at a time.
 
-    Swapping folders isn't atomic, so a change is first written in full under ``_pending``. Whoever opens the table
-    after a stop finishes a complete change and ignores an incomplete one.
+    With ``n_buckets`` above 1, a month has that many folders by a hash of ``symbol``, so that a change to one symbol's
+    whole history leaves most of the table alone. A part is a month and a bucket.
+
+    Swapping folders isn't atomic, so a change is first written in full under ``_pending``. After a stop, readers see a
+    complete change there without writing anything, and the next writer finishes it. An incomplete one is ignored.
     """
 
     spark: SparkSession
     path: str
     schema: str
-
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
-        """The table, or only the given months of it."""
-        for change in list_folder(self.spark, f"{self.path}/_pending"):
-            folder = f"{self.path}/_pending/{change}"
-            if exists(self.spark, f"{folder}/_READY") and not exists(self.spark, f"{folder}/_PUBLISHED"):
-                self._publish(folder)
-        stored = read_table(self.spark, self.path, f"{self.schema}, month date")
-        return (stored if months is None else stored.where(F.col("month").isin(list(months)))).drop("month")
-
-    def rewrite(self, months: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some months by ``change(those rows)``, which must stay within those months."""
-        if not months:
+    n_buckets: int = 1
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The table, or only the given parts of it."""
+        rows = self._stored()
+        for folder in self._unfinished_changes():
+            rows = rows.where(~_is_in(self._parts_at_risk(folder))).union(self._with_parts(self._pending_rows(folder)))
+        return (rows if parts is None else rows.where(_is_in(parts))).drop("month", "bucket")
+
+    def rewrite(self, parts: Collection[Part], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some parts by ``change(those rows)``, which must stay within those parts."""
+        for folder in self._unfinished_changes():
+            self._publish(folder)
+        if not parts:
             return
-        rows = change(self.read(months))
-        at_risk = sorted(set(months) & set(self.months()))
-        if not at_risk:
+        rows = change(self.read(parts))
+        if set(parts).isdisjoint(self.parts()):
             self.write(rows)
             return
         folder = f"{self.path}/_pending/{uuid.uuid4().hex}"
         rows.write.parquet(folder)
-        for marker in [*(f"_month-{month}" for month in at_risk), "_READY"]:
-            self._mark(f"{folder}/{marker}")
+        self._mark(f"{folder}/_PARTS", " ".join(f"{month}/{bucket}" for month, bucket in parts))
+        self._mark(f"{folder}/_READY")
         self._publish(folder)
         file_system, own_folder = hadoop_path(self.spark, folder)
         file_system.delete(hadoop_path(self.spark, f"{folder}/_READY")[1], False)
         file_system.delete(own_folder, True)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the months that ``rows`` fall into by rows that don't depend on this table."""
-        replace_partitions(rows.withColumn("month", F.trunc("trade_date", "month")), self.path, ["month"])
-
-    def months(self) -> list[date]:
-        """The first days of the stored months."""
-        folders = [name for name in list_folder(self.spark, self.path) if name.startswith("month=")]
-        return [date.fromisoformat(name.removeprefix("month=")) for name in folders]
+        """Replace the parts that ``rows`` fall into by rows that don't depend on this table."""
+        folders = ["month", "bucket"] if self.n_buckets > 1 else ["month"]
+        replace_partitions(self._with_parts(rows).select(*rows.columns, *folders), self.path, folders)
+
+    def parts(self) -> list[Part]:
+        """The stored parts."""
+        return [
+            (month, int(bucket))
+            for month in map(date.fromisoformat, self._folder_values(self.path, "month"))
+            for bucket in (self._folder_values(f"{self.path}/month={month}", "bucket") if self.n_buckets > 1 else [0])
+        ]
+
+    def parts_of(self, rows: DataFrame) -> list[Part]:
+        """The parts that some rows fall into; the calendar and the buckets bound their number."""
+        return sorted(map(tuple, self._with_parts(rows).select("month", "bucket").distinct().collect()))
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash("symbol"), F.lit(self.n_buckets)) if self.n_buckets > 1 else F.lit(0)
+        return rows.withColumns({"month": F.trunc("trade_date", "month"), "bucket": bucket})
+
+    def _stored(self) -> DataFrame:
+        if self.n_buckets > 1:
+            return read_table(self.spark, self.path, f"{self.schema}, month date, bucket int")
+        return read_table(self.spark, self.path, f"{self.schema}, month date").withColumn("bucket", F.lit(0))
+
+    def _folder_values(self, path: str, column: str) -> list[str]:
+        return [name.partition("=")[2] for name in list_folder(self.spark, path) if name.startswith(f"{column}=")]
+
+    def _unfinished_changes(self) -> list[str]:
+        folders = [f"{self.path}/_pending/{change}" for change in list_folder(self.spark, f"{self.path}/_pending")]
+        ready = [folder for folder in folders if exists(self.spark, f"{folder}/_READY")]
+        return [folder for folder in ready if not exists(self.spark, f"{folder}/_PUBLISHED")]
+
+    def _pending_rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _parts_at_risk(self, folder: str) -> set[Part]:
+        file_system, location = hadoop_path(self.spark, f"{folder}/_PARTS")
+        with closing(file_system.open(location)) as file:
+            names = [name.split("/") for name in file.readAllBytes().decode().split()]
+        return {(date.fromisoformat(month), int(bucket)) for month, bucket in names}
 
     def _publish(self, folder: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(folder)
+        rows = self._pending_rows(folder)
         self.write(rows)
-        markers = [name for name in list_folder(self.spark, folder) if name.startswith("_month-")]
-        emptied = {date.fromisoformat(name.removeprefix("_month-")) for name in markers} - set(months_of(rows))
-        for month in emptied:
-            replace_partition(rows.limit(0), self.path, "month", month)
+        for month, bucket in self._parts_at_risk(folder).intersection(self.parts()).difference(self.parts_of(rows)):
+            if self.n_buckets > 1:
+                replace_partition(rows.limit(0), f"{self.path}/month={month}", "bucket", bucket)
+            else:
+                replace_partition(rows.limit(0), self.path, "month", month)
         self._mark(f"{folder}/_PUBLISHED")
 
-    def _mark(self, path: str) -> None:
+    def _mark(self, path: str, content: str = "") -> None:
         file_system, location = hadoop_path(self.spark, path)
-        file_system.createNewFile(location)
+        with closing(file_system.create(location)) as file:
+            file.write(content.encode())
 
 
-def months_of(rows: DataFrame) -> list[date]:
-    """The first days of the months in which rows have a ``trade_date``; the calendar bounds their number."""
-    return sorted(month for (month,) in rows.select(F.trunc("trade_date", "month")).distinct().collect())
+def _is_in(parts: Collection[Part]) -> Column:
+    months = defaultdict(list)
+    for month, bucket in parts:
+        months[bucket].append(month)
+    return any_of((F.col("bucket") == bucket) & F.col("month").isin(months[bucket]) for bucket in months)

@@ -18,6 +18,7 @@ from tapeloom.sources.html_tables import table_cells
 from tapeloom.sources.price_files import read_price_files, read_price_lines, write_price_files
 from tapeloom.sources.store import MonthlyTable
 from tapeloom.sources.tables import SCHEMAS, load
+from tapeloom.workspace import hadoop_path
 from tests.support import assert_same_rows, column, price_lines, run_sql, settings, write_tables
 
 HEADER = "Symbol,Date,Open,High,Low,Close,Volume\n"
@@ -73,6 +74,26 @@ def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path)
     assert_same_rows(lines.select("line_no", "volume"), [(no, no) for no in range(2, 2000)])
 
 
+def test_a_file_may_have_any_number_of_other_columns(spark, tmp_path):
+    others = "".join(f"Extra{no}," for no in range(300))
+    rows = [HEADER, "A,2020-Jan-02,,,,1,2\n", '"B,C",2020-Jan-02,,,,3,4\n']
+    (tmp_path / "wide.csv").write_text("".join(others + row for row in rows))
+    lines = accepted(type_lines(read_price_lines(spark, str(tmp_path))))
+    assert_same_rows(lines.select("symbol", "close_px", "volume"), [("A", 1.0, 2), ("B,C", 3.0, 4)])
+
+
+def test_only_files_with_a_line_feed_inside_quotes_are_read_whole(spark, tmp_path):
+    broken = 'A,2020-Jan-01,1,1,1,10,1\nA,2020-Jan-02,"1,\n\n""2""",1,1,11,1\n\nA,2020-Jan-03,1,1,1,12,1\n'
+    (tmp_path / "odd [name] 5%.csv").write_text("\ufeff" + HEADER + broken)
+    (tmp_path / "stray.csv").write_text(HEADER + 'B,2020-Jan-01,"1,1,1,5,1\nB,2020-Jan-02,1,1,1,6,1\n')
+    (tmp_path / "empty.csv").touch()
+    lines = read_price_lines(spark, str(tmp_path)).where("line_no > 1")
+    expected = [("odd [name] 5%.csv", no, str(no + 8)) for no in (2, 3, 4)]
+    expected += [("stray.csv", 2, None), ("stray.csv", 3, "6")]
+    assert_same_rows(lines.select("file_name", "line_no", "close_text"), expected)
+    assert lines.where("close_text = '11'").first().open_text == '1,\n\n"2"'
+
+
 def test_every_ingested_line_is_accounted_for(spark, tmp_path):
     source = tmp_path / "prices.csv"
     source.write_text(
@@ -92,7 +113,8 @@ def test_every_ingested_line_is_accounted_for(spark, tmp_path):
 def test_consolidating_csv_files_twice_leaves_the_same_table(spark, damaged, tmp_path):
     write_price_files(load(spark, damaged, "price_lines"), str(tmp_path / "files"))
     lines = read_price_files(spark, str(tmp_path / "files"))
-    expected = run_sql(damaged, load_sql("latest_bars")).drop("line_no").rename_columns({"file_name": "source_file"})
+    expected = run_sql(damaged, load_sql("consolidated_bars")).drop("line_no")
+    expected = expected.rename_columns({"file_name": "source_file"})
     for _ in range(2):
         assert_same_rows(prices.consolidate(lines, str(tmp_path / "bars")), expected)
 
@@ -106,22 +128,24 @@ def monthly(spark, table, tmp_path):
 
 def test_a_rewrite_touches_only_its_months_and_may_empty_them(monthly, tmp_path):
     untouched = set((tmp_path / "month=2020-01-01").iterdir())
-    monthly.rewrite([FEBRUARY], lambda rows: rows.limit(0))
+    monthly.rewrite([(FEBRUARY, 0)], lambda rows: rows.limit(0))
     assert_same_rows(monthly.read(), [("A", JANUARY, 1.0, 1)])
     assert set((tmp_path / "month=2020-01-01").iterdir()) == untouched
     assert not any((tmp_path / "_pending").iterdir())
 
 
-def test_a_rewrite_that_stops_after_clearing_a_month_is_finished_by_the_next_reader(monthly, tmp_path, monkeypatch):
+def test_a_rewrite_that_stops_after_clearing_a_month_is_finished_by_the_next_writer(monthly, tmp_path, monkeypatch):
     def stop_halfway(self, rows):
         rows.limit(0).write.mode("overwrite").parquet(str(tmp_path / "month=2020-02-01"))
         raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(MonthlyTable, "write", stop_halfway)
-        monthly.rewrite([FEBRUARY], lambda rows: rows.withColumn("volume", F.col("volume") * 10))
+        monthly.rewrite([(FEBRUARY, 0)], lambda rows: rows.withColumn("volume", F.col("volume") * 10))
+    left_behind = set(tmp_path.rglob("*"))
     assert_same_rows(monthly.read(), [("A", JANUARY, 1.0, 1), ("A", FEBRUARY, 2.0, 20)])
-    monthly.rewrite([FEBRUARY], lambda rows: rows.withColumn("volume", F.col("volume") + 1))
+    assert set(tmp_path.rglob("*")) == left_behind, "a reader must not write"
+    monthly.rewrite([(FEBRUARY, 0)], lambda rows: rows.withColumn("volume", F.col("volume") + 1))
     assert column(monthly.read(), "volume", "trade_date") == [1, 21]
 
 
@@ -237,3 +261,37 @@ def test_html_cells(table):
         (1, 2, 1, 1, False, "inner"),
     ]
     assert_same_rows(cells, expected)
+
+
+def test_an_old_correction_rewrites_only_its_own_bucket_of_signals(spark, table, tmp_path):
+    lines = price_lines({f"S{no}": [10 + (day * 7 + no) % 5 for day in range(70)] for no in range(12)})
+    correction = ("prices_20200601_00.csv", 2, "S3", "2020-Feb-10", "1", "1", "1", "50", "1")
+    store = SignalStore(spark, str(tmp_path / "store"), n_buckets=4)
+    store.apply(table(lines, SCHEMAS["price_lines"]), "first")
+    before = set((tmp_path / "store/signals").rglob("*.parquet"))
+    store.apply(table([correction], SCHEMAS["price_lines"]), "second")
+    replaced = before - set((tmp_path / "store/signals").rglob("*.parquet"))
+    assert len({file.parent.name for file in replaced}) == 1 < len({file.parent.name for file in before})
+    assert {file.parent.parent.name for file in replaced} == {"month=2020-02-01", "month=2020-03-01"}
+    expected = run_sql(write_tables(tmp_path / "data", price_lines=[*lines, correction]), load_sql("trading_signals"))
+    assert_same_rows(store.signals.read().drop("delivery"), expected)
+
+
+def test_a_corpus_is_written_where_spark_looks_for_it(spark, table, tmp_path):
+    file_system, folder = hadoop_path(spark, str(tmp_path))
+    before = file_system.getWorkingDirectory()
+    file_system.setWorkingDirectory(folder)
+    try:
+        write_corpus(table([(1, "news", "text")], "post_id long, topic string, body string"), "a corpus")
+        assert_same_rows(read_corpus(spark, "a corpus"), [(1, "news", 0, "text")])
+    finally:
+        file_system.setWorkingDirectory(before)
+
+
+def test_a_very_wide_span_is_honoured_or_refused(table):
+    def cells(span):
+        return table_cells(table([(1, f"<table><td colspan={span}>x")], "id int, page string"), ["id"], "page")
+
+    assert cells(1_000_001).count() == 1_000_001
+    with pytest.raises(Exception, match="makes its row wider than"):
+        cells(10**12).count()
