@@ -16,11 +16,16 @@ from tapeloom.session import build_session
 from tapeloom.sources.bar_store import SignalStore
 from tapeloom.sources.price_files import read_price_lines
 from tapeloom.streaming.inbox import Inbox, await_all
-from tapeloom.streaming.prices import start_price_upsert
+from tapeloom.streaming.prices import start_market_breadth, start_price_upsert
 from tapeloom.streaming.signals import start_signals
 from tapeloom.streaming.tape import start_trade_bars
 
-STREAMS = {"prices": start_price_upsert, "signals": start_signals, "trade-bars": start_trade_bars}
+STREAMS = {
+    "prices": start_price_upsert,
+    "breadth": start_market_breadth,
+    "signals": start_signals,
+    "trade-bars": start_trade_bars,
+}
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,9 +65,9 @@ def _refresh_signals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take in the Parquet files that have arrived in a folder since the last run."""
-    started = STREAMS[args.job](spark, Inbox(args.input, poll_every=args.poll_every), args.output)
-    await_all(*(started if isinstance(started, list) else [started]))
+    """Take in the files that have arrived in a folder since the last run."""
+    inbox = Inbox(args.input, poll_every=args.poll_every, file_format=args.format)
+    await_all(STREAMS[args.job](spark, inbox, args.output))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     added[_ingest].add_argument("--strict", action="store_true", help="fail on an unreadable close")
     added[_refresh_signals].add_argument("--delivery", required=True, help="a label for the rows that this run writes")
     added[_stream].add_argument("--job", required=True, choices=STREAMS)
+    added[_stream].add_argument("--format", default="parquet", choices=["parquet", "csv"])
     added[_stream].add_argument("--poll-every", help="keep running and look for files this often, such as '1 minute'")
     added[_report].add_argument("--name", required=True, type=_find_report, help="such as tape.hourly_bars")
     return parser

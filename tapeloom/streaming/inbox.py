@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from tapeloom.sources.text_files import EXACT_TEXT
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder that Parquet files arrive in. They are read in order of arrival, ``files_per_batch`` at a time.
+    """A folder that ``parquet`` or ``csv`` files arrive in. They are read as they came, ``files_per_batch`` at a time.
 
     A job takes in what is there and stops, unless ``poll_every``, such as ``"1 minute"``, keeps it running. Started
     again with the same output folder, it carries on where it stopped.
@@ -19,21 +23,36 @@ class Inbox:
     path: str
     files_per_batch: int = 1_000
     poll_every: str | None = None
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The arriving rows, with a declared schema."""
-        reader = spark.readStream.schema(schema)
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.path)
+        """The arriving rows, with a declared schema.
+
+        A CSV file must have a header that names those columns in that order, and holds lists as JSON.
+        """
+        if self.file_format != "csv":
+            return self._reader(spark, self.file_format, schema).load(self.path)
+        fields = StructType.fromDDL(schema)
+        lists = {field.name: field.dataType for field in fields if isinstance(field.dataType, ArrayType)}
+        flat = StructType([StructField(field.name, StringType()) if field.name in lists else field for field in fields])
+        reader = self._reader(spark, "csv", flat).options(**EXACT_TEXT, header=True, multiLine=True)
+        rows = reader.load(self.path, enforceSchema=False, mode="FAILFAST")
+        return rows.withColumns({name: F.from_json(name, kind) for name, kind in lists.items()})
+
+    def file_paths(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of each arriving file, for a job that has its own reader for them."""
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        return self._reader(spark, "binaryFile", schema).load(self.path).select("path")
+
+    def _reader(self, spark: SparkSession, file_format: str, schema: str | StructType) -> DataStreamReader:
+        reader = spark.readStream.format(file_format).schema(schema)
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
 
     def start(self, writer: DataStreamWriter, output: str, name: str) -> StreamingQuery:
         """Start an append-mode query whose progress is kept under ``output``."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{output}/progress/{name}").trigger(**trigger).start()
 
-    def append(self, rows: DataFrame, output: str, name: str) -> StreamingQuery:
-        """Start appending a stream, exactly once, to the Parquet table ``<output>/<name>``."""
-        return self.start(rows.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name)
-
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries to finish. If one fails, stop the others and raise its error."""

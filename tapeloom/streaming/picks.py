@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeloom.ml.estimators import with_score
 from tapeloom.operators.picks import PICKS_PER_DAY, daily_messages, likeliest_movers
 from tapeloom.operators.signals import FEATURES
-from tapeloom.sources.store import read_table, replace_partitions, write_batch
+from tapeloom.sources.store import read_table, replace_partitions
 from tapeloom.streaming.inbox import Inbox
 from tapeloom.workspace import cached
 
@@ -24,16 +24,20 @@ def start_picks(
 ) -> StreamingQuery:
     """Keep ``<output>/picks`` and ``<output>/messages`` current, in folders by date.
 
-    A day may span batches. Each batch logs its own best rows, and the days that it touches are then ranked anew from
-    that log. Both steps replace what they wrote before, so a replayed batch stores nothing twice.
+    A day may span batches. Each batch logs its own best rows by date, and the days that it touches are then ranked anew
+    from their part of that log. Both steps replace what they wrote before, so a replayed batch stores nothing twice.
     """
     model = PipelineModel.load(model_path)
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         scored = with_score(model, rows, "probability").select("trade_date", "symbol", "probability")
-        write_batch(likeliest_movers(scored, count).drop("pick_rank"), f"{output}/candidates", batch_id)
-        logged = read_table(rows.sparkSession, f"{output}/candidates", _CANDIDATE_SCHEMA)
-        touched = logged.join(logged.where(F.col("batch_id") == batch_id), "trade_date", "left_semi")
+        log = f"{output}/candidates"
+        with cached(likeliest_movers(scored, count).drop("pick_rank").withColumn("batch_id", F.lit(batch_id))) as best:
+            replace_partitions(best, log, ["trade_date", "batch_id"], one_file_each=True)
+            days = [f"{log}/trade_date={day}" for (day,) in best.select("trade_date").distinct().collect()]
+        if not days:
+            return
+        touched = rows.sparkSession.read.schema(_CANDIDATE_SCHEMA).option("basePath", log).parquet(*days)
         with cached(likeliest_movers(touched.drop("batch_id").distinct(), count)) as picks:
             messages = daily_messages(picks, ["trade_date"], ["pick_rank"])
             for name, table in {"picks": picks, "messages": messages}.items():

@@ -1,33 +1,84 @@
-"""Keeping the consolidated price table current as daily files arrive."""
+"""Keeping the consolidated price table, and the market's daily breadth, current as daily files arrive.
+
+No line is too late, so there is no watermark and no stream state: the bar table itself remembers which line won.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.operators.prices import accepted, rejected, type_lines
+from tapeloom.operators.cleaning import latest_per_key
+from tapeloom.operators.prices import BAR_KEY, accepted, close_returns, daily_breadth, rejected, type_lines
+from tapeloom.operators.signals import DEFAULT_SETTINGS
 from tapeloom.sources.bar_store import bar_table, upsert_bars
-from tapeloom.sources.store import write_batch
+from tapeloom.sources.price_files import read_price_files
+from tapeloom.sources.store import MonthlyTable, literal_path, write_batch
 from tapeloom.sources.tables import SCHEMAS
 from tapeloom.streaming.inbox import Inbox
 from tapeloom.workspace import cached
 
+BREADTH_SCHEMA = (
+    "trade_date date, n_symbols bigint, n_up bigint, n_down bigint, n_flat bigint, n_movers bigint, "
+    "mean_return double, advance_line bigint"
+)
+
 
-def start_price_upsert(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:
+def start_price_upsert(
+    spark: SparkSession, inbox: Inbox, output: str, on_change: Callable[[MonthlyTable, date], None] | None = None
+) -> StreamingQuery:
     """Merge arriving price lines into ``<output>/bars`` and put unusable ones in ``<output>/quarantine``.
 
-    No line is too late, so there is no watermark and no stream state: the table itself remembers which line won.
+    A ``csv`` inbox holds the daily price files themselves, and a ``parquet`` one tables of their raw lines. After each
+    merge, ``on_change`` gets the table and the first month that changed.
     """
 
-    def take_in(lines: DataFrame, batch_id: int) -> None:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        lines = batch
+        if inbox.file_format == "csv":
+            lines = read_price_files(spark, [literal_path(file.path) for file in batch.collect()])
+        bars = bar_table(lines.sparkSession, f"{output}/bars")
         with cached(type_lines(lines)) as typed:
             write_batch(rejected(typed), f"{output}/quarantine", batch_id)
-            upsert_bars(bar_table(lines.sparkSession, f"{output}/bars"), accepted(typed))
+            changed = upsert_bars(bars, accepted(typed))
+        if on_change and changed:
+            on_change(bars, min(month for month, _ in changed))
 
-    return inbox.start(inbox.read(spark, SCHEMAS["price_lines"]).writeStream.foreachBatch(take_in), output, "bars")
+    arrivals = inbox.file_paths(spark) if inbox.file_format == "csv" else inbox.read(spark, SCHEMAS["price_lines"])
+    return inbox.start(arrivals.writeStream.foreachBatch(take_in), output, "bars")
 
 
 def read_current_bars(spark: SparkSession, output: str) -> DataFrame:
     """The bars so far, each with the ``source_file`` and ``source_line`` that it came from."""
     bars = bar_table(spark, f"{output}/bars").read()
     return bars.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
+
+
+def start_market_breadth(
+    spark: SparkSession, inbox: Inbox, output: str, move_threshold: float = DEFAULT_SETTINGS.move_threshold
+) -> StreamingQuery:
+    """:func:`start_price_upsert` that also keeps each day's risers, fallers and movers in ``<output>/breadth``.
+
+    A late or corrected close changes later returns too, so the figures are made anew from the first changed month on.
+    Of the months before it, only each symbol's last known close is shuffled.
+    """
+
+    def refresh(bars: MonthlyTable, since: date) -> None:
+        breadth, is_earlier = MonthlyTable(bars.spark, f"{output}/breadth", BREADTH_SCHEMA), F.col("trade_date") < since
+        closes = bars.read().select(*BAR_KEY, "close_px")
+        last_known = latest_per_key(closes.where(is_earlier).dropna(), ["symbol"], ["trade_date"])
+        days = daily_breadth(close_returns(closes.where(~is_earlier).unionByName(last_known)), move_threshold)
+        advance = breadth.read().where(is_earlier).agg(F.max_by("advance_line", "trade_date")).first()[0] or 0
+        stale = [(month, bucket) for month, bucket in bars.parts() if month >= since]
+        breadth.rewrite(stale, lambda _: days.withColumn("advance_line", F.col("advance_line") + advance))
+
+    return start_price_upsert(spark, inbox, output, refresh)
+
+
+def read_market_breadth(spark: SparkSession, output: str) -> DataFrame:
+    """The daily figures so far."""
+    return MonthlyTable(spark, f"{output}/breadth", BREADTH_SCHEMA).read()

@@ -71,21 +71,20 @@ class _History:
             outputs[has_return], self.previous = np.hstack([measures[1:], measures[:-1]]), measures[-1].tolist()
         return outputs
 
-    def _exponential(self, returns: np.ndarray, settings: SignalSettings) -> dict[str, list[float]]:
-        levels, stored, self.moments = {}, self.moments, []
-        for no, (name, (statistic, half_life)) in enumerate(settings.exponential_levels.items()):
-            weight, mean, squares, pairs = stored[4 * no : 4 * no + 4] or [0.0] * 4
-            decay, levels[name] = 0.5 ** (1 / half_life), []
-            for value in returns.tolist():
-                weight, squares, pairs = weight * decay, squares * decay, pairs * decay * decay
-                if not math.isnan(value):
-                    gap = value - mean
-                    squares, pairs = squares + gap * gap * weight / (weight + 1), pairs + 2 * weight
-                    weight, mean = weight + 1, mean + gap / (weight + 1)
-                deviation = math.sqrt(squares * weight / pairs) if pairs else math.nan
-                levels[name].append(mean if statistic == "mean" else deviation)
-            self.moments += [weight, mean, squares, pairs]
-        return levels
+    def _exponential(self, returns: np.ndarray, settings: SignalSettings) -> dict[str, np.ndarray]:
+        """All levels at once, one per row. Column 0 of each sum is the stored past."""
+        recipes, is_known, values = settings.exponential_levels, ~np.isnan(returns), np.nan_to_num(returns)
+        decay = np.array([[0.5 ** (1 / half_life)] for _, half_life in recipes.values()])
+        weight, mean, squares, pairs = np.reshape(self.moments or [0.0] * 4 * len(recipes), (-1, 4)).T
+        sums = _decayed_sums(mean * weight, values, decay)
+        weight = _decayed_sums(weight, is_known, decay)
+        mean = np.divide(sums, weight, out=np.zeros_like(sums), where=weight > 0)
+        past = weight[:, :-1] * decay * is_known
+        squares = _decayed_sums(squares, (values - mean[:, :-1]) ** 2 * past / (past + 1), decay)
+        pairs = _decayed_sums(pairs, 2 * past, decay**2)
+        self.moments = np.transpose([part[:, -1] for part in (weight, mean, squares, pairs)]).ravel().tolist()
+        levels = {"mean": mean, "std": np.sqrt(squares * weight / np.where(pairs > 0, pairs, np.nan))}
+        return {name: levels[statistic][no, 1:] for no, (name, (statistic, _)) in enumerate(recipes.items())}
 
     def _bands(self, returns: np.ndarray, settings: SignalSettings) -> dict[str, np.ndarray]:
         longest = max(settings.band_window, settings.band_std_window)
@@ -101,6 +100,14 @@ class _History:
         }
 
 
+def _decayed_sums(start: np.ndarray, values: np.ndarray, decay: np.ndarray) -> np.ndarray:
+    """Each row's ``start``, and then ``sum = decay * sum + value`` along it, by spans that double in length."""
+    sums = np.column_stack([start, np.broadcast_to(values, (len(start), values.shape[-1]))])
+    for span in 2 ** np.arange(values.shape[-1].bit_length()):
+        sums[:, span:] += decay**span * sums[:, :-span]
+    return sums
+
+
 def _leading_lines(lines: pd.DataFrame) -> pd.Index:
     """The lines that are dated after all earlier ones of their symbol among those given, in order."""
     ordered = lines.sort_values(LINE_KEY).drop_duplicates(["symbol", "day"])

@@ -1,15 +1,20 @@
 """Price bars and sector turnover from the live tape, which arrives in order of ``received_at``.
 
 A trade counts once, and only if it was reported within ``REPORT_ALLOWANCE``. That rule depends on the trade alone, so
-results don't depend on batch sizes. It also makes the watermark safe: no counted trade can be older than it.
+results don't depend on batch sizes. It also gives a safe *watermark*: the latest punctual arrival less the allowance.
 
-A window is written when the tape's time has passed it. So that this also happens in a quiet market and after the
-close, the feed may send *heartbeats*: rows with a ``traded_at`` and no ``trade_id``.
+A window is written, once, when the watermark has passed its end. Until then it is *open*: readers get its figures so
+far, and its trades are kept. Spark's own windows could show neither these nor the rows that they drop, so the jobs hold
+that state in tables of their own. Every trade that is left out for its timing goes to ``<output>/untimely``.
+
+The feed may send *heartbeats*, rows with both times and no ``trade_id``, to finish windows in a quiet market.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.functions.aggregates import price_bar
-from tapeloom.functions.temporal import epoch_micros, from_epoch, micros
-from tapeloom.sources.store import read_table
+from tapeloom.functions.numeric import holds
+from tapeloom.functions.temporal import epoch_micros, floor_time, micros
+from tapeloom.sources.store import list_folder, read_table, replace_partition, write_batch
 from tapeloom.sources.tables import SCHEMAS, is_valid_trade
 from tapeloom.streaming.inbox import Inbox
+from tapeloom.workspace import cached, hadoop_path, run_concurrently
 
 REPORT_ALLOWANCE = timedelta(minutes=10)
 BAR_SCHEMA = (
@@ -29,47 +36,100 @@ BAR_SCHEMA = (
 )
 TURNOVER_SCHEMA = "sector string, window_start timestamp_ntz, n_trades bigint, volume bigint, turnover double"
 
+_TRADE_SCHEMA = "trade_id bigint, symbol string, traded_at timestamp_ntz, price double, quantity bigint"
+
 
 def is_on_time() -> Column:
     """Whether a trade was reported after it happened and within the allowance."""
-    return (F.col("received_at") - F.col("traded_at")).between(timedelta(0), REPORT_ALLOWANCE)
+    return holds((F.col("received_at") - F.col("traded_at")).between(timedelta(0), REPORT_ALLOWANCE))
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """The last batch that a job has completed, and the watermark after it, in epoch microseconds.
 
+    Batches write their open trades and windows to two slots in turn, so a batch that is run again finds what it started
+    from. An empty file named after both numbers marks a batch as complete.
+    """
 
-def _interval(duration: timedelta) -> str:
-    return f"{micros(duration)} microseconds"
+    spark: SparkSession
+    output: str
+    batch_id: int = -1
+    watermark: int = -(2**62)
 
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> _Progress:
+        marks = [tuple(map(int, name.split("_"))) for name in list_folder(spark, f"{output}/watermarks")]
+        return cls(spark, output, *max(marks, default=()))
 
-def _counted_trades(tape: DataFrame) -> DataFrame:
-    """Heartbeats, and each valid, punctual trade once. An id is forgotten when the watermark passes its time."""
-    kept = tape.where(F.isnull("trade_id") | (is_valid_trade() & is_on_time()))
-    event_time = F.timestamp_micros(epoch_micros("traded_at")).alias("event_time")
-    timed = kept.select("trade_id", "symbol", "traded_at", "price", "quantity", event_time)
-    # Spark drops a row that is exactly on the watermark, while the allowance includes its end.
-    delay = _interval(REPORT_ALLOWANCE + timedelta(seconds=1))
-    return timed.withWatermark("event_time", delay).dropDuplicates(["trade_id", "event_time"])
+    def save(self) -> None:
+        file_system, mark = hadoop_path(self.spark, f"{self.output}/watermarks/{self.batch_id}_{self.watermark}")
+        file_system.createNewFile(mark)
 
+    def read_open(self, name: str, schema: str) -> DataFrame:
+        return read_table(self.spark, f"{self.output}/open_{name}/slot={self.batch_id % 2}", schema)
 
-def _window_start() -> Column:
-    return from_epoch(F.unix_micros("window.start"))
+    def write_open(self, name: str, rows: DataFrame) -> None:
+        replace_partition(rows, f"{self.output}/open_{name}", "slot", self.batch_id % 2)
+
+
+def _start_windows(
+    spark: SparkSession,
+    inbox: Inbox,
+    output: str,
+    name: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    start: str,
+    length: timedelta,
+) -> StreamingQuery:
+    """Keep the table ``name`` of the windows that ``summarise`` makes of trades, each of ``length`` from ``start``."""
+
+    def take_in(tape: DataFrame, batch_id: int) -> None:
+        before = _Progress.load(tape.sparkSession, output)
+        if batch_id <= before.batch_id:
+            return
+        traded_at, end = epoch_micros("traded_at"), epoch_micros(start) + micros(length)
+        is_timely = is_on_time() & (traded_at >= before.watermark)
+        held = before.read_open("trades", _TRADE_SCHEMA)
+        counted = held.union(tape.where(F.isnotnull("trade_id") & is_valid_trade() & is_timely).select(held.columns))
+        latest = tape.where(is_timely).agg(F.max(epoch_micros("received_at"))).first()[0]
+        watermark = before.watermark if latest is None else max(before.watermark, latest - micros(REPORT_ALLOWANCE))
+        after = _Progress(tape.sparkSession, output, batch_id, watermark)
+        with cached(counted.distinct()) as trades, cached(summarise(trades).where(end > before.watermark)) as windows:
+            run_concurrently(
+                tape.sparkSession,
+                lambda: write_batch(windows.where(end <= watermark), f"{output}/{name}", batch_id),
+                lambda: write_batch(tape.where(F.isnotnull("trade_id") & ~is_timely), f"{output}/untimely", batch_id),
+                lambda: after.write_open(name, windows.where(end > watermark)),
+                lambda: after.write_open("trades", trades.where(traded_at > watermark - micros(length))),
+            )
+        after.save()
+
+    return inbox.start(inbox.read(spark, SCHEMAS["trades"]).writeStream.foreachBatch(take_in), output, name)
+
+
+def _read_windows(spark: SparkSession, output: str, name: str, schema: str, finished_only: bool) -> DataFrame:
+    progress = _Progress.load(spark, output)
+    stored = read_table(spark, f"{output}/{name}", f"{schema}, batch_id bigint")
+    finished = stored.where(F.col("batch_id") <= progress.batch_id).drop("batch_id")
+    return finished if finished_only else finished.union(progress.read_open(name, schema))
 
 
 def start_trade_bars(
     spark: SparkSession, inbox: Inbox, output: str, length: timedelta = timedelta(minutes=5)
-) -> list[StreamingQuery]:
-    """Append each finished bar to ``<output>/bars``, and trades outside the allowance to ``<output>/untimely``."""
-    tape = inbox.read(spark, SCHEMAS["trades"])
-    windows = _counted_trades(tape).groupBy("symbol", F.window("event_time", _interval(length)))
-    bars = windows.agg(*price_bar("price", "quantity", ["traded_at", "trade_id"])).where(F.col("n_trades") > 0)
-    tables = {
-        "bars": bars.withColumn("bar_start", _window_start()).drop("window"),
-        "untimely": tape.where(F.isnotnull("trade_id") & ~is_on_time()),
-    }
-    return [inbox.append(rows, output, name) for name, rows in tables.items()]
+) -> StreamingQuery:
+    """Append each finished bar to ``<output>/bars``."""
 
+    def summarise(trades: DataFrame) -> DataFrame:
+        bars = trades.groupBy("symbol", floor_time("traded_at", length).alias("bar_start"))
+        return bars.agg(*price_bar("price", "quantity", ["traded_at", "trade_id"]))
 
-def read_trade_bars(spark: SparkSession, output: str) -> DataFrame:
-    """The bars finished so far."""
-    return read_table(spark, f"{output}/bars", BAR_SCHEMA)
+    return _start_windows(spark, inbox, output, "bars", summarise, "bar_start", length)
+
+
+def read_trade_bars(spark: SparkSession, output: str, finished_only: bool = False) -> DataFrame:
+    """The bars so far. The last few are open and may still change, unless they are left out by ``finished_only``."""
+    return _read_windows(spark, output, "bars", BAR_SCHEMA, finished_only)
 
 
 def start_sector_turnover(
@@ -85,19 +145,23 @@ def start_sector_turnover(
     Trades are first summed per symbol and pane of time, so that a busy symbol is one row in the join to the listings.
     """
     pane = timedelta(microseconds=math.gcd(micros(length), micros(slide)))
-    trades = _counted_trades(inbox.read(spark, SCHEMAS["trades"]))
-    panes = trades.groupBy("symbol", F.window("event_time", _interval(pane))).agg(
-        F.count("trade_id").alias("n_trades"),
-        F.sum("quantity").alias("volume"),
-        F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
-    )
-    placed = panes.join(listings.select("symbol", "sector"), "symbol", "left").fillna({"sector": "unknown"})
-    windows = placed.groupBy("sector", F.window("window", _interval(length), _interval(slide)))
-    totals = windows.agg(*[F.sum(name).alias(name) for name in ("n_trades", "volume", "turnover")])
-    finished = totals.where(F.col("n_trades") > 0).withColumn("window_start", _window_start()).drop("window")
-    return inbox.append(finished, output, "turnover")
-
-
-def read_sector_turnover(spark: SparkSession, output: str) -> DataFrame:
-    """The windows finished so far."""
-    return read_table(spark, f"{output}/turnover", TURNOVER_SCHEMA)
+
+    def summarise(trades: DataFrame) -> DataFrame:
+        panes = trades.groupBy("symbol", floor_time("traded_at", pane).alias("pane")).agg(
+            F.count("*").alias("n_trades"),
+            F.sum("quantity").alias("volume"),
+            F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
+        )
+        placed = panes.join(listings.select("symbol", "sector"), "symbol", "left").fillna({"sector": "unknown"})
+        starts = F.array(*[floor_time("pane", slide) - back * slide for back in range(math.ceil(length / slide))])
+        placed = placed.withColumn("window_start", F.explode(starts))
+        placed = placed.where(F.col("window_start") + length > F.col("pane"))
+        sums = [F.sum(name).alias(name) for name in ("n_trades", "volume", "turnover")]
+        return placed.groupBy("sector", "window_start").agg(*sums)
+
+    return _start_windows(spark, inbox, output, "turnover", summarise, "window_start", length)
+
+
+def read_sector_turnover(spark: SparkSession, output: str, finished_only: bool = False) -> DataFrame:
+    """The windows so far, like :func:`read_trade_bars`."""
+    return _read_windows(spark, output, "turnover", TURNOVER_SCHEMA, finished_only)

@@ -23,10 +23,9 @@ def run_in_parts(folder, rows, shares, start, replay=None):
     cuts = [0, *(round(share * len(rows)) for share in shares), len(rows)]
     for no, (first, last) in enumerate(zip(cuts, cuts[1:])):
         pq.write_table(rows.slice(first, last - first), folder / f"inbox/{no}.parquet")
-        queries = start(Inbox(str(folder / "inbox")), str(folder / "out"))
-        await_all(*(queries if isinstance(queries, list) else [queries]))
+        await_all(start(Inbox(str(folder / "inbox")), str(folder / "out")))
         if replay and no == 0:
-            for commit in (folder / f"out/progress/{replay}/commits").iterdir():
+            for commit in [*folder.glob(f"out/progress/{replay}/commits/*"), *folder.glob("out/watermarks/*")]:
                 commit.unlink()
     return str(folder / "out")
 
@@ -34,7 +33,7 @@ def run_in_parts(folder, rows, shares, start, replay=None):
 def test_price_upsert_ignores_the_order_of_arrival(spark, damaged, tmp_path):
     lines = pq.read_table(table_path(damaged, "price_lines")).sort_by([("file_name", "descending")])
     output = run_in_parts(tmp_path, lines, [0.3, 0.4], lambda *paths: prices.start_price_upsert(spark, *paths), "bars")
-    expected = run_sql(damaged, load_sql("latest_bars")).drop("n_lines")
+    expected = run_sql(damaged, load_sql("consolidated_bars")).drop("n_lines")
     assert_same_rows(prices.read_current_bars(spark, output).toDF(*expected.column_names), expected)
     reasons = run_sql(damaged, load_sql("price_file_ingest"))["reject_reason"].drop_null()
     assert spark.read.parquet(f"{output}/quarantine").count() == len(reasons)
@@ -60,10 +59,8 @@ def test_signals_carry_their_state_and_set_corrections_aside(spark, tmp_path):
 
 
 def live_tape(data):
-    """The tape in order of arrival, closed by a heartbeat."""
-    return run_sql(
-        data, "FROM trades UNION ALL BY NAME SELECT TIMESTAMP '2021-01-01' AS traded_at ORDER BY received_at, trade_id"
-    )
+    """The tape in order of arrival."""
+    return run_sql(data, "FROM trades ORDER BY received_at, trade_id")
 
 
 def test_a_trade_at_the_very_end_of_the_allowance_still_counts(spark, tmp_path):
@@ -76,20 +73,17 @@ def test_a_trade_at_the_very_end_of_the_allowance_still_counts(spark, tmp_path):
         (5, "A", now + timedelta(days=9), now, 5.0, 1),
     ]
     rows = live_tape(write_tables(tmp_path / "data", trades=trades))
-    output = run_in_parts(tmp_path, rows, [2 / 7, 3 / 7], lambda *paths: tape.start_trade_bars(spark, *paths))
+    output = run_in_parts(tmp_path, rows, [2 / 6, 3 / 6], lambda *paths: tape.start_trade_bars(spark, *paths))
     expected = [("A", start, 1.0, 3.0, 1.0, 3.0, 2, 2), ("A", start + timedelta(minutes=10), 2.0, 2.0, 2.0, 2.0, 1, 1)]
     assert_same_rows(tape.read_trade_bars(spark, output), expected)
     assert_same_rows(spark.read.parquet(f"{output}/untimely").select("trade_id"), [(4,), (5,)])
 
 
 def test_sliding_turnover_counts_each_trade_in_three_windows_and_forgets_them(spark, damaged, tmp_path):
-    started = []
-
     def start(inbox, output):
-        started.append(tape.start_sector_turnover(spark, inbox, load(spark, damaged, "listings"), output))
-        return started[-1]
+        return tape.start_sector_turnover(spark, inbox, load(spark, damaged, "listings"), output)
 
-    output = run_in_parts(tmp_path, live_tape(damaged), [0.5], start)
+    output = run_in_parts(tmp_path, live_tape(damaged), [0.5, 0.501], start, "turnover")
     windows = f"""
         SELECT coalesce(sector, 'unknown') AS sector, window_start, count(*) AS n_trades,
             sum(quantity)::BIGINT AS volume, sum(price * quantity) AS turnover
@@ -99,7 +93,41 @@ def test_sliding_turnover_counts_each_trade_in_three_windows_and_forgets_them(sp
         GROUP BY 1, 2
     """
     assert_same_rows(tape.read_sector_turnover(spark, output), run_sql(damaged, windows))
-    assert sum(operator.numRowsTotal for operator in started[-1].lastProgress.stateOperators) <= 4
+    assert spark.read.parquet(f"{output}/open_trades/slot=0").count() <= 5
+
+
+def test_the_last_bars_are_read_while_open_and_the_next_morning_loses_nothing(spark, tmp_path):
+    close, morning = datetime(2020, 3, 2, 20, 55), datetime(2020, 3, 3, 14, 30)
+    arrivals = [(1, close), (2, morning), (3, close), (None, morning + timedelta(hours=1))]
+    (tmp_path / "inbox").mkdir()
+    inbox, output, seen = Inbox(str(tmp_path / "inbox"), file_format="csv"), str(tmp_path / "out"), []
+    for no, (trade_id, time) in enumerate(arrivals):
+        header = "trade_id,symbol,traded_at,received_at,price,quantity,venue,side,conditions"
+        (tmp_path / f"inbox/{no}.csv").write_text(f'{header}\n{trade_id or ""},A,{time},{time},1.0,1,,,"[""odd""]"\n')
+        await_all(tape.start_trade_bars(spark, inbox, output))
+        seen.append([tape.read_trade_bars(spark, output, finished_only).count() for finished_only in (False, True)])
+    assert seen == [[1, 0], [2, 1], [2, 1], [2, 2]]
+    assert_same_rows(spark.read.parquet(f"{output}/untimely").select("trade_id", "conditions"), [(3, ["odd"])])
+
+
+def test_breadth_follows_csv_files_through_corrections_and_a_replay(spark, tmp_path):
+    deliveries = [
+        [("A", "2020-Jan-30", "10"), ("A", "2020-Jan-31", "11"), ("B", "2019-Dec-02", "5"), ("B", "junk", "1")],
+        [("A", "2020-Mar-02", "11"), ("B", "2020-Mar-02", "4"), ("A", "2020-Mar-03", "NA")],
+        [("A", "2020-Jan-31", "0"), ("B", "2020-Feb-03", "3.95")],
+    ]
+    (tmp_path / "in box").mkdir()
+    inbox, output, lines = Inbox(str(tmp_path / "in box"), file_format="csv"), str(tmp_path / "out"), []
+    for no, rows in enumerate(deliveries):
+        body = "".join(f'{close},"one,\ntwo",{symbol},{day},,,,\n' for symbol, day, close in rows)
+        (tmp_path / f"in box/{no}.csv").write_text(f"Close,Note,Symbol,Date,Open,High,Low,Volume\n{body}")
+        await_all(prices.start_market_breadth(spark, inbox, output))
+        lines += [(f"{no}.csv", at, *row[:2], None, None, None, row[2]) for at, row in enumerate(rows)]
+        expected = run_sql(write_tables(tmp_path / f"data{no}", price_lines=lines), load_sql("market_breadth"))
+        assert_same_rows(prices.read_market_breadth(spark, output), expected)
+        for commit in tmp_path.glob("out/progress/bars/commits/*") if no == 0 else ():
+            commit.unlink()
+    assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("file_name", "line_no"), [("0.csv", 5)])
 
 
 def test_streamed_picks_equal_scoring_everything_at_once(spark, tmp_path):
