@@ -12,11 +12,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import floor, square, total
+from tapeloom.functions.numeric import all_of, floor, square, total
 from tapeloom.functions.vectors import literal_array, squared_distance
 from tapeloom.ml.neighbours import TIE_DECIMALS, nearest_neighbours, with_peer_columns
 from tapeloom.operators.graph import connected_components
-from tapeloom.operators.joins import attach, with_group_aggregates
+from tapeloom.operators.joins import attach, in_tiles, with_group_aggregates
 from tapeloom.operators.ordering import with_codes
 from tapeloom.workspace import materialize
 
@@ -50,7 +50,8 @@ def _cell_components(cores: DataFrame, width: int, side: float, reach: float) ->
     """Each ``cell`` that has core points with its ``component``, the lowest core id that it is connected to.
 
     Adjacent cells are first compared by their most central points alone, which already joins up the dense regions.
-    Only cells that still lie in different components, along thin fringes, are then compared point by point.
+    Only cells that still lie in different components, along thin fringes, are then compared point by point, in tiles
+    of bounded size.
     """
     axes = range(width)
     off_centre = total(square(F.col("point")[axis] / side - F.col("cell")[axis] - 0.5) for axis in axes)
@@ -72,8 +73,11 @@ def _cell_components(cores: DataFrame, width: int, side: float, reach: float) ->
     doubtful = doubtful.where(F.col("component") != F.col("other_part"))
     spots = cores.select("cell", "point").distinct()
     facing = doubtful.join(spots, "cell").where(_box_gap("point", "point", width) <= reach)
-    is_near = (F.col("other_cell") == F.col("far_cell")) & (squared_distance("point", "far_point", width) <= reach)
-    bridges = facing.join(spots.toDF("far_cell", "far_point"), is_near, "left_semi")
+    facing = materialize(facing.select("component", "other_part", "other_cell", "point"))
+    facing, far, tile = in_tiles(facing, spots.toDF("other_cell", "far_point"), ["other_cell"])
+    same_tile = all_of(F.col(key) == F.col(f"far_{key}") for key in tile)
+    is_near = same_tile & (squared_distance("point", "far_point", width) <= reach)
+    bridges = facing.join(far.withColumnsRenamed({key: f"far_{key}" for key in tile}), is_near, "left_semi")
     bridged = materialize(bridges.select("component", "other_part").distinct().toDF("node", "other"))
     merged = attach(rough, connected_components(bridged).toDF("component", "merged"), ["component"], "left")
     return cells.join(merged, "node").select("cell", F.coalesce("merged", "component").alias("component"))

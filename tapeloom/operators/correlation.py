@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +19,7 @@ from tapeloom.workspace import materialize, shuffle_by
 # Correlations that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 _SIGNS_PER_STEP = 4_000_000
+_SYMBOLS_PER_STEP = 1_000
 
 
 def series_correlations(pairs: DataFrame, series: Series, x: str, y: str) -> DataFrame:
@@ -51,23 +55,24 @@ def _kendall_taus(interleaved_ranks: pa.Array) -> pa.Array:
 
 
 def most_correlated(
-    returns: DataFrame, groups: DataFrame, k: int, min_days: int, block_size: int = 1_000
+    returns: DataFrame, groups: DataFrame, k: int, min_days: int, block_returns: int = 2_000_000
 ) -> DataFrame:
     """For each ``symbol``, the ``k`` others of its ``group`` whose ``daily_return`` correlates most with its own.
 
     The answer is exact, so every pair in a group has to be scored, but no pair becomes a row. A group is cut into
-    blocks of symbols; one task scores two blocks by matrix products and emits only each symbol's best ``k``.
+    blocks of symbols with about ``block_returns`` values, as large as a task can hold, since each is copied once per
+    block of its group. One task scores two blocks by matrix products and emits only the best ``k`` of each product.
     """
     history = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return")))
-    packed = returns.groupBy("symbol").agg(history.alias("history")).join(groups, "symbol")
-    packed = materialize(packed.select("group", "symbol", "history.day", "history.daily_return"))
-    sized = with_group_aggregates(packed, ["group"], {"n_blocks": F.ceil(F.count("*") / block_size)})
+    packed = returns.groupBy("symbol").agg(history.alias("history")).where(F.size("history") >= min_days)
+    packed = materialize(packed.join(groups, "symbol").select("group", "symbol", "history.day", "history.daily_return"))
+    sized = with_group_aggregates(packed, ["group"], {"n_blocks": F.ceil(F.sum(F.size("day")) / block_returns)})
     blocked = sized.withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks"))
     met = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     tiles = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def score_tile(tile: pa.Table) -> pa.Table:
-        return _best_peers(tile.sort_by("symbol"), k, min_days)
+        return pa.concat_tables([*_best_peers(tile.sort_by("symbol"), k, min_days)] or [pa.table({})])
 
     schema = "symbol string, peer_symbol string, n_days bigint, correlation double, score double"
     key = ["group", "low", "high"]
@@ -75,28 +80,27 @@ def most_correlated(
     return top_rows(candidates, ["symbol"], [F.desc("score"), "peer_symbol"], k, "peer_rank").drop("score")
 
 
-def _best_peers(tile: pa.Table, k: int, min_days: int) -> pa.Table:
+def _best_peers(tile: pa.Table, k: int, min_days: int) -> Iterator[pa.Table]:
     days = tile["day"].combine_chunks()
     calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
     values = np.full((len(tile), len(calendar)), np.nan)
     values[days.value_parent_indices().to_numpy(), columns] = tile["daily_return"].combine_chunks().flatten().to_numpy()
-    low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
-
-    shared, scores = _pairwise_pearson(values[low], values[high], min_days)
-    scores[low[:, None] == high] = np.nan
-    views = [(low, high, shared, scores)]
-    if tile["low"][0] != tile["high"][0]:
-        views.append((high, low, shared.T, scores.T))
-    found = []
-    for own, peers, n_days, correlations in views:
-        rounded = correlations.round(TIE_DECIMALS)
-        best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-        row, place = np.nonzero(~np.isnan(np.take_along_axis(rounded, best, axis=1)))
-        column = best[row, place]
-        names = {"symbol": tile["symbol"].take(own[row]), "peer_symbol": tile["symbol"].take(peers[column])}
-        figures = {"n_days": n_days.astype(np.int64), "correlation": correlations, "score": rounded}
-        found.append(pa.table(names | {name: matrix[row, column] for name, matrix in figures.items()}))
-    return pa.concat_tables(found)
+    sides = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
+    steps = [[rows[at : at + _SYMBOLS_PER_STEP] for at in range(0, len(rows), _SYMBOLS_PER_STEP)] for rows in sides]
+
+    is_one_block = tile["low"][0] == tile["high"][0]
+    for low, high in combinations_with_replacement(steps[0], 2) if is_one_block else product(*steps):
+        shared, scores = _pairwise_pearson(values[low], values[high], min_days)
+        scores[low[:, None] == high] = np.nan
+        views = [(low, high, shared, scores), (high, low, shared.T, scores.T)]
+        for own, peers, n_days, correlations in views[:1] if low is high else views:
+            rounded = correlations.round(TIE_DECIMALS)
+            best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+            row, place = np.nonzero(~np.isnan(np.take_along_axis(rounded, best, axis=1)))
+            column = best[row, place]
+            names = {"symbol": tile["symbol"].take(own[row]), "peer_symbol": tile["symbol"].take(peers[column])}
+            figures = {"n_days": n_days.astype(np.int64), "correlation": correlations, "score": rounded}
+            yield pa.table(names | {name: matrix[row, column] for name, matrix in figures.items()})
 
 
 def _pairwise_pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:

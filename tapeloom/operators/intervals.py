@@ -8,10 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.numeric import holds
 from tapeloom.functions.temporal import epoch_micros
-from tapeloom.operators.joins import attach, stack
+from tapeloom.operators.joins import TILE_ROWS, attach, in_tiles, stack
 from tapeloom.operators.ordering import Running, with_running
 from tapeloom.operators.ticks import bucket_of
+from tapeloom.workspace import materialize
 
 
 def totals_in_periods(
@@ -46,7 +48,13 @@ def totals_in_periods(
 
 
 def join_points_to_periods(
-    points: DataFrame, periods: DataFrame, by: Sequence[str], time: str, bounds: tuple[str, str], closed: str = "left"
+    points: DataFrame,
+    periods: DataFrame,
+    by: Sequence[str],
+    time: str,
+    bounds: tuple[str, str],
+    closed: str = "left",
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Pair each point with every period of its key that holds it.
 
@@ -55,7 +63,7 @@ def join_points_to_periods(
 
     Each period is laid on a time grid just coarse enough to cover it with at most nine cells, and each point looks up
     its one cell in every grid that its key uses. The join is then on equal cells, and its work follows the number of
-    true matches, whether periods last seconds or years.
+    true matches, whether periods last seconds or years. A cell with more than ``tile_rows`` of either side is split.
     """
     at, (start, end) = F.col(time), map(F.col, bounds)
     horizons = points.groupBy(*by).agg(F.max(time).alias("_horizon"))
@@ -71,7 +79,9 @@ def join_points_to_periods(
     covers = spans.withColumn("_cell", F.explode(F.sequence(cell(F.col("_from")), cell(F.col("_to")))))
     grids = spans.groupBy(*by).agg(F.collect_set("_grid").alias("_grids"))
     lookups = attach(points, grids, by).withColumn("_grid", F.explode("_grids"))
-    pairs = lookups.withColumn("_cell", cell(epoch_micros(at))).join(covers, [*by, "_grid", "_cell"])
+    lookups = lookups.withColumn("_cell", cell(epoch_micros(at)))
+    lookups, covers, tile = in_tiles(materialize(lookups), materialize(covers), [*by, "_grid", "_cell"], tile_rows)
+    pairs = lookups.join(covers, tile)
     has_started = at >= start if closed in ("left", "both") else at > start
     has_ended = at > end if closed in ("right", "both") else at >= end
     own = [name for name in periods.columns if name not in by]
@@ -94,3 +104,20 @@ def overlapping_periods(periods: DataFrame, by: Sequence[str], period_id: str, b
         F.col("_start").alias("overlap_start"),
         F.least(end, "_end").alias("overlap_end"),
     )
+
+
+def merge_periods(periods: DataFrame, by: Sequence[str], bounds: tuple[str, str]) -> DataFrame:
+    """Merge each key's periods that overlap or touch into spells, with ``n_periods`` and the ``previous_end``.
+
+    Periods without length are ignored. A spell begins at each start that lies beyond all earlier ends.
+    """
+    start, end = map(F.col, bounds)
+    starts = periods.where(end.isNull() | (end > start)).groupBy(*by, start)
+    last_end = F.max(F.struct(end.isNull().alias("never"), end.alias("at")))
+    starts = starts.agg(last_end.alias("_end"), F.count("*").alias("_n"))
+    reached = with_running(starts, by, [start], {"_reached": Running(F.max, "_end", "before")})
+    is_covered = holds(F.col("_reached.never") | (F.col("_reached.at") >= start))
+    opening = F.when(~is_covered, F.struct(start, F.col("_reached.at").alias("previous_end")))
+    spells = with_running(reached, by, [start], {"_spell": Running(F.max, opening)}).groupBy(*by, "_spell")
+    spells = spells.agg(F.max("_end")["at"].alias(bounds[1]), F.sum("_n").alias("n_periods"))
+    return spells.select(*by, "_spell.*", bounds[1], "n_periods")

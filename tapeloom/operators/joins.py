@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import all_of, any_of
+from tapeloom.workspace import shuffle_by
+
+TILE_ROWS = 2_000
 
 
 def attach(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +34,28 @@ def with_group_aggregates(frame: DataFrame, by: Sequence[str], aggregates: Mappi
     return attach(frame, frame.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()]), by)
 
 
+def in_tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Share out two tables for a many-to-many join, and return them with the keys to join them on.
+
+    Adaptive execution goes by the size of the input, and so misses a key that is small but has very many pairs. Here
+    both sides of every key are cut into parts of about ``tile_rows``, and each two parts meet once under a key of their
+    own. Keys that only one side has are dropped.
+    """
+    parts = ["_left_part", "_right_part"]
+    counts = [F.ceil(F.count_if(F.col("_side") == part) / tile_rows).alias(f"{part}s") for part in parts]
+    sides = stack({part: side.select(*on) for part, side in zip(parts, (left, right), strict=True)}, "_side")
+    sizes = sides.groupBy(*on).agg(*counts).where(all_of(F.col(f"{part}s") > 0 for part in parts))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own)
+        each_other_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other)
+        return shuffle_by(attach(side, sizes, on).select(*side.columns, own_part, each_other_part), *on, *parts)
+
+    return dealt(left, *parts), dealt(right, *reversed(parts)), [*on, *parts]
+
+
 def per_distinct(frame: DataFrame, column: str, derived: Mapping[str, Column]) -> DataFrame:
     """Add costly expressions of one column by evaluating them once per distinct value."""
     return attach(frame, frame.select(column).distinct().withColumns(dict(derived)), [column])
