@@ -6,17 +6,23 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import DCT
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.batches import to_lists
 from tapeloom.functions.numeric import square, total
 from tapeloom.operators.series import Series
 
 
-def weighted_sum(series: Series, value: str, weights: Sequence[float], ahead: int = 0) -> Column:
+def weighted_sum(
+    series: Series, value: str, weights: Sequence[float], ahead: int = 0, beyond_ends: float | None = None
+) -> Column:
     """Fixed weights, oldest row first, on the rows up to ``ahead`` after this one; null unless all have a value."""
     lags = range(len(weights) - 1 - ahead, -1 - ahead, -1)
-    return total(series.shift(value, lag) * float(weight) for lag, weight in zip(lags, weights, strict=True))
+    return total(series.shift(value, lag, beyond_ends) * float(weight) for lag, weight in zip(lags, weights))
 
 
 def weighted_moving_mean(series: Series, value: str, weights: Sequence[float], ahead: int = 0) -> Column:
@@ -90,16 +96,24 @@ def spectra(frame: DataFrame, series: Series, value: str, wavelet_widths: Sequen
     Fourier terms above half the length only mirror the lower ones and are null.
     """
     wavelets = {f"wavelet_{width}": ricker_weights(width) for width in wavelet_widths}
-
-    def transform(values: np.ndarray) -> dict[str, np.ndarray] | None:
-        n = len(values)
-        if n < min_rows:
-            return None
-        k = np.arange(n)
-        fourier = np.where(k <= n // 2, np.fft.fft(values), complex(np.nan, np.nan))
-        cosine = 2 * (np.fft.fft(values, 2 * n)[:n] * np.exp(-0.5j * np.pi * k / n)).real
-        responses = {name: np.convolve(values, taps)[(len(taps) - 1) // 2 :][:n] for name, taps in wavelets.items()}
-        return {"k": k, "fourier_real": fourier.real, "fourier_imag": fourier.imag, "cosine_term": cosine, **responses}
-
-    terms = ", ".join(f"{name} double" for name in ("fourier_real", "fourier_imag", "cosine_term", *wavelets))
-    return series.apply(frame, transform, [value], f"k int, {terms}")
+    responses = {name: weighted_sum(series, value, taps, (len(taps) - 1) // 2, 0.0) for name, taps in wavelets.items()}
+    in_order = F.sort_array(F.collect_list(F.struct(*series.order_by, value, *wavelets))).alias("_rows")
+    whole = frame.withColumns(responses).groupBy(*series.by).agg(in_order).where(F.size("_rows") >= min_rows)
+    values, n, k = F.col("_rows")[value], F.col("_n"), F.col("k")
+    whole = DCT(inputCol="_vector", outputCol="_cosine").transform(whole.withColumn("_vector", array_to_vector(values)))
+    fourier = F.arrow_udf(_fourier_terms, "array<struct<fourier_real: double, fourier_imag: double>>")(values)
+    cosines = vector_to_array(F.col("_cosine"))
+    whole = whole.withColumns({"_fourier": fourier, "_cosine": cosines, "_n": F.size("_rows")})
+    terms = whole.select(*series.by, n, F.posexplode(F.arrays_zip("_rows", "_fourier", "_cosine")).alias("k", "_at"))
+    # MLlib's cosine transform is scaled to be orthonormal.
+    cosine = F.col("_at._cosine") * F.sqrt(F.when(k == 0, 4.0).otherwise(2.0) * n)
+    responses = [f"_at._rows.{name}" for name in wavelets]
+    return terms.select(*series.by, k, "_at._fourier.*", cosine.alias("cosine_term"), *responses)
+
+
+def _fourier_terms(series: pa.Array) -> pa.Array:
+    spectra = [np.fft.rfft(values.values.to_numpy()) for values in series]
+    terms = np.concatenate(spectra)
+    owners = np.arange(len(spectra)).repeat([len(spectrum) for spectrum in spectra])
+    parts = pa.StructArray.from_arrays([terms.real, terms.imag], ["fourier_real", "fourier_imag"])
+    return to_lists(owners, parts, len(spectra))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.aggregates import correlation
-from tapeloom.functions.numeric import square
+from tapeloom.functions.numeric import square, total
 from tapeloom.operators.series import Series
+from tapeloom.workspace import computed_once
 
 _SLOPES_PER_STEP = 1_000_000
 
@@ -39,12 +42,30 @@ def least_squares_trends(frame: DataFrame, series: Series, x: str, y: str) -> Da
 
 
 def polynomial_trends(frame: DataFrame, series: Series, x: str, y: str, degree: int) -> DataFrame:
-    """Per series with more than ``degree`` rows, the least-squares ``coefficients`` by rising power."""
-
-    def fit(xs: np.ndarray, ys: np.ndarray) -> dict[str, np.ndarray] | None:
-        return {"coefficients": np.polynomial.polynomial.polyfit(xs, ys, degree)[None]} if len(xs) > degree else None
+    """Per series with more than ``degree`` rows, the least-squares ``coefficients`` by rising power.
 
-    return series.apply(frame, fit, [x, y], "coefficients array<double>")
+    ``x`` is first mapped onto -1 to 1, where the normal equations made of its power sums are well conditioned.
+    """
+    low, high, powers = F.min(x).over(series.whole), F.max(x).over(series.whole), range(degree + 1)
+    placed = frame.withColumns({"middle": (low + high) / 2, "half": (high - low) / 2})
+    u = F.try_divide(F.col(x) - F.col("middle"), "half")
+    cells = [[F.pow(u, row + column) for column in powers] + [F.pow(u, row) * F.col(y)] for row in powers]
+    equations = [F.array(*map(F.sum, cells[row])).alias(f"row{row}") for row in powers]
+    system = placed.groupBy(*series.by, "middle", "half").agg(F.count("*").alias("n_rows"), *equations)
+    system = system.where(F.col("n_rows") > degree)
+
+    def eliminated(row: int, pivot: int) -> Column:
+        own, lead = F.col(f"row{row}"), F.col(f"row{pivot}")
+        return F.zip_with(own, lead, lambda a, b: b / lead[pivot] if row == pivot else a - b * own[pivot] / lead[pivot])
+
+    for pivot in powers:
+        system = computed_once(system, {f"row{row}": eliminated(row, pivot) for row in powers})
+
+    def in_powers_of_x(power: int) -> Column:
+        terms = {n: F.col(f"row{n}")[degree + 1] / F.pow("half", n) for n in range(power, degree + 1)}
+        return total(term * math.comb(n, power) * F.pow(-F.col("middle"), n - power) for n, term in terms.items())
+
+    return system.select(*series.by, F.array(*map(in_powers_of_x, powers)).alias("coefficients"))
 
 
 def median_slope_trends(frame: DataFrame, series: Series, x: str, y: str) -> DataFrame:
