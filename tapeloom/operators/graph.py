@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.batches import expand_ranges, rebatch
-from tapeloom.operators.joins import attach, stack, with_group_aggregates, with_membership
+from tapeloom.functions.batches import rebatch
+from tapeloom.operators.joins import attach, with_group_aggregates
 from tapeloom.workspace import materialize, materialize_in_loop
 
 # The most edges that one task holds in memory at a time.
 EDGES_PER_TASK = 200_000
 
-# After this many hops, the unvisited rest of a large component is checked for having fallen apart.
-_HOPS_BETWEEN_SPLITS = 5
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions, from one scan."""
@@ -79,70 +75,78 @@ def _small_star(links: DataFrame) -> DataFrame:
     return around.select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
-def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    nodes = pa.chunked_array(edges["node"].chunks + edges["other"].chunks).unique().sort()
-    return nodes, *(pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "other"))
-
-
-def _local_stars(edges: pa.Table) -> pa.Table:
-    """Replace some edges by links from each of their nodes to the lowest one that they connect it with."""
-    nodes, one, other = _number_nodes(edges)
-    root = np.arange(len(nodes))
+def lowest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 inside a task, the lowest one that some edges connect each with."""
+    root = np.arange(n_nodes)
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _local_stars(edges: pa.Table) -> pa.Table:
+    """Replace some edges by links from each of their nodes to the lowest one that they connect it with."""
+    nodes = pa.chunked_array(edges["node"].chunks + edges["other"].chunks).unique().sort()
+    root = lowest_connected(len(nodes), *(pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "other")))
     leaves = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.table({"node": nodes.take(leaves), "other": nodes.take(root[leaves])})
 
 
-def hop_counts(edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` to each ``node`` from the one ``source`` of its component.
 
-    ``edges`` lists each link in both directions and ``sources`` gives every node's source. The search advances by one
-    join per hop and drops the edges that it is done with. As soon as a count shows that a part of what is left fits
-    one task, that part is finished there, so long chains don't cost a join per link.
+    ``edges`` lists each link in both directions and ``sources`` gives every node's source. Leaves are set aside and
+    chains collapse into single weighted links, again and again, which takes a logarithmic number of joins however long
+    they are. Only what is left, where every node is a junction, is searched link by link.
+    """
+    starts = materialize(sources.where(F.col("node") == F.col("source")).select("node"))
+    links = edges.where("node != other").select("node", "other", F.lit(1).alias("length"))
+    links = materialize_in_loop(links.distinct())
+    layers = []
+    while True:
+        around = links.groupBy("node").agg(F.count("*"), F.min("other"), F.max("other"))
+        around = around.toDF("node", "degree", "low", "high")
+        passages = materialize_in_loop(around.where("degree <= 2").join(starts, "node", "left_anti"))
+        if passages.isEmpty():
+            break
+        runs = _follow_passages(links, passages)
+        layers.append(runs.join(passages, "node", "left_semi"))
+        shortcuts = runs.join(passages, "node", "left_anti").where("node != other")
+        links = materialize_in_loop(shortcuts.groupBy("node", "other").agg(F.min("length").alias("length")))
+
+    def one_link_from(reached: DataFrame, over: DataFrame) -> DataFrame:
+        ways = attach(over, reached.toDF("other", "hops"), ["other"])
+        return ways.groupBy("node").agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+
+    found = frontier = starts.withColumn("hops", F.lit(0))
+    while not frontier.isEmpty():
+        offers = found.join(one_link_from(frontier, links).toDF("node", "offer"), "node", "full")
+        is_better = F.isnull("hops") | (F.col("offer") < F.col("hops"))
+        state = offers.select("node", F.least("hops", "offer").alias("hops"), is_better.alias("is_new"))
+        state = materialize_in_loop(state)
+        found, frontier = state.drop("is_new"), state.where("is_new").drop("is_new")
+    for layer in reversed(layers):
+        found = materialize_in_loop(found.union(one_link_from(found, layer)))
+    return found
+
+
+def _follow_passages(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """Extend every link through nodes of two neighbours to the first other node, doubling its reach with each join.
+
+    A link that ends in a leaf leads nowhere and is dropped. ``via`` is the neighbour that a link starts out to, and
+    ``exit`` the one that it has to go on to.
     """
-    frontier = sources.where(F.col("node") == F.col("source")).select("node")
-    remaining = attach(edges, sources.select("node", F.col("source").alias("part")), ["node"])
-    cores, found = edges.sparkSession.sparkContext.defaultParallelism, []
-    for hops in count():
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-        remaining = remaining.join(frontier.toDF("other"), "other", "left_anti").select("node", "other", "part")
-        if hops % _HOPS_BETWEEN_SPLITS == _HOPS_BETWEEN_SPLITS - 1:
-            pieces = connected_components(remaining, edges_per_task).toDF("node", "part")
-            remaining = attach(remaining.drop("part"), pieces, ["node"])
-        remaining = with_group_aggregates(remaining, ["part"], {"is_small": F.count("*") <= edges_per_task})
-        remaining = materialize_in_loop(with_membership(remaining, frontier, ["node"], "leaves_frontier"))
-
-        n_small, n_edges = remaining.agg(F.count_if("is_small"), F.count("*")).first()
-        if n_small:
-            task = F.pmod(F.xxhash64("part"), max(cores, n_small // edges_per_task))
-            small_parts = remaining.where("is_small").groupBy(task)
-            found.append(small_parts.applyInArrow(_finisher(hops), found[0].schema.toNullable()))
-        if n_small == n_edges:
-            return stack(found)
-        large = remaining.where(~F.col("is_small"))
-        frontier = materialize(large.where("leaves_frontier").select(F.col("other").alias("node")).distinct())
-        remaining = large.where(~F.col("leaves_frontier"))
-
-
-def _finisher(hops_so_far: int) -> Callable[[pa.Table], pa.Table]:
-    """A breadth-first search through the edges that one task holds, from those that leave the frontier."""
-
-    def search(edges: pa.Table) -> pa.Table:
-        nodes, one, other = _number_nodes(edges)
-        order = np.argsort(one)
-        bounds, targets = np.searchsorted(one[order], np.arange(len(nodes) + 1)), other[order]
-        hops = np.full(len(nodes), -1, dtype=np.int32)
-        frontier, distance = np.unique(one[edges["leaves_frontier"].to_numpy()]), hops_so_far
-        while len(frontier):
-            hops[frontier] = distance
-            reached = np.unique(targets[expand_ranges(bounds[frontier], bounds[frontier + 1])[1]])
-            frontier, distance = reached[hops[reached] < 0], distance + 1
-        return pa.table({"node": nodes, "hops": hops}).filter(hops > hops_so_far)
-
-    return search
+    ahead = attach(links, passages.withColumnRenamed("node", "other"), ["other"], "left")
+    onwards = F.when(F.col("low") == F.col("node"), F.col("high")).otherwise(F.col("low"))
+    ahead = ahead.where(~F.col("degree").eqNullSafe(1))
+    runs = ahead.select("node", F.col("other").alias("via"), "other", onwards.alias("exit"), "length")
+    runs = materialize_in_loop(runs)
+    while not (unfinished := runs.where(F.isnotnull("exit"))).isEmpty():
+        longer = unfinished.join(runs.toDF("other", "exit", "far", "far_exit", "far_length"), ["other", "exit"])
+        longer = longer.select("node", "via", "far", "far_exit", F.col("length") + F.col("far_length"))
+        runs = materialize_in_loop(runs.where(F.isnull("exit")).union(longer))
+    return runs.select("node", "other", "length")
 
 
 def laplacian(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tapeloom.operators.graph import both_ways, connected_components, hop_counts
 from tapeloom.plans.listings import ownership_groups
+from tapeloom.sources.store import list_folder
+from tapeloom.workspace import shared_root
 from tests.support import assert_same_rows, read
 
 
@@ -50,18 +52,20 @@ def test_a_long_shuffled_chain_a_hub_and_a_loner_are_three_components(table, edg
     assert_same_rows(found, [*((n, 0) for n in chain), *((n, 500) for n in [*range(500, 700), 999]), (1000, 1000)])
 
 
-def test_components_too_large_for_a_task_are_searched_by_joins(table):
-    edges = [(n, (n + 1) % 20) for n in range(20)] + [(n, n * 7 % 20) for n in range(1, 9)] + [(100, 101), (101, 102)]
+@pytest.mark.parametrize("n_links", [70, 150])
+def test_hop_counts_of_random_graphs_equal_a_plain_search(table, n_links):
+    edges = [(a, b) for a, b in np.random.default_rng(5).integers(70, size=(n_links, 2)).tolist() if a != b]
     links = both_ways(table(edges, "node bigint, other bigint"))
-    sources = links.select("node", (F.floor(F.col("node") / 100) * 100).alias("source")).distinct()
-    expected = hops_from(0, adjacency(edges)) | hops_from(100, adjacency(edges))
-    assert_same_rows(hop_counts(links, sources, edges_per_task=10), list(expected.items()))
+    sources = connected_components(links).toDF("node", "source")
+    starts = {row.source for row in sources.collect()}
+    expected = [found for start in starts for found in hops_from(start, adjacency(edges)).items()]
+    assert_same_rows(hop_counts(links, sources), expected)
 
 
-def test_long_tails_of_a_large_component_are_finished_inside_tasks(table):
-    edges = [
-        (0 if step == 1 else tail + step - 1, tail + step) for tail in (1000, 2000, 3000) for step in range(1, 500)
-    ]
+def test_a_very_long_ring_with_side_branches_takes_few_joins(spark, table):
+    edges = [(n, (n + 1) % 30_000) for n in range(30_000)] + [(n, -n) for n in range(1, 30_000, 3)]
     links = both_ways(table(edges, "node bigint, other bigint"))
     sources = links.select("node", F.lit(0).cast("long").alias("source")).distinct()
-    assert_same_rows(hop_counts(links, sources, edges_per_task=1000), list(hops_from(0, adjacency(edges)).items()))
+    n_tables = len(list_folder(spark, shared_root(spark)))
+    assert_same_rows(hop_counts(links, sources), list(hops_from(0, adjacency(edges)).items()))
+    assert len(list_folder(spark, shared_root(spark))) - n_tables < 40
