@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.aggregates import weighted_mean
+from tapeloom.functions.batches import to_arrow, to_matrix
 from tapeloom.functions.text import level_code
-from tapeloom.functions.vectors import arg_max, literal_array, vector_sum
-from tapeloom.ml.clustering import Codebook, ward_levels
+from tapeloom.functions.vectors import arg_max, distance, vector_sum
 from tapeloom.ml.multiclass import MAX_CLASSES
 from tapeloom.ml.neighbours import with_peer_columns
-from tapeloom.operators.joins import attach, stack
+from tapeloom.ml.passes import vector_of
+from tapeloom.operators.graph import EDGES_PER_TASK, connected_components
+from tapeloom.operators.joins import attach, stack, with_group_aggregates
 from tapeloom.operators.reshape import distinct_levels
-from tapeloom.workspace import cached, materialize, shuffle_by
+from tapeloom.workspace import cached, materialize, materialize_in_loop, shuffle_by
 
 FOLLOWERS_PER_LANE = 20_000
 _STEPS_PER_CHECKPOINT = 5
 
+# Along a chain each sweep moves the scores very little, so a task has to settle far below the overall tolerance.
+_LOCAL_PRECISION = 1e-5
+
 
 def with_mutual_flag(edges: DataFrame) -> DataFrame:
     """Add ``is_mutual``: whether the peer links back."""
@@ -68,11 +76,60 @@ def spread_labels(edges: DataFrame, known: DataFrame, alpha: float = 0.2, steps:
     return _diffuse(ends.select("id", "peer_id", weight.alias("weight")), known, 1 - alpha, steps)
 
 
-def propagate_labels(edges: DataFrame, known: DataFrame, steps: int = 30) -> DataFrame:
-    """Like :func:`spread_labels`, but known labels never change and the others average their peers."""
-    unknown = edges.join(known, "id", "left_anti")
-    weight = 1 / F.count("*").over(Window.partitionBy("id"))
-    return _diffuse(unknown.select("id", "peer_id", weight.alias("weight")), known, 1.0, steps)
+def propagate_labels(
+    edges: DataFrame, known: DataFrame, tolerance: float = 1e-6, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Like :func:`spread_labels`, but known labels never change and every other point averages its peers.
+
+    That is the harmonic solution (Zhu and Ghahramani, 2002). Passes go on until no new point is reached and no score
+    moves by ``tolerance``. Unlabelled points that hang together are kept together, up to about ``edges_per_task``, and
+    in each pass a task settles its own points against the others' last scores, so long chains take few passes.
+    """
+    classes = distinct_levels(known, "label", MAX_CLASSES)
+    if not classes:
+        return known.select("id", "label", F.lit(None).cast("double").alias("confidence"))
+    given = materialize(known.select("id", vector_of(F.col("label") == name for name in classes).alias("scores")))
+    links = materialize(edges.select("id", "peer_id").join(given, "id", "left_anti"))
+    among_unknown = links.toDF("node", "id").join(given, "id", "left_anti").toDF("node", "other")
+    links = links.join(connected_components(among_unknown).toDF("id", "part"), "id", "left")
+    links = links.withColumn("part", F.coalesce("part", "id"))
+    links = materialize(with_group_aggregates(links, ["part"], {"n_pieces": F.ceil(F.count("*") / edges_per_task)}))
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // edges_per_task)
+    task = F.pmod(F.xxhash64("part", F.pmod(F.xxhash64("id"), "n_pieces")), n_tasks)
+    links = links.select("id", "peer_id", task.alias("task"))
+
+    def settle(heard: pa.Table) -> pa.Table:
+        return _settle(heard, len(classes), tolerance * _LOCAL_PRECISION)
+
+    filled, moved = given.limit(0), math.inf
+    while moved >= tolerance:
+        heard = shuffle_by(attach(links, given.union(filled).toDF("peer_id", "scores"), ["peer_id"], "left"), "task")
+        settled = heard.groupBy("task").applyInArrow(settle, given.schema.toNullable())
+        before, filled = filled, materialize_in_loop(settled)
+        move = F.coalesce(distance("scores", "before", order=1) / vector_sum("scores"), F.lit(1.0))
+        moved = filled.join(before.toDF("id", "before"), "id", "left").agg(F.max(move)).first()[0] or 0.0
+    return _best_labels(given.union(filled), F.col("scores"), classes)
+
+
+def _settle(heard: pa.Table, n_classes: int, precision: float) -> pa.Table:
+    """Average over the links of some points until their scores stand still. Points that no label reaches get no row."""
+    ids, peers = heard["id"].to_numpy(), heard["peer_id"].to_numpy()
+    points, firsts, owners, n_peers = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+    last = to_matrix(heard["scores"].fill_null([0.0] * n_classes)).T
+    is_inner = np.isin(peers, points)
+    listeners, speakers = owners[is_inner], np.searchsorted(points, peers[is_inner])
+    from_outside = np.array([np.bincount(owners, row * ~is_inner) for row in last])
+    scores, change = np.zeros_like(from_outside), math.inf
+    scores[:, speakers] = last[:, is_inner]
+    while change > precision:
+        averaged = (from_outside + [np.bincount(listeners, row[speakers], len(points)) for row in scores]) / n_peers
+        scores, change = averaged, np.abs(averaged - scores).max()
+    return pa.table({"id": heard["id"].take(firsts), "scores": to_arrow(scores.T)}).filter(scores.any(axis=0))
+
+
+def _best_labels(scores: DataFrame, vector: Column, classes: list) -> DataFrame:
+    best = F.get(F.lit(classes), arg_max(vector))
+    return scores.select("id", best.alias("label"), (F.array_max(vector) / vector_sum(vector)).alias("confidence"))
 
 
 def _diffuse(edges: DataFrame, known: DataFrame, kept: float, steps: int) -> DataFrame:
@@ -106,30 +163,5 @@ def _diffuse(edges: DataFrame, known: DataFrame, kept: float, steps: int) -> Dat
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores)
     vector = F.array(*names)
-    return scores.where((F.col("peer_lane") == 0) & (F.array_max(vector) > 0)).select(
-        F.col("peer_id").alias("id"),
-        F.get(F.lit(classes), arg_max(vector)).alias("label"),
-        (F.array_max(vector) / vector_sum(vector)).alias("confidence"),
-    )
-
-
-def spectral_clusters(points: DataFrame, edges: DataFrame, n_clusters: int, n_patches: int = 200) -> DataFrame:
-    """Each point's ``cluster`` under a normalised cut of its neighbour graph (Ng, Jordan and Weiss, 2001).
-
-    The graph is first contracted: points are merged into ``n_patches`` compact patches and the links between patches
-    are counted. The leading eigenvectors of that small graph place the patches, and Ward's method groups them.
-    """
-    codebook = Codebook.fit(points, n_patches, rough=True)
-    patches = materialize(points.select("id", codebook.column("point").alias("patch")))
-    linked = with_peer_columns(edges, patches, "patch").withColumnRenamed("patch", "peer_patch").join(patches, "id")
-    links = np.zeros((len(codebook.centres),) * 2)
-    for patch, peer_patch, count in linked.groupBy("patch", "peer_patch").count().collect():
-        links[patch, peer_patch] += count
-        links[peer_patch, patch] += count
-    # A faint link between all patches keeps small islands from claiming the leading eigenvectors.
-    degrees = links.sum(axis=1)
-    scale = 1 / np.sqrt(degrees + 0.01 * degrees.mean() + 1e-12)
-    placed = np.linalg.eigh(links * np.outer(scale, scale))[1][:, -n_clusters:]
-    placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
-    clusters = ward_levels(placed, degrees, [n_clusters])[n_clusters]
-    return patches.select("id", F.get(literal_array(clusters, "int"), "patch").alias("cluster"))
+    reached = scores.where((F.col("peer_lane") == 0) & (F.array_max(vector) > 0))
+    return _best_labels(reached.withColumnRenamed("peer_id", "id"), vector, classes)

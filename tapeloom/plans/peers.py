@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import is_finite
+from tapeloom.functions.numeric import finite, is_finite
 from tapeloom.functions.vectors import arg_max, map_vectors
 from tapeloom.ml import neighbour_models
 from tapeloom.ml.cluster_metrics import label_agreement, label_separation
@@ -18,6 +18,8 @@ from tapeloom.ml.density import cluster_by_density
 from tapeloom.ml.empty import count_to_fit, empty_if_unfittable
 from tapeloom.ml.neighbours import nearest_neighbours
 from tapeloom.ml.outliers import IsolationForest, robust_distances
+from tapeloom.ml.peer_search import totals_within
+from tapeloom.ml.spectral import spectral_clusters
 from tapeloom.operators.quantiles import column_quantiles
 from tapeloom.plans.snapshots import FACTORS, STYLE_FACTORS, factor_points, past_and_future, snapshots
 from tapeloom.workspace import scratch_path, small_frame, spread
@@ -42,6 +44,22 @@ def neighbour_style_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return voted.toDF("snapshot_id", "predicted_style", "n_votes", "predicted_return")
 
 
+def factor_crowding(spark: SparkSession, data_dir: str, radius: float = 1.0) -> DataFrame:
+    """The other companies within ``radius`` of a snapshot in its month: their number, mean return and usual style."""
+    points = factor_points(spark, data_dir, FACTORS)
+    points = points.select("id", "point", "as_of", "symbol", "style", finite("next_return").alias("next_return"))
+    styles = totals_within(points.toDF("id", "point", "group", "owner", "label", "value"), radius)
+    winner = F.min(F.when(F.isnotnull("label"), F.struct((-F.col("n_peers")).alias("lead"), "label")))
+    crowds = styles.groupBy("id").agg(
+        F.sum("n_peers").alias("n_peers"),
+        F.try_divide(F.sum("total"), F.sum("n_values")).alias("peer_return"),
+        winner["label"].alias("peer_style"),
+        (-winner["lead"]).alias("n_votes"),
+    )
+    crowds = points.select("id").join(crowds, "id", "left").fillna({"n_peers": 0, "n_votes": 0})
+    return crowds.withColumnRenamed("id", "snapshot_id")
+
+
 def _styles_over_graph(points: DataFrame, infer: Callable[[DataFrame, DataFrame], DataFrame], name: str) -> DataFrame:
     styles = infer(nearest_neighbours(points, k=6), points.select("id", F.col("style").alias("label")).dropna())
     return points.select("id").join(styles, "id", "left").toDF("snapshot_id", name, "confidence")
@@ -52,9 +70,9 @@ def style_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
     return _styles_over_graph(factor_points(spark, data_dir), neighbour_models.spread_labels, "spread_style")
 
 
-def style_label_propagation(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+def style_label_propagation(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
     """The same for labels that are trusted: known styles stay as they are, and only the gaps are filled."""
-    infer = partial(neighbour_models.propagate_labels, steps=steps)
+    infer = partial(neighbour_models.propagate_labels, tolerance=tolerance)
     return _styles_over_graph(factor_points(spark, data_dir), infer, "filled_style")
 
 
@@ -62,7 +80,7 @@ def style_label_propagation(spark: SparkSession, data_dir: str, steps: int = 10)
 def spectral_peer_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5) -> DataFrame:
     """Clusters from cutting the graph of ten nearest neighbours where it is thinnest."""
     points = factor_points(spark, data_dir)
-    clusters = neighbour_models.spectral_clusters(points, nearest_neighbours(points, k=10), n_clusters)
+    clusters = spectral_clusters(points, nearest_neighbours(points, k=10), n_clusters)
     return clusters.withColumnRenamed("id", "snapshot_id")
 
 

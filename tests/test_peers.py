@@ -12,6 +12,8 @@ from tapeloom.ml.cluster_metrics import label_agreement
 from tapeloom.ml.clustering import Mixture
 from tapeloom.ml.density import cluster_by_density
 from tapeloom.ml.neighbours import EDGE_SCHEMA, nearest_neighbours, neighbours_within
+from tapeloom.ml.peer_search import closest_of_others, totals_within
+from tapeloom.ml.spectral import spectral_clusters
 from tapeloom.plans import peers
 from tapeloom.plans.snapshots import FACTORS, STYLE_FACTORS
 from tests.support import all_distances, assert_same_rows, column, in_pandas, snapshot_rows
@@ -80,7 +82,7 @@ def test_style_label_spreading(spark, data):
 def test_propagation_keeps_known_labels_and_votes_can_follow_distance(table):
     edges = table([(1, 1, 2, 1.0), (2, 1, 1, 1.0), (3, 1, 2, 1.0), (3, 2, 1, 4.0), (3, 3, 4, 4.0)], EDGE_SCHEMA)
     known = table([(1, "a", 0.0), (2, "b", 3.0), (4, "a", 0.0)], "id bigint, label string, y double")
-    assert column(neighbour_models.propagate_labels(edges, known, steps=2), "label") == ["a", "b", "a", "a"]
+    assert column(neighbour_models.propagate_labels(edges, known), "label") == ["a", "b", "a", "a"]
     voted = neighbour_models.vote_and_average(edges.where("id = 3"), known, "label", "y", by_distance=True)
     assert_same_rows(voted, [(3, "b", 2.0, 1.0)])
 
@@ -234,3 +236,53 @@ def test_neighbours_within_a_radius(table):
     frame, distances = table(enumerate(points.tolist()), POINTS), all_distances(points)
     expected = [(i, j, distances[i, j]) for i, j in np.argwhere(distances <= 0.5).tolist()]
     assert_same_rows(neighbours_within(frame, frame, 2, 0.5), expected)
+
+
+@pytest.mark.parametrize(
+    ("labels", "edges_per_task"),
+    [({0: "a"}, 1000), ({0: "a", 98: "b"}, 1000), ({no: "abc"[no * no % 7 % 3] for no in range(0, 100, 2)}, 100)],
+    ids=["one end", "both ends", "split over tasks"],
+)
+def test_propagation_along_a_line_reaches_the_closed_form(table, labels, edges_per_task):
+    links = [(no, peer) for no in range(100) for peer in sorted(range(100), key=lambda peer: abs(peer - no))[1:7]]
+    classes, system = sorted(set(labels.values())), np.eye(100)
+    for no, peer in links:
+        system[no, peer] -= (no not in labels) / 6
+    scores = np.linalg.solve(system, [[labels.get(no) == name for name in classes] for no in range(100)])
+    edges, known = table(links, "id bigint, peer_id bigint"), table(labels.items(), "id bigint, label string")
+    found = in_pandas(neighbour_models.propagate_labels(edges, known, 1e-5, edges_per_task))
+    np.testing.assert_allclose(found.confidence, scores.max(axis=1), atol=1e-4)
+    np.testing.assert_allclose(scores[range(100), [*map(classes.index, found.label)]], scores.max(axis=1), atol=1e-4)
+
+
+@pytest.mark.parametrize("shape", ["lines", "bridged rings"])
+def test_spectral_clusters_follow_the_links_and_not_the_distances(table, shape):
+    if shape == "lines":
+        groups, bridges = [[[0.05 * step, 0.6 * line] for step in range(2000)] for line in range(5)], []
+    else:
+        turns = np.exp(2j * np.pi * np.arange(400) / 400)
+        groups = [np.c_[size * turns.real, size * turns.imag].tolist() for size in (1, 1.3)]
+        bridges = [(0, 1, 400, 0.3)]
+    points = table(list(enumerate(sum(groups, []))), POINTS)
+    edges = nearest_neighbours(points, 10).union(table(bridges, EDGE_SCHEMA))
+    found = np.reshape(column(spectral_clusters(points, edges, len(groups)), "cluster"), (len(groups), -1))
+    assert (found == found[:, :1]).all() and len(set(found[:, 0])) == len(groups)
+
+
+def test_totals_within_a_radius_do_not_depend_on_the_tiles(table):
+    random = np.random.default_rng(3)
+    places = np.where(np.arange(1500)[:, None] % 3, random.integers(0, 12, size=(1500, 2)) / 2, 0)
+    rows = [(no, place, 0, no % 40, None, 1.0) for no, place in enumerate(places.tolist())]
+    points = table(rows, f"{POINTS}, group int, owner int, label string, value double")
+    found = totals_within(points, 1.0, tile_rows=150)
+    owners = np.arange(1500) % 40
+    expected = ((all_distances(places) <= 1) & (owners[:, None] != owners)).sum(axis=1).tolist()
+    assert_same_rows(found, [(no, None, n, n, float(n)) for no, n in enumerate(expected)])
+
+
+def test_the_closest_other_owner_is_found_however_far_away(table):
+    rows = [(no, [float(no % 9), 0.0], 1, "many") for no in range(300)] + [(300, [900.0, 1.0], 1, "far")]
+    rows += [(301, [0.0, 0.0], 2, "alone"), (302, [1.0, 0.0], 2, "alone")]
+    points = table(rows, f"{POINTS}, group int, owner string")
+    expected = [(no, 300, 901.0 - no % 9) for no in range(300)] + [(300, 8, 893.0)]
+    assert_same_rows(closest_of_others(points, points, "manhattan"), expected)
