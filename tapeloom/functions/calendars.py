@@ -6,57 +6,90 @@ The arithmetic looks at every day of a short range, so on a large table evaluate
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import any_of, as_column
-from tapeloom.functions.temporal import FRIDAY, MONDAY, THURSDAY
+from tapeloom.functions.temporal import FRIDAY, MONDAY, SATURDAY, SUNDAY, THURSDAY
+
+# Observance rules: the days by which a holiday moves, by the weekday that it falls on.
+NEAREST_WEEKDAY = {SATURDAY: -1, SUNDAY: 1}
+SUNDAY_TO_MONDAY = {SUNDAY: 1}
+WEEKEND_TO_MONDAY = {SATURDAY: 2, SUNDAY: 1}
+WEEKEND_TO_FRIDAY = {SATURDAY: -1, SUNDAY: -2}
+SECOND_OF_TWO_DAYS = {SATURDAY: 2, SUNDAY: 2, MONDAY: 1}
 
 
 @dataclass(frozen=True)
 class FixedHoliday:
-    """A day of the year, observed on Friday when it is a Saturday and on Monday when it is a Sunday."""
+    """A day of the year, which moves by its ``observance`` rule. An empty rule leaves it where it falls."""
 
     month: int
     day: int
+    observance: Mapping[int, int] = field(default_factory=lambda: NEAREST_WEEKDAY)
 
     def falls_on(self, date: Column) -> Column:
         """Whether the holiday is observed on the date."""
-        def is_the_day(shift: int) -> Column:
-            shifted = F.date_add(date, shift)
-            return (F.month(shifted) == self.month) & (F.dayofmonth(shifted) == self.day)
+        moves = {weekday: self.observance.get(weekday, 0) for weekday in range(7)}
+
+        def moved_here(days: int) -> Column:
+            origin, weekdays = F.date_sub(date, days), [weekday for weekday in moves if moves[weekday] == days]
+            is_the_day = (F.month(origin) == self.month) & (F.dayofmonth(origin) == self.day)
+            return is_the_day & F.weekday(origin).isin(weekdays)
 
-        weekday = F.weekday(date)
-        moved = ((weekday == FRIDAY) & is_the_day(1)) | ((weekday == MONDAY) & is_the_day(-1))
-        return ((weekday <= FRIDAY) & is_the_day(0)) | moved
+        return any_of(map(moved_here, sorted(set(moves.values()))))
 
 
 @dataclass(frozen=True)
 class WeekdayHoliday:
-    """The ``nth`` given weekday of a month; -1 is the last."""
+    """The ``nth`` given weekday of a month, from the year ``since``; -1 is the last."""
 
     month: int
     weekday: int
     nth: int
+    since: int = 1
 
     def falls_on(self, date: Column) -> Column:
         """Whether the date is this holiday."""
         days_from_edge = F.dayofmonth(date) - 1 if self.nth > 0 else F.datediff(F.last_day(date), date)
         in_week = F.floor(days_from_edge / 7) == abs(self.nth) - 1
-        return (F.month(date) == self.month) & (F.weekday(date) == self.weekday) & in_week
+        in_month = (F.month(date) == self.month) & (F.year(date) >= self.since)
+        return in_month & in_week & (F.weekday(date) == self.weekday)
+
+
+@dataclass(frozen=True)
+class EasterHoliday:
+    """A number of days after Western Easter Sunday; Good Friday is -2."""
+
+    offset: int
+
+    def falls_on(self, date: Column) -> Column:
+        """Whether the date is this holiday, by Gauss's rule as Lichtenberg (1997) wrote it."""
+        sunday = F.date_sub(date, self.offset)
+        century, lunar_year = F.floor(F.year(sunday) / 100), F.year(sunday) % 19
+        moon = (19 * lunar_year + 15 + F.floor((3 * century + 3) / 4) - F.floor((8 * century + 13) / 25)) % 30
+        after_equinox = moon - F.floor((moon + F.floor(lunar_year / 11)) / 29)
+        full_moon = F.date_add(F.make_date(F.year(sunday), F.lit(3), F.lit(21)), after_equinox.cast("int"))
+        return (F.weekday(sunday) == SUNDAY) & F.datediff(sunday, full_moon).between(1, 7)
 
 
 @dataclass(frozen=True)
 class BusinessCalendar:
-    """Monday to Friday without the given holidays."""
+    """Monday to Friday without the given holidays, which are listed by name."""
+
+    holidays: Mapping[str, FixedHoliday | WeekdayHoliday | EasterHoliday] = field(default_factory=dict)
 
-    holidays: tuple[FixedHoliday | WeekdayHoliday, ...] = ()
+    def holiday_name(self, date: Column | str) -> Column:
+        """The name of the first holiday that is observed on the date, or null."""
+        names = [F.when(holiday.falls_on(as_column(date)), name) for name, holiday in self.holidays.items()]
+        return F.coalesce(*names, F.lit(None).cast("string"))
 
     def is_holiday(self, date: Column | str) -> Column:
         """Whether a holiday is observed on the date."""
-        return any_of(holiday.falls_on(as_column(date)) for holiday in self.holidays)
+        return any_of(holiday.falls_on(as_column(date)) for holiday in self.holidays.values())
 
     def is_business_day(self, date: Column | str) -> Column:
         """Whether the date is a weekday and no holiday."""
@@ -84,16 +117,31 @@ class BusinessCalendar:
 
 # The United States federal holidays, in calendar order. Banks follow them; exchanges keep a different list.
 US_BANK_CALENDAR = BusinessCalendar(
-    (
-        FixedHoliday(1, 1),
-        WeekdayHoliday(1, MONDAY, 3),
-        WeekdayHoliday(2, MONDAY, 3),
-        WeekdayHoliday(5, MONDAY, -1),
-        FixedHoliday(7, 4),
-        WeekdayHoliday(9, MONDAY, 1),
-        WeekdayHoliday(10, MONDAY, 2),
-        FixedHoliday(11, 11),
-        WeekdayHoliday(11, THURSDAY, 4),
-        FixedHoliday(12, 25),
-    )
+    {
+        "new_year": FixedHoliday(1, 1),
+        "king": WeekdayHoliday(1, MONDAY, 3),
+        "presidents": WeekdayHoliday(2, MONDAY, 3),
+        "memorial": WeekdayHoliday(5, MONDAY, -1),
+        "independence": FixedHoliday(7, 4),
+        "labor": WeekdayHoliday(9, MONDAY, 1),
+        "columbus": WeekdayHoliday(10, MONDAY, 2),
+        "veterans": FixedHoliday(11, 11),
+        "thanksgiving": WeekdayHoliday(11, THURSDAY, 4),
+        "christmas": FixedHoliday(12, 25),
+    }
+)
+
+# The holidays of the United States stock exchanges, in calendar order. They never close on the last day of a year.
+US_EXCHANGE_CALENDAR = BusinessCalendar(
+    {
+        "new_year": FixedHoliday(1, 1, SUNDAY_TO_MONDAY),
+        "king": WeekdayHoliday(1, MONDAY, 3, since=1986),
+        "presidents": WeekdayHoliday(2, MONDAY, 3),
+        "good_friday": EasterHoliday(-2),
+        "memorial": WeekdayHoliday(5, MONDAY, -1),
+        "independence": FixedHoliday(7, 4),
+        "labor": WeekdayHoliday(9, MONDAY, 1),
+        "thanksgiving": WeekdayHoliday(11, THURSDAY, 4),
+        "christmas": FixedHoliday(12, 25),
+    }
 )

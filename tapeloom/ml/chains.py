@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.ml.empty import count_to_fit
 from tapeloom.ml.estimators import Task
+from tapeloom.ml.linear import least_squares
+from tapeloom.ml.passes import moments
 from tapeloom.ml.scaling import Scaler, column_statistics
 from tapeloom.operators.reshape import distinct_levels
 
@@ -44,15 +47,32 @@ def fit_scoring_chain(task: Task, categories: Sequence[str], train: DataFrame, p
     return PipelineModel([prepare, scale, *model.stages])
 
 
+class Ridge(Estimator):
+    """A regressor that minimises the summed squared residuals plus ``penalty`` times the squared slopes, in one pass.
+
+    Unlike MLlib's, its penalty does not depend on the target's spread, and constant features do no harm.
+    """
+
+    def __init__(self, features: Sequence[str], penalty: float = 1.0):
+        super().__init__()
+        self.features, self.penalty = features, penalty
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        summary = moments(dataset, F.array_append(vector_to_array(F.col("features")), F.col("label")))
+        intercept, *slopes = least_squares(summary, self.penalty).tolist()
+        terms = "".join(f" + {slope!r}D * `{name}`" for name, slope in zip(self.features, slopes, strict=True))
+        return SQLTransformer(statement=f"SELECT *, {intercept!r}D{terms} AS prediction FROM __THIS__")
+
+
 def fit_on_transformed_target(
     task: Task, regressor: Estimator, train: DataFrame, there: str, back: str
 ) -> PipelineModel:
     """Fit a regressor on a transformed target, as a chain that predicts on the original scale.
 
-    ``there`` and ``back`` are SQL with ``{}`` for the value, such as ``log1p({})`` and ``expm1({})``.
+    ``there`` and ``back`` are SQL with ``{}`` for the value, such as ``log1p({})`` and ``expm1({})``. The regressor's
+    own value stays as ``transformed_prediction``.
     """
     model = task.fit(regressor, train.withColumn(task.target, F.expr(there.format(f"`{task.target}`"))))
-    restore = SQLTransformer(
-        statement=f"SELECT * EXCEPT (prediction), {back.format('prediction')} AS prediction FROM __THIS__"
-    )
+    both = f"prediction AS transformed_prediction, {back.format('prediction')} AS prediction"
+    restore = SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {both} FROM __THIS__")
     return PipelineModel([*model.stages, restore])

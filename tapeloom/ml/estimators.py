@@ -3,47 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import Classifier, GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.text import level_code
 from tapeloom.ml.empty import TooFewRows
+from tapeloom.operators.reshape import distinct_levels
 from tapeloom.workspace import cached, shared_root, shuffle_by
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Task:
-    """What to learn: ``target`` from ``features``, on rows identified by ``key``. A class target is 0 or 1."""
+    """What to learn: ``target`` from ``features``, on rows identified by ``key``. Classes are numbered from 0."""
 
     features: Sequence[str]
     target: str
     key: Sequence[str]
+    n_classes: int = 2
 
     def fit(self, estimator: Estimator, train: DataFrame, weight: str | None = None) -> PipelineModel:
-        """Fit a classifier or regressor. A target that never varies gives a model that always scores its value.
+        """Fit a classifier or regressor. Without features, or if the target never varies, the model scores its mean.
 
         MLlib's random draws follow the layout of the rows, so they are laid out by key first. The same seed then
         gives the same model, also when lost tasks are run again.
         """
-        n_rows, lowest, highest = train.agg(F.count("*"), F.min(self.target), F.max(self.target)).first()
+        levels = [level(self.target) for level in (F.min, F.max, F.avg)]
+        n_rows, lowest, highest, mean = train.agg(F.count("*"), *levels).first()
         if not n_rows:
             raise TooFewRows("there are no rows to fit on")
-        if lowest == highest:
-            return PipelineModel(
-                [SQLTransformer(statement=f"SELECT *, {float(lowest)!r}D AS prediction FROM __THIS__")]
-            )
+        if lowest == highest or not self.features:
+            constant = float(min(max(mean, lowest), highest))
+            return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant!r}D AS prediction FROM __THIS__")])
         shared_root(train.sparkSession)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        # Declaring both classes saves MLlib a pass.
-        metadata = _TWO_CLASSES if isinstance(estimator, Classifier) else {}
+        # Declaring the classes saves MLlib a pass.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": self.n_classes}}
+        metadata = classes if isinstance(estimator, Classifier) else {}
         label = F.col(self.target).cast("double").alias("label", metadata=metadata)
         ordered = shuffle_by(train, *self.key, n_rows=n_rows).sortWithinPartitions(*self.key)
         with cached(assembler.transform(ordered).select("features", label, *filter(None, [weight]))) as rows:
@@ -54,6 +56,21 @@ class Task:
         return PipelineModel([assembler, model])
 
 
+def fit_named_classes(task: Task, classifier: Classifier, train: DataFrame) -> PipelineModel:
+    """Fit a classifier on a target of any number of named classes. The model's last stage holds their sorted names."""
+    classes = distinct_levels(train, task.target)
+    coded = train.withColumn(task.target, level_code(task.target, classes))
+    model = replace(task, n_classes=len(classes)).fit(classifier, coded)
+    return PipelineModel([*model.stages, IndexToString(inputCol="prediction", outputCol="class", labels=classes)])
+
+
+def with_class(model: PipelineModel, rows: DataFrame, name: str, chances: str | None = None) -> DataFrame:
+    """Add the class that a model of :func:`fit_named_classes` predicts, and optionally the ``chances`` of all."""
+    scored = model.transform(rows)
+    each = vector_to_array(F.col("probability")) if "probability" in scored.columns else F.array(F.lit(1.0))
+    return scored.select(*rows.columns, F.col("class").alias(name), *([each.alias(chances)] if chances else []))
+
+
 def with_score(model: PipelineModel, rows: DataFrame, name: str, *also: str) -> DataFrame:
     """Add the model's chance of class 1; failing that its margin for class 1; and for a regressor its prediction.
 

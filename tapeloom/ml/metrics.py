@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.aggregates import varies, weighted_mean
-from tapeloom.functions.numeric import Operand, as_column, ratio, square
+from tapeloom.functions.aggregates import sum_or_zero, varies
+from tapeloom.functions.numeric import Operand, as_column, holds, ratio, square
 from tapeloom.functions.vectors import literal_array
-from tapeloom.operators.joins import attach
+from tapeloom.operators.joins import attach, stack
 from tapeloom.operators.ordering import Running, top_rows, with_running
 from tapeloom.operators.quantiles import quantile, value_counts
 from tapeloom.operators.series import Series
@@ -47,10 +47,39 @@ def class_report(frame: DataFrame, truth: str, predicted: str, labels: Sequence)
     )
 
 
-def averaged_scores(report: DataFrame, by_support: bool = False) -> DataFrame:
-    """The scores of a :func:`class_report` averaged over its classes, and the share of rows predicted wrongly."""
-    means = [weighted_mean(name, "support" if by_support else 1).alias(name) for name in ("precision", "recall", "f1")]
-    return report.agg(*means, (1 - F.max("accuracy")).alias("error_rate"))
+def label_counts(confusion: DataFrame, truth: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """From :func:`confusion_counts`, each ``label`` against all others: ``tp``, ``fp``, ``fn`` and ``tn``.
+
+    ``truth`` and ``predicted`` each hold one label or a set of them. A group's labels are those that either names.
+    """
+    sets = {name: F.array(name) for name in (truth, predicted) if confusion.schema[name].dataType.typeName() != "array"}
+    cells = confusion.withColumns(sets).withColumn("_group", F.struct(F.lit(0), *by))
+    named = cells.select("_group", F.explode(F.concat(truth, predicted)).alias("label"))
+    cells = attach(cells, named.groupBy("_group").agg(F.collect_set("label").alias("_labels")), ["_group"])
+    is_true, is_said = (holds(F.array_contains(name, F.col("label"))) for name in (truth, predicted))
+    cases = {"tp": is_true & is_said, "fp": ~is_true & is_said, "fn": is_true & ~is_said, "tn": ~is_true & ~is_said}
+    sums = [sum_or_zero(F.when(case, F.col("n"))).alias(name) for name, case in cases.items()]
+    return cells.withColumn("label", F.explode("_labels")).groupBy(*by, "label").agg(*sums)
+
+
+def scorecard(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`label_counts` with ``precision``, ``recall`` and ``f1``, for each ``scope``. A zero divisor gives 0.
+
+    Beside each ``class``, ``micro`` scores the summed counts, ``macro`` averages the classes' scores, and ``weighted``
+    averages them by how often each class is true.
+    """
+    cells = ("tp", "fp", "fn", "tn")
+    tp, fp, fn, _ = map(F.col, cells)
+    scores = {"precision": ratio(tp, tp + fp), "recall": ratio(tp, tp + fn), "f1": ratio(2 * tp, 2 * tp + fp + fn)}
+    classes, sums = counts.withColumns(scores), [F.sum(cell).alias(cell) for cell in cells]
+
+    def averaged(weight: Column) -> DataFrame:
+        means = [ratio(F.sum(F.col(name) * weight), F.sum(weight)).alias(name) for name in scores]
+        return classes.groupBy(*by).agg(*sums, *means)
+
+    micro = counts.groupBy(*by).agg(*sums).withColumns(scores)
+    scopes = {"class": classes, "micro": micro, "macro": averaged(F.lit(1)), "weighted": averaged(tp + fn)}
+    return stack(scopes, "scope").select(*by, "scope", "label", *cells, *scores)
 
 
 def majority_class(train: DataFrame, label: str) -> int | str:

@@ -78,9 +78,10 @@ def select_share(scores: np.ndarray, share: float) -> np.ndarray:
     return select_best(scores, int(len(scores) * share))
 
 
-def select_above(scores: np.ndarray, threshold: float | None = None) -> np.ndarray:
-    """A mask of the variances or model importances above a threshold, by default their mean."""
-    return scores > (np.nanmean(scores) if threshold is None else threshold)
+def select_above(scores: np.ndarray, threshold: float | None = None, inclusive: bool = False) -> np.ndarray:
+    """A mask of the variances or model importances above a threshold, by default their mean, or also at it."""
+    limit = min(np.nanmean(scores), np.nanmax(scores)) if threshold is None else threshold
+    return scores >= limit if inclusive else scores > limit
 
 
 def select_significant(p_values: np.ndarray, level: float, control: str) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import ratio, square
+from tapeloom.functions.numeric import square
 from tapeloom.operators.series import Series
 
 
@@ -54,6 +54,19 @@ def hermite(value: str, x: str, derivative: str) -> Column:
     return F.coalesce(value, before[value] + rise * square(t) * (3 - 2 * t) + bend)
 
 
+def two_parabolas(value: str, x: str, derivative: str) -> Column:
+    """Like :func:`hermite`, by two parabolas that join smoothly halfway between the known neighbours."""
+    before, after = F.col("before"), F.col("after")
+
+    def from_side(near: Column, far: Column) -> Column:
+        width, step = far[x] - near[x], F.col(x) - near[x]
+        bend = 2 * F.try_divide(far[value] - near[value], width) - (3 * near[derivative] + far[derivative]) / 2
+        return near[value] + step * near[derivative] + F.try_divide(square(step) * bend, width)
+
+    is_past_middle = after[x] - F.col(x) < F.col(x) - before[x]
+    return F.coalesce(value, F.when(is_past_middle, from_side(after, before)).otherwise(from_side(before, after)))
+
+
 def with_shape_preserving_derivative(knots: DataFrame, series: Series, value: str, x: str, name: str) -> DataFrame:
     """Add the knot derivatives with which :func:`hermite` never overshoots (Fritsch and Butland, 1984)."""
     segment = F.struct(series.diff(x).alias("h"), (series.diff(value) / series.diff(x)).alias("m"))
@@ -81,8 +94,9 @@ def with_shape_preserving_derivative(knots: DataFrame, series: Series, value: st
 def with_local_derivative(knots: DataFrame, series: Series, value: str, x: str, name: str) -> DataFrame:
     """Add the knot derivatives of Akima (1970), with which one outlier bends :func:`hermite` only close by.
 
-    Each is a mean of the slopes on its two sides, weighted towards the side where the slope changes less. Slopes
-    beyond the ends are continued linearly, which takes three knots or more.
+    Each is a mean of the slopes on its two sides, weighted towards the side where the slope changes less; if it
+    barely changes on either, the plain mean of the outer slopes. Slopes beyond the ends are continued linearly, which
+    takes three knots or more.
     """
     lags = {"_far_left": 1, "_right": -1, "_far_right": -2}
     framed = knots.withColumn("_left", series.diff(value) / series.diff(x))
@@ -96,20 +110,38 @@ def with_local_derivative(knots: DataFrame, series: Series, value: str, x: str,
         framed = framed.withColumn(outer, F.coalesce(outer, 2 * F.col(near) - F.col(far)))
     left, right = F.col("_left"), F.col("_right")
     left_change, right_change = F.abs(left - F.col("_far_left")), F.abs(right - F.col("_far_right"))
-    derivative = left + (right - left) * ratio(left_change, left_change + right_change, 0.5)
+    change = left_change + right_change
+    weighted = F.when(change > 1e-9 * F.max(change).over(series.whole), left + (right - left) * left_change / change)
+    derivative = F.coalesce(weighted, (F.col("_far_left") + F.col("_far_right")) / 2)
     return framed.select(*knots.columns, derivative.alias(name))
 
 
-def with_spline_derivative(knots: DataFrame, by: list[str], value: str, x: str, name: str) -> DataFrame:
-    """Each knot with the derivative that makes :func:`hermite` the not-a-knot spline. It takes four knots or more."""
+def with_spline_derivative(
+    knots: DataFrame, by: list[str], value: str, x: str, name: str, degree: int = 3
+) -> DataFrame:
+    """Each knot with its derivative on the not-a-knot spline of ``degree`` 2 or 3. It takes more knots than that.
+
+    :func:`two_parabolas` then gives the quadratic spline, and :func:`hermite` the cubic one.
+    """
+    derivatives = {2: _quadratic_derivatives, 3: _cubic_derivatives}[degree]
 
     def solve(xs: np.ndarray, ys: np.ndarray) -> dict[str, np.ndarray] | None:
-        return {x: xs, value: ys, name: _spline_derivatives(xs, ys)} if len(xs) >= 4 else None
+        return {x: xs, value: ys, name: derivatives(xs, ys)} if len(xs) > degree else None
 
     return Series(by, [x]).apply(knots, solve, [x, value], f"{x} double, {value} double, {name} double")
 
 
-def _spline_derivatives(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _quadratic_derivatives(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Solve for the square term of the parabola around each inner knot. An end knot lies on its neighbour's."""
+    h = np.diff(x).astype(float)
+    slope, diagonal = np.diff(y) / h, 3 * (h[:-1] + h[1:])
+    diagonal[0] += h[0]
+    diagonal[-1] += h[-1]
+    bend = np.pad(_solve_tridiagonal(h[:-1], diagonal, h[1:], 4 * np.diff(slope)), 1, mode="edge")
+    return np.r_[slope - h * (3 * bend[:-1] + bend[1:]) / 4, slope[-1] + h[-1] * bend[-1]]
+
+
+def _cubic_derivatives(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Solve the tridiagonal system for the second derivatives at the inner knots, then integrate once.
 
     The second derivative is linear across the first two and the last two segments, which eliminates the end values.
@@ -122,12 +154,18 @@ def _spline_derivatives(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     upper[0] -= h[0] * head
     diagonal[-1] += h[-1] * (1 + tail)
     lower[-1] -= h[-1] * tail
-    for row in range(1, len(bend)):
-        factor = lower[row] / diagonal[row - 1]
-        diagonal[row] -= factor * upper[row - 1]
-        bend[row] -= factor * bend[row - 1]
-    bend[-1] /= diagonal[-1]
-    for row in reversed(range(len(bend) - 1)):
-        bend[row] = (bend[row] - upper[row] * bend[row + 1]) / diagonal[row]
+    bend = _solve_tridiagonal(lower, diagonal, upper, bend)
     bend = np.r_[bend[0] + head * (bend[0] - bend[1]), bend, bend[-1] + tail * (bend[-1] - bend[-2])]
     return np.r_[slope - h * (2 * bend[:-1] + bend[1:]) / 6, slope[-1] + h[-1] * (bend[-2] + 2 * bend[-1]) / 6]
+
+
+def _solve_tridiagonal(lower: np.ndarray, diagonal: np.ndarray, upper: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Eliminate downwards and substitute upwards. ``diagonal`` and ``right`` are overwritten."""
+    for row in range(1, len(right)):
+        factor = lower[row] / diagonal[row - 1]
+        diagonal[row] -= factor * upper[row - 1]
+        right[row] -= factor * right[row - 1]
+    right[-1] /= diagonal[-1]
+    for row in reversed(range(len(right) - 1)):
+        right[row] = (right[row] - upper[row] * right[row + 1]) / diagonal[row]
+    return right

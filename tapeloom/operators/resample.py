@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.aggregates import price_bar, weighted_mean
 from tapeloom.functions.calendars import BusinessCalendar
-from tapeloom.functions.temporal import floor_time
+from tapeloom.functions.temporal import floor_time, micros, time_of_day
 from tapeloom.operators.joins import merge
 from tapeloom.operators.series import Series
 from tapeloom.workspace import shuffle_by
@@ -55,6 +57,49 @@ def trade_bars(trades: DataFrame, step: timedelta, offset: timedelta = timedelta
     return fill_empty_buckets(by_day, ["symbol", "_day"], "bar_start", step, {"volume": 0, "n_trades": 0}).drop("_day")
 
 
+@dataclass(frozen=True)
+class DailyIntervals:
+    """Each day's ``count`` intervals of ``length``, from the time of day ``origin``.
+
+    ``closed`` is the end that belongs to an interval, and ``label`` the end that names it.
+    """
+
+    origin: timedelta
+    length: timedelta
+    count: int
+    closed: Literal["left", "right"] = "left"
+    label: Literal["left", "right"] = "left"
+
+    def number(self, time: Column) -> Column:
+        """The interval that holds a time, from 1. Any earlier time of the day gives 0."""
+        since_origin = ((time_of_day(time) - self.origin) * 1_000_000).cast("long") - int(self.closed == "right")
+        return F.greatest(F.floor(since_origin / micros(self.length)) + 1, F.lit(0)).cast("int")
+
+    def name(self, day: Column | str, number: Column) -> Column:
+        """The time that labels an interval."""
+        return F.to_timestamp_ntz(day) + self.origin + F.lit(self.length) * (number - int(self.label == "left"))
+
+
+def last_per_interval(
+    ticks: DataFrame, by: Sequence[str], time: Column, order_by: Sequence[str], value: Column, intervals: DailyIntervals
+) -> DataFrame:
+    """Resample ticks: every ``interval`` of each key's ``day`` that has a tick before the last interval is over.
+
+    A row has its ``n_ticks``, and the day's latest value at its start and at its end as ``opening`` and ``closing``.
+    """
+    number, last = F.col("number"), F.max(F.struct(*order_by, value.alias("value")))["value"]
+    placed = ticks.withColumns({"day": F.to_date(time), "number": intervals.number(time)})
+    summary = F.struct(F.count("*").alias("n"), last.alias("last")).alias("seen")
+    buckets = placed.where(number <= intervals.count).groupBy(*by, "day", number).agg(summary)
+    days = buckets.groupBy(*by, "day").agg(F.map_from_entries(F.collect_list(F.struct(number, "seen"))).alias("seen"))
+    grid = days.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(intervals.count))))
+    series, seen = Series([*by, "day"], ["number"]), F.try_element_at("seen", number)
+    filled = grid.withColumn("closing", series.forward_fill(seen["last"]))
+    filled = filled.withColumn("opening", series.shift("closing"))
+    labels = [intervals.name("day", number).alias("interval"), F.coalesce(seen["n"], F.lit(0)).alias("n_ticks")]
+    return filled.where(number > 0).select(*by, "day", *labels, "opening", "closing")
+
+
 def merge_ordered(left: DataFrame, right: DataFrame, series: Series) -> DataFrame:
     """One timeline from two, each side's latest row carried forward whole. ``source`` says which sides had the row."""
     key = [*series.by, *series.order_by]

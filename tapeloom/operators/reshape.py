@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,12 +70,23 @@ def to_long(
     return frame.select(*keep, F.inline(F.array(*rows))).dropna(how="all", subset=list(families))
 
 
+def dummies(frame: DataFrame, column: str, drop_first: bool = False, mark_null: bool = False) -> dict[str, Column]:
+    """A 0/1 column named ``<column>_<level>`` for each level that ``frame`` has. In other rows a new level sets none.
+
+    A level that is no plain lower-case word is reduced to one and numbered, so that no two names clash.
+    """
+    flags = {}
+    for no, level in enumerate(distinct_levels(frame, column)[drop_first:]):
+        word = re.sub(r"[^a-z0-9]+", "_", str(level).lower())
+        flags[word if word == str(level) != "null" else f"{word}__{no}"] = F.col(column).eqNullSafe(level)
+    if mark_null:
+        flags["null"] = F.isnull(column)
+    return {f"{column}_{name}": flag.cast("int") for name, flag in flags.items()}
+
+
 def with_dummies(frame: DataFrame, column: str, drop_first: bool = False, mark_null: bool = False) -> DataFrame:
-    """Add one 0/1 column named ``<column>_<level>`` per level."""
-    levels = distinct_levels(frame, column)[drop_first:] + [None] * mark_null
-    names = [f"{column}_{'null' if level is None else level}" for level in levels]
-    flags = [F.col(column).eqNullSafe(level).cast("int") for level in levels]
-    return frame.withColumns(dict(zip(names, flags, strict=True)))
+    """Add the :func:`dummies` of a column."""
+    return frame.withColumns(dummies(frame, column, drop_first, mark_null))
 
 
 def unnest(frame: DataFrame, array: str, element: str, number: str) -> DataFrame:

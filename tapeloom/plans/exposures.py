@@ -17,11 +17,13 @@ from tapeloom.ml.empty import count_to_fit, empty_if_unfittable
 from tapeloom.ml.linear import bayesian_ridge
 from tapeloom.ml.neighbours import approximate_neighbours
 from tapeloom.ml.passes import Matrix, moments, moments_by
+from tapeloom.ml.peer_search import closest_of_others
 from tapeloom.ml.projections import gaussian_features, random_projection
+from tapeloom.operators.joins import stack
 from tapeloom.operators.sampling import lottery
 from tapeloom.plans.snapshots import FACTORS, N_EXPOSURES, STYLE_FACTORS, exposure_points, past_and_future
 from tapeloom.sources.text_files import read_sparse_rows, write_sparse_rows
-from tapeloom.workspace import save_small, scratch_path, small_frame, spread
+from tapeloom.workspace import map_concurrently, save_small, scratch_path, small_frame, spread
 
 
 def exposure_vector_math(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +209,18 @@ def hierarchical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested risk segments: two, four and eight."""
     points = exposure_points(spark, data_dir).select("snapshot_id", "point")
     return with_segments(points, [2, 4, 8]).drop("point")
+
+
+@empty_if_unfittable("snapshot_id bigint, role string, peer_id bigint, distance double")
+def exposure_hedges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's best ``hedge`` and closest ``substitute`` among the other companies of its month.
+
+    A hedge's exposures point the opposite way: its distance is 1 plus the cosine. A substitute's differ least in sum.
+    """
+    points = exposure_points(spark, data_dir).where(F.exists("point", lambda x: x != 0))
+    points = points.select("id", "point", "as_of", "symbol").toDF("id", "point", "group", "owner")
+    opposites = points.withColumn("point", F.transform("point", lambda x: -x))
+    searches = {"hedge": (opposites, "cosine"), "substitute": (points, "manhattan")}
+    found = map_concurrently(spark, lambda search: closest_of_others(points, *search), searches.values())
+    roles = stack(dict(zip(searches, found, strict=True)), "role")
+    return roles.select(F.col("id").alias("snapshot_id"), "role", "peer_id", "distance")

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LinearSVC,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    NaiveBayes,
+    RandomForestClassifier,
+)
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import all_finite
+from tapeloom.functions.text import level_code
 from tapeloom.functions.vectors import dot
-from tapeloom.ml import glm, linear, validation
+from tapeloom.ml import glm, linear, metrics, validation
 from tapeloom.ml.chains import fit_scoring_chain
 from tapeloom.ml.empty import empty_if_unfittable
 from tapeloom.ml.ensembles import Bagging, BoostedRegressors, BoostedStumps, MultiOutput, Stacking
-from tapeloom.ml.estimators import Task, decision_tree, random_forest, with_score
+from tapeloom.ml.estimators import Task, decision_tree, fit_named_classes, random_forest, with_class, with_score
 from tapeloom.ml.multiclass import Committee, Discriminants
 from tapeloom.ml.passes import Moments, moments, vector_of
 from tapeloom.ml.projections import landmark_features
@@ -23,10 +31,11 @@ from tapeloom.ml.scaling import Scaler
 from tapeloom.operators.joins import stack
 from tapeloom.operators.sampling import group_folds, with_key_folds
 from tapeloom.plans.snapshots import FACTORS, past_and_future, snapshots
-from tapeloom.workspace import map_concurrently, materialize, run_concurrently, scratch_path, small_frame
+from tapeloom.workspace import map_concurrently, materialize, run_concurrently, save_small, scratch_path, small_frame
 
 RETURNS = Task(FACTORS, "next_return", ["snapshot_id"])
 BEATS = Task(FACTORS, "beat_index", ["snapshot_id"])
+STYLES = Task(FACTORS, "style", ["snapshot_id"])
 
 
 def _with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +124,12 @@ def tree_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_if_unfittable("snapshot_id bigint, next_return double, bagged double, boosted double")
-def ensemble_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test rows' next return by ten bagged trees, and by up to five that are boosted adaptively."""
+def ensemble_return_models(spark: SparkSession, data_dir: str, n_boosted: int = 50) -> DataFrame:
+    """The test rows' next return by ten bagged trees, and by up to ``n_boosted`` that are boosted adaptively."""
     train, test = past_and_future(_with_returns(spark, data_dir))
     tree = DecisionTreeRegressor(maxDepth=3, minInstancesPerNode=20, seed=0)
     bagged, boosted = run_concurrently(
-        spark, lambda: Bagging.fit(RETURNS, tree, train), lambda: BoostedRegressors.fit(RETURNS, tree, train, 5)
+        spark, lambda: Bagging.fit(RETURNS, tree, train), lambda: BoostedRegressors.fit(RETURNS, tree, train, n_boosted)
     )
     scored = boosted.with_score(bagged.with_score(test, "bagged"), "boosted")
     return scored.select("snapshot_id", "next_return", "bagged", "boosted")
@@ -226,3 +235,51 @@ def multiclass_style_models(spark: SparkSession, data_dir: str) -> DataFrame:
     committee = Committee.fit(train, FACTORS, "style")
     schemes = ("one_vs_rest", "one_vs_one", "by_code")
     return test.select("snapshot_id", "style", *[committee.predict(scheme).alias(scheme) for scheme in schemes])
+
+
+def style_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How well each of the :func:`style_discriminants` tells every style, counting rows and weighing them by size.
+
+    The full matrices of true against predicted style go to ``<output>/confusion``.
+    """
+    sizes = snapshots(spark, data_dir).select("snapshot_id", F.greatest("f_size", F.lit(0.0)).alias("size"))
+    calls = style_discriminants(spark, data_dir).join(sizes, "snapshot_id").drop("snapshot_id")
+    calls = calls.unpivot(["style", "size"], None, "model", "predicted").withColumn("rows", F.lit(1.0))
+    weighed = calls.unpivot(["style", "model", "predicted"], ["rows", "size"], "weighting", "weight")
+    by = ["model", "weighting"]
+    confusion = materialize(metrics.confusion_counts(weighed, "style", "predicted", by, "weight")).dropna()
+    save_small(confusion, f"{output or scratch_path(spark, 'scorecard')}/confusion")
+    return metrics.scorecard(materialize(metrics.label_counts(confusion, "style", "predicted", by)), by)
+
+
+@empty_if_unfittable(
+    "snapshot_id bigint, style string, tree_style string, forest_style string, probabilities array<double>, "
+    "style_rank int"
+)
+def style_forest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each new snapshot's style by one tree and by a forest, with the forest's chance of every style in sorted order.
+
+    The chances come from the saved ``<output>/forest``. Its ``confusion`` matrix and its ``ranking`` scores on the
+    labelled rows are stored beside it.
+    """
+    output = output or scratch_path(spark, "style-forest")
+    rows = snapshots(spark, data_dir, FACTORS).select("snapshot_id", "as_of", "style", *FACTORS)
+    past, future = past_and_future(rows)
+    classifiers = [DecisionTreeClassifier(maxDepth=3, seed=0), RandomForestClassifier(numTrees=100, maxDepth=3, seed=0)]
+    tree, forest = map_concurrently(spark, lambda each: fit_named_classes(STYLES, each, past.dropna()), classifiers)
+    forest.save(f"{output}/forest")
+    forest = PipelineModel.load(f"{output}/forest")
+    styles = forest.stages[-1].getLabels()
+
+    scored = with_class(forest, with_class(tree, future, "tree_style"), "forest_style", "probabilities")
+    own = F.get("probabilities", level_code("style", styles))
+    rank = F.when(own.isNotNull(), F.size(F.filter("probabilities", lambda chance: chance >= own)))
+    scored = materialize(scored.drop("as_of", *FACTORS).withColumn("style_rank", rank))
+
+    labelled = scored.dropna(subset="style")
+    save_small(metrics.confusion_counts(labelled, "style", "forest_style"), f"{output}/confusion")
+    choices = labelled.dropna().select("snapshot_id", "style", F.posexplode("probabilities").alias("no", "chance"))
+    choices = choices.withColumn("is_own", (F.col("no") == level_code("style", styles)).cast("int"))
+    ranking = metrics.label_ranking(choices, ["snapshot_id"], "chance", "is_own").drop("snapshot_id")
+    save_small(ranking.agg(*[F.avg(name).alias(name) for name in ranking.columns]), f"{output}/ranking")
+    return scored

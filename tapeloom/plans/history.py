@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,16 @@ from tapeloom.functions import numeric
 from tapeloom.functions.calendars import US_BANK_CALENDAR, BusinessCalendar
 from tapeloom.functions.numeric import divide, finite, is_positive, nan_to_null, positive
 from tapeloom.functions.temporal import period_end
+from tapeloom.ml.chains import Ridge, fit_on_transformed_target
+from tapeloom.ml.empty import empty_if_unfittable
+from tapeloom.ml.estimators import Task
 from tapeloom.operators import interpolation
 from tapeloom.operators.correlation import series_correlations
 from tapeloom.operators.exponential import Decayed, half_life_of, with_exponential
-from tapeloom.operators.joins import per_distinct
+from tapeloom.operators.joins import attach, per_distinct, stack
 from tapeloom.operators.prices import BAR_KEY, returns_beside_index
 from tapeloom.operators.resample import calendar_spine
+from tapeloom.operators.reshape import dummies
 from tapeloom.operators.series import DAILY, Series
 from tapeloom.operators.smoothing import (
     every_nth,
@@ -29,11 +34,13 @@ from tapeloom.operators.smoothing import (
 )
 from tapeloom.operators.trends import least_squares_trends, median_slope_trends, polynomial_trends
 from tapeloom.operators.user_functions import Rule, apply_rules, window_rule
+from tapeloom.sources.store import read_table
 from tapeloom.sources.tables import load
-from tapeloom.workspace import shuffle_by
+from tapeloom.workspace import materialize, save_small, scratch_path, shuffle_by
 
 PRICE_STEP = 0.25
 SETTLEMENT_DAYS = 2
+VOLUME_TEST_START = date(2019, 5, 1)
 
 # A variance below this is rounding noise, and nothing may be divided by it.
 _LEAST_VARIANCE = 1e-14
@@ -90,6 +97,64 @@ def curved_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.join(calendar, "trade_date", "left_semi").select(*curves.columns)
 
 
+def gap_fill_backtest(spark: SparkSession, data_dir: str, output: str | None = None, hide_every: int = 5) -> DataFrame:
+    """Every fifth known close beside its estimates from the others: by a line, a quadratic spline and Akima's curve.
+
+    A symbol's last close is never hidden. Each method's mean absolute relative error goes to ``<output>/errors``.
+    """
+    is_hidden = (DAILY.row_number() % hide_every == 0) & (DAILY.position(from_end=True) > 0)
+    day, by_day = F.unix_date("trade_date").cast("double").alias("day"), Series(["symbol"], ["day"])
+    closes = shuffle_by(_known_closes(spark, data_dir), "symbol")
+    closes = closes.select(*BAR_KEY, day, "close_px", is_hidden.alias("hidden"))
+    knots = interpolation.with_spline_derivative(closes.where("not hidden"), ["symbol"], "close_px", "day", "spline", 2)
+    knots = interpolation.with_local_derivative(knots, by_day, "close_px", "day", "akima")
+    timeline = stack([knots, closes.where("hidden").withColumnRenamed("close_px", "truth")])
+    estimates = {
+        "linear_px": interpolation.linear("close_px", "day"),
+        "quadratic_px": interpolation.two_parabolas("close_px", "day", "spline"),
+        "akima_px": interpolation.hermite("close_px", "day", "akima"),
+    }
+    hidden = interpolation.with_known_neighbours(timeline, by_day, "close_px", "day", "spline", "akima").where("hidden")
+    hidden = materialize(hidden.withColumns(estimates).select(*BAR_KEY, F.col("truth").alias("close_px"), *estimates))
+    misses = hidden.unpivot("close_px", list(estimates), "method", "estimate").groupBy("method")
+    errors = misses.agg(F.avg(F.abs(F.col("estimate") / F.col("close_px") - 1)).alias("mean_relative_error"))
+    save_small(errors, f"{output or scratch_path(spark, 'gap-fill')}/errors")
+    return hidden
+
+
+def relative_volume(spark: SparkSession, data_dir: str, half_life: float = 10.0) -> DataFrame:
+    """Each trading day's volume against the symbol's usual level, a recursive mean that missing days age."""
+    bars = load(spark, data_dir, "price_archive")
+    days = calendar_spine(bars, ["symbol"], "trade_date", load(spark, data_dir, "market_days"))
+    known = bars.where(F.col("volume") >= 0).select(*BAR_KEY, "volume")
+    volumes = shuffle_by(days.join(known, BAR_KEY, "left"), "symbol")
+    usual = with_exponential(volumes, DAILY, {"usual_volume": Decayed("mean", half_life, "volume")}, recursive=True)
+    return usual.withColumn("volume_ratio", F.try_divide("volume", DAILY.shift("usual_volume")))
+
+
+@empty_if_unfittable("symbol string, trade_date date, volume bigint, log_prediction double, expected_volume double")
+def expected_volume_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, there: str = "log1p({})", back: str = "expm1({})"
+) -> DataFrame:
+    """The volume that each recent bar's move, sector and tier suggest, by a ridge fit to the bars before.
+
+    The fit is on the scale of ``there``, which ``back`` undoes. Its inputs are stored as ``<output>/model_table``.
+    """
+    path, is_train = f"{output or scratch_path(spark, 'volume')}/model_table", F.col("trade_date") < VOLUME_TEST_START
+    bars = _known_closes(spark, data_dir).where(is_positive("open_px") & (F.col("volume") >= 0))
+    bars = attach(bars, load(spark, data_dir, "listings").select("symbol", "sector", "tier"), ["symbol"], "left")
+    inputs = {"move": F.abs(F.log("close_px") - F.log("open_px"))}
+    for category in ("sector", "tier"):
+        inputs |= dummies(bars.where(is_train), category, drop_first=True, mark_null=True)
+    rows = bars.withColumns(inputs).select(*BAR_KEY, "volume", *inputs)
+    rows.write.parquet(path)
+    rows, features = read_table(spark, path, rows.schema), list(inputs)
+    task = Task(features, "volume", BAR_KEY)
+    scored = fit_on_transformed_target(task, Ridge(features), rows.where(is_train), there, back).transform(rows)
+    names = {"transformed_prediction": "log_prediction", "prediction": "expected_volume"}
+    return scored.where(~is_train).select(*BAR_KEY, "volume", *names).withColumnsRenamed(names)
+
+
 def settlement_calendar(spark: SparkSession, data_dir: str, calendar: BusinessCalendar = US_BANK_CALENDAR) -> DataFrame:
     """Each bar tagged with bank holidays, its settlement date and the ends of its periods."""
     day, review_date = "trade_date", F.add_months("trade_date", 3)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapeloom.functions.calendars import US_EXCHANGE_CALENDAR, BusinessCalendar
 from tapeloom.functions.numeric import is_finite
 from tapeloom.operators import quantiles
+from tapeloom.operators.cleaning import latest_per_key
 from tapeloom.operators.correlation import most_correlated
 from tapeloom.operators.ordering import top_rows, with_positions
-from tapeloom.operators.prices import latest_closes, with_index_close
+from tapeloom.operators.prices import BAR_KEY, LINE_KEY, latest_closes, with_index_close
+from tapeloom.operators.resample import time_spine
 from tapeloom.operators.reshape import pivot_table
 from tapeloom.operators.series import DAILY
 from tapeloom.operators.statistics import kernel_density, two_sample_test
 from tapeloom.plans.listings import TIERS
 from tapeloom.plans.prices import accepted_lines, daily_returns
+from tapeloom.sources.store import read_table
 from tapeloom.sources.tables import load
+from tapeloom.workspace import materialize, scratch_path
 
 CRASH_START = date(2020, 2, 24)
 
@@ -121,3 +126,45 @@ def sector_volume_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         margin="all",
     )
     return table.withColumnsRenamed({tier: f"{tier}_volume" for tier in (*TIERS, "all")})
+
+
+def latest_bars(spark: SparkSession, data_dir: str, n_bars: int = 5, month_bars: int = 20) -> DataFrame:
+    """A watch list: every symbol's last bars, beside its first close and its close a month of bars before the last."""
+    lines = accepted_lines(spark, data_dir).select(*BAR_KEY, *LINE_KEY, "close_px", "volume")
+    bars = latest_per_key(lines, BAR_KEY, LINE_KEY).select(
+        *BAR_KEY,
+        DAILY.position().alias("bar_no"),
+        DAILY.position(from_end=True).alias("bars_back"),
+        "close_px",
+        "volume",
+        DAILY.nth("close_px", 0).alias("first_close"),
+        DAILY.nth("close_px", -1 - month_bars).alias("month_ago_close"),
+    )
+    return DAILY.slice(bars, -n_bars)
+
+
+def exchange_calendar_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, calendar: BusinessCalendar = US_EXCHANGE_CALENDAR
+) -> DataFrame:
+    """The exchange's calendar by its holiday rules, stored as ``<output>/calendar``, and where the data disagrees.
+
+    A session that the index lacks is ``missing``; a day off that has an index row or bars is ``unexpected``.
+    """
+    day, path = "calendar_date", f"{output or scratch_path(spark, 'calendar')}/calendar"
+    bars = accepted_lines(spark, data_dir).groupBy("trade_date").agg(F.count_distinct("symbol").alias("n_bars"))
+    index = load(spark, data_dir, "market_days").select("trade_date", F.lit(True).alias("has_index"))
+    seen = materialize(bars.join(index, "trade_date", "full").withColumnRenamed("trade_date", day))
+    days = time_spine(seen, [], day, timedelta(days=1)).join(seen, day, "left")
+    days = days.fillna({"n_bars": 0, "has_index": False})
+    is_session, has_index = F.col("is_session"), F.col("has_index")
+    is_unexpected = ~is_session & (has_index | (F.col("n_bars") > 0))
+    audit = days.withColumn("is_session", calendar.is_business_day(day)).select(
+        day,
+        calendar.holiday_name(day).alias("holiday"),
+        is_session,
+        calendar.add_business_days(day, 1).alias("next_session"),
+        "n_bars",
+        F.when(is_session & ~has_index, "missing").when(is_unexpected, "unexpected").alias("finding"),
+    )
+    audit.write.parquet(path)
+    return read_table(spark, path, audit.schema)

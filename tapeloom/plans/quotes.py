@@ -7,17 +7,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import finite, is_positive
+from tapeloom.functions.numeric import finite, is_positive, square
+from tapeloom.functions.temporal import duration_parts, to_zone, total_seconds
 from tapeloom.operators.cleaning import nans_to_nulls
-from tapeloom.operators.intervals import overlapping_periods, totals_in_periods
+from tapeloom.operators.intervals import merge_periods, overlapping_periods, totals_in_periods
+from tapeloom.operators.resample import DailyIntervals, last_per_interval
 from tapeloom.operators.reshape import to_long
+from tapeloom.operators.series import Series
 from tapeloom.operators.ticks import asof_join, bucket_width, trapezoid_areas
-from tapeloom.plans.tape import tape_bucket
+from tapeloom.plans.tape import EXCHANGE_ZONE, tape_bucket
 from tapeloom.sources.tables import distinct_trades, load
 
 HALT_BOUNDS = ("starts_at", "ends_at")
 QUOTE_TOLERANCE = timedelta(hours=1)
 
+# The regular session, 09:30 to 16:00, in six equal parts.
+SESSION_SIXTHS = DailyIntervals(timedelta(hours=9, minutes=30), timedelta(minutes=65), 6, closed="right", label="right")
+
 
 def _two_sided_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = load(spark, data_dir, "book_quotes").drop("bid_qty", "ask_qty")
@@ -74,3 +80,30 @@ def trades_in_halts(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_halts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of halts of one security that were in force at the same time."""
     return overlapping_periods(load(spark, data_dir, "halt_periods"), ["symbol"], "halt_id", HALT_BOUNDS)
+
+
+def halt_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each security's halts merged into spells, with how long each lasted and how long trading ran before it."""
+    start, end = map(F.col, HALT_BOUNDS)
+    parts = duration_parts(end - start)
+    return merge_periods(load(spark, data_dir, "halt_periods"), ["symbol"], HALT_BOUNDS).select(
+        "symbol",
+        start.alias("spell_start"),
+        end.alias("spell_end"),
+        F.col("n_periods").alias("n_halts"),
+        total_seconds(end - start).alias("total_seconds"),
+        *[parts[unit].cast("int").alias(unit) for unit in ("days", "hours", "minutes")],
+        parts["seconds"].cast("double").alias("seconds"),
+        total_seconds(start - F.col("previous_end")).alias("gap_seconds"),
+    )
+
+
+def realised_volatility(spark: SparkSession, data_dir: str, intervals: DailyIntervals = SESSION_SIXTHS) -> DataFrame:
+    """The mid price's log return in each interval of the local trading day, and the day's volatility so far."""
+    quotes, local_time = _two_sided_quotes(spark, data_dir), to_zone("quoted_at", EXCHANGE_ZONE)
+    mid = F.col("bid_px") / 2 + F.col("ask_px") / 2
+    sampled = last_per_interval(quotes, ["symbol"], local_time, ["quoted_at", "quote_id"], mid, intervals)
+    log_return, so_far = F.log("closing") - F.log("opening"), Series(["symbol", "day"], ["interval"]).expanding().window
+    measures = [log_return, F.sqrt(F.sum(square(log_return)).over(so_far))]
+    rows = sampled.select("symbol", "interval", "n_ticks", "closing", *measures)
+    return rows.toDF("symbol", "interval_end", "n_quotes", "mid_px", "log_return", "realised_vol")

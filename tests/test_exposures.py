@@ -213,3 +213,18 @@ def test_planted_exposures_are_found_grouped_and_read_back(spark, tmp_path):
     assert list(in_pandas(exposures.exposure_groups(spark, data)).group_no) == list(np.arange(16) // 4)
     implied = in_pandas(exposures.factors_from_exposures(spark, data))[FACTORS[:3]]
     assert np.std(implied.to_numpy() - hidden[1::2, :3]) < 0.2
+
+
+def test_hedges_and_substitutes_are_nearly_always_the_best_and_their_distances_exact(spark, data):
+    rows = snapshot_rows(data, exposures=True)
+    vectors, months, symbols = np.stack(rows.exposures), rows.as_of.to_numpy(), rows.symbol.to_numpy()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_candidate = (months[:, None] == months) & (symbols[:, None] != symbols)
+    distances = {"hedge": 1 + units @ units.T, "substitute": np.array([abs(vectors - v).sum(axis=1) for v in vectors])}
+    found = in_pandas(exposures.exposure_hedges(spark, data))
+    for role, gaps in distances.items():
+        gaps, picks = np.where(is_candidate, gaps, np.inf), found[found.role == role]
+        own, peer = (np.searchsorted(rows.snapshot_id, ids) for ids in (picks.snapshot_id, picks.peer_id))
+        assert list(own) == list(np.flatnonzero(is_candidate.any(axis=1)))
+        np.testing.assert_allclose(picks.distance, gaps[own, peer], atol=1e-10)
+        assert (picks.distance <= gaps[own].min(axis=1) + 1e-9).mean() >= 0.95

@@ -1,5 +1,7 @@
 """Supervised models: optimality conditions where a fit is unique, and held-out quality where it isn't."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,7 +19,7 @@ from tapeloom.ml.multiclass import Committee, Discriminants
 from tapeloom.ml.passes import Moments
 from tapeloom.plans import factor_models as models
 from tapeloom.plans.snapshots import FACTORS
-from tests.support import area_under_roc, assert_same_rows, in_pandas, snapshot_rows
+from tests.support import area_under_roc, assert_same_rows, in_pandas, snapshot_rows, write_tables
 
 SLOPES_ONLY = np.r_[0, np.ones(6)]
 
@@ -237,3 +239,58 @@ def test_models_still_score_after_the_session_has_observed_a_query(curve):
     curve.observe(Observation(), F.count("*")).collect()
     model = Task(["x"], "up", ["id"]).fit(LogisticRegression(regParam=0.1), curve)
     assert roc_auc(with_score(model, curve, "score"), "score", "up") == pytest.approx(1)
+
+
+def test_the_code_has_every_split_or_is_the_callers_choice(table):
+    def rows(n_classes):
+        return table([(float(no % n_classes), f"c{no % n_classes:02}") for no in range(60)], "x double, label string")
+
+    assert len(np.unique(Committee.fit(rows(10), ["x"], "label").contests["by_code"], axis=0)) == 511
+    with pytest.raises(ValueError, match="choose a number of random_bits"):
+        Committee.fit(rows(13), ["x"], "label")
+    assert len(Committee.fit(rows(13), ["x"], "label", random_bits=20).contests["by_code"]) == 20
+
+
+def test_the_chains_first_link_is_a_plain_fit_of_the_upgrades(spark, small):
+    rows = snapshot_rows(small, FACTORS)
+    future = rows.query("not is_past")
+    found, known = in_pandas(models.chained_outlook(spark, small)).upgrades.to_numpy(), future.upgrades.notna()
+    assert np.mean((found - future.upgrades)[known] ** 2) < 0.95 * future.upgrades.var()
+
+
+def test_one_forest_tells_all_five_styles(spark, small, tmp_path):
+    found = in_pandas(models.style_forest_job(spark, small, str(tmp_path)))
+    assert list(found.snapshot_id) == list(snapshot_rows(small, FACTORS).query("not is_past").snapshot_id)
+    labelled, styles = found.dropna(subset="style"), sorted(found["style"].dropna().unique())
+    chances = np.stack(labelled.probabilities)
+    np.testing.assert_allclose(chances.sum(axis=1), 1)
+    assert list(labelled.forest_style) == [styles[best] for best in chances.argmax(axis=1)]
+    ranks = (chances >= chances[range(len(labelled)), [*map(styles.index, labelled["style"])]][:, None]).sum(axis=1)
+    assert list(labelled.style_rank) == list(ranks) and found.style_rank.count() == len(labelled)
+    assert (labelled.forest_style == labelled["style"]).mean() >= 0.85
+    assert (labelled.tree_style == labelled["style"]).mean() >= 0.75
+    assert pd.read_parquet(tmp_path / "confusion").n.sum() == len(labelled)
+    ranking = pd.read_parquet(tmp_path / "ranking").iloc[0]
+    np.testing.assert_allclose(ranking, np.mean([ranks, 1 / ranks, (ranks - 1) / 4], axis=1))
+
+
+def test_a_single_style_is_certain_and_an_unseen_one_has_no_rank(spark, tmp_path):
+    factors = {"symbol": "A", **dict.fromkeys(FACTORS, 1.0)}
+    rows = [dict(factors, snapshot_id=no, as_of=date(2019 + no, 1, 1), style=name) for no, name in enumerate("aab")]
+    found = models.style_forest_job(spark, write_tables(tmp_path, factor_snapshots=rows))
+    assert_same_rows(found, [(1, "a", "a", "a", [1.0], 1), (2, "b", "a", "a", [1.0], None)])
+
+
+def test_the_scorecard_weighs_rows_alike_or_by_size(spark, data):
+    calls = in_pandas(models.style_discriminants(spark, data)).merge(snapshot_rows(data)[["snapshot_id", "f_size"]])
+    expected = []
+    for model in ("by_centroid", "by_linear", "by_quadratic"):
+        rows = calls.dropna(subset=model)
+        for weighting, weight in {"rows": 1.0, "size": rows.f_size.clip(lower=0)}.items():
+            for label in {*rows["style"], *rows[model]}:
+                true, said = rows["style"] == label, rows[model] == label
+                cells = [(weight * case).sum() for case in (true & said, ~true & said, true & ~said, ~true & ~said)]
+                expected.append((model, weighting, label, *cells))
+    found = models.style_scorecard(spark, data)
+    assert_same_rows(found.where("scope = 'class'").drop("scope", "precision", "recall", "f1"), expected)
+    assert found.count() == len(expected) + 3 * len({row[:2] for row in expected})

@@ -1,16 +1,19 @@
 """The per-symbol series reports against direct NumPy and pandas versions."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.polynomial import Polynomial
+from pandas.tseries import holiday
+from pyspark.sql import functions as F
 
+from tapeloom.functions import calendars
 from tapeloom.operators.correlation import most_correlated
 from tapeloom.plans import history, market
 from tapeloom.plans.sql import load_sql
-from tests.support import assert_same_rows, finite_rows, read, run_sql
+from tests.support import assert_same_rows, finite_rows, in_pandas, price_lines, read, run_sql, write_tables
 
 
 def close_series(data):
@@ -165,7 +168,7 @@ def test_regime_shift_test(spark, data):
     assert_same_rows(market.regime_shift_test(spark, data), expected)
 
 
-@pytest.mark.parametrize("block_size", [2, 400])
+@pytest.mark.parametrize("block_size", [100, 10**6])
 def test_correlated_peers_do_not_depend_on_the_blocks_or_on_constant_stretches(table, block_size):
     random, days = np.random.default_rng(5), pd.date_range("2020-01-01", periods=30).date
     wide = pd.DataFrame(random.normal(size=(30, 7)), days, list("ABCDEFG")).assign(B=lambda rows: rows.A, H=0.1)
@@ -220,3 +223,103 @@ def test_typical_monthly_returns(spark, small):
             (month, len(x), x[cut:-cut].mean(), error, np.quantile(x, [0.25, 0.75], method="median_unbiased"))
         )
     assert_same_rows(market.typical_monthly_returns(spark, small), expected)
+
+
+def quadratic_spline(x, y, at):
+    """By the truncated powers of its joints."""
+    joints = (x[1:-2] + x[2:-1]) / 2
+
+    def basis(points):
+        return np.c_[np.vander(points, 3), np.maximum(points[:, None] - joints, 0) ** 2]
+
+    return basis(at) @ np.linalg.solve(basis(x), y)
+
+
+def akima_curve(x, y, at):
+    slopes = np.pad(np.diff(y) / np.diff(x), 1, "reflect", reflect_type="odd")
+    a, b, c, d = np.lib.stride_tricks.sliding_window_view(np.pad(slopes, 1, "reflect", reflect_type="odd"), 4).T
+    change = abs(d - c) + abs(b - a)
+    weighted = (abs(d - c) * b + abs(b - a) * c) / np.maximum(change, 1e-300)
+    derivatives, left = np.where(change > 1e-9 * change.max(), weighted, (a + d) / 2), np.searchsorted(x, at) - 1
+    width, start, stop = x[left + 1] - x[left], derivatives[left], derivatives[left + 1]
+    t, chord = (at - x[left]) / width, c[left]
+    return y[left] + width * (start * t + (3 * chord - 2 * start - stop) * t**2 + (start + stop - 2 * chord) * t**3)
+
+
+def test_hidden_closes_are_estimated_from_the_others_alone(spark, tmp_path):
+    random = np.random.default_rng(8)
+    series = {"A": random.uniform(5, 9, 40), "SIX": random.uniform(5, 9, 6), "FIVE": np.ones(5)}
+    series["KINK"] = np.maximum(np.arange(20.0), 5)
+    bars, expected = [], []
+    for symbol, closes in series.items():
+        days = np.arange(len(closes)) if symbol == "KINK" else random.integers(1, 4, len(closes)).cumsum()
+        dates = np.array([date(2019, 1, 1) + timedelta(days=int(day)) for day in days])
+        bars += [(symbol, day, None, None, None, close) for day, close in zip(dates, closes)]
+        hidden = np.isin(np.arange(len(closes)), np.arange(4, len(closes) - 1, 5))
+        x, y, at = days[~hidden].astype(float), closes[~hidden], days[hidden].astype(float)
+        curves = np.interp(at, x, y), quadratic_spline(x, y, at), akima_curve(x, y, at)
+        expected += [(symbol, *row) for row in zip(dates[hidden], closes[hidden], *curves)]
+    found = history.gap_fill_backtest(spark, write_tables(tmp_path / "data", price_archive=bars), str(tmp_path))
+    assert_same_rows(found, expected, atol=1e-7)
+    errors = pd.read_parquet(tmp_path / "errors").set_index("method").mean_relative_error
+    assert errors["linear_px"] == pytest.approx(np.mean([abs(row[3] / row[2] - 1) for row in expected]))
+
+
+def test_usual_volume_follows_its_recursion(spark, damaged):
+    calendar, decay, expected = sorted(read(damaged, "market_days").trade_date), 2 ** (-1 / 10), []
+    for symbol, bars in read(damaged, "price_archive").groupby("symbol"):
+        volumes, usual, gap = dict(zip(bars.trade_date, bars.volume)), None, 0
+        for day in (day for day in calendar if min(volumes) <= day <= max(volumes)):
+            volume, before, gap = int(volumes[day]) if volumes.get(day, -1) >= 0 else None, usual, gap + 1
+            if volume is not None:
+                past = 0 if usual is None else decay**gap
+                usual, gap = (past * (usual or 0) + (1 - decay) * volume) / (past + 1 - decay), 0
+            expected.append((symbol, day, volume, usual, volume / before if before and volume is not None else None))
+    assert_same_rows(history.relative_volume(spark, damaged), expected, rtol=1e-12)
+
+
+def test_expected_volume_is_a_ridge_fit_on_the_log_scale(spark, data, tmp_path):
+    bars = finite_rows(read(data, "price_archive"), ["open_px", "close_px"])
+    bars = bars.query("open_px > 0 and close_px > 0 and volume >= 0")
+    bars = bars.merge(read(data, "listings"), how="left")
+    train, inputs = (bars.trade_date < date(2019, 5, 1)).to_numpy(), [np.abs(np.log(bars.close_px / bars.open_px))]
+    for levels in (bars.sector, bars.tier):
+        inputs += [levels.isna(), *(levels == level for level in sorted(levels[train].dropna().unique())[1:])]
+    x, y = np.array([np.ones(len(bars)), *inputs], dtype=float).T, np.log1p(bars.volume.to_numpy())
+    fitted = x @ np.linalg.solve(x[train].T @ x[train] + np.diag([0, *[1] * len(inputs)]), x[train].T @ y[train])
+    expected = bars[["symbol", "trade_date", "volume"]].assign(log_prediction=fitted, expected_volume=np.expm1(fitted))
+    assert_same_rows(history.expected_volume_model(spark, data, str(tmp_path)), expected[~train])
+    assert pd.read_parquet(tmp_path / "model_table").shape == (len(bars), 3 + len(inputs))
+
+
+@pytest.mark.parametrize(
+    ("rule", "same"),
+    [
+        (calendars.FixedHoliday(1, 1), {"observance": holiday.nearest_workday}),
+        (calendars.FixedHoliday(1, 1, calendars.SUNDAY_TO_MONDAY), {"observance": holiday.sunday_to_monday}),
+        (calendars.FixedHoliday(1, 1, calendars.WEEKEND_TO_MONDAY), {"observance": holiday.next_monday}),
+        (calendars.FixedHoliday(1, 1, calendars.WEEKEND_TO_FRIDAY), {"observance": holiday.previous_friday}),
+        (calendars.FixedHoliday(1, 1, calendars.SECOND_OF_TWO_DAYS), {"observance": holiday.next_monday_or_tuesday}),
+        (calendars.EasterHoliday(-2), {"offset": [pd.offsets.Easter(), pd.offsets.Day(-2)]}),
+    ],
+)
+def test_holiday_rules_agree_with_pandas_over_four_centuries(spark, rule, same):
+    first, last = date(1800, 2, 1), date(2199, 11, 1)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    expected = holiday.Holiday("day", month=1, day=1, **same).dates(first, last)
+    assert_same_rows(days.where(rule.falls_on(F.col("day"))), list(zip(expected.date)))
+
+
+def test_the_calendar_audit_finds_missing_and_unexpected_days(spark, tmp_path):
+    days = [date(2020, 4, day) for day in range(9, 15)]
+    lines = price_lines({"A": [1, 1], "B": [1]}, days[0]) * 2
+    data_dir = write_tables(tmp_path / "data", price_lines=lines, market_days=[(days[3],), (days[4],)])
+    expected = [(None, True, days[4], 2, "missing"), ("good_friday", False, days[4], 1, "unexpected")]
+    expected += [(None, False, days[4], 0, None), (None, False, days[4], 0, "unexpected")]
+    expected += [(None, True, days[5], 0, None)]
+    assert_same_rows(market.exchange_calendar_audit(spark, data_dir), [(day, *row) for day, row in zip(days, expected)])
+
+
+def test_the_exchange_has_nine_holidays_a_year(spark, tiny):
+    audit = in_pandas(market.exchange_calendar_audit(spark, tiny).where("year(calendar_date) = 2017"))
+    assert (audit.holiday.nunique(), audit.is_session.sum(), audit.holiday[1]) == (9, 251, "new_year")

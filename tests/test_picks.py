@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tapeloom.ml.estimators import Task, random_forest, with_score
+from tapeloom.ml.inspection import permutation_importance
 from tapeloom.ml.scaling import Scaler
 from tapeloom.ml.training_sets import MOVES, next_day_table
 from tapeloom.operators.picks import HEADING, message_parts
@@ -16,7 +17,7 @@ from tapeloom.plans import forecast_studies, picks, signals
 from tapeloom.plans.prices import daily_returns
 from tapeloom.plans.sql import load_sql
 from tapeloom.sources.price_files import HEADER
-from tapeloom.sources.tables import SCHEMAS, table_path
+from tapeloom.sources.tables import SCHEMAS, load, table_path
 from tests.support import area_under_roc, assert_same_rows, in_pandas, price_lines, read, run_sql, write_tables
 
 
@@ -107,7 +108,7 @@ def test_dated_picks_come_from_the_test_dates(spark, small, same_day):
 
 def test_a_long_message_comes_in_parts(table):
     parts = message_parts(table(zip("EBDAC"), "symbol string"), ["symbol"], lines_per_part=2)
-    assert_same_rows(parts, [(0, HEADING + "A: 1\nB: 1\n"), (1, "C: 1\nD: 1\n"), (2, "E: 1\n")])
+    assert_same_rows(parts, [(0, 2, HEADING + "A: 1\nB: 1\n"), (1, 2, "C: 1\nD: 1\n"), (2, 1, "E: 1\n")])
 
 
 def test_a_market_without_moves_gives_the_heading_alone(spark, tmp_path):
@@ -206,3 +207,49 @@ def test_boosted_trees_with_balanced_classes(spark, small, next_day):
 def test_train_features_span_the_unit_range(next_day):
     train = in_pandas(next_day.train)[LEVELS]
     assert (set(train.min()), set(train.max())) == ({0}, {1})
+
+
+def test_a_feature_that_no_tree_uses_has_no_importance(table):
+    rows = table([(no, float(no), 1.0, int(no > 30)) for no in range(60)], "id int, used double, idle double, y int")
+    task = Task(["used", "idle"], "y", ["id"])
+    found = permutation_importance(task.fit(random_forest(), rows), task, rows)
+    found = dict(found.select("feature", "importance_mean").collect())
+    assert found["used"] > 0.2 and found["idle"] == 0
+
+
+def test_pruning_keeps_the_features_of_at_least_mean_importance(spark, small, tmp_path):
+    found = in_pandas(forecast_studies.forest_feature_pruning(spark, small, str(tmp_path)))
+    found = found.set_index("feature").loc[FEATURES]
+    rows = run_sql(small, load_sql("next_day_training_set")).to_pandas()
+    np.testing.assert_allclose(found.variance, rows.query("split == 'train'")[FEATURES].var(ddof=0), atol=1e-9)
+    assert found.importance.sum() == pytest.approx(1) and list(found.kept) == list(found.importance >= 1 / 17)
+    assert set(found.n_test) == {rows.query("split == 'test'").target.count()}
+    assert found[["full_auc", "pruned_auc"]].min(axis=None) >= 0.55
+    assert PipelineModel.load(str(tmp_path / "forest")).stages[0].getInputCols() == list(found.index[found.kept])
+
+
+def test_pruning_a_flat_market_drops_every_feature(spark, tmp_path):
+    data_dir = write_tables(tmp_path, price_lines=price_lines({"A": [5] * 40}))
+    found = forecast_studies.forest_feature_pruning(spark, data_dir).drop("n_test")
+    assert_same_rows(found, [(name, 0.0, None, False, None, None) for name in FEATURES])
+
+
+def test_the_backtest_fits_on_the_past_alone_and_compounds_what_its_picks_earned(spark, small, tmp_path):
+    arguments = table_path(small, "price_lines"), load(spark, small, "market_days"), str(tmp_path), date(2020, 3, 1), 3
+    forecast_studies.run_backtest(spark, *arguments)
+    found = in_pandas(forecast_studies.run_backtest(spark, *arguments), "trade_date", "pick_rank")
+    assert spark.read.parquet(str(tmp_path / "picks")).count() == len(found)
+
+    returns = run_sql(small, load_sql("daily_returns")).to_pandas().sort_values("trade_date")
+    returns["next_date"] = returns.groupby("symbol").trade_date.shift(-1)
+    rows = run_sql(small, load_sql("next_day_training_set")).to_pandas().merge(returns)
+    labelled, scored = rows.dropna(subset="target"), rows[rows.trade_date >= date(2020, 3, 1)]
+    assert list(found.n_fit.unique()) == [(labelled.next_date < date(2020, month, 1)).sum() for month in (3, 6)]
+    assert dict(found.trade_date.value_counts()) == dict(scored.trade_date.value_counts().clip(upper=10))
+
+    picked, index = found.merge(rows, on=["symbol", "trade_date"]), dict(read(small, "market_days").to_numpy())
+    np.testing.assert_allclose(found.index_return, picked.next_date.map(index) / picked.trade_date.map(index) - 1)
+    for curve, earned in {"growth": picked.next_return_y, "index_growth": found.index_return}.items():
+        growth = (1 + earned.fillna(0).groupby(found.trade_date).mean()).cumprod()
+        np.testing.assert_allclose(found[curve], found.trade_date.map(growth))
+    assert picked.target.mean() > scored.target.mean()

@@ -84,6 +84,10 @@ REPORTS = [
     tape.sector_activity_join,
     tape.symbol_coverage,
     tape.market_event_tape,
+    market.latest_bars,
+    peers.factor_crowding,
+    quotes.halt_spells,
+    quotes.realised_volatility,
 ]
 
 

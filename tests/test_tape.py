@@ -185,8 +185,16 @@ def test_the_audit_sample_leans_towards_large_trades(spark, data):
     assert drawn.notional.mean() > 2 * (trades.price * trades.quantity).mean()
 
 
-def test_class_scores_average_plainly_or_by_support(table):
-    rows = table(zip("aaab", "aaaa"), "truth string, guess string")
-    report = metrics.class_report(rows, "truth", "guess", ["a", "b"])
-    assert_same_rows(metrics.averaged_scores(report), [(3 / 8, 1 / 2, 3 / 7, 1 / 4)])
-    assert_same_rows(metrics.averaged_scores(report, by_support=True), [(9 / 16, 3 / 4, 9 / 14, 1 / 4)])
+def test_class_scores_are_pooled_or_averaged_plainly_or_by_support(table):
+    confusion = metrics.confusion_counts(table(zip("aaab", "aaaa"), "truth string, guess string"), "truth", "guess")
+    found = metrics.scorecard(metrics.label_counts(confusion, "truth", "guess"))
+    expected = [("class", "a", 3, 1, 0, 0, 3 / 4, 1.0, 6 / 7), ("class", "b", 0, 0, 1, 3, 0.0, 0.0, 0.0)]
+    averages = {"micro": [3 / 4] * 3, "macro": [3 / 8, 1 / 2, 3 / 7], "weighted": [9 / 16, 3 / 4, 9 / 14]}
+    assert_same_rows(found, expected + [(scope, None, 3, 1, 1, 3, *scores) for scope, scores in averages.items()])
+
+
+def test_label_counts_accept_sets_of_labels_and_weights(table):
+    schema = "truth array<string>, guess array<string>, w double"
+    rows = table([(["a", "b"], ["a"], 1.0), ([], ["a", "c"], 0.5)], schema)
+    found = metrics.label_counts(metrics.confusion_counts(rows, "truth", "guess", weight="w"), "truth", "guess")
+    assert_same_rows(found, [("a", 1.0, 0.5, 0.0, 0.0), ("b", 0.0, 0.0, 1.0, 0.5), ("c", 0.0, 0.5, 0.0, 1.0)])

@@ -4,9 +4,12 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapeloom.operators import ticks
 from tapeloom.operators.intervals import join_points_to_periods
+from tapeloom.operators.joins import in_tiles
+from tapeloom.operators.resample import DailyIntervals, last_per_interval
 from tapeloom.plans import quotes, tape
 from tapeloom.plans.sql import load_sql
 from tapeloom.sources.tables import load
@@ -87,3 +90,21 @@ def test_points_meet_every_period_that_holds_them(spark, coarse, closed, after,
         WHERE traded_at {after} starts_at AND traded_at {before} coalesce(ends_at, 'infinity')
     """
     assert_same_rows(pairs.select("trade_id", "halt_id"), run_sql(coarse, every_pair))
+
+
+def test_a_key_with_very_many_pairs_is_split_and_each_pair_meets_once(spark):
+    left, right = (spark.range(300).select((F.col("id") < 290).alias("key"), F.col("id").alias(name)) for name in "ab")
+    left, right, tile = in_tiles(left, right, ["key"], tile_rows=50)
+    pairs = left.join(right, tile)
+    assert pairs.count() == pairs.select("a", "b").distinct().count() == 290**2 + 10**2
+    assert pairs.groupBy(*tile).count().agg(F.max("count")).first()[0] < 2 * 50**2
+
+
+@pytest.mark.parametrize(("closed", "counts"), [("left", [1, 2]), ("right", [2, 4])])
+@pytest.mark.parametrize(("label", "hours"), [("left", [9, 10]), ("right", [10, 11])])
+def test_intervals_are_closed_and_labelled_at_the_chosen_end(table, closed, counts, label, hours):
+    times = [datetime(2020, 3, 8, hour) for hour in (9, 10, 10, 11, 11, 11, 11)]
+    rows = table([("A", time) for time in times], "key string, at timestamp_ntz")
+    intervals = DailyIntervals(timedelta(hours=9), timedelta(hours=1), 2, closed, label)
+    found = last_per_interval(rows, ["key"], F.col("at"), ["at"], F.lit(1.0), intervals).select("interval", "n_ticks")
+    assert_same_rows(found, [(datetime(2020, 3, 8, hour), n) for hour, n in zip(hours, counts)])
