@@ -1,4 +1,4 @@
-"""Cover trees (Beygelzimer et al., 2006), and the dual-tree search for the largest inner products (Curtin, Ram 2014)."""
+"""Cover trees (Beygelzimer et al., 2006) and their dual search for inner products (Curtin and Ram, 2014)."""
 
 from __future__ import annotations
 

@@ -106,8 +106,8 @@ class TermCounts(NamedTuple):
         """The terms that are both strongly and surely toxic, by the counts of some folds.
 
         The prior gives every term ``prior_uses`` occurrences, shared between the classes as all words are. ``min_z``
-        applies to the root of the likelihood-ratio statistic, which stays reliable when a count is zero. A stem is judged
-        by the words that would fall back on it, and so drops out once its toxic words are listed themselves.
+        applies to the root of the likelihood-ratio statistic, which stays reliable when a count is zero. A stem is
+        judged by the words that would fall back on it, and so drops out once its toxic words are listed themselves.
         """
         counts, totals = self.counts[:, folds].sum(axis=1), self.totals[folds].sum(axis=0) + 1
         shares, entries = totals / totals.sum(), {}

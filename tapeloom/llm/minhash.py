@@ -65,7 +65,9 @@ class MinHashScheme:
                 row[part] = np.minimum.reduceat(values * multiplier, starts)
         return minima.T.astype(SIGNATURE_TYPE)
 
-    def first_agree_in(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    def first_agree_in(
+        self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray, bands: np.ndarray
+    ) -> np.ndarray:
         """Whether each pair's first equal band is the given one, so that only one of its buckets deals with it."""
         keys = signatures.view(f"V{self.band_width * SIGNATURE_TYPE.itemsize}")
         is_first, open_pairs = np.zeros(len(left), dtype=bool), np.arange(len(left))

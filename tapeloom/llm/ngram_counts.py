@@ -136,7 +136,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _exchange(blocks: DataFrame, n: int, n_buckets: int, dtype: np.dtype) -> DataFrame:
-    """The ``totals`` of each block's distinct n-grams, by bucket. ``n_new`` adds up to the distinct ones in training."""
+    """The ``totals`` of each block's distinct n-grams, by bucket. ``n_new`` sums to training's distinct ones."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

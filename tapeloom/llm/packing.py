@@ -61,8 +61,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_piece
     Rows are dealt evenly to shards of about ``shard_pieces``, so every shard sees the same mix of lengths, and stream
     through its packer. Offsets leave no gaps. A length that is null or not from 1 to ``capacity`` fails the job.
 
-    Long pieces go first, so that short ones are left to fill the gaps. Within a power of two the order is that of a hash
-    of the rows: the rule opens needless sequences when it is fed long runs of one length.
+    Long pieces go first, so that short ones are left to fill the gaps. Within a power of two the order is that of a
+    hash of the rows: the rule opens needless sequences when it is fed long runs of one length.
     """
     # The other columns ride along in a struct, where their names can clash with nothing.
     row = F.struct("*").alias("row")
@@ -76,7 +76,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_piece
             packer = SumOfSquaresPacker(capacity)
             for _, part in parts:
                 sequences, offsets = np.array([*map(packer.place, part["row"].field("length").to_pylist())]).T
-                yield pa.record_batch({"row": part["row"], "sequence_id": sequences * n_shards + shard, "offset": offsets})
+                columns = [part["row"], sequences * n_shards + shard, offsets]
+                yield pa.record_batch(columns, ["row", "sequence_id", "offset"])
 
     schema = dealt.select("row").schema.toNullable().add("sequence_id", "long").add("offset", "long")
     size_class = F.ceil(F.log2(F.col("row.length") / capacity))

@@ -103,7 +103,7 @@ def token_counters(spark: SparkSession) -> dict[str, Counter]:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as ``kind:start:end``, with the counts and the SHA-256 of those of the three patterns."""
+    """Each document's findings as ``kind:start:end``, with counts and a SHA-256 of those of the three patterns."""
 
     def listed(findings: Column | str) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")

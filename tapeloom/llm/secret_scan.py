@@ -58,7 +58,7 @@ class Finding(NamedTuple):
 def find_secrets(text: Column | str) -> Column:
     """The findings of each whole text, as an array of ``kind``, ``start`` and ``end``. Null and empty texts have none.
 
-    - ``assign``: a value of 12 or more characters given to a password, secret, token or API key; the range is the value's.
+    - ``assign``: a value of 12 or more characters given to a password, secret, token or API key, without that name.
     - ``access``: ``AKIA`` and 14 or more capitals or digits. ``hex``: 16 or more lower-case hex digits.
     - ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``pkcs12_store``, ``openssh_key`` and
       ``web_token``: confirmed by structure.
@@ -127,7 +127,7 @@ def _decoded_kind(data: bytes, wrappings: int) -> str | None:
 
 
 def _armoured_kind(label: str, body: str) -> str | None:
-    """The body may be quoted in source code or JSON. An encrypted one can only be checked to fill its cipher's blocks."""
+    """The body may be quoted in code or JSON. An encrypted one can only be checked to fill its cipher's blocks."""
     body = re.sub(r"\\[rn]", "\n", body)
     data = decode_base64(re.sub(r"""["']\s*\+\s*["']|[\s"'\\>#,]""", "", _ARMOUR_HEADER.sub("", body)))
     if label.endswith("PRIVATE KEY") and (cipher := _CIPHER_HEADER.search(body)):

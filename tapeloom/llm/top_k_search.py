@@ -92,7 +92,8 @@ def _index(rows: DataFrame, n_blocks: int, max_copies: int) -> DataFrame:
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by([("id", "ascending"), ("key", "ascending")])
         block = block.take(np.arange(len(block)).repeat(np.minimum(block["count"], max_copies)))
-        points = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), block["dimension"][0].as_py())
+        shape = len(block), block["dimension"][0].as_py()
+        points = block["vector"].combine_chunks().flatten().to_numpy().reshape(shape)
         arrays = [block["id"].to_numpy(), block["key"].to_numpy(), *CoverTree.build(points)]
         cells = [[values.astype(dtype).tobytes()] for values, dtype in zip(arrays, _TREE_ARRAYS.values(), strict=True)]
         tree = pa.StructArray.from_arrays(cells, list(_TREE_ARRAYS))
@@ -110,7 +111,9 @@ def _unpack_tree(cell: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, CoverTr
     return ids, keys, CoverTree(points.reshape(len(ids), len(points) // len(ids)), *nodes)
 
 
-def _search_tile(query_cell: pa.StructScalar, data_cell: pa.StructScalar, k: int, exclude_own_id: bool) -> pa.RecordBatch:
+def _search_tile(
+    query_cell: pa.StructScalar, data_cell: pa.StructScalar, k: int, exclude_own_id: bool
+) -> pa.RecordBatch:
     query_ids, query_keys, queries = _unpack_tree(query_cell)
     ids, _, data = _unpack_tree(data_cell)
     # The search goes deep enough to leave k rows after those with the query's own id are taken out.

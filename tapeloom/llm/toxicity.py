@@ -7,7 +7,7 @@ The passages' surprises add up to the document's evidence, which a logistic curv
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tapeloom.llm.columns import map_texts, private_name, text_or_empty, with_fields
 from tapeloom.llm.lexicon import Lexicon, TermCounts, blank_punctuation, plain_words
 from tapeloom.llm.minhash import shingle_sets
-from tapeloom.llm.scratch import scratch_tables
+from tapeloom.llm.scratch import Store, scratch_tables
 from tapeloom.llm.segments import ExtremeValueLaw, maximal_segments
 from tapeloom.llm.tasks import offsets_of
 from tapeloom.llm.words import word_bounds
@@ -89,8 +89,9 @@ class ToxicityModel:
     def transform(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Every row with its ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5) and significant ``passages``.
 
-        These replace columns of the same names. Passages are ranges of code points, end exclusive. Only the text counts:
-        equal texts score alike, and a null or empty one scores as any text without a toxic word does, the lowest.
+        These replace columns of the same names. Passages are ranges of code points, end exclusive. Only the text
+        counts: equal texts score alike, and a null or empty one scores as any text without a toxic word does, the
+        lowest.
         """
         return with_fields(spread(docs), self._verdict(text_column))
 
