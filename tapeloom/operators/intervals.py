@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tapeloom.functions.numeric import holds
 from tapeloom.functions.temporal import epoch_micros
 from tapeloom.operators.joins import TILE_ROWS, attach, in_tiles, stack
 from tapeloom.operators.ordering import Running, with_running
-from tapeloom.operators.ticks import bucket_of
+from tapeloom.operators.ticks import Width, bucket_of
 from tapeloom.workspace import materialize
 
 
@@ -24,7 +23,7 @@ def totals_in_periods(
     time: str,
     event_id: str,
     sums: Mapping[str, Column],
-    bucket: timedelta,
+    bucket: Width,
 ) -> DataFrame:
     """Add to each distinct period the ``sums`` over the events inside it, and ``first_event``, the earliest one's id.
 

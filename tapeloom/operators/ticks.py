@@ -1,19 +1,21 @@
 """Time-ordered work on tick data, where one symbol may hold a large share of all rows.
 
 Nothing here sorts a whole symbol in one task. Rows are grouped by key and time bucket, and one summary row per bucket
-links the buckets. Results don't depend on the ``bucket`` width; :func:`bucket_width` picks one that suits the data.
+links the buckets. Results don't depend on the ``bucket`` width; :func:`bucket_width` picks one that suits each key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import as_column, whole_quotient
 from tapeloom.functions.temporal import epoch_micros, floor_time, micros
+from tapeloom.functions.text import recode
 from tapeloom.operators.exponential import HALF_LIVES_PER_BLOCK, with_decayed_sums
 from tapeloom.operators.joins import stack
 from tapeloom.operators.ordering import Running, combine_parts, with_running
@@ -21,25 +23,52 @@ from tapeloom.operators.series import Series
 
 WIDEST_BUCKET = timedelta(hours=6)
 ROWS_PER_BUCKET = 100_000
+MAX_BUSY_KEYS = 256
 
 
-def bucket_width(ticks: DataFrame, by: Sequence[str], time: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> timedelta:
-    """The width at which even the busiest key, at its busiest minute's pace, puts ``rows_per_bucket`` in a bucket.
+class KeyWidths(NamedTuple):
+    """The ``usual`` bucket width, and narrower ones for some ``busy`` keys, by the hash of the key columns."""
 
-    Buckets thus get narrower as the data grows, and tasks stay the same size. A sample is enough to measure that.
+    usual: timedelta
+    busy: Mapping[int, timedelta]
+    by: Sequence[str]
+
+
+Width = timedelta | KeyWidths
+
+
+def bucket_width(ticks: DataFrame, by: Sequence[str], time: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> KeyWidths:
+    """The widths at which each key, at its busiest minute's pace, puts at most ``rows_per_bucket`` in a bucket.
+
+    The ``MAX_BUSY_KEYS`` busiest keys get their own, so that they don't cut quiet ones into a bucket per row. Buckets
+    get narrower as the data grows, and tasks stay the same size. A sample is enough to measure that.
     """
-    share = min(1.0, 1_000 / rows_per_bucket)
-    minutes = ticks.sample(share, seed=0).groupBy(*by, floor_time(time, timedelta(minutes=1))).count()
-    busiest = (minutes.agg(F.max("count")).first()[0] or 1) / share
-    return min(WIDEST_BUCKET, timedelta(minutes=rows_per_bucket / busiest, microseconds=1))
+    share, minute = min(1.0, 1_000 / rows_per_bucket), timedelta(minutes=1)
+    minutes = ticks.sample(share, seed=0).groupBy(F.xxhash64(*by).alias("key"), floor_time(time, minute)).count()
+    crowded = minutes.where(F.col("count") > share * rows_per_bucket * (minute / WIDEST_BUCKET))
+    peaks = crowded.groupBy("key").agg(F.max("count").alias("peak")).orderBy(F.desc("peak")).take(MAX_BUSY_KEYS + 1)
+    widths = {key: timedelta(minutes=share * rows_per_bucket / peak, microseconds=1) for key, peak in peaks}
+    return KeyWidths(widths.popitem()[1] if len(widths) > MAX_BUSY_KEYS else WIDEST_BUCKET, widths, by)
 
 
-def bucket_of(clock: Column | str, width: timedelta) -> Column:
+def bucket_of(clock: Column | str, width: Width) -> Column:
     """The number of the bucket that a time in epoch microseconds falls into."""
-    clock, length = as_column(clock), F.lit(micros(width))
+    clock, length = as_column(clock), _length(width)
     return whole_quotient(clock - F.pmod(clock, length), length)
 
 
+def _length(width: Width) -> Column:
+    """Each row's bucket width in microseconds."""
+    if isinstance(width, timedelta):
+        return F.lit(micros(width))
+    own = {key: micros(each) for key, each in width.busy.items()}
+    return recode(F.xxhash64(*width.by), own, micros(width.usual)) if own else _length(width.usual)
+
+
+def _narrowest(width: Width) -> timedelta:
+    return width if isinstance(width, timedelta) else min([width.usual, *width.busy.values()])
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,7 +76,7 @@ def asof_join(
     left_time: str,
     right_time: str,
     right_id: str,
-    bucket: timedelta,
+    bucket: Width,
     tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Match each left row to the right rows of its key that are closest in time.
@@ -80,7 +109,7 @@ def with_trailing(
     by: Sequence[str],
     time: str,
     row_id: str,
-    bucket: timedelta,
+    bucket: Width,
     length: timedelta,
     aggregates: Mapping[str, tuple[Callable, Column | str]],
 ) -> DataFrame:
@@ -101,7 +130,7 @@ def with_trailing(
         parts[f"_shown_{name}"] = Running(function, F.when(~is_own, as_column(value)), "from")
         results.append(combine_parts(function, F.col(f"_own_{name}"), F.col(f"_shown_{name}")).alias(name))
     pane, order = [*by, "_pane"], ["_phase", "_is_own", row_id]
-    if bucket >= length:
+    if _narrowest(bucket) >= length:
         summed = placed.withColumns({name: part.over(pane, order) for name, part in parts.items()})
     else:
         summed = with_running(placed, pane, order, parts, bucket_of("_phase", bucket))
@@ -113,7 +142,7 @@ def with_time_decayed_mean(
     by: Sequence[str],
     time: str,
     row_id: str,
-    bucket: timedelta,
+    bucket: Width,
     value: str,
     half_life: timedelta,
     name: str,
@@ -123,24 +152,23 @@ def with_time_decayed_mean(
 
     ``history`` is a cheaper source of the same rows, if there is one, for the pass that sums up each bucket.
     """
-    width = min(bucket, HALF_LIVES_PER_BLOCK * half_life)
+    width = F.least(_length(bucket), F.lit(HALF_LIVES_PER_BLOCK * micros(half_life)))
 
     def weighted(rows: DataFrame) -> DataFrame:
-        clock = F.col("_clock")
-        weight = F.pow(2.0, F.pmod(clock, F.lit(micros(width))) / micros(half_life))
+        clock, age = F.col("_clock"), F.pmod("_clock", width)
         placed = rows.withColumns({"_series": F.struct(*by), "_clock": epoch_micros(time)})
-        return placed.withColumns({"_bucket": bucket_of(clock, width), "_weight": weight}).drop("_clock")
+        return placed.withColumns({"_bucket": clock - age, "_weight": F.pow(2.0, age / micros(half_life))})
 
     key, weight, mass = ["_series", "_bucket"], F.sum("_weight"), F.sum(F.col("_weight") * F.col(value))
     buckets = weighted(frame if history is None else history).groupBy(*key).agg(weight.alias("w"), mass.alias("m"))
-    pasts = {"_past_weight": (F.col("w"), half_life / width), "_past_mass": (F.col("m"), half_life / width)}
+    pasts = {"_past_weight": (F.col("w"), micros(half_life)), "_past_mass": (F.col("m"), micros(half_life))}
     carried = with_decayed_sums(buckets, Series(["_series"], ["_bucket"]), F.col("_bucket"), pasts)
     so_far = Series(key, [time, row_id]).expanding().window
     mean = (F.col("_past_mass") + mass.over(so_far)) / (F.col("_past_weight") + weight.over(so_far))
     return weighted(frame).join(carried.select(*key, *pasts), key).select(*frame.columns, mean.alias(name))
 
 
-def trapezoid_areas(points: DataFrame, by: Sequence[str], time: str, value: str, bucket: timedelta) -> DataFrame:
+def trapezoid_areas(points: DataFrame, by: Sequence[str], time: str, value: str, bucket: Width) -> DataFrame:
     """Per group, the ``area`` under straight lines between its points, with ``n_points`` and ``span_seconds``."""
     point = F.struct(epoch_micros(time).alias("clock"), F.col(value).alias("value"))
 

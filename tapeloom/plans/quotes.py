@@ -34,7 +34,8 @@ def trade_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's previous, next and nearest quote within an hour, and its spread against the previous one."""
     trades = distinct_trades(spark, data_dir, "symbol", "traded_at", "price")
     quotes = _two_sided_quotes(spark, data_dir)
-    bucket = min(tape_bucket(spark, data_dir), bucket_width(quotes, ["symbol"], "quoted_at"))
+    times = load(spark, data_dir, "trades").select("symbol", "traded_at").union(quotes.select("symbol", "quoted_at"))
+    bucket = bucket_width(times, ["symbol"], "traded_at")
     matched = asof_join(trades, quotes, ["symbol"], "traded_at", "quoted_at", "quote_id", bucket, QUOTE_TOLERANCE)
     bid, ask = F.col("previous.bid_px"), F.col("previous.ask_px")
     return matched.select(

@@ -18,10 +18,12 @@ from tapeloom.functions.aggregates import (
 )
 from tapeloom.functions.numeric import is_positive
 from tapeloom.functions.temporal import time_of_day, to_zone
-from tapeloom.functions.vectors import project
+from tapeloom.functions.vectors import normalize, project
 from tapeloom.ml.decomposition import Patterns
-from tapeloom.ml.empty import empty_if_unfittable
+from tapeloom.ml.empty import count_to_fit, empty_if_unfittable
+from tapeloom.ml.encoding import Encoder
 from tapeloom.ml.passes import Matrix
+from tapeloom.ml.projections import additive_chi_square_features, skewed_chi_square_features
 from tapeloom.operators import quantiles
 from tapeloom.operators.cleaning import nans_to_nulls, screen
 from tapeloom.operators.joins import compare_sets, merge_all, stack, with_group_aggregates, with_membership
@@ -29,7 +31,7 @@ from tapeloom.operators.ordering import with_codes, with_positions
 from tapeloom.operators.resample import trade_bars
 from tapeloom.operators.sampling import stratified_sample, weighted_sample
 from tapeloom.operators.statistics import crosstab
-from tapeloom.operators.ticks import bucket_width, with_time_decayed_mean, with_trailing
+from tapeloom.operators.ticks import KeyWidths, bucket_width, with_time_decayed_mean, with_trailing
 from tapeloom.sources.store import read_table, replace_partitions
 from tapeloom.sources.tables import distinct_trades, load, valid_trades
 from tapeloom.workspace import map_concurrently, materialize, save_small, scratch_path, small_frame
@@ -52,8 +54,8 @@ SCREEN_COLUMNS = {
 }
 
 
-def tape_bucket(spark: SparkSession, data_dir: str) -> timedelta:
-    """The span of time in which one symbol's trades fit a task."""
+def tape_bucket(spark: SparkSession, data_dir: str) -> KeyWidths:
+    """The span of time in which each symbol's trades fit a task."""
     return bucket_width(load(spark, data_dir, "trades"), ["symbol"], "traded_at")
 
 
@@ -268,3 +270,26 @@ def intraday_activity_patterns(
     save_small(saved, f"{output or scratch_path(spark, 'activity')}/patterns")
     weighted = symbols.withColumn("weights", model.weights("shares"))
     return weighted.withColumn("fitted", project("weights", model.patterns.T))
+
+
+@empty_if_unfittable(
+    "symbol string, trade_date date, shares array<double>, additive array<double>, skewed array<double>"
+)
+def venue_mix_features(spark: SparkSession, data_dir: str, n_skewed: int = 64) -> DataFrame:
+    """Each symbol's daily ``shares`` of volume by venue, with features on which linear models can compare such mixes.
+
+    Venues are in sorted order. Dot products of ``additive`` and of ``skewed`` approximate the two chi-square kernels.
+    """
+    trades = valid_trades(spark, data_dir, "symbol", "traded_at", "venue", "quantity").dropna(subset="venue")
+    venues = trades.groupBy("symbol", F.to_date("traded_at").alias("trade_date"), "venue")
+    venues = venues.agg(F.sum(F.col("quantity").cast("double")).alias("volume"))
+    mix = F.map_from_entries(F.collect_list(F.struct("venue", "volume")))
+    mixes = materialize(venues.groupBy("symbol", "trade_date").agg(mix.alias("mix")))
+    count_to_fit(mixes)
+    encoder = Encoder.fit(mixes, ["mix"])
+    return mixes.select("symbol", "trade_date", normalize(encoder.map_values("mix"), 1).alias("shares")).withColumns(
+        {
+            "additive": additive_chi_square_features("shares"),
+            "skewed": skewed_chi_square_features("shares", len(encoder.levels["mix"]), n_skewed),
+        }
+    )

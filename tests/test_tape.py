@@ -198,3 +198,13 @@ def test_label_counts_accept_sets_of_labels_and_weights(table):
     rows = table([(["a", "b"], ["a"], 1.0), ([], ["a", "c"], 0.5)], schema)
     found = metrics.label_counts(metrics.confusion_counts(rows, "truth", "guess", weight="w"), "truth", "guess")
     assert_same_rows(found, [("a", 1.0, 0.5, 0.0, 0.0), ("b", 0.0, 0.0, 1.0, 0.5), ("c", 0.0, 0.5, 0.0, 1.0)])
+
+
+def test_venue_mixes_are_volume_shares_whose_features_give_the_chi_square_kernel(spark, tiny):
+    trades = read(tiny, "trades").drop_duplicates("trade_id").query("0 < price < inf and quantity > 0")
+    volumes = trades.pivot_table("quantity", ["symbol", trades.traded_at.dt.date], "venue", "sum", fill_value=0)
+    found = in_pandas(tape.venue_mix_features(spark, tiny), "symbol", "trade_date")
+    shares, features = np.stack(found.shares), np.stack(found.additive)
+    np.testing.assert_allclose(shares, volumes.div(volumes.sum(axis=1), axis=0))
+    kernel = (2 * shares * shares[0] / np.maximum(shares + shares[0], 1e-300)).sum(axis=1)
+    np.testing.assert_allclose(features @ features[0], kernel, atol=0.03)

@@ -58,10 +58,20 @@ def test_ties_and_edges(spark, coarse, monkeypatch, report, bucket):
     assert_same_rows(report(spark, coarse), run_sql(coarse, load_sql(report.__name__)))
 
 
-def test_buckets_narrow_with_the_busiest_minute_of_the_busiest_key(table):
-    rows = [("HOT" if no % 5 else "B", datetime(2020, 3, 2, 9) + timedelta(seconds=no / 10)) for no in range(500)]
-    width = ticks.bucket_width(table(rows, "symbol string, at timestamp_ntz"), ["symbol"], "at", rows_per_bucket=40)
-    assert width.total_seconds() == pytest.approx(6)
+def test_buckets_narrow_with_the_busiest_minute_of_each_key_and_change_no_result(table):
+    start = datetime(2020, 3, 2, 9)
+    rows = [("HOT" if no % 5 else "B", start + timedelta(seconds=no / 10), no) for no in range(500)]
+    rows = table(rows, "symbol string, at timestamp_ntz, id int")
+    widths = ticks.bucket_width(rows, ["symbol"], "at", rows_per_bucket=40)
+    assert [width.total_seconds() for width in widths.busy.values()] == pytest.approx([6, 24])
+    assert widths.usual == ticks.WIDEST_BUCKET
+
+    def measured(bucket):
+        timeline, span = (["symbol"], "at", "id", bucket), timedelta(seconds=15)
+        summed = ticks.with_trailing(rows, *timeline, span, {"total": (F.sum, "id")})
+        return ticks.with_time_decayed_mean(summed, *timeline, "id", span, "mean")
+
+    assert_same_rows(measured(widths), measured(ticks.WIDEST_BUCKET))
 
 
 def test_without_a_tolerance_a_match_may_lie_any_number_of_buckets_away(spark, coarse):
