@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -33,6 +33,8 @@ from tapeloom.operators.joins import attach
 from tapeloom.workspace import shuffle_by, spread
 
 _SOURCE = ["source_id", "source_passage"]
+_WINDOW = {"key": np.uint64, "id": np.int64, "passage": np.int32}
+_ROUTE = {"id": np.int64, "passage": np.int32, "source_id": np.int64, "source_passage": np.int32}
 _SPAN_SCHEMA = "id long, text_key long, start long, stop long"
 _RESULT_SCHEMA = "text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 _RESULT_TYPE = pa.struct(
@@ -112,13 +114,24 @@ class SubstringDedup:
                 owners, positions = expand_ranges(starts, np.maximum(starts, words.offsets[1:] - self.min_words + 1))
                 keys = ngram_hashes(words.hashes(), self.min_words)[positions]
                 passages = ((positions - starts[owners]) // self.passage_windows).astype(np.int32)
-                yield _in_buckets(*_combine_locally(keys, step["id"].to_numpy()[owners], passages), n_buckets)
+                entries = _combine_locally(keys, step["id"].to_numpy()[owners], passages)
+                yield _in_buckets(tasks.hash_buckets(entries[0], n_buckets), dict(zip(_WINDOW, entries, strict=True)))
+
+        def find_routes(bucket: pa.Table) -> pa.Table:
+            _, routes = _earliest_holders(*_unpacked(bucket, _WINDOW))
+            columns = {name: routes[name].to_numpy() for name in _ROUTE}
+            return pa.table(_in_buckets(tasks.hash_buckets(_route_keys(routes), n_buckets), columns))
+
+        def merge_routes(bucket: pa.Table) -> pa.Table:
+            return _distinct(pa.table(_unpacked(bucket, _ROUTE), list(_ROUTE)))
 
         # A task that is run again must see the same steps, since it combines windows within them.
         in_order = spread(texts).sortWithinPartitions("id", "text_key")
-        windows = in_order.mapInArrow(fingerprint, "bucket long, keys binary, ids binary, passages binary")
+        windows = shuffle_by(in_order.mapInArrow(fingerprint, _packed_schema(_WINDOW)), "bucket")
+        # A route turns up in every bucket that one of its windows falls into, so routes too travel packed.
+        routes = shuffle_by(windows.groupBy("bucket").applyInArrow(find_routes, _packed_schema(_ROUTE)), "bucket")
         schema = "id long, passage int, source_id long, source_passage int"
-        return shuffle_by(windows, "bucket").groupBy("bucket").applyInArrow(_routes_in_bucket, schema).distinct()
+        return routes.groupBy("bucket").applyInArrow(merge_routes, schema)
 
     def _assign_shards(self, routes: DataFrame, store: Store) -> DataFrame:
         """Where each passage goes, as a source or as a visitor. Broadcast shards have negative numbers."""
@@ -199,9 +212,19 @@ def _earliest_holders(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray) -
     source_ids = tasks.over_runs(np.minimum, ids, bounds)
     is_later = ids > source_ids
     source_passages = tasks.over_runs(np.minimum, np.where(is_later, np.iinfo(np.int32).max, passages), bounds)
-    routes = pa.table([ids, passages, source_ids, source_passages], ["id", "passage", *_SOURCE]).filter(is_later)
-    distinct = routes.group_by(routes.column_names, use_threads=False).aggregate([])
-    return order[is_later], distinct
+    routes = pa.table([ids, passages, source_ids, source_passages], list(_ROUTE)).filter(is_later)
+    return order[is_later], _distinct(routes)
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
+def _route_keys(routes: pa.Table) -> np.ndarray:
+    keys = np.zeros(len(routes), dtype=np.uint64)
+    for column in routes.columns * 2:
+        keys = extend_hashes(keys, column.to_numpy().astype(np.uint64) + 1)
+    return keys
 
 
 def _combine_locally(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray) -> list[np.ndarray]:
@@ -210,27 +233,26 @@ def _combine_locally(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray) ->
     The step's other holders need no more than one earlier passage. They meet that one under a key made for the route.
     """
     repeats, routes = _earliest_holders(keys, ids, passages)
-    columns = [column.to_numpy() for column in routes.columns]
-    route_keys = np.zeros(len(routes), dtype=np.uint64)
-    for column in columns * 2:
-        route_keys = extend_hashes(route_keys, column.astype(np.uint64) + 1)
+    columns, route_keys = [column.to_numpy() for column in routes.columns], _route_keys(routes)
     firsts = [np.delete(values, repeats) for values in (keys, ids, passages)]
     entries = zip(firsts, [route_keys, *columns[:2]], [route_keys, *columns[2:]], strict=True)
     return [np.concatenate(values) for values in entries]
 
 
-def _in_buckets(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Entries stay in the order of the text, in which ids and passages compress to very little."""
-    buckets = tasks.hash_buckets(keys, n_buckets)
+def _in_buckets(buckets: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket. Entries keep their order, in which the ids and passages of windows compress to very little."""
     order = np.argsort(buckets, kind="stable")
     bounds = tasks.run_bounds(buckets[order])
-    cells = [tasks.pack(values[order], bounds) for values in (keys, ids, passages)]
-    return pa.record_batch([buckets[order[bounds[:-1]]].astype(np.int64), *cells], ["bucket", "keys", "ids", "passages"])
+    cells = {name: tasks.pack(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **cells})
+
+
+def _packed_schema(columns: Iterable[str]) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in columns)])
 
 
-def _routes_in_bucket(bucket: pa.Table) -> pa.Table:
-    types = {"keys": np.uint64, "ids": np.int64, "passages": np.int32}
-    return _earliest_holders(*[tasks.unpack(bucket[name], dtype)[0] for name, dtype in types.items()])[1]
+def _unpacked(bucket: pa.Table, types: Mapping[str, type]) -> list[np.ndarray]:
+    return [tasks.unpack(bucket[name], dtype)[0] for name, dtype in types.items()]
 
 
 def _each_passage(rows: pa.RecordBatch) -> Iterator[tuple[int, list[int]]]:
