@@ -177,7 +177,8 @@ class SubstringDedup:
                     cells = tasks.pack(symbols, tasks.offsets_of(stops[part] - starts[part]))
                     yield rows[part].append_column("symbols", cells)
 
-        by_text = roles.groupBy("id").agg(F.collect_set(F.struct("shard", "copy", "is_source", "passage")).alias("roles"))
+        role = F.struct("shard", "copy", "is_source", "passage")
+        by_text = roles.groupBy("id").agg(F.collect_set(role).alias("roles"))
         schema = "shard long, copy long, is_source boolean, start long, id long, text_key long, symbols binary"
         return texts.join(by_text, "id").mapInArrow(cut, schema)
 
@@ -240,7 +241,7 @@ def _combine_locally(keys: np.ndarray, ids: np.ndarray, passages: np.ndarray) ->
 
 
 def _in_buckets(buckets: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket. Entries keep their order, in which the ids and passages of windows compress to very little."""
+    """One row per bucket. Entries keep their order, in which the windows' ids and passages compress well."""
     order = np.argsort(buckets, kind="stable")
     bounds = tasks.run_bounds(buckets[order])
     cells = {name: tasks.pack(values[order], bounds) for name, values in columns.items()}
