@@ -91,7 +91,7 @@ def test_daily_picks_from_a_csv_file_survive_a_rerun_and_a_failed_notifier(spark
     first.picks.limit(1).write.parquet(f"{output}/picks/run_date=2020-07-23")
     second = picks.run_daily_picks(spark, source, output, picks.JobOptions(notify=fail))
     assert isinstance(second.publish_error, ConnectionError)
-    assert_same_rows(spark.read.parquet(f"{output}/messages"), [(0, sent[0], first.run_date)])
+    assert_same_rows(spark.read.parquet(f"{output}/messages"), [(0, len(chosen), sent[0], first.run_date)])
     assert [second.message] == sent
     assert spark.read.parquet(f"{output}/picks").count() == len(chosen) + 1
     assert spark.read.parquet(f"{output}/quarantine").count() == len(
