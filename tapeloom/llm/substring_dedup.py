@@ -93,6 +93,8 @@ class SubstringDedup:
         with scratch_tables(texts.sparkSession) as store:
             passages = store(self._cut_passages(texts, self._assign_shards(store(self._route(texts)), store)))
             is_broadcast, is_source = F.col("shard") < 0, F.col("is_source")
+            # Rows that share an id make more passages than routing has counted. Too many are shuffled after all.
+            is_broadcast &= F.lit(passages.where(is_broadcast & is_source).count() <= self.broadcast_passages)
             automata = _broadcast_automata(passages.where(is_broadcast & is_source))
             try:
                 spans = self._match_broadcast(passages.where(is_broadcast & ~is_source), automata)
@@ -275,7 +277,7 @@ def _broadcast_automata(sources: DataFrame) -> Broadcast:
         automaton = _index(shard.sort_by("id").to_batches())
         return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(tuple(automaton))]})
 
-    shards = shuffle_by(sources.distinct(), "shard").groupBy("shard")
+    shards = shuffle_by(sources, "shard").groupBy("shard")
     built = shards.applyInArrow(build, "shard long, automaton binary").collect()
     return sources.sparkSession.sparkContext.broadcast({row.shard: bytes(row.automaton) for row in built})
 
