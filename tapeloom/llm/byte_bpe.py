@@ -47,12 +47,19 @@ class BytePairCodec:
 
         Null gives no bytes, and an id outside the vocabulary fails the job.
         """
+        return F.arrow_udf(lambda cells: self._decode_all(*unpack(cells, ID_TYPE)), "binary")(ids)
 
-        def decode(cells: pa.Array) -> pa.Array:
-            values, offsets = unpack(cells, ID_TYPE)
-            return pa.array([self._decode(values[a:b]) for a, b in pairwise(offsets.tolist())], pa.binary())
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and the bytes that these are ``decoded`` to.
 
-        return F.arrow_udf(decode, "binary")(ids)
+        It takes one Python worker per task where :meth:`decode` of :meth:`encode` may take two.
+        """
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            encoded = self(texts)
+            return pa.StructArray.from_arrays([pack(*encoded), self._decode_all(*encoded)], ["ids", "decoded"])
+
+        return map_texts(there_and_back, "ids binary, decoded binary", text)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The codec as an :data:`~tapeloom.llm.token_ids.Encoder`."""
@@ -69,6 +76,9 @@ class BytePairCodec:
                 for match in regex.finditer(SPLIT_PATTERN, chunk):
                     yield encodings[r"[\s\S]+"].encode_ordinary(match[0])
 
+    def _decode_all(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return pa.array([self._decode(ids[start:stop]) for start, stop in pairwise(offsets.tolist())], pa.binary())
+
     def _decode(self, ids: np.ndarray) -> bytes:
         encoding, starts = self._encodings()[SPLIT_PATTERN], range(0, len(ids), _IDS_PER_STEP)
         return b"".join(encoding.decode_bytes(ids[start : start + _IDS_PER_STEP].tolist()) for start in starts)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.llm.byte_bpe import BytePairCodec
-from tapeloom.llm.columns import text_or_empty
+from tapeloom.llm.columns import text_or_empty, with_fields
 from tapeloom.llm.embedding_dedup import near_duplicate_vectors
 from tapeloom.llm.jaccard_join import JaccardJoin
 from tapeloom.llm.language_model import score_documents
@@ -42,11 +42,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and the SHA-256 of its ids and of the bytes that they decode to."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_VOCABULARY))
     docs = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return with_fields(docs, codec.round_trip("text")).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
