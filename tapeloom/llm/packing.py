@@ -64,25 +64,24 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_piece
     Long pieces go first, so that short ones are left to fill the gaps. Within a power of two the order is that of a
     hash of the rows: the rule opens needless sequences when it is fed long runs of one length.
     """
-    # The other columns ride along in a struct, where their names can clash with nothing.
-    row = F.struct("*").alias("row")
-    boxed = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id().alias("serial"))
-    numbered = lasting_table(boxed)
+    # The other columns wait in a struct, where their names can clash with nothing. Only lengths go to the packers.
+    row, serial = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")
+    numbered = pieces.drop("sequence_id", "offset").select(row, serial, "length", F.xxhash64("*").alias("tie_break"))
+    numbered = lasting_table(numbered)
     n_shards = max(1, math.ceil(numbered.count() / shard_pieces))
-    dealt = shuffle_by(numbered.select("row", F.pmod(F.xxhash64("serial"), n_shards).alias("shard")), "shard")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (shard,), parts in groupby(group_parts(batches, ["shard"]), key=lambda part: part[0]):
             packer = SumOfSquaresPacker(capacity)
             for _, part in parts:
-                sequences, offsets = np.array([*map(packer.place, part["row"].field("length").to_pylist())]).T
-                columns = [part["row"], sequences * n_shards + shard, offsets]
-                yield pa.record_batch(columns, ["row", "sequence_id", "offset"])
-
-    schema = dealt.select("row").schema.toNullable().add("sequence_id", "long").add("offset", "long")
-    size_class = F.ceil(F.log2(F.col("row.length") / capacity))
-    placed = dealt.sortWithinPartitions("shard", size_class.desc(), F.xxhash64("row")).mapInArrow(place, schema)
-    return placed.select("row.*", "sequence_id", "offset")
+                sequences, offsets = np.array([*map(packer.place, part["length"].to_pylist())]).T
+                columns = [part["serial"], sequences * n_shards + shard, offsets]
+                yield pa.record_batch(columns, ["serial", "sequence_id", "offset"])
+
+    dealt = shuffle_by(numbered.drop("row").withColumn("shard", F.pmod(F.xxhash64("serial"), n_shards)), "shard")
+    in_order = dealt.sortWithinPartitions("shard", F.ceil(F.log2(F.col("length") / capacity)).desc(), "tie_break")
+    places = in_order.mapInArrow(place, "serial long, sequence_id long, offset long")
+    return numbered.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:

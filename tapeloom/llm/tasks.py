@@ -25,8 +25,12 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column of non-null texts into steps."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_STEP)
+    """Cut a column of non-null texts into steps.
+
+    After the last one Arrow hands back the memory that they used, which a worker would otherwise keep while it idles.
+    """
+    yield from bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_STEP)
+    pa.default_memory_pool().release_unused()
 
 
 def text_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
