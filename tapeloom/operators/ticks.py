@@ -25,6 +25,9 @@ WIDEST_BUCKET = timedelta(hours=6)
 ROWS_PER_BUCKET = 100_000
 MAX_BUSY_KEYS = 256
 
+# An as-of join copies a row to at most this many buckets. With a longer reach it joins the buckets' summaries instead.
+MAX_BUCKETS_IN_REACH = 250_000
+
 
 class KeyWidths(NamedTuple):
     """The ``usual`` bucket width, and narrower ones for some ``busy`` keys, by the hash of the key columns."""
@@ -86,14 +89,22 @@ def asof_join(
     (ties to the lowest), and ``nearest`` the closer of the two (ties to ``previous``). Spark skips the work for a
     direction that the caller doesn't select.
 
-    No pairs are formed: both sides are stacked, and a match is a running maximum or minimum.
+    No pairs are formed: both sides are stacked, and a match is a running maximum or minimum. With a tolerance nothing
+    is joined and the left side is read once, since each bucket is sent the two right rows just outside it.
     """
     carried = [name for name in right.columns if name not in (*by, right_time, right_id)]
     row = F.struct(right_time, right_id, *carried)
     offers = right.select(*by, F.col(right_time).alias(left_time), row.alias("_row"))
-    events = stack([left, offers]).withColumn("_bucket", bucket_of(epoch_micros(left_time), bucket))
+    asks, offers = (side.withColumn("_bucket", bucket_of(epoch_micros(left_time), bucket)) for side in (left, offers))
     matches = {"previous": Running(F.max, "_row", "through"), "next": Running(F.min, "_row", "from")}
-    matched = with_running(events, by, [left_time], matches, F.col("_bucket"), with_peers=True).where(F.isnull("_row"))
+    if tolerance is not None and tolerance / _narrowest(bucket) <= MAX_BUCKETS_IN_REACH:
+        outside = _edge_rows_passed_on(offers, by, right_time, bucket, tolerance)
+        events = stack([asks, offers, outside.withColumn(left_time, F.col("_row")[right_time])])
+        matched = events.withColumns(
+            {name: match.over([*by, "_bucket"], [left_time], with_peers=True) for name, match in matches.items()}
+        )
+    else:
+        matched = with_running(stack([asks, offers]), by, [left_time], matches, F.col("_bucket"), with_peers=True)
 
     lag, lead = F.col(left_time) - F.col("previous")[right_time], F.col("next")[right_time] - F.col(left_time)
     if tolerance is not None:
@@ -101,7 +112,24 @@ def asof_join(
             {"previous": F.when(lag <= tolerance, F.col("previous")), "next": F.when(lead <= tolerance, F.col("next"))}
         )
     nearest = F.when(lead < lag, F.col("next")).otherwise(F.coalesce("previous", "next"))
-    return matched.select(*left.columns, "previous", "next", nearest.alias("nearest"))
+    return matched.where(F.isnull("_row")).select(*left.columns, "previous", "next", nearest.alias("nearest"))
+
+
+def _edge_rows_passed_on(offers: DataFrame, by: Sequence[str], time: str, bucket: Width, reach: timedelta) -> DataFrame:
+    """Copy each bucket's last ``_row`` forwards and its first backwards, to the next bucket that has rows of its own.
+
+    No copy goes further than ``reach``, and no bucket gets more than two.
+    """
+    buckets, own = Series(by, ["_bucket"]), F.col("_bucket")
+
+    def journey(edge: Column, step: int, nearer: Callable[..., Column]) -> Column:
+        farthest = bucket_of(epoch_micros(edge[time]) + step * micros(reach), bucket)
+        return F.struct(edge.alias("_row"), nearer(farthest, buckets.shift(own, -step)).alias("_until"))
+
+    edges = offers.groupBy(*by, own).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    both = F.array(journey(F.col("_last"), 1, F.least), journey(F.col("_first"), -1, F.greatest))
+    journeys = edges.withColumn("_both", both).select(*by, own, F.inline("_both"))
+    return journeys.select(*by, "_row", F.explode(F.array_remove(F.sequence(own, "_until"), own)).alias("_bucket"))
 
 
 def with_trailing(

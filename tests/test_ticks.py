@@ -84,6 +84,23 @@ def test_without_a_tolerance_a_match_may_lie_any_number_of_buckets_away(spark, c
     assert_same_rows(matched.select("trade_id", "previous.quote_id"), run_sql(coarse, latest))
 
 
+@pytest.mark.parametrize("minutes", [0, 2.5, 60, 3000])
+def test_with_a_tolerance_edge_rows_are_passed_on_instead_of_joined(spark, coarse, monkeypatch, minutes):
+    trades, book = load(spark, coarse, "trades"), load(spark, coarse, "book_quotes")
+    widths = ticks.bucket_width(trades, ["symbol"], "traded_at", rows_per_bucket=40)
+
+    def match():
+        columns = ["symbol"], "traded_at", "quoted_at", "quote_id"
+        matched = ticks.asof_join(trades, book, *columns, widths, timedelta(minutes=minutes))
+        return matched.select("trade_id", *[F.col(way).quote_id.alias(way) for way in ("previous", "next", "nearest")])
+
+    passed_on = match()
+    plan = passed_on._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan parquet [trade_id") == 1
+    monkeypatch.setattr(ticks, "MAX_BUCKETS_IN_REACH", -1)
+    assert_same_rows(passed_on, match())
+
+
 @pytest.mark.parametrize(
     ("closed", "after", "before"), [
         ("left", ">=", "<"),
