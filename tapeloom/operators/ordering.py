@@ -41,7 +41,8 @@ def _slice_labels(by: Sequence[str], slice_no: Column) -> dict[str, Column]:
     return {"_group_hash": F.xxhash64(group), "_group": group, "_slice": slice_no}
 
 
-def _sorted(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def range_sorted(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """A table sorted within and across its partitions."""
     return frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
@@ -51,7 +52,7 @@ def range_slices(frame: DataFrame, by: Sequence[str], order_by: Sequence[Column
     Spark picks the slice bounds from a random sample, so they are frozen before anything relies on them.
     """
     labels = _slice_labels(by, F.spark_partition_id()) | {"_serial": F.monotonically_increasing_id()}
-    return materialize(_sorted(frame, [*by, *order_by]).withColumns(labels))
+    return materialize(range_sorted(frame, [*by, *order_by]).withColumns(labels))
 
 
 def number_sorted_rows(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -76,7 +77,7 @@ def with_positions(
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 0. ``size`` names a column for the group's size."""
     if not by:
-        numbered, n_rows = number_sorted_rows(_sorted(frame, order_by), name)
+        numbered, n_rows = number_sorted_rows(range_sorted(frame, order_by), name)
         return numbered.withColumn(size, F.lit(n_rows).cast("long")) if size else numbered
     sliced = range_slices(frame, by, order_by)
     slices = sliced.groupBy(*SLICE_KEY).agg(F.max("_serial").alias("_last"), F.count("*").alias("_rows"))

@@ -7,6 +7,7 @@ thousand rows however large the table grows. Tick data has no such bound and bel
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,8 +21,8 @@ from pyspark.sql.types import StructType
 from tapeloom.functions import aggregates
 from tapeloom.functions.batches import to_arrow
 from tapeloom.functions.numeric import Operand, as_column, divide
-from tapeloom.operators.ordering import with_positions
-from tapeloom.workspace import shuffle_by, shuffle_width
+from tapeloom.operators.ordering import number_sorted_rows, range_sorted
+from tapeloom.workspace import MIN_ROWS_PER_TASK, deal_by, shuffle_by, shuffle_width
 
 Aggregate = Callable[[Column], Column]
 
@@ -205,20 +206,22 @@ def in_overlapping_chunks(
     order_by: Sequence[str],
     memory: int | Callable[[DataFrame], int],
     compute: Callable[[DataFrame, Series], DataFrame],
-    chunk_rows: int = 16_384,
+    chunk_rows: int = 250_000,
 ) -> DataFrame:
     """Run a backward-looking computation down a whole table as one sequence, without one task seeing it all.
 
-    The sequence is cut into chunks, and each chunk is warmed up on copies of the ``memory`` rows before it, a number
-    that a function may work out from the rows. ``compute`` sees the chunks as series and must pass their key columns
-    through. The result is in sequence order.
+    The sequence is cut into chunks of up to ``chunk_rows``, and each chunk is warmed up on copies of the ``memory``
+    rows before it, a number that a function may work out from the rows. ``compute`` sees the chunks as series and must
+    pass their key columns through. Each task gets a run of chunks, so the result is in sequence order.
     """
-    numbered = with_positions(frame, order_by, name="_position")
+    numbered, n_rows = number_sorted_rows(range_sorted(frame, order_by), "_position")
     memory = memory(numbered) if callable(memory) else memory
-    chunk_rows = max(chunk_rows, memory)
-    position = F.col("_position")
-    home, last_served = (F.floor(place / chunk_rows) for place in (position, position + memory))
+    task_rows = max(math.ceil(n_rows / shuffle_width(frame.sparkSession)), MIN_ROWS_PER_TASK)
+    chunks_per_task = math.ceil(task_rows / chunk_rows)
+    chunk_rows = max(math.ceil(task_rows / chunks_per_task), memory)
+    home = F.floor(F.col("_position") / chunk_rows)
+    last_served = F.floor(F.least(F.col("_position") + memory, F.lit(n_rows - 1)) / chunk_rows)
     chunks = numbered.withColumn("_chunk", F.explode(F.sequence(home, last_served)))
-    chunks = chunks.repartitionByRange(shuffle_width(frame.sparkSession), "_chunk")
-    computed = compute(chunks, Series(["_chunk"], ["_position"])).where(F.col("_chunk") == home)
-    return computed.sortWithinPartitions("_chunk", "_position").drop("_chunk", "_position")
+    chunks = deal_by(chunks.withColumn("_task", F.floor(F.col("_chunk") / chunks_per_task).cast("int")), "_task")
+    computed = compute(chunks, Series(["_task", "_chunk"], ["_position"])).where(F.col("_chunk") == home)
+    return computed.sortWithinPartitions("_task", "_chunk", "_position").drop("_task", "_chunk", "_position")

@@ -107,6 +107,14 @@ def shuffle_by(frame: DataFrame, *keys: Column | str, n_rows: int | None = None)
     return frame.repartition(_busy_tasks(shuffle_width(frame.sparkSession), n_rows), *keys)
 
 
+def deal_by(frame: DataFrame, number: str) -> DataFrame:
+    """:func:`shuffle_by` for an ``int`` key that counts from 0: the keys go to the tasks in turn, and so evenly.
+
+    Hashing about as many keys as there are tasks leaves a third of the tasks idle and gives others several keys.
+    """
+    return frame.repartitionById(shuffle_width(frame.sparkSession), F.col(number))
+
+
 def _busy_tasks(available: int, n_rows: int | None) -> int:
     return available if n_rows is None else min(available, 1 + n_rows // MIN_ROWS_PER_TASK)
 

@@ -192,3 +192,15 @@ def test_slices_and_nth_values_count_from_either_end(series_of, start, stop):
     found = SERIES.slice(rows, start, stop).orderBy("id").collect()
     assert [row.x for row in found] == values[start:stop]
     assert list(found[0][3:]) == [None, *values, *values, None]
+
+
+def test_chunks_reach_the_tasks_evenly_and_in_order_by_one_shuffle(spark):
+    def compute(rows, chunks):
+        return rows.withColumn("before", chunks.shift("id", 7, fill=-1))
+
+    found = in_overlapping_chunks(spark.range(96_000).repartition(3), ["id"], 7, compute, chunk_rows=5_000)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = found.withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.array_equal(rows["id"], np.arange(96_000))
+    assert np.array_equal(rows["before"], np.maximum(np.arange(96_000) - 7, -1))
+    assert np.bincount(rows["task"]).tolist() == [12_000] * 8
