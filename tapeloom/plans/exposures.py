@@ -19,6 +19,7 @@ from tapeloom.ml.neighbours import approximate_neighbours
 from tapeloom.ml.passes import Matrix, moments, moments_by
 from tapeloom.ml.peer_search import closest_of_others
 from tapeloom.ml.projections import gaussian_features, random_projection
+from tapeloom.operators.cleaning import nans_to_nulls
 from tapeloom.operators.joins import stack
 from tapeloom.operators.sampling import lottery
 from tapeloom.plans.snapshots import FACTORS, N_EXPOSURES, STYLE_FACTORS, exposure_points, past_and_future
@@ -170,6 +171,20 @@ def relevant_exposures(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     return small_frame(spark, rows, "exposure_no int, is_kept boolean, slope double")
 
 
+def exposure_shortlists(spark: SparkSession, data_dir: str, share: float = 0.25) -> DataFrame:
+    """Each month's F test of every exposure against the next return, with the strongest ``share`` shortlisted.
+
+    It shows whether the same exposures matter from month to month. An undefined test is null and not shortlisted.
+    """
+    with_return, rows = F.array_append("point", F.col("next_return")), []
+    for month, sums in moments_by(exposure_points(spark, data_dir, ["next_return"]), with_return, "as_of").items():
+        scores, p_values = selection.regression_f(sums)
+        tests = zip(scores.tolist(), p_values.tolist(), selection.select_share(scores, share).tolist(), strict=True)
+        rows += [(month, no, *test) for no, test in enumerate(tests, 1)]
+    schema = "as_of date, exposure_no int, regression_f double, p_value double, is_shortlisted boolean"
+    return nans_to_nulls(small_frame(spark, rows, schema))
+
+
 def exposure_groups(spark: SparkSession, data_dir: str, n_groups: int = 4) -> DataFrame:
     """The exposures sorted into groups that move together, and that a simpler risk model could merge."""
     sums = moments(exposure_points(spark, data_dir), "point")

@@ -228,3 +228,18 @@ def test_hedges_and_substitutes_are_nearly_always_the_best_and_their_distances_e
         assert list(own) == list(np.flatnonzero(is_candidate.any(axis=1)))
         np.testing.assert_allclose(picks.distance, gaps[own, peer], atol=1e-10)
         assert (picks.distance <= gaps[own].min(axis=1) + 1e-9).mean() >= 0.95
+
+
+def test_each_month_shortlists_its_most_correlated_quarter_of_the_exposures(spark, small):
+    expected = []
+    for month, rows in exposure_matrix(small, ["next_return"])[0].groupby("as_of"):
+        explained = np.corrcoef(np.stack(rows.exposures).T, rows.next_return)[-1, :-1] ** 2
+        scores = (len(rows) - 2) * explained / (1 - explained)
+        expected += [(month, no, score, score >= np.sort(scores)[-4]) for no, score in enumerate(scores, 1)]
+    assert_same_rows(exposures.exposure_shortlists(spark, small).drop("p_value"), expected, rtol=1e-6)
+
+
+def test_a_month_with_one_snapshot_has_no_shortlist(spark, tiny, tmp_path):
+    alone = exposure_matrix(tiny, ["next_return"])[0].dropna().head(1).to_dict("records")
+    found = exposures.exposure_shortlists(spark, write_tables(tmp_path, factor_snapshots=alone)).collect()
+    assert [(row.regression_f, row.p_value, row.is_shortlisted) for row in found] == [(None, None, False)] * 16
