@@ -21,7 +21,7 @@ from tapeloom.llm import tasks
 from tapeloom.llm.scratch import Store
 from tapeloom.llm.words import extend_hashes, hash_strings, split_words
 from tapeloom.operators.joins import stack
-from tapeloom.workspace import shuffle_by, spread
+from tapeloom.workspace import deal_by, shuffle_by, spread
 
 # No word holds white space, so neither mark is a word.
 _START, _END = hash_strings(pa.array([" start", " end"]))
@@ -150,7 +150,7 @@ def _exchange(blocks: DataFrame, n: int, n_buckets: int, dtype: np.dtype) -> Dat
                 yield pa.record_batch(
                     {
                         "block": np.full(len(bounds) - 1, number),
-                        "bucket": buckets[bounds[:-1]].astype(np.int64),
+                        "bucket": buckets[bounds[:-1]].astype(np.int32),
                         "keys": tasks.pack(keys[starts], bounds),
                         "counts": tasks.pack(counts, bounds),
                     }
@@ -166,6 +166,6 @@ def _exchange(blocks: DataFrame, n: int, n_buckets: int, dtype: np.dtype) -> Dat
         columns = [asked["block"], asked["bucket"], tasks.pack(totals, offsets), n_new]
         return pa.table(columns, ["block", "bucket", "totals", "n_new"])
 
-    asked = shuffle_by(blocks.mapInArrow(ask, "block long, bucket long, keys binary, counts binary"), "bucket")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, totals binary, n_new long")
+    asked = deal_by(blocks.mapInArrow(ask, "block long, bucket int, keys binary, counts binary"), "bucket")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, totals binary, n_new long")
     return answers.withColumn("n", F.lit(n))
