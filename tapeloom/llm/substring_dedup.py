@@ -30,7 +30,7 @@ from tapeloom.llm.scratch import Store, lasting_table, scratch_tables
 from tapeloom.llm.suffix_automaton import SuffixAutomaton
 from tapeloom.llm.words import extend_hashes, ngram_hashes, split_words, word_bounds
 from tapeloom.operators.joins import attach
-from tapeloom.workspace import shuffle_by, spread
+from tapeloom.workspace import deal_by, shuffle_by, spread
 
 _SOURCE = ["source_id", "source_passage"]
 _WINDOW = {"key": np.uint64, "id": np.int64, "passage": np.int32}
@@ -129,9 +129,9 @@ class SubstringDedup:
 
         # A task that is run again must see the same steps, since it combines windows within them.
         in_order = spread(texts).sortWithinPartitions("id", "text_key")
-        windows = shuffle_by(in_order.mapInArrow(fingerprint, _packed_schema(_WINDOW)), "bucket")
+        windows = deal_by(in_order.mapInArrow(fingerprint, _packed_schema(_WINDOW)), "bucket")
         # A route turns up in every bucket that one of its windows falls into, so routes too travel packed.
-        routes = shuffle_by(windows.groupBy("bucket").applyInArrow(find_routes, _packed_schema(_ROUTE)), "bucket")
+        routes = deal_by(windows.groupBy("bucket").applyInArrow(find_routes, _packed_schema(_ROUTE)), "bucket")
         schema = "id long, passage int, source_id long, source_passage int"
         return routes.groupBy("bucket").applyInArrow(merge_routes, schema)
 
@@ -247,11 +247,11 @@ def _in_buckets(buckets: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.Re
     order = np.argsort(buckets, kind="stable")
     bounds = tasks.run_bounds(buckets[order])
     cells = {name: tasks.pack(values[order], bounds) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **cells})
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **cells})
 
 
 def _packed_schema(columns: Iterable[str]) -> str:
-    return ", ".join(["bucket long", *(f"{name} binary" for name in columns)])
+    return ", ".join(["bucket int", *(f"{name} binary" for name in columns)])
 
 
 def _unpacked(bucket: pa.Table, types: Mapping[str, type]) -> list[np.ndarray]:
