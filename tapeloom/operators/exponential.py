@@ -19,7 +19,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numeric import ratio, total
+from tapeloom.functions.numeric import ratio
 from tapeloom.operators.series import Series
 from tapeloom.workspace import computed_once
 
@@ -180,42 +180,54 @@ class _Blocks:
 
     def label(self, frame: DataFrame) -> DataFrame:
         """Add each row's block numbers and, per half-life, the weight that it will have at its block's end."""
-        numbers = {block: F.floor(F.col("_clock") / self.lengths[h]) for h, block in self.block_of.items()}
-        scales = {self.scale_of[h]: _decay(-self._since_end(block, h), h) for h, block in self.block_of.items()}
-        return frame.withColumns(numbers).withColumns(scales)
+        numbers = {block: f"floor(_clock / {self.lengths[h]!r}D)" for h, block in self.block_of.items()}
+        scales = {scale: _decay_sql(f"{self._end(h)} - _clock", h) for h, scale in self.scale_of.items()}
+        return frame.withColumns(_parsed(numbers)).withColumns(_parsed(scales))
 
     def sum_within(self, frame: DataFrame, terms: Terms) -> DataFrame:
         """Sum each term over the earlier rows of the row's own block, as weighed at the block's end."""
         own, sums = {}, {}
-        for name, (value, half_life) in terms.items():
-            block = self.block_of[half_life]
-            own[f"{name}_own"] = _or_zero(value) * F.col(self.scale_of[half_life])
-            sums[name] = _or_zero(F.sum(f"{name}_own").over(self.within[block].earlier))
+        for block, half_lives in self._by_block(terms).items():
+            earlier = self.within[block].earlier
+            for name, half_life in half_lives.items():
+                own[f"{name}_own"] = _or_zero(terms[name][0]) * F.col(self.scale_of[half_life])
+                sums[name] = _or_zero(F.sum(f"{name}_own").over(earlier))
             sums[f"{block}_ends"] = self.within[block].shift(block, -1).isNull()
         return frame.withColumns(own).withColumns(sums)
 
     def add_earlier_blocks(self, frame: DataFrame, terms: Terms) -> DataFrame:
-        """Add the totals that the last rows of the finished blocks hold, and weigh all parts at the row's own time."""
-        summaries, earlier, totals = {}, {}, {}
-        for block in dict.fromkeys(self.block_of[half_life] for _, half_life in terms.values()):
-            own = {name: half_life for name, (_, half_life) in terms.items() if self.block_of[half_life] == block}
-            longest = max(own.values())
-            end = ((F.col(block) + 1) * self.lengths[longest]).alias("_end")
-            sums = [(F.col(name) + F.col(f"{name}_own")).alias(name) for name in own]
-            summaries[f"{block}_summary"] = F.when(F.col(f"{block}_ends"), F.struct(end, *sums))
+        """Add the totals that the last rows of the finished blocks hold, and weigh all parts at the row's own time.
+
+        The sums are written as SQL: as columns, each of their thousand or so nodes would take its own calls to the JVM.
+        """
+        summaries, earlier, totals, whole_series = {}, {}, {}, self.whole_series.window
+        for block, half_lives in self._by_block(terms).items():
+            longest = max(half_lives.values())
+            sums = ", ".join(f"`{name}` + `{name}_own` AS `{name}`" for name in half_lives)
+            summaries[f"{block}_summary"] = f"if({block}_ends, struct({self._end(longest)} AS _end, {sums}), NULL)"
             steps = range(1, math.ceil(_HALF_LIVES_TO_ZERO * longest / self.lengths[longest]) + 1)
-            for step in steps:
-                back = F.call_function("lag", F.col(f"{block}_summary"), F.lit(step), F.lit(None), F.lit(True))
-                earlier[f"{block}_back{step}"] = back.over(self.whole_series.window)
-            for name, half_life in own.items():
-                pasts = (F.col(f"{block}_back{step}") for step in steps)
-                decayed = (past[name] * _decay(F.col("_clock") - past["_end"], half_life) for past in pasts)
-                carry = total(map(_or_zero, decayed))
-                totals[name] = F.col(name) / F.col(self.scale_of[half_life]) + carry
-        return frame.withColumns(summaries).withColumns(earlier).withColumns(totals).drop(*summaries, *earlier)
+            pasts = {f"{block}_back{step}": f"lag({block}_summary, {step}) IGNORE NULLS" for step in steps}
+            earlier |= {past: summary.over(whole_series) for past, summary in _parsed(pasts).items()}
+            for name, half_life in half_lives.items():
+                decayed = (f"{past}.`{name}` * " + _decay_sql(f"_clock - {past}._end", half_life) for past in pasts)
+                carry = " + ".join(f"coalesce({part}, 0D)" for part in decayed)
+                totals[name] = f"`{name}` / {self.scale_of[half_life]} + ({carry})"
+        carried = frame.withColumns(_parsed(summaries)).withColumns(earlier).withColumns(_parsed(totals))
+        return carried.drop(*summaries, *earlier)
 
-    def _since_end(self, block_number: str, half_life: float) -> Column:
-        return F.col("_clock") - (F.col(block_number) + 1) * self.lengths[half_life]
+    def _by_block(self, terms: Terms) -> dict[str, dict[str, float]]:
+        """The half-life of each term, under the name of its block number."""
+        by_block = {}
+        for name, (_, half_life) in terms.items():
+            by_block.setdefault(self.block_of[half_life], {})[name] = half_life
+        return by_block
+
+    def _end(self, half_life: float) -> str:
+        return f"({self.block_of[half_life]} + 1) * {self.lengths[half_life]!r}D"
+
+
+def _parsed(expressions: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in expressions.items()}
 
 
 def _or_zero(value: Column) -> Column:
@@ -226,6 +238,10 @@ def _decay(age: Column, half_life: float) -> Column:
     return F.exp(age * (-math.log(2) / half_life))
 
 
+def _decay_sql(age: str, half_life: float) -> str:
+    return f"exp(({age}) * {-math.log(2) / float(half_life)!r}D)"
+
+
 def _block_lengths(half_lives: Iterable[float]) -> dict[float, float]:
     """A power of two per half-life, shared between half-lives wherever the weights still fit a double."""
     lengths, length = {}, math.inf
