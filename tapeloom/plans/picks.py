@@ -102,8 +102,7 @@ def run_next_day_movers(spark: SparkSession, input_path: str, output: str, optio
 
     Scores come from the saved copy of the model, so they are the ones that any later reader of it gets.
     """
-    returns, run_date = _take_in(read_price_lines(spark, input_path, options.date_format), output)
-    table = next_day_table(returns, options.signals, options.train_share)
+    table, run_date = _take_in(spark, input_path, output, next_day_table, options)
     sizes = _split_sizes(table.rows, F.col("split") == "train", F.col("split") == "test")
     model_path = save_next_day_model(table, f"{output}/models/{run_date}-{uuid.uuid4().hex}")
     picks = likeliest_movers(with_forecast(PipelineModel.load(model_path), table.test))
@@ -130,10 +129,9 @@ def _run_same_day(
     choose: Callable[[DataFrame], DataFrame],
     options: JobOptions,
 ) -> PicksRun:
-    returns, run_date = _take_in(read_price_lines(spark, input_path, options.date_format), output)
-    rows = same_day_table(returns, options.signals, options.train_share).rows
-    sizes = _split_sizes(rows, is_train, is_test)
-    forecasts = with_forecast(MOVES.fit(random_forest(), rows.where(is_train)), rows.where(is_test))
+    table, run_date = _take_in(spark, input_path, output, same_day_table, options)
+    sizes = _split_sizes(table.rows, is_train, is_test)
+    forecasts = with_forecast(MOVES.fit(random_forest(), table.rows.where(is_train)), table.rows.where(is_test))
     picks = _store(choose(forecasts), f"{output}/picks", run_date)
     message = _store(message_parts(picks, MOVES.key), f"{output}/messages", run_date)
     return _publish(PicksRun(run_date, *sizes, picks, message), options.notify)
@@ -143,14 +141,24 @@ def _store(rows: DataFrame, table: str, run_date: date) -> DataFrame:
     return read_table(rows.sparkSession, replace_partition(rows, table, "run_date", run_date), rows.schema)
 
 
-def _take_in(lines: DataFrame, output: str) -> tuple[DataFrame, date]:
-    """The daily returns and the run date. Unusable lines go to the quarantine."""
-    closes, unusable = latest_closes_and_rejected(type_lines(lines))
+def _take_in(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    build: Callable[[DataFrame, SignalSettings, float], ModelTable],
+    options: JobOptions,
+) -> tuple[ModelTable, date]:
+    """The model table of the daily returns, and the run date. Meanwhile unusable lines go to the quarantine."""
+    closes, unusable = latest_closes_and_rejected(type_lines(read_price_lines(spark, input_path, options.date_format)))
     run_date = closes.agg(F.max("trade_date")).first()[0]
     if run_date is None:
         raise TooFewRows("there is no usable price line in the input")
-    _store(unusable, f"{output}/quarantine", run_date)
-    return close_returns(closes), run_date
+    table, _ = run_concurrently(
+        spark,
+        lambda: build(close_returns(closes), options.signals, options.train_share),
+        lambda: _store(unusable, f"{output}/quarantine", run_date),
+    )
+    return table, run_date
 
 
 def _split_sizes(rows: DataFrame, is_train: Column, is_test: Column) -> tuple[int, int]:

@@ -12,7 +12,7 @@ from tapeloom.operators.prices import LINE_KEY, RAW_FIELDS
 from tapeloom.sources.store import literal_path
 from tapeloom.sources.tables import SCHEMAS
 from tapeloom.sources.text_files import EXACT_TEXT
-from tapeloom.workspace import materialize, pinned, shuffle_width, spread
+from tapeloom.workspace import materialize, pinned, session_setting, shuffle_width, spread
 
 # The columns that a price file must have, in their usual order.
 HEADER = ["Symbol", "Date", "Open", "High", "Low", "Close", "Volume"]
@@ -20,6 +20,9 @@ HEADER = ["Symbol", "Date", "Open", "High", "Low", "Close", "Volume"]
 _BLOCK_KEY = ["_part", "_block", "_whole"]
 _MAX_BROADCAST_BLOCKS = 200_000
 
+# Left alone, Spark lists a folder of deliveries with one task for each of them.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Some complete fields, and then a quote that is not closed.
 _ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
@@ -49,7 +52,8 @@ def read_price_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     pass finds a line break inside quotes.
     """
     line = F.col("value")
-    text = spark.read.option("recursiveFileLookup", True).text(paths).where(line.rlike(r"[^\x00-\x20]"))
+    with session_setting(spark, _LISTING_TASKS, str(shuffle_width(spark))):
+        text = spark.read.option("recursiveFileLookup", True).text(paths).where(line.rlike(r"[^\x00-\x20]"))
     lines = _with_origin(text, line)
     has_odd_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     quoting = {"_odd": F.count_if(has_odd_quotes), "_open": F.bool_or(has_odd_quotes & line.rlike(_ENDS_INSIDE_QUOTES))}

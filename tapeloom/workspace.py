@@ -88,6 +88,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting that affects no result for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread(scan: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Share out a small scan ahead of costly per-row work: to every core, or to as many as its ``n_rows`` keep busy.
 
