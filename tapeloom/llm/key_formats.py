@@ -16,6 +16,24 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP (RFC 9580): the type of a secret key's packet, and the numbers of the public-key algorithms.
+_PGP_SECRET_KEY = 5
+_PGP_ALGORITHMS = {1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28}
+
+# The length, in bytes, of a private key on each curve of JSON Web Keys (RFC 7518, 8037 and 8812).
+_CURVE_BYTES = {
+    "P-256": 32,
+    "P-384": 48,
+    "P-521": 66,
+    "secp256k1": 32,
+    "Ed25519": 32,
+    "Ed448": 57,
+    "X25519": 32,
+    "X448": 56,
+}
+_MIN_SHARED_KEY_BYTES = 16
+_MIN_MODULUS_BITS = 512
+
 # The signature lengths, in bytes, that each JSON Web Signature algorithm allows (RFC 7518, 8037 and 8812).
 _SIGNATURE_BYTES = {
     "HS256": [32],
@@ -42,24 +60,44 @@ def decode_base64(text: str) -> bytes:
 def private_key_kind(data: bytes) -> str | None:
     """The kind of private key that fills ``data`` exactly, with every nested length in order."""
     try:
-        return _openssh_kind(data.removeprefix(_OPENSSH_MAGIC)) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_kind(data.removeprefix(_OPENSSH_MAGIC))
+        return _pgp_kind(data) if data[:1] >= b"\x80" else _der_kind(data)
     except ValueError:
         return None
 
 
+def is_private_web_key(text: str) -> bool:
+    """Whether a JSON object is a web key (RFC 7517) whose secret part decodes and fits its public part."""
+    key = {name: value for name, value in _json_object(text).items() if isinstance(value, str)}
+    part = {name: decode_base64(key.get(name, "")) for name in ("k", "d", "x", "n", "p")}
+    if key.get("kty") == "oct":
+        return len(part["k"]) >= _MIN_SHARED_KEY_BYTES
+    if key.get("kty") == "RSA":
+        modulus, exponent, prime = (int.from_bytes(part[name]) for name in ("n", "d", "p"))
+        return _MIN_MODULUS_BITS <= modulus.bit_length() < 2 * exponent.bit_length() and modulus % (prime or 1) == 0
+    return key.get("kty") in ("EC", "OKP") and len(part["d"]) == len(part["x"]) == _CURVE_BYTES.get(key.get("crv"))
+
+
 def web_token_parts(parts: list[str]) -> int:
     """How many of three or more dotted parts form a token: 3 if it is signed, 5 if it is encrypted, or else 0."""
-    try:
-        header = json.loads(decode_base64(parts[0]))
-    except (ValueError, RecursionError):
-        return 0
-    if not isinstance(header, dict) or not isinstance(header.get("alg"), str):
+    header = _json_object(decode_base64(parts[0]))
+    if not isinstance(header.get("alg"), str):
         return 0
     if "enc" in header:
         return 5 if len(parts) >= 5 and all(decode_base64(part) for part in parts[2:5]) else 0
     return 3 if len(decode_base64(parts[2])) in _SIGNATURE_BYTES.get(header["alg"], []) else 0
 
 
+def _json_object(source: str | bytes) -> dict:
+    """What is no JSON object gives an empty one."""
+    try:
+        value = json.loads(source)
+    except (ValueError, RecursionError):
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
 def _der_values(data: bytes) -> tuple[list[int], list[bytes]]:
     """The tags and contents of the DER values that fill ``data``."""
     tags, contents, at = [], [], 0
@@ -107,6 +145,38 @@ def _der_kind(data: bytes) -> str | None:
     return None
 
 
+def _pgp_kind(data: bytes) -> str | None:
+    """A secret key of a known version and algorithm, and then whole packets up to the end."""
+    packet_type, start, end = _pgp_packet(data, 0)
+    if packet_type != _PGP_SECRET_KEY:
+        return None
+    version, _, _, _, _, algorithm = data[start:end][:6]
+    while end < len(data):
+        *_, end = _pgp_packet(data, end)
+    return "pgp_key" if version in (4, 5, 6) and algorithm in _PGP_ALGORITHMS else None
+
+
+def _pgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+    """The type of a packet in either of the two header formats, and where its body starts and ends."""
+    header, first = data[at : at + 2]
+    if header < 0x80:
+        raise ValueError("no packet starts here")
+    if header < 0xC0:
+        start = at + 1 + 2 ** (header % 4)
+        packet_type, length = (header - 0x80) // 4, int.from_bytes(data[at + 1 : start])
+    elif first < 192:
+        packet_type, start, length = header - 0xC0, at + 2, first
+    elif first < 224:
+        packet_type, start, length = header - 0xC0, at + 3, int.from_bytes(data[at + 1 : at + 3]) - 0xC000 + 192
+    elif first == 255:
+        packet_type, start, length = header - 0xC0, at + 6, int.from_bytes(data[at + 2 : at + 6])
+    else:
+        raise ValueError("a key's packets never come in parts")
+    if not start <= start + length <= len(data):
+        raise ValueError("a packet overruns its container")
+    return packet_type, start, start + length
+
+
 def _openssh_kind(data: bytes) -> str | None:
     """Cipher, key derivation and its options; the number of keys, which is 1; the public key; the private section."""
     cipher, data = _counted_string(data)

@@ -1,8 +1,8 @@
 """Finding and redacting credentials in texts.
 
 Three patterns report what they match: ``assign``, ``access`` and ``hex``. Everything else is reported only after
-structural confirmation: armoured blocks, dotted tokens and long runs of base64 or hex are decoded, and have to parse as
-a private key or a web token, or to hold one in turn.
+structural confirmation: armoured blocks, JSON keys, dotted tokens and long runs of base64 or hex, on one line or folded
+over many, are decoded, and have to parse as a private key or a web token, or to hold one in turn.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeloom.llm.columns import map_texts
-from tapeloom.llm.key_formats import decode_base64, private_key_kind, web_token_parts
+from tapeloom.llm.key_formats import decode_base64, is_private_web_key, private_key_kind, web_token_parts
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -33,13 +33,19 @@ _PATTERNS = {
 
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]++|-(?!----))*+)(?:-----END \1-----)?")
 _ARMOUR_HEADER = re.compile(r"^.*:.*$", re.MULTILINE)
+_ARMOUR_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}\Z")
 _CIPHER_HEADER = re.compile(r"DEK-Info: *[A-Z0-9-]+,((?:[0-9A-Fa-f]{16})+)")
 _DOTTED = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{10,}+(?:\.[\w-]*+){2,4}))", re.ASCII)
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _HEX_RUN = re.compile(r"[0-9A-Fa-f]{64,}")
+_FOLDED_RUN = re.compile(r"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{60,}+\r?\n[ \t]*+)++)[A-Za-z0-9+/]*+={0,2}")
+_FLAT_OBJECT = re.compile(r"\{[^{}]*+\}")
+_WEB_KEY_MARK = '"kty"'
 
 # Every text with a finding matches this, which a fast matcher can tell for a whole batch.
-_ANY_CANDIDATE = rf"(?i:{_ASSIGNMENT})|AKIA|[0-9a-f]{{16}}|-----BEGIN |e[wy][\w-]{{10,}}\.[\w-]*\.|[\w+/-]{{40}}"
+_ANY_CANDIDATE = (
+    rf"(?i:{_ASSIGNMENT})|AKIA|[0-9a-f]{{16}}|-----BEGIN |{_WEB_KEY_MARK}|e[wy][\w-]{{10,}}\.[\w-]*\.|[\w+/-]{{40}}"
+)
 
 # How many encodings may be wrapped around an armoured key or a token.
 _MAX_WRAPPINGS = 2
@@ -60,8 +66,8 @@ def find_secrets(text: Column | str) -> Column:
 
     - ``assign``: a value of 12 or more characters given to a password, secret, token or API key, without that name.
     - ``access``: ``AKIA`` and 14 or more capitals or digits. ``hex``: 16 or more lower-case hex digits.
-    - ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``pkcs12_store``, ``openssh_key`` and
-      ``web_token``: confirmed by structure.
+    - ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``pkcs12_store``, ``openssh_key``,
+      ``pgp_key``, ``web_key`` and ``web_token``: confirmed by structure.
 
     They are sorted by start, and then by kind in the order above for the first three and by name for the rest.
     Findings of different kinds may overlap.
@@ -109,14 +115,31 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Finding]:
         parts = match[1].split(".")
         if n_parts := web_token_parts(parts):
             yield Finding("web_token", match.start(), match.start() + len(".".join(parts[:n_parts])))
+    for match in _FLAT_OBJECT.finditer(text):
+        if _WEB_KEY_MARK in match[0] and is_private_web_key(match[0]):
+            yield Finding("web_key", *match.span())
+    for data, start, end in _decoded_runs(text):
+        if kind := _decoded_kind(data, wrappings):
+            yield Finding(kind, start, end)
+
+
+def _decoded_runs(text: str) -> Iterator[tuple[bytes, int, int]]:
+    if not _BASE64_RUN.search(text):
+        return
     for pattern, decode in ((_BASE64_RUN, decode_base64), (_HEX_RUN, _decode_hex)):
-        for match in pattern.finditer(text):
-            if kind := _decoded_kind(decode(match[0]), wrappings):
-                yield Finding(kind, *match.span())
+        yield from ((decode(match[0]), *match.span()) for match in pattern.finditer(text))
+    for match in _FOLDED_RUN.finditer(text):
+        # What follows the full lines is either the rest of the run or the next word.
+        for run in dict.fromkeys([match[0].rstrip(), match[1].rstrip()]):
+            for decode in (decode_base64, _decode_hex):
+                yield decode("".join(run.split())), match.start(), match.start() + len(run)
 
 
 def _decode_hex(digits: str) -> bytes:
-    return b"" if len(digits) % 2 else bytes.fromhex(digits)
+    try:
+        return bytes.fromhex(digits)
+    except ValueError:
+        return b""
 
 
 def _decoded_kind(data: bytes, wrappings: int) -> str | None:
@@ -129,7 +152,8 @@ def _decoded_kind(data: bytes, wrappings: int) -> str | None:
 def _armoured_kind(label: str, body: str) -> str | None:
     """The body may be quoted in code or JSON. An encrypted one can only be checked to fill its cipher's blocks."""
     body = re.sub(r"\\[rn]", "\n", body)
-    data = decode_base64(re.sub(r"""["']\s*\+\s*["']|[\s"'\\>#,]""", "", _ARMOUR_HEADER.sub("", body)))
+    digits = re.sub(r"""["']\s*\+\s*["']|[\s"'\\>#,]""", "", _ARMOUR_HEADER.sub("", body))
+    data = decode_base64(_ARMOUR_CHECKSUM.sub("", digits))
     if label.endswith("PRIVATE KEY") and (cipher := _CIPHER_HEADER.search(body)):
         return "encrypted_key" if data and len(data) % (len(cipher[1]) // 2) == 0 else None
     return private_key_kind(data)

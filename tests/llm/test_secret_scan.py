@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import random
 import re
 import textwrap
 import time
@@ -40,6 +41,15 @@ def armoured(data, label="PRIVATE KEY", headers=""):
     return f"-----BEGIN {label}-----\n{headers}{body}\n-----END {label}-----"
 
 
+def folded(digits, width):
+    return "\n  ".join(digits[start : start + width] for start in range(0, len(digits), width))
+
+
+def web_key(kind, curve=None, **parts):
+    encoded = {name: base64.urlsafe_b64encode(part).decode().rstrip("=") for name, part in parts.items()}
+    return json.dumps({"kty": kind, "crv": curve, "key_ops": ["sign"], **encoded}, indent=1)
+
+
 def dotted(header, *parts):
     encoded = map(base64.urlsafe_b64encode, (json.dumps(header).encode(), *parts))
     return ".".join(part.decode().rstrip("=") for part in encoded)
@@ -47,7 +57,12 @@ def dotted(header, *parts):
 
 P, Q = 2**127 - 1, 2**521 - 1
 RSA = der(0x30, integers(0, P * Q, 65537, 3, P, Q, 5, 7, 11))
+MODULUS = (P * Q).to_bytes(81)
+PGP_KEY_BODY = b"\x04made\x16" + FILLER * 2
+# A user id and signatures, with each way of writing a packet's length.
+PGP_TRAILER = b"\xcd\x06nobody" + b"\xc2\xc0\x20" + FILLER * 7 + b"\xc2\xff\0\0\0\x20" + FILLER + b"\x89\0\x20" + FILLER
 KEYS = {
+    "pgp_key": b"\x94\x46" + PGP_KEY_BODY + PGP_TRAILER,
     "rsa_key": RSA,
     "dsa_key": der(0x30, integers(0, 6 * P + 1, P, 2, 3, 4)),
     "ec_key": der(0x30, integers(1), der(0x04, FILLER * 2), der(0xA0, der(0x06, b"\x2b\x81\x04\x00\x0a"))),
@@ -83,6 +98,13 @@ def test_a_key_is_reported_only_while_its_lengths_add_up(kind, encode):
         ("rsa_key", base64.b64encode(armoured(RSA).encode()).decode()),
         ("rsa_key", armoured(RSA).replace("\n", "\\n")),
         ("rsa_key", armoured(RSA).replace("\n", '\\n" +\n    "')),
+        ("rsa_key", folded(base64.b64encode(armoured(RSA).encode()).decode(), 76)),
+        ("rsa_key", folded(RSA.hex(), 60)),
+        ("pgp_key", armoured(KEYS["pgp_key"], "PGP PRIVATE KEY BLOCK", "Version: 2\n\n").replace("\n-", "\n=AbC1\n-")),
+        ("web_key", web_key("oct", k=FILLER)),
+        ("web_key", web_key("EC", "P-256", x=FILLER, y=FILLER, d=FILLER)),
+        ("web_key", web_key("RSA", n=MODULUS, d=FILLER * 2, p=P.to_bytes(16))),
+        ("web_key", base64.b64encode(web_key("OKP", "Ed25519", x=FILLER, d=FILLER).encode()).decode()),
         ("encrypted_key", armoured(FILLER, "RSA PRIVATE KEY", f"DEK-Info: AES-128-CBC,{'AB' * 16}\n\n")),
     ],
 )
@@ -96,6 +118,12 @@ def test_tokens_and_wrapped_keys_are_confirmed(kind, secret):
         armoured(der(0x30, algorithm("2b6570"), der(0x03, b"\0" + FILLER)), "PUBLIC KEY"),
         armoured(b"put your own key here, not this placeholder"),
         armoured(der(0x30, integers(0, P * Q + 2, 65537, 3, P, Q, 5, 7, 11))),
+        armoured(b"\x98\x46" + PGP_KEY_BODY + PGP_TRAILER, "PGP PUBLIC KEY BLOCK"),
+        web_key("EC", "P-256", x=FILLER, y=FILLER),
+        web_key("EC", "P-384", x=FILLER, y=FILLER, d=FILLER),
+        web_key("RSA", n=MODULUS),
+        web_key("RSA", n=MODULUS, d=FILLER * 2, p=FILLER),
+        web_key("oct", k=b"your key"),
         dotted({"alg": "HS256"}, b"{}", FILLER[:20]),
         dotted({"alg": "none"}, b"{}", b""),
         dotted({"alg": ["HS256"]}, b"{}", FILLER),
@@ -106,6 +134,19 @@ def test_lookalikes_are_not_reported(lookalike):
     assert not confirmed(lookalike)
 
 
+def test_a_folded_key_that_fills_its_last_line_ends_before_the_next_word():
+    key = folded(RSA.hex(), len(RSA))
+    assert confirmed(f"dump:\n{key}\nfaded away") == [("rsa_key", key)]
+
+
+def test_no_damaged_key_breaks_the_scan_and_no_random_bytes_pass_for_one():
+    chance = random.Random(20)
+    for key in KEYS.values():
+        for at in range(len(key)):
+            scan(armoured(key[:at]) + armoured(key[:at] + chance.randbytes(1) + key[at + 1 :]))
+    assert not confirmed(" ".join(base64.b64encode(chance.randbytes(48)).decode() for _ in range(20_000)))
+
+
 def test_the_patterns_keep_their_limits_and_their_order():
     text = f"é API_KEY': \"{'ab' * 8}\" Token={ACCESS_KEY} secret=short=token=abcdefghijkl {'f' * 15} {ACCESS_KEY[:17]}"
     assert [(kind, text[start:end]) for kind, start, end in scan(f"{text} passwd:elevenchars toKen=abcdefghijkl")] == [
@@ -117,7 +158,9 @@ def test_the_patterns_keep_their_limits_and_their_order():
     ]
 
 
-@pytest.mark.parametrize("unit", ["-----BEGIN A-----", "eyJhbGciOiJI.", "ey", "token ", "0", "-", "\\", '"', " "])
+@pytest.mark.parametrize(
+    "unit", ["-----BEGIN A-----", "eyJhbGciOiJI.", "ey", "token ", "0", "-", "\\", '"', " ", '{"kty"', "A" * 60 + "\n"]
+)
 def test_hostile_text_is_scanned_in_linear_time(unit):
     started = time.process_time()
     scan('-----BEGIN A-----"' + unit * (300_000 // len(unit)))
@@ -125,11 +168,12 @@ def test_hostile_text_is_scanned_in_linear_time(unit):
 
 
 def test_columns_find_and_mask_secrets_anywhere_in_any_text(table):
-    secrets = [f"token = {'ab' * 10};", armoured(RSA), TOKEN, RSA.hex().upper(), f"{'word ' * 900_000}{ACCESS_KEY}"]
+    whole = [armoured(RSA), TOKEN, RSA.hex().upper(), web_key("oct", k=FILLER[:16])]
+    secrets = [f"token = {'ab' * 10};", *whole, f"{'word ' * 900_000}{ACCESS_KEY}"]
     texts = [*ODD_TEXTS, *secrets, secrets[0]]
     docs = with_clutter(table(list(enumerate(texts)), TEXTS))
     assert column(docs.withColumn("found", find_secrets("text")), "found", "doc_id") == [scan(t or "") for t in texts]
-    masked = ["token = [SECRET];", *["[SECRET]"] * 3, f"{'word ' * 900_000}[SECRET]", "token = [SECRET];"]
+    masked = ["token = [SECRET];", *["[SECRET]"] * 4, f"{'word ' * 900_000}[SECRET]", "token = [SECRET];"]
     assert column(docs.withColumn("text", redact_secrets("text")), "text", "doc_id") == [*ODD_TEXTS, *masked]
 
 
