@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.workspace import hadoop_path, materialize_in_loop, scratch_path
+from tapeloom.workspace import hadoop_path, materialize_in_loop, scratch_path, session_setting
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -18,15 +18,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees an action's shuffle output when it ends and not at the next garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return session_setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 @contextmanager
@@ -54,3 +48,20 @@ def lasting_table(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table that lasts until the session ends."""
     with releasing_shuffles(frame.sparkSession):
         return materialize_in_loop(frame)
+
+
+@contextmanager
+def published_as(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Gives a new path in ``parent`` to write to. If the block succeeds, one rename gives it a ``name`` not yet in use.
+
+    Where renames are atomic, a folder of that name is thus either complete or absent.
+    """
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, own_folder = hadoop_path(spark, staging)
+    _, target = hadoop_path(spark, f"{parent}/{name}")
+    try:
+        yield staging
+        if file_system.exists(target) or not file_system.rename(own_folder, target):
+            raise OSError(f"could not publish {parent}/{name}")
+    finally:
+        file_system.delete(own_folder, True)

@@ -7,7 +7,6 @@ that a batch does not touch are never read again.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.batches import to_arrow
 from tapeloom.functions.numeric import any_of
 from tapeloom.llm.columns import map_texts, text_or_empty
+from tapeloom.llm.scratch import published_as
 from tapeloom.llm.token_ids import Encoder
 from tapeloom.llm.words import flat_words
 from tapeloom.workspace import hadoop_path, small_frame, spread
@@ -98,18 +98,12 @@ class TokenLedger:
             return False
 
         summed = self.totals().union(_conformed(changes)).groupBy(*KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
-        staging = f"{self._path}/_staging-{uuid.uuid4().hex}"
-        file_system, own_folder = hadoop_path(self._spark, staging)
-        try:
+        with published_as(self._spark, self._path, name) as staging:
             summed.where(any_of(F.col(measure) != 0 for measure in MEASURES)).write.parquet(staging)
             if overdrawn := self._read(staging).where(F.least(*MEASURES) < 0).first():
                 raise ValueError(f"batch {batch_id} takes back more than was counted: {overdrawn}")
             if self._versions() != versions:
                 raise RuntimeError(f"another writer has committed to {self._path}")
-            if not file_system.rename(own_folder, hadoop_path(self._spark, f"{self._path}/{name}")[1]):
-                raise OSError(f"could not publish {staging}")
-        finally:
-            file_system.delete(own_folder, True)
         return True
 
     def batches(self) -> list[str]:
