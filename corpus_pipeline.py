@@ -2,20 +2,26 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents`` and drop any others.
 Rows with a null or empty text pass through all of them, and no documents give no rows.
+
+As a job: ``spark-submit corpus_pipeline.py DATA OUTPUT``; see :func:`write_sequences`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.llm.jaccard_join import JaccardJoin
-from tapeloom.llm.packing import place_pieces
+from tapeloom.llm.packing import assemble_sequences, place_pieces
 from tapeloom.llm.queries import document_pieces, toxicity_model
-from tapeloom.llm.scratch import lasting_table
+from tapeloom.llm.scratch import lasting_table, published_as, releasing_shuffles
 from tapeloom.llm.secret_scan import redact_secrets
 from tapeloom.llm.substring_dedup import SubstringDedup
 from tapeloom.llm.tables import DOCUMENT_COLUMNS, load
+from tapeloom.session import build_session
+from tapeloom.sources.store import exists, literal_path
 from tapeloom.workspace import spread
 
 
@@ -65,3 +71,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = lasting_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like :func:`run`, but keep each stage's table under its name in ``output``, and last the whole ``sequences``.
+
+    A stage whose table is there is skipped, so a job that was stopped goes on where it was; new input needs a new
+    output folder. Nothing in it is ever replaced. Returns the number of rows of the input and of each table.
+    """
+    rows = load(spark, sf_dir, "documents")
+    n_rows = {"documents": rows.count()}
+    for name, stage in [*STAGES, ("sequences", _assemble)]:
+        if not exists(spark, f"{output}/{name}"):
+            with releasing_shuffles(spark), published_as(spark, output, name) as staging:
+                stage(spark, rows, sf_dir).write.parquet(staging)
+        rows = spark.read.parquet(literal_path(f"{output}/{name}"))
+        n_rows[name] = rows.count()
+    return n_rows
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pieces)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables; give it again to resume")
+    arguments = parser.parse_args()
+    for name, n_rows in write_sequences(build_session(), arguments.data, arguments.output).items():
+        print(f"{name}: {n_rows:,} rows")
+
+
+if __name__ == "__main__":
+    main()
