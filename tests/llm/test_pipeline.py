@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tapeloom.llm import queries
-from tapeloom.llm.scratch import lasting_table, scratch_tables
+from tapeloom.llm.scratch import lasting_table, published_as, scratch_tables
 from tapeloom.llm.tables import DOCUMENT_COLUMNS, load
 from tapeloom.sources.store import list_folder
 from tapeloom.workspace import shared_root
@@ -45,6 +45,35 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, t
     assert_same_rows(packed.drop("sequence_id", "offset"), queries.document_pieces(with_clutter(docs)))
 
 
+def test_a_stopped_job_goes_on_after_its_last_whole_stage(spark, tiny, tmp_path, monkeypatch):
+    def failing(spark, docs, data_dir):
+        return docs.where("assert_true(doc_id is null, 'stopped') is null")
+
+    def write_with_failing(*names):
+        with monkeypatch.context() as patch:
+            stages = [(name, failing if name in names else stage) for name, stage in corpus_pipeline.STAGES]
+            patch.setattr(corpus_pipeline, "STAGES", stages)
+            return corpus_pipeline.write_sequences(spark, tiny, str(tmp_path))
+
+    with pytest.raises(Exception, match="stopped"):
+        write_with_failing("substring_dedup")
+    assert {path.name for path in tmp_path.iterdir()} == {"toxicity", "ngram_jaccard_join"}
+
+    n_rows = write_with_failing("toxicity", "ngram_jaccard_join")
+    assert n_rows["documents"] > n_rows["ngram_jaccard_join"] >= n_rows["secret_scan"] > n_rows["sequences"] > 0
+    masked, sequences = (spark.read.parquet(str(tmp_path / name)) for name in ("secret_scan", "sequences"))
+    pieces = sequences.selectExpr("ids", "inline(pieces)")
+    unpacked = pieces.selectExpr("doc_id", "piece", "substring(ids, 4 * offset + 1, 4 * length) AS ids")
+    assert sorted(unpacked.collect()) == sorted(queries.document_pieces(masked).select(*unpacked.columns).collect())
+
+
+def test_publishing_never_touches_a_folder_that_is_there(spark, tmp_path):
+    (tmp_path / "taken").mkdir()
+    with pytest.raises(OSError, match="could not publish"), published_as(spark, str(tmp_path), "taken") as staging:
+        spark.range(1).write.parquet(staging)
+    assert [path.name for path in tmp_path.rglob("*")] == ["taken"]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_corpus(tmp_path)).collect()
 
