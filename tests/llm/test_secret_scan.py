@@ -186,7 +186,7 @@ def test_the_report_equals_plain_pattern_matching(spark, small):
     expected = []
     for doc in read(small, "documents").itertuples():
         spans = {
-            kind: [match.span(1) for match in re.finditer(pattern, doc.text) if len(match[1]) >= least]
+            kind: [match.span() for match in re.finditer(pattern, doc.text) if len(match[1]) >= least]
             for kind, (pattern, least) in patterns.items()
         }
         in_order = sorted(((kind, *span) for kind in spans for span in spans[kind]), key=lambda found: found[1])
@@ -195,5 +195,13 @@ def test_the_report_equals_plain_pattern_matching(spark, small):
     assert_same_rows(queries.secret_findings(spark, small), expected)
 
 
+def test_the_report_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, table, tmp_path):
+    texts = [f"é🙂 Api_Key = '{'ab' * 8}'", "password=elevenchars", None]
+    table(list(enumerate(texts)), TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [(0, 1, 0, 1, "assign:3:30,hex:14:30"), (1, 0, 0, 0, ""), (2, 0, 0, 0, "")]
+    expected = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in found]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert not queries.secret_findings(spark, write_corpus(tmp_path)).collect()
