@@ -286,3 +286,14 @@ def test_the_closest_other_owner_is_found_however_far_away(table):
     points = table(rows, f"{POINTS}, group int, owner string")
     expected = [(no, 300, 901.0 - no % 9) for no in range(300)] + [(300, 8, 893.0)]
     assert_same_rows(closest_of_others(points, points, "manhattan"), expected)
+
+
+@pytest.mark.parametrize(("metric", "order"), [("euclidean", 2), ("manhattan", 1)])
+def test_the_closest_is_found_across_regions_and_among_nearly_equal_points(table, metric, order):
+    random = np.random.default_rng(8)
+    places = random.normal(size=(150, 4)).repeat(4, axis=0) + random.normal(1000, 1e-8, size=(600, 4))
+    rows = [(no, place, 0, no // 2) for no, place in enumerate(places.tolist())]
+    points, owners = table(rows, f"{POINTS}, group int, owner int"), np.arange(600) // 2
+    gaps = np.where(owners[:, None] == owners, np.inf, np.linalg.norm(places[:, None] - places, order, axis=2))
+    expected = [(no, int(row.argmin()), row.min()) for no, row in enumerate(gaps)]
+    assert_same_rows(closest_of_others(points, points, metric, points_per_region=100), expected, atol=0)
