@@ -28,7 +28,7 @@ from tapeloom.ml.space import BoxIndex, FlatIndex, SplitTree, squared_distances,
 from tapeloom.operators.joins import attach
 from tapeloom.operators.ordering import top_rows
 from tapeloom.operators.sampling import sample_rows
-from tapeloom.workspace import materialize, shuffle_by, small_frame
+from tapeloom.workspace import materialize, shuffle_by, shuffle_width, small_frame
 
 TIE_DECIMALS = 9
 EDGE_SCHEMA = "id bigint, peer_rank int, peer_id bigint, distance double"
@@ -70,6 +70,25 @@ def neighbours_within(points: DataFrame, probes: DataFrame, width: int, radius:
     return edges.where(F.col("distance") <= radius)
 
 
+def compact_regions(points: DataFrame, points_per_region: int = 50_000) -> DataFrame:
+    """Each ``id`` with a ``region`` of about ``points_per_region`` at most, which holds most of its neighbours too.
+
+    Regions lie between median cuts of a sample. One that equal points overfill is split by id.
+    """
+    points = points.select("id", "point")
+    n_points = points.count()
+    if not n_points:
+        return points.select("id", F.lit(0).cast("long").alias("region"))
+    n_cells = max(n_points / points_per_region, min(4 * shuffle_width(points.sparkSession), n_points / 500), 1)
+    depth = min(math.ceil(math.log2(n_cells)), _MAX_TREE_DEPTH)
+    sample = sample_rows(points, ["id"], _SAMPLE_PER_CELL * 2**depth, 0, n_points).toArrow()
+    tree = SplitTree.by_medians(to_matrix(sample["point"]), depth)
+    cells = materialize(points.select("id", map_vectors("point", tree.home, "bigint").alias("cell")))
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * points_per_region)).alias("n_pieces"))
+    region = F.col("cell") + F.pmod(F.xxhash64("id"), "n_pieces") * 2**depth
+    return materialize(attach(cells, F.broadcast(sizes), ["cell"]).select("id", region.alias("region")))
+
+
 def with_peer_columns(edges: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """Add to each edge some columns of its peer's row in a table with ``id``."""
     return attach(edges, table.select(F.col("id").alias("peer_id"), *columns), ["peer_id"])

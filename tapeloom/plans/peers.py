@@ -16,7 +16,7 @@ from tapeloom.ml.cluster_metrics import label_agreement, label_separation
 from tapeloom.ml.clustering import Mixture, find_modes
 from tapeloom.ml.density import cluster_by_density
 from tapeloom.ml.empty import count_to_fit, empty_if_unfittable
-from tapeloom.ml.neighbours import nearest_neighbours
+from tapeloom.ml.neighbours import compact_regions, nearest_neighbours
 from tapeloom.ml.outliers import IsolationForest, robust_distances
 from tapeloom.ml.peer_search import totals_within
 from tapeloom.ml.spectral import spectral_clusters
@@ -72,8 +72,9 @@ def style_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_label_propagation(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
     """The same for labels that are trusted: known styles stay as they are, and only the gaps are filled."""
-    infer = partial(neighbour_models.propagate_labels, tolerance=tolerance)
-    return _styles_over_graph(factor_points(spark, data_dir), infer, "filled_style")
+    points = factor_points(spark, data_dir)
+    infer = partial(neighbour_models.propagate_labels, tolerance=tolerance, regions=compact_regions(points))
+    return _styles_over_graph(points, infer, "filled_style")
 
 
 @empty_if_unfittable("snapshot_id bigint, cluster int")

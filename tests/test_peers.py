@@ -11,7 +11,7 @@ from tapeloom.ml import neighbour_models
 from tapeloom.ml.cluster_metrics import label_agreement
 from tapeloom.ml.clustering import Mixture
 from tapeloom.ml.density import cluster_by_density
-from tapeloom.ml.neighbours import EDGE_SCHEMA, nearest_neighbours, neighbours_within
+from tapeloom.ml.neighbours import EDGE_SCHEMA, compact_regions, nearest_neighbours, neighbours_within
 from tapeloom.ml.peer_search import closest_of_others, totals_within
 from tapeloom.ml.spectral import spectral_clusters
 from tapeloom.plans import peers
@@ -297,3 +297,26 @@ def test_the_closest_is_found_across_regions_and_among_nearly_equal_points(table
     gaps = np.where(owners[:, None] == owners, np.inf, np.linalg.norm(places[:, None] - places, order, axis=2))
     expected = [(no, int(row.argmin()), row.min()) for no, row in enumerate(gaps)]
     assert_same_rows(closest_of_others(points, points, metric, points_per_region=100), expected, atol=0)
+
+
+def test_regions_are_runs_of_space_and_equal_points_do_not_overfill_one(table):
+    rows = [(no, [float(no if no < 400 else -1)]) for no in range(1200)]
+    regions = in_pandas(compact_regions(table(rows, POINTS), 100)).region
+    assert len(regions) == 1200 and regions.value_counts().max() <= 250
+    assert (regions[:400].diff() != 0).sum() <= 16
+
+
+def test_only_points_that_depend_on_another_region_take_part_in_the_passes(table, monkeypatch):
+    links = [(no, peer) for no in range(61) for peer in (no - 1, no + 1) if 0 <= peer <= 60]
+    known = table([(no, "ab"[no // 5 % 2]) for no in range(0, 61, 5)], "id bigint, label string")
+    regions = table([(no, int(no > 32)) for no in range(61)], "id bigint, region bigint")
+    connect, carried = neighbour_models.connected_components, set()
+
+    def watched(edges):
+        carried.update(row.node for row in edges.collect())
+        return connect(edges)
+
+    monkeypatch.setattr(neighbour_models, "connected_components", watched)
+    found = neighbour_models.propagate_labels(table(links, "id bigint, peer_id bigint"), known, regions=regions)
+    assert_same_rows(found, [(no, "ab"[(no + 2) // 5 % 2], max(no % 5, 5 - no % 5) / 5) for no in range(61)])
+    assert carried == {31, 32, 33, 34}
