@@ -320,3 +320,15 @@ def test_only_points_that_depend_on_another_region_take_part_in_the_passes(table
     found = neighbour_models.propagate_labels(table(links, "id bigint, peer_id bigint"), known, regions=regions)
     assert_same_rows(found, [(no, "ab"[(no + 2) // 5 % 2], max(no % 5, 5 - no % 5) / 5) for no in range(61)])
     assert carried == {31, 32, 33, 34}
+
+
+@pytest.mark.parametrize("points_per_region", [200, 10**6])
+def test_totals_are_exact_at_the_radius_across_regions_and_beside_far_points(table, points_per_region):
+    places = np.random.default_rng(4).integers(0, 15, size=(1200, 3)) / 5
+    places[::100] += 1e7
+    rows = [(no, place, 0, no % 40, "ab"[no % 2], no / 4) for no, place in enumerate(places.tolist())]
+    points, ids = table(rows, f"{POINTS}, group int, owner int, label string, value double"), np.arange(1200)
+    is_peer = ((all_distances(places) ** 2).round(9) <= 1) & (ids[:, None] % 40 != ids % 40)
+    crowds = [(no, "ab"[odd], ids[is_peer[no] & (ids % 2 == odd)]) for no in range(1200) for odd in (0, 1)]
+    expected = [(no, label, len(crowd), len(crowd), crowd.sum() / 4) for no, label, crowd in crowds if len(crowd)]
+    assert_same_rows(totals_within(points, 1.0, points_per_region=points_per_region), expected)
