@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.batches import to_matrix
 from tapeloom.functions.vectors import literal_array
 from tapeloom.ml.estimators import Task, with_forecast, with_score
+from tapeloom.ml.passes import fold, vector_of
+from tapeloom.ml.trees import Leaf, leaves_by_tree, meets_all, outcomes
 from tapeloom.operators.joins import stack
 from tapeloom.operators.ordering import with_positions
 from tapeloom.operators.sampling import shuffled
@@ -56,6 +61,43 @@ def partial_dependence(
     model: PipelineModel, task: Task, rows: DataFrame, grids: Mapping[str, Sequence[float]]
 ) -> DataFrame:
     """Per feature and grid value, numbered from 1, the mean score over all rows with that feature set to the value."""
+    trees = leaves_by_tree(model, task)
+    means = _means_by_leaf(trees, task, rows, grids) if trees else _means_by_scoring(model, task, rows, grids)
+    curves = [
+        (name, no + 1, float(value), means.get((name, no)))
+        for name, grid in grids.items()
+        for no, value in enumerate(grid)
+    ]
+    return small_frame(rows.sparkSession, curves, "feature string, grid_no int, grid_value double, mean_score double")
+
+
+def _means_by_leaf(
+    trees: list[list[Leaf]], task: Task, rows: DataFrame, grids: Mapping[str, Sequence[float]]
+) -> dict[tuple[str, int], float]:
+    """One pass counts the rows that the other features let into each leaf. A grid value admits all or none."""
+    leaves, varied = [leaf for tree in trees for leaf in tree], [list(task.features).index(name) for name in grids]
+    others = [[each for each in leaf.conditions if each.feature != feature] for feature in varied for leaf in leaves]
+
+    def count(block: pa.Table) -> np.ndarray:
+        met = outcomes(leaves, to_matrix(block["vector"]))
+        return np.array([len(block), *(np.count_nonzero(meets_all(rest, met, len(block))) for rest in others)])
+
+    counts, means = fold(rows.select(vector_of(task.features).alias("vector")), count, operator.add), {}
+    if counts is None:
+        return means
+    for name, feature, shares in zip(grids, varied, counts[1:].reshape(-1, len(leaves)) / counts[0], strict=True):
+        grid = np.asarray(grids[name])
+        own = [[each for each in leaf.conditions if each.feature == feature] for leaf in leaves]
+        met = {each: each.holds(grid) for conditions in own for each in conditions}
+        terms = zip(leaves, shares, own, strict=True)
+        curve = sum(leaf.value * share * meets_all(conditions, met, len(grid)) for leaf, share, conditions in terms)
+        means |= {(name, no): mean for no, mean in enumerate(curve.tolist())}
+    return means
+
+
+def _means_by_scoring(
+    model: PipelineModel, task: Task, rows: DataFrame, grids: Mapping[str, Sequence[float]]
+) -> dict[tuple[str, int], float | None]:
     stand_ins = {name: _stand_ins(model, list(task.features).index(name), grid) for name, grid in grids.items()}
     spread = shuffle_by(rows, *task.key).select(*task.features)
     variants = {
@@ -64,12 +106,7 @@ def partial_dependence(
     }
     scored = with_score(model, stack(variants, "feature"), "score").groupBy("feature", "value").avg("score")
     means = {(name, value): mean for name, value, mean in scored.collect()}
-    curves = [
-        (name, no + 1, float(value), means.get((name, stand_ins[name][no])))
-        for name, grid in grids.items()
-        for no, value in enumerate(grid)
-    ]
-    return small_frame(rows.sparkSession, curves, "feature string, grid_no int, grid_value double, mean_score double")
+    return {(name, no): means.get((name, value)) for name in grids for no, value in enumerate(stand_ins[name])}
 
 
 def _stand_ins(model: PipelineModel, feature_no: int, grid: Sequence[float]) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tapeloom.ml.estimators import Task, random_forest, with_score
-from tapeloom.ml.inspection import permutation_importance
+from tapeloom.ml.inspection import partial_dependence, permutation_importance
 from tapeloom.ml.scaling import Scaler
 from tapeloom.ml.training_sets import MOVES, next_day_table
 from tapeloom.operators.picks import HEADING, message_parts
@@ -253,3 +253,24 @@ def test_the_backtest_fits_on_the_past_alone_and_compounds_what_its_picks_earned
         growth = (1 + earned.fillna(0).groupby(found.trade_date).mean()).cumprod()
         np.testing.assert_allclose(found[curve], found.trade_date.map(growth))
     assert picked.target.mean() > scored.target.mean()
+
+
+@pytest.fixture(scope="module")
+def noisy_forest(table):
+    random = np.random.default_rng(9)
+    x = random.normal(size=(400, 3))
+    y = x[:, 0] + x[:, 1] * x[:, 2] + random.normal(size=400) / 2 > 0
+    rows = [(no, *x[no].tolist(), int(y[no])) for no in range(400)]
+    task, rows = Task(["a", "b", "c"], "y", ["id"]), table(rows, "id int, a double, b double, c double, y int")
+    return task.fit(random_forest(max_depth=4, n_trees=10), rows), task, rows
+
+
+def test_a_forests_partial_dependence_scores_no_copies_of_the_rows(noisy_forest, monkeypatch):
+    (model, task, rows), grids = noisy_forest, {"a": [-1.0, 0.1, 2.0], "c": [0.5]}
+    expected = [
+        (name, no, value, with_score(model, rows.withColumn(name, F.lit(value)), "s").agg(F.avg("s")).first()[0])
+        for name, grid in grids.items()
+        for no, value in enumerate(grid, 1)
+    ]
+    monkeypatch.setattr(model, "transform", lambda _: pytest.fail("the rows were scored"))
+    assert_same_rows(partial_dependence(model, task, rows, grids), expected, atol=1e-12, rtol=0)
