@@ -150,12 +150,12 @@ def _take_in(
 ) -> tuple[ModelTable, date]:
     """The model table of the daily returns, and the run date. Meanwhile unusable lines go to the quarantine."""
     closes, unusable = latest_closes_and_rejected(type_lines(read_price_lines(spark, input_path, options.date_format)))
-    run_date = closes.agg(F.max("trade_date")).first()[0]
+    run_date, n_closes = closes.agg(F.max("trade_date"), F.count("*")).first()
     if run_date is None:
         raise TooFewRows("there is no usable price line in the input")
     table, _ = run_concurrently(
         spark,
-        lambda: build(close_returns(closes), options.signals, options.train_share),
+        lambda: build(close_returns(closes, n_closes), options.signals, options.train_share),
         lambda: _store(unusable, f"{output}/quarantine", run_date),
     )
     return table, run_date

@@ -100,7 +100,7 @@ def price_archive_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One return per symbol and day, from the last line delivered for each."""
-    return close_returns(latest_closes(accepted_lines(spark, data_dir)))
+    return close_returns(latest_closes(accepted_lines(spark, data_dir)), load(spark, data_dir, "price_lines").count())
 
 
 def archive_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ class SignalStore:
 
         def refresh(stored: DataFrame) -> DataFrame:
             history = bars.read().join(changed, "symbol", "left_semi")
-            rebuilt = symbol_signals(close_returns(history), self.settings).withColumn("delivery", F.lit(delivery))
+            returns = close_returns(history, bars.read().count())
+            rebuilt = symbol_signals(returns, self.settings).withColumn("delivery", F.lit(delivery))
             kept = stored.join(changed, "symbol", "left").where(F.isnull("since") | ~is_stale)
             return kept.unionByName(rebuilt.join(changed, "symbol").where(is_stale)).drop("since")
 

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tapeloom import workspace
 from tapeloom.operators.prices import accepted, type_lines
 from tapeloom.plans import prices
 from tapeloom.plans.sql import load_sql
-from tapeloom.sources import text_files
+from tapeloom.sources import bar_store, text_files
 from tapeloom.sources.bar_feed import read_bar_feed, write_bar_feed
 from tapeloom.sources.bar_store import SignalStore
 from tapeloom.sources.corpus import read_corpus, write_corpus
@@ -295,3 +296,19 @@ def test_a_very_wide_span_is_honoured_or_refused(table):
     assert cells(1_000_001).count() == 1_000_001
     with pytest.raises(Exception, match="makes its row wider than"):
         cells(10**12).count()
+
+
+def test_a_longer_price_history_is_sorted_in_more_tasks(spark, table, tmp_path, monkeypatch):
+    lines = price_lines({f"S{no}": [10 + (day * 7 + no) % 5 for day in range(25)] for no in range(24)})
+    data, build, widths = write_tables(tmp_path / "data", price_lines=lines), bar_store.symbol_signals, []
+
+    def watched(returns, signal_settings):
+        widths.append(returns.rdd.getNumPartitions())
+        return build(returns, signal_settings)
+
+    monkeypatch.setattr(workspace, "MAX_SORTED_ROWS", 50)
+    monkeypatch.setattr(bar_store, "symbol_signals", watched)
+    store = SignalStore(spark, str(tmp_path / "store"))
+    store.apply(table(lines, SCHEMAS["price_lines"]), "first")
+    assert widths == [prices.daily_returns(spark, data).rdd.getNumPartitions()] == [12]
+    assert_same_rows(store.signals.read().drop("delivery"), run_sql(data, load_sql("trading_signals")))
