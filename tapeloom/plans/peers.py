@@ -60,8 +60,9 @@ def factor_crowding(spark: SparkSession, data_dir: str, radius: float = 1.0) ->
     return crowds.withColumnRenamed("id", "snapshot_id")
 
 
-def _styles_over_graph(points: DataFrame, infer: Callable[[DataFrame, DataFrame], DataFrame], name: str) -> DataFrame:
-    styles = infer(nearest_neighbours(points, k=6), points.select("id", F.col("style").alias("label")).dropna())
+def _styles_over_graph(points: DataFrame, infer: Callable[..., DataFrame], name: str) -> DataFrame:
+    known = points.select("id", F.col("style").alias("label")).dropna()
+    styles = infer(nearest_neighbours(points, k=6), known, regions=compact_regions(points))
     return points.select("id").join(styles, "id", "left").toDF("snapshot_id", name, "confidence")
 
 
@@ -72,9 +73,8 @@ def style_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_label_propagation(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
     """The same for labels that are trusted: known styles stay as they are, and only the gaps are filled."""
-    points = factor_points(spark, data_dir)
-    infer = partial(neighbour_models.propagate_labels, tolerance=tolerance, regions=compact_regions(points))
-    return _styles_over_graph(points, infer, "filled_style")
+    infer = partial(neighbour_models.propagate_labels, tolerance=tolerance)
+    return _styles_over_graph(factor_points(spark, data_dir), infer, "filled_style")
 
 
 @empty_if_unfittable("snapshot_id bigint, cluster int")

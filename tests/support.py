@@ -101,6 +101,18 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Compute a table, and count the rows of each of its shuffles outside any cache, from the last to the first."""
+    frame.collect()
+    pending, counts = [frame._jdf.queryExecution().executedPlan().executedPlan()], []
+    for node in pending:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = [node.children().apply(no) for no in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return counts
+
+
 def finite_rows(frame: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     """The rows in which the given columns are finite."""
     return frame[np.isfinite(frame[list(columns)].astype(float)).all(axis=1)].reset_index(drop=True)

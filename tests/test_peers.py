@@ -6,6 +6,7 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tapeloom.ml import neighbour_models
 from tapeloom.ml.cluster_metrics import label_agreement
@@ -16,7 +17,7 @@ from tapeloom.ml.peer_search import closest_of_others, totals_within
 from tapeloom.ml.spectral import spectral_clusters
 from tapeloom.plans import peers
 from tapeloom.plans.snapshots import FACTORS, STYLE_FACTORS
-from tests.support import all_distances, assert_same_rows, column, in_pandas, snapshot_rows
+from tests.support import all_distances, assert_same_rows, column, in_pandas, shuffled_rows, snapshot_rows
 
 POINTS = "id bigint, point array<double>"
 
@@ -332,3 +333,14 @@ def test_totals_are_exact_at_the_radius_across_regions_and_beside_far_points(tab
     crowds = [(no, "ab"[odd], ids[is_peer[no] & (ids % 2 == odd)]) for no in range(1200) for odd in (0, 1)]
     expected = [(no, label, len(crowd), len(crowd), crowd.sum() / 4) for no, label, crowd in crowds if len(crowd)]
     assert_same_rows(totals_within(points, 1.0, points_per_region=points_per_region), expected)
+
+
+def test_a_step_within_regions_shuffles_one_row_per_point_and_no_link(table):
+    links = [(no, peer) for no in range(60) for peer in range(60) if no // 10 == peer // 10]
+    regions = table([(no, no // 10) for no in range(60)], "id bigint, region bigint")
+    with neighbour_models.resident_links(table(links, "id bigint, peer_id bigint"), regions) as resident:
+        degrees = neighbour_models.summed_over_peers(resident, {"n": F.lit(1)})
+        heard = resident.join(degrees.hint("shuffle_hash"), neighbour_models.PEER_KEY, "left")
+        walks = neighbour_models.summed_over_peers(heard, {"n": F.col("n")})
+        assert shuffled_rows(walks) == [60, 60]
+        assert column(walks, "n", "peer_id") == [100] * 60
