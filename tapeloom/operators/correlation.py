@@ -7,6 +7,7 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,28 +82,40 @@ def most_correlated(
 
 
 def _best_peers(tile: pa.Table, k: int, min_days: int) -> Iterator[pa.Table]:
-    days = tile["day"].combine_chunks()
-    calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    values = np.full((len(tile), len(calendar)), np.nan)
-    values[days.value_parent_indices().to_numpy(), columns] = tile["daily_return"].combine_chunks().flatten().to_numpy()
+    """Pairs that include each symbol's best ``k``. One below the ``k``-th best of an earlier step is left out."""
+    floors = np.full(len(tile), -np.inf)
     sides = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
     steps = [[rows[at : at + _SYMBOLS_PER_STEP] for at in range(0, len(rows), _SYMBOLS_PER_STEP)] for rows in sides]
 
     is_one_block = tile["low"][0] == tile["high"][0]
     for low, high in combinations_with_replacement(steps[0], 2) if is_one_block else product(*steps):
-        shared, scores = _pairwise_pearson(values[low], values[high], min_days)
+        shared, scores = _pairwise_pearson(*_on_common_days(tile.take(low), tile.take(high)), min_days)
         scores[low[:, None] == high] = np.nan
         views = [(low, high, shared, scores), (high, low, shared.T, scores.T)]
         for own, peers, n_days, correlations in views[:1] if low is high else views:
             rounded = correlations.round(TIE_DECIMALS)
             best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-            row, place = np.nonzero(~np.isnan(np.take_along_axis(rounded, best, axis=1)))
+            leading = np.take_along_axis(rounded, best, axis=1)
+            if len(peers) >= k > 0:
+                floors[own] = np.fmax(floors[own], leading[:, -1])
+            row, place = np.nonzero(leading >= floors[own, None])
             column = best[row, place]
             names = {"symbol": tile["symbol"].take(own[row]), "peer_symbol": tile["symbol"].take(peers[column])}
             figures = {"n_days": n_days.astype(np.int64), "correlation": correlations, "score": rounded}
             yield pa.table(names | {name: matrix[row, column] for name, matrix in figures.items()})
 
 
+def _on_common_days(left: pa.Table, right: pa.Table) -> Iterator[np.ndarray]:
+    """The returns of two sets of symbols over the days that occur in both, with NaN where a symbol has none."""
+    days = [side["day"].combine_chunks() for side in (left, right)]
+    calendar = np.intersect1d(*[each.flatten().unique().to_numpy() for each in days])
+    for side, each in zip((left, right), days, strict=True):
+        columns = pc.index_in(each.flatten(), pa.array(calendar)).fill_null(-1).to_numpy()
+        values = np.full((len(side), len(calendar) + 1), np.nan)
+        values[each.value_parent_indices().to_numpy(), columns] = pc.list_flatten(side["daily_return"]).to_numpy()
+        yield values[:, :-1]
+
+
 def _pairwise_pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """For each left and right row, the number of columns that both have and the correlation over those, or NaN."""
     has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float)

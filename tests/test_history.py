@@ -1,15 +1,18 @@
 """The per-symbol series reports against direct NumPy and pandas versions."""
 
+import tracemalloc
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.polynomial import Polynomial
 from pandas.tseries import holiday
 from pyspark.sql import functions as F
 
 from tapeloom.functions import calendars
+from tapeloom.operators import correlation
 from tapeloom.operators.correlation import most_correlated
 from tapeloom.plans import history, market
 from tapeloom.plans.sql import load_sql
@@ -323,3 +326,21 @@ def test_the_calendar_audit_finds_missing_and_unexpected_days(spark, tmp_path):
 def test_the_exchange_has_nine_holidays_a_year(spark, tiny):
     audit = in_pandas(market.exchange_calendar_audit(spark, tiny).where("year(calendar_date) = 2017"))
     assert (audit.holiday.nunique(), audit.is_session.sum(), audit.holiday[1]) == (9, 251, "new_year")
+
+
+def test_a_tile_of_short_histories_is_never_laid_out_over_its_whole_calendar(monkeypatch):
+    returns, numbers = np.random.default_rng(2).normal(size=(1200, 20)), np.arange(1200)
+    days = numbers[:, None] % 200 * 20 + np.arange(20)
+    blocks = dict.fromkeys(["block", "low", "high"], [0] * 1200)
+    tile = pa.table({"symbol": numbers, "day": days.tolist(), "daily_return": returns.tolist(), **blocks})
+    monkeypatch.setattr(correlation, "_SYMBOLS_PER_STEP", 50)
+    tracemalloc.start()
+    try:
+        found = pa.concat_tables(correlation._best_peers(tile, 1, 20))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1200 * 4000 * 8 / 4
+    is_pair = (days[:, :1] == days[:, 0]) & (numbers[:, None] != numbers)
+    best = found.to_pandas().sort_values("score").groupby("symbol").peer_symbol.last()
+    assert list(best) == list(np.where(is_pair, np.corrcoef(returns), -2).argmax(axis=1))
