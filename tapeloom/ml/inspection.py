@@ -9,21 +9,24 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.batches import to_matrix
+from tapeloom.functions.batches import to_lists, to_matrix
 from tapeloom.functions.vectors import literal_array
 from tapeloom.ml.estimators import Task, with_forecast, with_score
 from tapeloom.ml.passes import fold, vector_of
-from tapeloom.ml.trees import Leaf, leaves_by_tree, meets_all, outcomes
+from tapeloom.ml.trees import Leaf, leaf_totals, leaves_behind, leaves_by_tree, meets_all, outcomes
 from tapeloom.operators.joins import stack
 from tapeloom.operators.ordering import with_positions
 from tapeloom.operators.sampling import shuffled
-from tapeloom.workspace import shuffle_by, small_frame
+from tapeloom.workspace import materialize, shuffle_by, small_frame
 
 IMPORTANCES = "feature string, n_test bigint, baseline_accuracy double, importance_mean double, importance_std double"
 
+# More than two sums of the same leaves in different orders can differ by.
+_ROUNDING = 1e-9
+
 
 def permutation_importance(
     model: PipelineModel, task: Task, rows: DataFrame, repeats: int = 5, seed: int = 0
@@ -33,10 +36,11 @@ def permutation_importance(
     Each repeat pairs every row with a donor by one random permutation, and the row then borrows one feature at a
     time. All features and repeats thus share a single join and a single scoring pass.
     """
-    features = list(task.features)
+    features, kept = list(task.features), [*task.key, task.target, "own", "was_right", "chance"]
     is_right = (F.col("predicted") == F.col(task.target)).cast("int")
-    judged = with_forecast(model, rows).withColumns({"own": F.array(*features), "was_right": is_right})
-    takers = with_positions(judged.select(*task.key, task.target, "own", "was_right"), task.key)
+    judged = with_forecast(model, rows).withColumnRenamed("probability", "chance")
+    judged = materialize(judged.withColumns({"own": F.array(*features), "was_right": is_right}).select(*kept))
+    takers = with_positions(judged, task.key)
     n_rows, accuracy = takers.agg(F.count("*"), F.avg("was_right")).first()
 
     repeated = takers.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
@@ -44,8 +48,7 @@ def permutation_importance(
     pair_key = ["repeat", "position"]
     paired = shuffle_by(repeated, *pair_key).join(shuffled(offers, ["donor"], seed, ["repeat"]).hint("merge"), pair_key)
 
-    # Borrowing an equal value changes nothing, so it needs no scoring.
-    changed = F.filter(F.lit(list(range(len(features)))), lambda place: F.get("own", place) != F.get("lent", place))
+    changed = _places_to_score(model, task)
     mixed = {name: F.expr(f"if(place = {no}, lent[{no}], own[{no}])") for no, name in enumerate(features)}
     variants = with_forecast(model, paired.withColumn("place", F.explode(changed)).withColumns(mixed))
     tallies = variants.groupBy("place", "repeat").agg(F.sum(F.col("was_right") - is_right))
@@ -57,6 +60,35 @@ def permutation_importance(
     return small_frame(rows.sparkSession, report, IMPORTANCES)
 
 
+def _places_to_score(model: PipelineModel, task: Task) -> Column:
+    """The numbers of the features whose ``lent`` value may change the forecast of a row with its ``own`` values.
+
+    An equal value never does. For trees, only the leaves behind the feature are looked at, to see whether they carry
+    the row's ``chance`` to one half or across it.
+    """
+    places, trees = list(range(len(task.features))), leaves_by_tree(model, task)
+    if not trees:
+        return F.filter(F.lit(places), lambda place: F.get("own", place) != F.get("lent", place))
+    behind = [[leaves for tree in trees if (leaves := leaves_behind(place, tree))] for place in places]
+    swings = [sum(np.ptp([leaf.value for leaf in leaves]) for leaves in parts) for parts in behind]
+    behind = [[leaf for leaves in parts for leaf in leaves] for parts in behind]
+
+    def screen(own_values: pa.Array, lent_values: pa.Array, chances: pa.Array) -> pa.Array:
+        own, lent, lead = to_matrix(own_values).astype(float), to_matrix(lent_values), chances.to_numpy() - 0.5
+        may_turn = np.zeros(own.shape, dtype=bool)
+        for place, leaves in enumerate(behind):
+            rows = np.flatnonzero((own[:, place] != lent[:, place]) & (np.abs(lead) <= swings[place] + _ROUNDING))
+            if len(rows):
+                before, after = own[rows], own[rows]
+                after[:, place] = lent[rows, place]
+                was, now = leaf_totals(leaves, np.vstack([before, after])).reshape(2, -1)
+                may_turn[rows, place] = (lead[rows] + now - was) * np.sign(lead[rows]) <= _ROUNDING
+        rows, turning = np.nonzero(may_turn)
+        return to_lists(rows, turning.astype(np.int32), len(own))
+
+    return F.arrow_udf(screen, "array<int>")("own", "lent", "chance")
+
+
 def partial_dependence(
     model: PipelineModel, task: Task, rows: DataFrame, grids: Mapping[str, Sequence[float]]
 ) -> DataFrame:

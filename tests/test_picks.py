@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tapeloom.ml import inspection
 from tapeloom.ml.estimators import Task, random_forest, with_score
 from tapeloom.ml.inspection import partial_dependence, permutation_importance
 from tapeloom.ml.scaling import Scaler
@@ -274,3 +275,17 @@ def test_a_forests_partial_dependence_scores_no_copies_of_the_rows(noisy_forest,
     ]
     monkeypatch.setattr(model, "transform", lambda _: pytest.fail("the rows were scored"))
     assert_same_rows(partial_dependence(model, task, rows, grids), expected, atol=1e-12, rtol=0)
+
+
+def test_permuting_rescores_few_rows_and_loses_the_same_accuracy_as_rescoring_all(noisy_forest, monkeypatch):
+    forecast, n_scored = inspection.with_forecast, []
+
+    def watched(model, rows):
+        n_scored.append(rows.count())
+        return forecast(model, rows)
+
+    monkeypatch.setattr(inspection, "with_forecast", watched)
+    screened = permutation_importance(*noisy_forest)
+    monkeypatch.setattr(inspection, "leaves_by_tree", lambda *_: None)
+    assert_same_rows(screened, permutation_importance(*noisy_forest), atol=0, rtol=0)
+    assert 0 < 3 * n_scored[1] < n_scored[3] == 400 * 3 * 5
