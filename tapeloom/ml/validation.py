@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_left
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import product
+from itertools import accumulate, product
 from statistics import fmean
 
 from pyspark.ml import Estimator, PipelineModel
@@ -17,7 +18,8 @@ from tapeloom.ml.estimators import Task, with_score
 from tapeloom.ml.metrics import roc_auc
 from tapeloom.ml.training_sets import cut_dates
 from tapeloom.operators.joins import stack
-from tapeloom.workspace import map_concurrently
+from tapeloom.operators.ordering import with_positions
+from tapeloom.workspace import map_concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,27 @@ def walk_forward_splits(rows: DataFrame, folds: int) -> dict[int, Split]:
     return splits
 
 
+def latest_percents(rows: DataFrame, percents: Sequence[int]) -> dict[int, Column]:
+    """For each percent, a filter for that many of the rows, rounded up, by falling ``trade_date`` and then ``symbol``.
+
+    One count per day shows on which day each part ends, so only the symbols of those days are sorted.
+    """
+    days = sorted(rows.groupBy("trade_date").count().collect(), reverse=True)
+    before, ends = [0, *accumulate(count for _, count in days)], {}
+    for percent in percents:
+        if n_rows := -(-before[-1] * percent // 100):
+            day_no = bisect_left(before, n_rows) - 1
+            ends[percent] = (days[day_no].trade_date, n_rows - before[day_no] - 1)
+    day, filters = F.col("trade_date"), dict.fromkeys(percents, F.lit(False))
+    last_days = rows.where(day.isin([end for end, _ in ends.values()])).select("trade_date", "symbol")
+    numbered = with_positions(materialize(last_days), ["symbol"], ["trade_date"])
+    numbered = numbered.where(F.col("position").isin([position for _, position in ends.values()]))
+    symbols = {(row.trade_date, row.position): row.symbol for row in numbered.collect()}
+    for percent, (end, position) in ends.items():
+        filters[percent] = (day > end) | ((day == end) & (F.col("symbol") <= symbols[end, position]))
+    return filters
+
+
 def parameter_grid(
     estimator: Estimator, choices: Mapping[str, Sequence], draws: int | None = None, seed: int = 0
 ) -> dict[tuple, Estimator]:

@@ -12,6 +12,7 @@ from tapeloom.ml.estimators import Task, random_forest, with_score
 from tapeloom.ml.inspection import partial_dependence, permutation_importance
 from tapeloom.ml.scaling import Scaler
 from tapeloom.ml.training_sets import MOVES, next_day_table
+from tapeloom.ml.validation import latest_percents
 from tapeloom.operators.picks import HEADING, message_parts
 from tapeloom.operators.signals import FEATURES, LEVELS, label
 from tapeloom.plans import forecast_studies, picks, signals
@@ -289,3 +290,11 @@ def test_permuting_rescores_few_rows_and_loses_the_same_accuracy_as_rescoring_al
     monkeypatch.setattr(inspection, "leaves_by_tree", lambda *_: None)
     assert_same_rows(screened, permutation_importance(*noisy_forest), atol=0, rtol=0)
     assert 0 < 3 * n_scored[1] < n_scored[3] == 400 * 3 * 5
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 23])
+def test_the_latest_part_of_the_rows_is_a_plain_filter(table, n_rows):
+    latest_first = [("ABCDé"[no % 5], date(2020, 1, 20 - no // 5)) for no in range(n_rows)]
+    rows = table(latest_first[::-1], "symbol string, trade_date date")
+    for percent, is_recent in latest_percents(rows, [0, 10, 21, 50, 100]).items():
+        assert_same_rows(rows.where(is_recent), latest_first[: -(-n_rows * percent // 100)])
