@@ -7,6 +7,9 @@ links, until one task can solve what is left. Nothing larger than a k-by-k matri
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.numeric import ratio, square, total
 from tapeloom.ml.clustering import Codebook
-from tapeloom.operators.graph import both_ways, connected_components, lowest_connected
+from tapeloom.ml.neighbour_models import PEER_KEY, PEER_PLACE, resident_links, summed_over_peers
+from tapeloom.ml.neighbours import compact_regions
+from tapeloom.operators.graph import EDGES_PER_TASK, both_ways, connected_components, lowest_connected
 from tapeloom.operators.joins import attach
-from tapeloom.workspace import materialize, materialize_in_loop
+from tapeloom.workspace import materialize, materialize_in_loop, shuffle_by
 
 _STEPS_PER_CHECK = 4
 
@@ -29,13 +34,20 @@ def spectral_clusters(
 ) -> DataFrame:
     """Each point's ``cluster`` under a normalised cut of the graph of ``id`` and ``peer_id``.
 
-    The iteration ends when the mean of the leading eigenvalues gains less than ``tolerance``.
+    The iteration ends when the mean of the leading eigenvalues gains less than ``tolerance``. A graph that is too large
+    for one task is first laid out by the regions of its points, so that a step shuffles points and not links.
     """
     itself = points.select(F.col("id").alias("node"), F.col("id").alias("other"))
     links = both_ways(edges.select("id", "peer_id").toDF("node", "other")).union(itself)
     links = materialize_in_loop(links.groupBy("node", "other").agg(F.count("*").cast("double").alias("weight")))
     axes = [f"axis{no}" for no in range(n_clusters)]
-    placed = _iterate(links, _first_guess(links, axes, coarse_nodes), axes, tolerance)
+    guess = _first_guess(links, axes, coarse_nodes)
+    if links.count() <= EDGES_PER_TASK:
+        placed = _iterate(partial(_moved, links), guess, axes, tolerance)
+    else:
+        with resident_links(links.toDF("id", "peer_id", "weight"), compact_regions(points)) as resident:
+            guess = resident.select(*PEER_KEY).distinct().toDF(*PEER_PLACE, "node").join(guess, "node")
+            placed = _iterate(partial(_moved_by_region, resident), guess, axes, tolerance)
     length = F.sqrt(total(map(square, axes)))
     directions = placed.select("node", F.array(*[ratio(axis, length) for axis in axes])).toDF("id", "point")
     return directions.select("id", Codebook.fit(directions, n_clusters).column("point").alias("cluster"))
@@ -83,22 +95,38 @@ def _eigenvectors(links: pa.Table, axes: list[str]) -> pa.Table:
     return pa.table([nodes.astype(np.int64), *leading.T], ["node", *axes])
 
 
-def _iterate(links: DataFrame, placed: DataFrame, axes: list[str], tolerance: float) -> DataFrame:
-    """Keep moving every node to the mean of its neighbours, with the axes orthonormal under the degrees."""
+def _moved(links: DataFrame, placed: DataFrame, axes: list[str]) -> DataFrame:
+    """Each node with its ``degree``, after a few moves to the mean of its neighbours."""
     means = [(F.sum(F.col("weight") * F.col(axis)) / F.sum("weight")).alias(axis) for axis in axes]
+    for _ in range(_STEPS_PER_CHECK):
+        heard = attach(links, placed.select("node", *axes).withColumnRenamed("node", "other"), ["other"])
+        placed = heard.groupBy("node").agg(F.sum("weight").alias("degree"), *means)
+    return placed.withColumn("is_copy", F.lit(False))
+
+
+def _moved_by_region(links: DataFrame, placed: DataFrame, axes: list[str]) -> DataFrame:
+    """The same over resident links. A hub has a row for each of its lanes, and all but the first are copies."""
+    terms = {"degree": F.col("weight")} | {axis: F.col("weight") * F.col(axis) for axis in axes}
+    placed = shuffle_by(placed.withColumnRenamed("node", "peer_id"), *PEER_PLACE)
+    for _ in range(_STEPS_PER_CHECK):
+        sums = summed_over_peers(links.join(placed.select(*PEER_KEY, *axes).hint("shuffle_hash"), PEER_KEY), terms)
+        placed = sums.withColumns({axis: F.col(axis) / F.col("degree") for axis in axes})
+    return placed.withColumnRenamed("peer_id", "node").withColumn("is_copy", F.col("peer_lane") > 0)
+
+
+def _iterate(move: Callable[..., DataFrame], placed: DataFrame, axes: list[str], tolerance: float) -> DataFrame:
+    """Keep moving every node to the mean of its neighbours, with the axes orthonormal under the degrees."""
     products = F.array(*[F.sum(F.col("degree") * F.col(one) * F.col(other)) for one in axes for other in axes])
     eigenvalue = -np.inf
     while True:
-        for _ in range(_STEPS_PER_CHECK):
-            heard = attach(links, placed.select("node", *axes).withColumnRenamed("node", "other"), ["other"])
-            placed = heard.groupBy("node").agg(F.sum("weight").alias("degree"), *means)
-        placed = materialize_in_loop(placed)
-        gram = np.nan_to_num(np.array(placed.agg(products).first()[0], dtype=float)).reshape(len(axes), -1)
+        placed = materialize_in_loop(move(placed, axes))
+        gram = placed.where("not is_copy").agg(products).first()[0]
+        gram = np.nan_to_num(np.array(gram, dtype=float)).reshape(len(axes), -1)
         shrinkage, directions = np.linalg.eigh(gram)
         shrinkage = shrinkage.clip(0)
         weights = directions * np.divide(1, np.sqrt(shrinkage), out=np.zeros(len(axes)), where=shrinkage > 1e-12)
         turned = [total(F.col(axis) * weight for axis, weight in zip(axes, column)) for column in weights.T.tolist()]
-        placed = placed.select("node", *turned).toDF("node", *axes)
+        placed = placed.withColumns(dict(zip(axes, turned, strict=True)))
         before, eigenvalue = eigenvalue, np.mean(shrinkage ** (0.5 / _STEPS_PER_CHECK))
         if eigenvalue - before < tolerance:
-            return placed
+            return placed.where("not is_copy")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tapeloom.ml import neighbour_models
+from tapeloom.ml import neighbour_models, spectral
 from tapeloom.ml.cluster_metrics import label_agreement
 from tapeloom.ml.clustering import Mixture
 from tapeloom.ml.density import cluster_by_density
@@ -344,3 +344,13 @@ def test_a_step_within_regions_shuffles_one_row_per_point_and_no_link(table):
         walks = neighbour_models.summed_over_peers(heard, {"n": F.col("n")})
         assert shuffled_rows(walks) == [60, 60]
         assert column(walks, "n", "peer_id") == [100] * 60
+
+
+def test_a_large_graph_with_hubs_is_clustered_without_shuffling_its_links_in_every_step(table, monkeypatch):
+    points = table([(no, [float(no)]) for no in range(60)], POINTS)
+    links = [(no, 1, no // 30 * 30 + peer, 1.0) for no in range(60) for peer in {0, (no + 1) % 30} - {no % 30}]
+    monkeypatch.setattr(spectral, "EDGES_PER_TASK", 10)
+    monkeypatch.setattr(spectral, "_moved", lambda *_: pytest.fail("the links were shuffled"))
+    monkeypatch.setattr(neighbour_models, "FOLLOWERS_PER_LANE", 8)
+    found = column(spectral_clusters(points, table([*links, (29, 2, 31, 1.0)], EDGE_SCHEMA), 2), "cluster")
+    assert found == [found[0]] * 30 + [1 - found[0]] * 30
