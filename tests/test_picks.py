@@ -289,7 +289,8 @@ def test_permuting_rescores_few_rows_and_loses_the_same_accuracy_as_rescoring_al
     screened = permutation_importance(*noisy_forest)
     monkeypatch.setattr(inspection, "leaves_by_tree", lambda *_: None)
     assert_same_rows(screened, permutation_importance(*noisy_forest), atol=0, rtol=0)
-    assert 0 < 3 * n_scored[1] < n_scored[3] == 400 * 3 * 5
+    # Six times a row draws itself as its donor, and borrows nothing new.
+    assert 0 < 3 * n_scored[1] < n_scored[3] == (400 * 5 - 6) * 3
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 23])
