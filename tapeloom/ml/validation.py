@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left
+from collections import ChainMap
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -11,15 +12,19 @@ from itertools import accumulate, product
 from statistics import fmean
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.ml.estimators import Task, with_score
 from tapeloom.ml.metrics import roc_auc
 from tapeloom.ml.training_sets import cut_dates
+from tapeloom.ml.trees import with_forest_scores
 from tapeloom.operators.joins import stack
 from tapeloom.operators.ordering import with_positions
-from tapeloom.workspace import map_concurrently, materialize
+from tapeloom.workspace import fits_at_once, map_concurrently, materialize
+
+_BYTES_PER_BIN = 32
 
 
 @dataclass(frozen=True)
@@ -94,25 +99,66 @@ def run_trials(
     splits: Mapping[Hashable, Split],
     score_fit: bool = False,
 ) -> dict[tuple, Trial]:
-    """Fit every estimator on every split, side by side. The result is keyed by both names."""
+    """Fit and validate every estimator on every split. The result is keyed by both names.
+
+    Forests that differ in depth alone are grown once, to the greatest depth. Small fits run side by side.
+    """
     target = F.col(task.target)
     tallies = [
         F.array(*[F.count_if(part & (target == level)) for part in (split.fit, split.validate) for level in (0, 1)])
         for split in splits.values()
     ]
     counts = dict(zip(splits, rows.agg(*tallies).first(), strict=True))
+    spark, families = rows.sparkSession, _families(estimators, len(task.features))
+    fits = [(deepest, fold) for deepest, fold in product(families, splits) if all(counts[fold][:2])]
 
-    def run(names: tuple) -> Trial:
-        estimator, split, sizes = estimators[names[0]], splits[names[1]], counts[names[1]]
-        model = task.fit(estimator.copy(), rows.where(split.fit)) if all(sizes[:2]) else None
+    def fit(pair: tuple) -> PipelineModel:
+        return task.fit(estimators[pair[0]].copy(), rows.where(splits[pair[1]].fit))
 
-        def area(part: Column) -> float | None:
-            return roc_auc(with_score(model, rows.where(part), "score"), "score", task.target) if model else None
+    at_once = fits_at_once(spark, max(sum(sizes[:2]) for sizes in counts.values()))
+    models = dict(zip(fits, map_concurrently(spark, fit, fits, at_once), strict=True))
 
-        return Trial(sum(sizes[:2]), sum(sizes[2:]), area(split.validate), area(split.fit) if score_fit else None)
+    def measure(job: tuple) -> dict[tuple, float | None]:
+        (deepest, fold), part = job
+        model, chosen = models[deepest, fold], rows.where(getattr(splits[fold], part))
+        if len(families[deepest]) == 1:
+            return {(deepest, fold, part): roc_auc(with_score(model, chosen, "score"), "score", task.target)}
+        names = {f"score{no}": name for no, name in enumerate(families[deepest])}
+        depths = {score: estimators[name].getMaxDepth() for score, name in names.items()}
+        scored = materialize(with_forest_scores(model, chosen, depths).select(task.target, *names))
+        return {(name, fold, part): roc_auc(scored, score, task.target) for score, name in names.items()}
 
-    names = list(product(estimators, splits))
-    return dict(zip(names, map_concurrently(rows.sparkSession, run, names), strict=True))
+    jobs = product(fits, ("validate", "fit") if score_fit else ("validate",))
+    areas = ChainMap(*map_concurrently(spark, measure, jobs))
+
+    def trial(name: Hashable, fold: Hashable) -> Trial:
+        auc, fit_auc = (areas.get((name, fold, part)) for part in ("validate", "fit"))
+        return Trial(sum(counts[fold][:2]), sum(counts[fold][2:]), auc, fit_auc)
+
+    return {names: trial(*names) for names in product(estimators, splits)}
+
+
+def _families(estimators: Mapping[Hashable, Estimator], n_features: int) -> dict[Hashable, list[Hashable]]:
+    """The names of the estimators that need a fit, each with the names of all that this fit stands for.
+
+    A forest that grows a whole level at a time makes the same draws and splits however deep it will get. Of such
+    forests that differ in depth alone, the shallower ones are the upper levels of the deepest.
+    """
+    forests = [name for name, estimator in estimators.items() if _grows_by_level(estimator, n_features)]
+    families, deepest = {name: [name] for name in estimators if name not in forests}, {}
+    for name in sorted(forests, key=lambda name: -estimators[name].getMaxDepth()):
+        settings = estimators[name].extractParamMap().items()
+        shared = frozenset((setting.name, value) for setting, value in settings if setting.name != "maxDepth")
+        families.setdefault(deepest.setdefault(shared, name), []).append(name)
+    return families
+
+
+def _grows_by_level(estimator: Estimator, n_features: int) -> bool:
+    """Whether this is a forest with room for the histograms of a whole level. Without, it finishes some trees first."""
+    if not isinstance(estimator, RandomForestRegressor):
+        return False
+    n_bins = estimator.getNumTrees() * 2 ** estimator.getMaxDepth() * n_features * estimator.getMaxBins()
+    return n_bins * _BYTES_PER_BIN <= estimator.getMaxMemoryInMB() * 2**20
 
 
 def mean_areas(trials: Mapping[tuple, Trial]) -> dict[Hashable, float]:
