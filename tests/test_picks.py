@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tapeloom import workspace
 from tapeloom.ml import inspection
 from tapeloom.ml.estimators import Task, random_forest, with_score
 from tapeloom.ml.inspection import partial_dependence, permutation_importance
@@ -257,6 +258,25 @@ def test_the_backtest_fits_on_the_past_alone_and_compounds_what_its_picks_earned
     assert picked.target.mean() > scored.target.mean()
 
 
+def test_the_backtest_fits_one_large_forest_at_a_time_and_picks_the_same(spark, tmp_path, monkeypatch):
+    closes = dict(zip("ABC", (10 + np.random.default_rng(4).random((3, 110))).tolist(), strict=True))
+    data = write_tables(tmp_path / "data", price_lines=price_lines(closes))
+    arguments = table_path(data, "price_lines"), load(spark, data, "market_days"), str(tmp_path), date(1990, 1, 31)
+    side_by_side = forecast_studies.run_backtest(spark, *arguments).toArrow()
+    fit, events = Task.fit, []
+
+    def watched(task, forest, train):
+        events.append("start")
+        model = fit(task, forest, train)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(Task, "fit", watched)
+    monkeypatch.setattr(workspace, "FITTED_ROWS_PER_CORE", 1)
+    assert_same_rows(forecast_studies.run_backtest(spark, *arguments), side_by_side)
+    assert len(events) > 2 and events == ["start", "end"] * (len(events) // 2)
+
+
 @pytest.fixture(scope="module")
 def noisy_forest(table):
     random = np.random.default_rng(9)
