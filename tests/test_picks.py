@@ -15,7 +15,7 @@ from tapeloom.ml.scaling import Scaler
 from tapeloom.ml.training_sets import MOVES, next_day_table
 from tapeloom.ml.validation import latest_percents
 from tapeloom.operators.picks import HEADING, message_parts
-from tapeloom.operators.signals import FEATURES, LEVELS, label
+from tapeloom.operators.signals import FEATURES, LEVELS, SignalSettings, label, with_features, with_features_in_memory
 from tapeloom.plans import forecast_studies, picks, signals
 from tapeloom.plans.prices import daily_returns
 from tapeloom.plans.sql import load_sql
@@ -51,6 +51,31 @@ def test_signals_on_short_flat_steady_broken_and_very_long_series(spark, tmp_pat
     assert_same_rows(report(spark, data), run_sql(data, load_sql(report.__name__)))
 
 
+@pytest.mark.parametrize(
+    ("settings", "lag"), [(SignalSettings(), 0), (SignalSettings(), 1), (SignalSettings(0.3, 4, 2, 7, 3, 2, 1.5), 4)]
+)
+def test_features_in_memory_equal_those_of_the_windows_to_the_last_digit(table, settings, lag):
+    noise = (np.random.default_rng(2).normal(size=15_000) / 50).tolist()
+    series = {
+        "LONG": noise,
+        "ONE": noise[:1],
+        "UNKNOWN": [None] * 30,
+        "FLAT": [0.0] * 30 + [0.01] * 300,
+        "GAPS": [None, *noise[:30], np.inf, *noise[:30], *[None] * 2_000, *noise[:60]],
+        "SPIKE": [*noise[:30], 1e200, *noise[:13_000]],
+    }
+    rows = [(name, day, value) for name, values in series.items() for day, value in enumerate(values)]
+    returns = table(rows[::-1], "symbol string, trade_date int, daily_return double")
+    expected = with_features(returns, settings=settings, signal_lag=lag)
+    assert_same_rows(with_features_in_memory(returns, settings=settings, signal_lag=lag), expected, atol=0, rtol=0)
+
+
+def test_pooled_signals_pass_through_no_chain_of_windows(spark, tmp_path):
+    pooled = signals.pooled_trading_signals(spark, write_tables(tmp_path, price_lines=price_lines({"A": [10] * 60})))
+    assert "Window" not in pooled._jdf.queryExecution().executedPlan().toString()
+    assert pooled.count() == 40
+
+
 def test_a_move_of_exactly_two_percent_is_no_move(table):
     moves = table([(0.02,), (0.0201,), (None,)], "x double")
     assert [row[0] for row in moves.select(label("x")).collect()] == [0, 1, None]
