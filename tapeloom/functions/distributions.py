@@ -1,4 +1,4 @@
-"""The distribution functions behind p-values and quantile weights. They are applied after aggregation."""
+"""The distribution functions behind p-values, quantile weights and Dirichlet models, on NumPy arrays."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from tapeloom.functions.numeric import Operand, as_column
 from tapeloom.functions.vectors import map_vectors
 
 _MAX_DEPTH = 2**17
+_BERNOULLI = {14: 7 / 6, 12: -691 / 2730, 10: 5 / 66, 8: -1 / 30, 6: 1 / 42, 4: -1 / 30, 2: 1 / 6}
 
 
 def log_gamma(values: np.ndarray) -> np.ndarray:
@@ -22,6 +23,23 @@ def log_gamma(values: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(value) for value in distinct])[places]
 
 
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of :func:`log_gamma` at positive values: its asymptotic series at ``x + 6``, less six steps."""
+    far, ends = x + 6, x * (x + 5)
+    series, inverse_square = 0.0, 1 / (far * far)
+    for order, number in _BERNOULLI.items():
+        series += number / order
+        series *= inverse_square
+    return np.log(far) - 0.5 / far - series - (2 * x + 5) * (1 / ends + 1 / (ends + 4) + 1 / (ends + 6))
+
+
+def trigamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of :func:`digamma`, found in the same way."""
+    far = x + 6.0
+    series = sum(number / far**order for order, number in _BERNOULLI.items())
+    return (1 + 0.5 / far + series) / far + sum(1 / (x + step) ** 2 for step in range(6))
+
+
 def beta_cdf(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The regularised incomplete beta function.
 

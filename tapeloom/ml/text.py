@@ -17,6 +17,7 @@ from tapeloom.functions.numeric import square
 from tapeloom.functions.text import tokens
 from tapeloom.functions.vectors import arg_max, softmax
 from tapeloom.ml.empty import count_to_fit
+from tapeloom.ml.lda import fit_lda
 from tapeloom.ml.passes import MAX_GROUPS
 from tapeloom.operators.joins import attach, with_group_aggregates
 from tapeloom.operators.ordering import with_positions
@@ -112,8 +113,8 @@ class Themes:
     ) -> Themes:
         """Fit by variational Bayes, with a batch as large as the whole corpus in each of the ``steps``.
 
-        Every token has its own weight in each theme. MLlib holds those weights in memory, so a vocabulary of more than
-        ``max_words`` is refused.
+        Every token has its own weight in each theme. Each task holds those weights in memory, so a vocabulary of more
+        than ``max_words`` is refused.
         """
         counts, n_documents = materialize(token_counts(documents).dropna(subset="token")), documents.count()
         usable = counts.groupBy("token").count().where(F.col("count").between(2, n_documents / 2))
@@ -127,7 +128,7 @@ class Themes:
         vectors = counter.transform(bags).select("id", F.size("slots").alias("n_tokens"), "features")
         vectors = materialize(vectors.sortWithinPartitions("id"))
         lda = LDA(k=n_themes, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-        return cls(lda.fit(vectors), vocabulary, vectors)
+        return cls(fit_lda(lda, vectors), vocabulary, vectors)
 
     def shares(self) -> DataFrame:
         """Each fitted document's ``theme_shares`` and ``main_theme``."""
